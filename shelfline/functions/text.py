@@ -1,4 +1,10 @@
-"""Missing-value words, the normal form that taxonomy rules match on, and prediction cache keys."""
+"""Missing-value words, the normal form that taxonomy rules match on, and prediction cache keys.
+
+To apply one of these to some rows only, put the condition inside: ``normal_form(F.when(needed, title))``.
+Spark shares no work within the branches of a ``when``, so around the call it would double the cost.
+"""
+
+from string import ascii_lowercase, digits
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,15 +20,13 @@ MISSING_WORDS = (
 SIZE_UNITS = ("kg", "g", "gm", "ml", "l", "m", "cm", "mm", "inch", "oz")
 PACK_WORDS = ("pack", "set", "bundle", "box")
 
+# Java looks listed characters up in a table, which is about three times as fast as testing the ranges a-z0-9.
+ALPHANUMERIC = ascii_lowercase + digits
+
 # Java's \b would also count Arabic letters as word characters.
-_STANDING_ALONE = "(?<![a-z0-9_]){}(?![a-z0-9_])"
-_SIZE_PATTERNS = (
-    _STANDING_ALONE.format(f"[0-9]++ ?(?:{'|'.join(SIZE_UNITS)})"),
-    _STANDING_ALONE.format(f"(?:{'|'.join(PACK_WORDS)}) *+(?:of)? *+[0-9]++"),
-    _STANDING_ALONE.format("[0-9]++"),
-)
-_SPELLED_MISSING = "|".join(word for word in MISSING_WORDS if word.replace(" ", "").isalpha())
-_AMPERSAND = "&(?:amp;){0,2}"
+_WORD_START, _WORD_END = f"(?<![{ALPHANUMERIC}_])", f"(?![{ALPHANUMERIC}_])"
+_MEASURE = f"(?=[0-9]){_WORD_START}[0-9]++ ?(?:{'|'.join(SIZE_UNITS)}){_WORD_END}"
+_PACK_OR_NUMBER = f"{_WORD_START}(?:(?:{'|'.join(PACK_WORDS)}) *+(?:of)? *+)?[0-9]++{_WORD_END}"
 
 
 def fold(text: Text) -> Column:
@@ -45,37 +49,42 @@ def words(text: Text) -> Column:
     return F.array_distinct(F.array_remove(F.split(text, " "), ""))
 
 
-def _spell_out_signs(text: Column, ampersand: str) -> Column:
-    return F.replace(F.regexp_replace(text, _AMPERSAND, ampersand), F.lit("+"), F.lit(" plus "))
-
-
 def normal_form(text: Text, unicode: bool = False) -> Column:
     """Lower-case words separated by single spaces, or null if nothing but a missing-value word is left.
 
     Only ASCII letters survive unless ``unicode`` is set, because the taxonomy is written in English.
     """
-    separators = r"[^\p{L}\p{N}&']+" if unicode else "[^a-z0-9&']+"
-    spaced = F.regexp_replace(_spell_out_signs(fold(text), " & "), separators, " ")
-    return F.nullif(F.trim(F.regexp_replace(spaced, f"^(?:{_SPELLED_MISSING})$", "")), F.lit(""))
+    spelled = _replaced(fold(text), {"&amp;amp;": "& ", "&amp;": "& ", "&": " & ", "+": " plus "})
+    kept = r"\p{L}\p{N}" if unicode else ALPHANUMERIC
+    spaced = F.regexp_replace(spelled, f"[^{kept}&']+", " ")
+    missing_words = "|".join(word for word in MISSING_WORDS if word.replace(" ", "").isalpha())
+    return F.nullif(F.trim(F.regexp_replace(spaced, f"^(?:{missing_words})$", "")), F.lit(""))
 
 
 def name_key(title: Text) -> Column:
     """The title in lower case without punctuation, Arabic kept. Empty for a null title."""
     lowered = F.lower(F.coalesce(title, F.lit("")))
-    return F.trim(F.regexp_replace(_spell_out_signs(lowered, "&"), r"[^a-z0-9_&'\u0600-\u06FF]+", " "))
+    # Upper case marks what is resolved already, so that the second replacement leaves it alone.
+    spelled = _replaced(lowered, {"&amp;amp;": "AMP", "&amp;": "AMP", "AMP": "&", "+": " plus "})
+    return F.trim(F.regexp_replace(spelled, rf"[^{ALPHANUMERIC}_&'؀-ۿ]+", " "))
 
 
 def signature(key: Text) -> Column:
     """A :func:`name_key` without sizes, pack counts and numbers, shared by all sizes of one product."""
     stripped = key
-    for pattern in _SIZE_PATTERNS:
+    for pattern in (_MEASURE, _PACK_OR_NUMBER, "  +"):
         stripped = F.regexp_replace(stripped, pattern, " ")
-    return F.coalesce(F.nullif(F.trim(F.regexp_replace(stripped, " {2,}", " ")), F.lit("")), key)
+    return F.coalesce(F.nullif(F.trim(stripped), F.lit("")), key)
 
 
 def unescape_html(text: Text) -> Column:
     """Resolve HTML character references once, with the commons-text library that ships with Spark."""
-    for newer, numeric in (("&apos;", "&#39;"), ("&AMP;", "&#38;"), ("&QUOT;", "&#34;")):
-        text = F.replace(text, F.lit(newer), F.lit(numeric))
+    html4 = _replaced(text, {"&apos;": "&#39;", "&AMP;": "&#38;", "&QUOT;": "&#34;"})
     escapes = F.lit("org.apache.commons.text.StringEscapeUtils")
-    return F.coalesce(F.try_reflect(escapes, F.lit("unescapeHtml4"), text), text)
+    return F.coalesce(F.try_reflect(escapes, F.lit("unescapeHtml4"), html4), html4)
+
+
+def _replaced(text: Text, replacements: dict[str, str]) -> Column:
+    for old, new in replacements.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
