@@ -1,12 +1,14 @@
 """The chain of cleaning steps that the batch and streaming loads share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field, replace
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.cleaning import steps, taxonomy
+from shelfline.cleaning.descriptions import distinct_descriptions, with_described
 from shelfline.cleaning.registry import Registry
 from shelfline.errors import named_step
 from shelfline.functions.text import is_missing
@@ -16,6 +18,9 @@ from shelfline.settings import RunSettings
 
 Step = Callable[[DataFrame], DataFrame]
 
+# These steps read nothing but a listing's description, so they are given each distinct description once.
+DESCRIPTION_STEPS = ("categories", "units", "brand", "impute")
+
 _TEMPORARIES = (
     *(name for name in RAW_FIELDS if name not in STAGING),
     *(name for name in steps.PROFILE_DEFAULTS if name != "dedup_key"),
@@ -75,23 +80,23 @@ class Cleaner:
     @property
     def running_order(self) -> list[str]:
         """Dedup needs only the first step. Run next, it shuffles narrow rows and spares the rest the repeats."""
-        first, *others = (name for name in self.steps if name != "dedup")
-        return [first, "dedup", *others]
+        early = ["standardize", "dedup", *DESCRIPTION_STEPS]
+        return [*early, *(name for name in self.steps if name not in early)]
 
     def clean(self, raw: DataFrame) -> DataFrame:
         """One row per product and scope: the id, scope and lineage columns, then the 70 staging columns."""
         return self.apply(raw, *self.running_order)
 
-    def apply(self, listings: DataFrame, *names: str) -> DataFrame:
+    def apply(self, raw: DataFrame, *names: str) -> DataFrame:
         """Run only the named steps. A step that cannot be planned raises an error with its name."""
-        for name in names:
-            step = self.steps[name]
-            with named_step(name):
-                listings = step(listings)
-        return listings
+        return self._run(raw, {name: self.steps[name] for name in names})
+
+    def describe(self, raw: DataFrame, *names: str) -> DataFrame:
+        """Each distinct description and its number of ``listing_rows``, after the named description steps."""
+        return self._describe(raw, [(name, self.steps[name]) for name in names])
 
     def step_counts(self, raw: DataFrame) -> DataFrame:
-        """Rows, missing categories and missing brands after each step, from a single pass.
+        """Rows, missing categories and missing brands after each step, from a single job.
 
         The counters travel as columns and dedup adds them up into each survivor. Unlike accumulators,
         they stay exact when tasks are retried.
@@ -101,12 +106,38 @@ class Cleaner:
             "missing_category": is_missing("product_category").cast("int"),
             "missing_brand": is_missing("product_brand").cast("int"),
         }
-        listings, counters, lines = raw, (), []
-        for number, name in enumerate(self.steps, start=1):
+        names = list(self.steps)
+
+        def counting(name: str) -> Step:
+            counters = tuple(f"{mark}_{earlier}" for earlier in names[: names.index(name)] for mark in marks)
             totals = {counter: F.sum(counter) for counter in counters} if name == "dedup" else {}
-            after_step = {f"{mark}_{number}": value for mark, value in marks.items()}
-            listings = replace(self, lineage=counters, totals=totals).apply(listings, name).withColumns(after_step)
-            counters += tuple(after_step)
-            sums = ", ".join(f"coalesce(sum({mark}_{number}), 0) as {mark}" for mark in marks)
-            lines.append(f"struct({number} as step_no, '{name}' as step_name, {sums})")
-        return listings.selectExpr(f"array({', '.join(lines)}) as lines").selectExpr("inline(lines)")
+            step = replace(self, lineage=counters, totals=totals).steps[name]
+            return lambda df: step(df).withColumns({f"{mark}_{name}": value for mark, value in marks.items()})
+
+        def report_line(number: int, name: str) -> str:
+            sums = ", ".join(f"coalesce(sum({mark}_{name}), 0) as {mark}" for mark in marks)
+            return f"struct({number} as step_no, '{name}' as step_name, {sums})"
+
+        lines = ", ".join(report_line(number, name) for number, name in enumerate(names, start=1))
+        counted = self._run(raw, {name: counting(name) for name in names})
+        return counted.selectExpr(f"array({lines}) as lines").selectExpr("inline(lines)")
+
+    def _run(self, raw: DataFrame, chosen: Mapping[str, Step]) -> DataFrame:
+        listings = raw
+        for per_description, stretch in groupby(chosen.items(), key=lambda named: named[0] in DESCRIPTION_STEPS):
+            if per_description:
+                listings = with_described(listings, self._describe(raw, stretch))
+            else:
+                listings = _in_turn(listings, stretch)
+        return listings
+
+    def _describe(self, raw: DataFrame, chosen: Iterable[tuple[str, Step]]) -> DataFrame:
+        profiled = steps.with_profile(distinct_descriptions(raw), self.registry)
+        return _in_turn(profiled, chosen).drop("registered", *steps.PROFILE_DEFAULTS)
+
+
+def _in_turn(rows: DataFrame, chosen: Iterable[tuple[str, Step]]) -> DataFrame:
+    for name, step in chosen:
+        with named_step(name):
+            rows = step(rows)
+    return rows

@@ -18,16 +18,19 @@ from shelfline.settings import SNAPSHOT, RunSettings
 from shelfline.sources.inputs import read_input, read_listings
 
 
+def cleaner_without_cache(spark: SparkSession, data_dir: str, settings: RunSettings = SNAPSHOT) -> Cleaner:
+    """A cleaner that follows the folder's profiles, taxonomy and holidays and leaves gaps open."""
+    return Cleaner(Registry.read(spark, data_dir), settings)
+
+
 def cleaner_with_cache(spark: SparkSession, data_dir: str, settings: RunSettings = SNAPSHOT) -> Cleaner:
-    """A cleaner that fills gaps from the folder's prediction cache and never asks a predictor."""
+    """A cleaner that also fills gaps from the folder's prediction cache. It never asks a predictor."""
     impute = partial(fill_from_predictions, cache=read_input(spark, data_dir, "prediction_cache"))
     return Cleaner(Registry.read(spark, data_dir), settings, impute)
 
 
-def after_steps(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
-    """All raw listings after standardizing and the named steps."""
-    cleaner = Cleaner(Registry.read(spark, data_dir), SNAPSHOT)
-    return cleaner.apply(read_listings(spark, data_dir), "standardize", *names)
+def _after_steps(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
+    return cleaner_without_cache(spark, data_dir).apply(read_listings(spark, data_dir), "standardize", *names)
 
 
 def clean_listings(spark: SparkSession, data_dir: str, settings: RunSettings = SNAPSHOT) -> DataFrame:
@@ -53,7 +56,7 @@ def resolve_seller_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's name, URL, seller and time zone label with defaults filled in, and the platform flag."""
-    return after_steps(spark, data_dir, "tag").select(
+    return _after_steps(spark, data_dir, "tag").select(
         "listing_id",
         "product_name",
         "product_url",
@@ -65,19 +68,19 @@ def standardize_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's current and old price as numbers, swapped or rebuilt by its seller's strategy."""
-    return after_steps(spark, data_dir, "prices").select("listing_id", *steps.PRICE_FIELDS)
+    return _after_steps(spark, data_dir, "prices").select("listing_id", *steps.PRICE_FIELDS)
 
 
 def discount_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amount, percentage and presence of each listing's discount."""
-    return after_steps(spark, data_dir, "prices", "discounts").select(
+    return _after_steps(spark, data_dir, "prices", "discounts").select(
         "listing_id", "product_discount_amount", "product_discount_percentage", "product_has_discount"
     )
 
 
 def normalize_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each listing can be bought, judged by stock text or price as its seller's profile says."""
-    return after_steps(spark, data_dir, "prices", "availability").select("listing_id", "product_availability")
+    return _after_steps(spark, data_dir, "prices", "availability").select("listing_id", "product_availability")
 
 
 def normalize_flag_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +94,7 @@ def presence_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each listing has an image, a RAM size and a storage size, with default texts for the gaps."""
     parts = ("image_url", "ram", "storage")
     columns = [name for part in parts for name in (f"product_{part}", f"product_has_{part}")]
-    return after_steps(spark, data_dir, "fill_defaults").select("listing_id", *columns)
+    return _after_steps(spark, data_dir, "fill_defaults").select("listing_id", *columns)
 
 
 def extract_units(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +106,7 @@ def extract_units(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last delivered row of each product in a seller's run, and how many copies it stands for."""
-    cleaner = Cleaner(Registry.read(spark, data_dir), SNAPSHOT)
+    cleaner = cleaner_without_cache(spark, data_dir)
     listings = cleaner.apply(read_input(spark, data_dir, "raw_listings"), "standardize")
     keys = listings.select("listing_id", "seller", "run_date", "dedup_key", "product_url", "product_name")
     return cleaner.apply(keys, "dedup").select("listing_id", "seller", "run_date", "dedup_value", "copies")
@@ -149,10 +152,13 @@ def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's standard category and subcategory by aliases and ordered rules; null if unresolved."""
-    resolved = taxonomy.resolve_categories(read_listings(spark, data_dir), Registry.read(spark, data_dir))
-    return resolved.select("listing_id", "product_category", "product_subcategory")
+    levels = ("product_category", "product_subcategory")
+    labelled = read_input(spark, data_dir, "raw_listings").select("listing_id", "title", *levels)
+    return cleaner_without_cache(spark, data_dir).apply(labelled, "categories").select("listing_id", *levels)
 
 
 def extract_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's brand from its brand field, a misused category label or its title, and which it was."""
-    return after_steps(spark, data_dir, "brand").select("listing_id", "product_brand", "brand_source")
+    registry = Registry.read(spark, data_dir)
+    branded = taxonomy.resolve_brand(steps.with_profile(read_listings(spark, data_dir), registry), registry)
+    return branded.select("listing_id", "product_brand", "brand_source")

@@ -3,58 +3,55 @@
 import json
 import re
 from collections import defaultdict
-from collections.abc import Collection
-from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rules are kept by hand and travel to every task. A longer table is a mistake, not a workload.
+# Rules are kept by hand and every text meets every rule. A longer table is a mistake, not a workload.
 MAX_RULES = 20_000
 
+_RULES_TYPE = "array<struct<priority: bigint, regex_pattern: string, target_value: string, literal: string>>"
+
 
 class RuleBook:
-    """The rules of each kind in priority order, carried into the plan as constants.
+    """The rules of each kind in priority order, carried into the plan as one array constant per kind.
 
-    Nearly every rule has a cue, a word without which it cannot match. One scan of a text finds its cues,
-    and only their rules are tried. So neither the cost per row nor the generated code grows much with the
-    number of rules, whereas a chain of ``when(rlike(...))`` soon gets too large for the JIT compiler.
+    The plan and its generated code therefore keep their size however many rules there are, whereas a
+    chain of ``when(rlike(...))`` soon gets too large for the JIT compiler.
     """
 
     def __init__(self, rules: DataFrame) -> None:
         rows = rules.select("priority", "rule_kind", "regex_pattern", "target_value").take(MAX_RULES + 1)
         if len(rows) > MAX_RULES:
             raise ValueError(f"the taxonomy has more than {MAX_RULES} rules")
-        self._by_kind: dict[str, list[Row]] = defaultdict(list)
+        self._by_kind: dict[str, list[dict]] = defaultdict(list)
         for rule in sorted(rows):
-            self._by_kind[rule.rule_kind].append(rule)
+            self._by_kind[rule.rule_kind].append(rule.asDict() | {"literal": required_literal(rule.regex_pattern)})
 
     @property
     def kinds(self) -> list[str]:
         return list(self._by_kind)
 
-    def matching_priorities(self, kind: str, column: str) -> Column:
-        """The priorities of the rules of this kind that are found in the column's text, smallest first."""
-        priorities = _constant([rule.priority for rule in self._by_kind.get(kind, [])], "array<bigint>")
-        return F.transform(F.sort_array(self._matching(kind, column)), lambda position: F.get(priorities, position))
+    def matches(self, kind: str, column: str) -> Column:
+        """The rules of this kind that are found in the column's text, first priority first; null without a text."""
+        rules = F.from_json(F.lit(json.dumps(self._by_kind.get(kind, []))), _RULES_TYPE)
+        text = F.col(column)
 
-    def first_target(self, kind: str, column: str) -> Column:
-        """What the first rule of this kind that is found in the column's text assigns, or null."""
-        targets = _constant([rule.target_value for rule in self._by_kind.get(kind, [])], "array<string>")
-        return F.get(targets, F.array_min(self._matching(kind, column)))
+        def is_found(rule: Column) -> Column:
+            return F.contains(text, rule["literal"]) & F.regexp_like(text, rule["regex_pattern"])
+
+        return F.when(text.isNotNull(), F.filter(rules, is_found))
 
-    def _matching(self, kind: str, column: str) -> Column:
-        """The positions of the matching rules among those of their kind; null for a null text."""
-        patterns = [rule.regex_pattern for rule in self._by_kind.get(kind, [])]
-        by_cue = _positions_by_cue(patterns)
-        index, expressions = _constant(by_cue, "map<string, array<int>>"), _constant(patterns, "array<string>")
-        cues = F.regexp_extract_all(column, F.lit(_longest_at_each_place(by_cue)), 1)
-        candidates = F.array_distinct(F.flatten(F.transform(cues, lambda cue: index[cue])))
-        return F.filter(candidates, lambda position: F.regexp_like(column, F.get(expressions, position)))
+    def first_target(self, kind: str, column: str) -> Column:
+        """What the first matching rule of this kind assigns, or null."""
+        return F.get(self.matches(kind, column), 0)["target_value"]
 
 
 def required_literal(pattern: str) -> str:
-    """A text that every match of ``pattern`` contains; empty where that is not plain to see."""
+    """A text that every match of ``pattern`` contains; empty where that is not plain to see.
+
+    Looking for it is several times cheaper than running the expression, and rules out most texts.
+    """
     outline = re.sub(r"\\.", ".", pattern)
     has_flags_or_coded_escapes = re.search(r"\(\?[^:]|\\[^bBdDsSwW\W]", pattern)
     has_nested_class = re.search(r"\[\^?\]|\[[^\]]*\[", outline)
@@ -67,26 +64,3 @@ def required_literal(pattern: str) -> str:
         return ""
     without_repeats = re.sub(r".(?:[?*+]|\{[^}]*\})+", ".", outline)
     return max(re.findall("[a-z0-9 &']*", without_repeats), key=len)
-
-
-def _positions_by_cue(patterns: list[str]) -> dict[str, list[int]]:
-    """The rules to try for each cue. Finding ``tablet`` also means finding ``table``."""
-    own = defaultdict(list)
-    for position, pattern in enumerate(patterns):
-        own[required_literal(pattern)].append(position)
-    prefixes = {cue: [cue[:end] for end in range(1, len(cue))] + [cue] for cue in own}
-    return {cue: [position for prefix in prefixes[cue] for position in own.get(prefix, [])] for cue in own}
-
-
-def _longest_at_each_place(cues: Collection[str]) -> str:
-    """An expression that captures every cue, overlapping ones too. The empty cue is found once, at the end."""
-    branches = [
-        f"{initial}(?:{'|'.join(cue[1:] for cue in group)})" if initial else r"\z"
-        for initial, group in groupby(sorted(cues, reverse=True), key=lambda cue: cue[:1])
-    ]
-    return f"(?=({'|'.join(branches) or '(?!)'}))"
-
-
-def _constant(value: list | dict, kind: str) -> Column:
-    """A collection as one literal. ``F.lit`` would build a separate expression for each element."""
-    return F.from_json(F.lit(json.dumps(value)), kind)

@@ -9,6 +9,7 @@ from shelfline.cleaning.registry import Registry
 from shelfline.functions import flags, prices, times, units
 from shelfline.functions.calendar import calendar_sql, clock_sql
 from shelfline.functions.text import present
+from shelfline.operators.columns import with_sql_columns
 from shelfline.operators.joins import lookup
 from shelfline.operators.ranking import Totals, latest_per_key
 from shelfline.schemas import RAW_FIELDS, STAGING
@@ -32,6 +33,7 @@ MISSING_IMAGE = "missing_url"
 NO_HOLIDAY = "N/A"
 
 PRICE_FIELDS = ("product_current_price", "product_old_price")
+UNUSED_FIELDS = ("name", "product_unit")
 TAXONOMY_FIELDS = ("product_category", "product_subcategory", "product_brand")
 
 
@@ -47,10 +49,11 @@ def standardize(raw: DataFrame, registry: Registry) -> DataFrame:
 
     Raw fields that the input lacks count as null, except for the two prices, which are required.
     """
-    delivered = {*raw.columns, *PRICE_FIELDS}
-    absent = {name: F.lit(None).cast("string") for name in RAW_FIELDS if name not in delivered}
+    used = [f"`{name}`" for name in raw.columns if name not in UNUSED_FIELDS]
+    optional = [name for name in RAW_FIELDS if name not in (*PRICE_FIELDS, *UNUSED_FIELDS)]
+    absent = [f"string(null) as {name}" for name in optional if name not in raw.columns]
     shop = F.expr("if(keep_csv_product_seller, product_seller, seller)")
-    return with_profile(raw.withColumns(absent), registry).withColumns(
+    return with_profile(raw.selectExpr(*used, *absent), registry).withColumns(
         {
             "product_name": present("title", UNKNOWN_PRODUCT),
             "product_url": present("product_url", UNKNOWN),
@@ -141,20 +144,14 @@ def add_calendar(listings: DataFrame, registry: Registry, settings: RunSettings)
         "is_holyday": "int(holiday_name is not null)",
         "holyday_name": f"coalesce(holiday_name, '{NO_HOLIDAY}')",
     }
-    return (
-        lookup(dated, registry.holidays, ["holiday_date"])
-        .withColumns({name: F.expr(sql) for name, sql in attributes.items()})
-        .drop("holiday_date", "holiday_name")
-    )
+    with_holidays = lookup(dated, registry.holidays, ["holiday_date"])
+    return with_sql_columns(with_holidays, attributes).drop("holiday_date", "holiday_name")
 
 
 def add_clock(listings: DataFrame) -> DataFrame:
     """Add the 18 time-of-day columns of ``local_seconds``."""
-    return (
-        listings.withColumn("_second", times.second_of_day(F.col("local_seconds")))
-        .withColumns({name: F.expr(sql) for name, sql in clock_sql("_second").items()})
-        .drop("_second")
-    )
+    timed = listings.withColumn("_second", times.second_of_day(F.col("local_seconds")))
+    return with_sql_columns(timed, clock_sql("_second")).drop("_second")
 
 
 def keep_last_delivered(

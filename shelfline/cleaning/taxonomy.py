@@ -8,21 +8,12 @@ from shelfline.functions.text import normal_form, present
 from shelfline.operators.joins import lookup
 
 LEVELS = ("category", "subcategory")
+CATEGORY_INPUTS = ("title", "product_category", "product_subcategory")
 
 # Brand strategies under which a title's first word may be taken for the brand.
 FIRST_WORD_STRATEGIES = ("title_only", "first_token", "name_first_token")
 
-
-def _with_known_labels(listings: DataFrame, known: DataFrame) -> DataFrame:
-    """Add ``_<level>_known``: the row of ``known`` for the normal form in ``_<level>_form``, or null."""
-    for level in LEVELS:
-        entries = known.select("label", F.struct("*").alias(f"_{level}_known"))
-        listings = lookup(listings, entries, {"label": f"_{level}_form"})
-    return listings
-
-
-def _without_label_columns(listings: DataFrame) -> DataFrame:
-    return listings.drop("_brand_form", *(f"_{level}_{part}" for level in LEVELS for part in ("form", "known")))
+_SCRATCH = ("_title_form", "_brand_form", *(f"_{level}_{part}" for level in LEVELS for part in ("form", "known")))
 
 
 def resolve_categories(listings: DataFrame, registry: Registry) -> DataFrame:
@@ -33,19 +24,27 @@ def resolve_categories(listings: DataFrame, registry: Registry) -> DataFrame:
     """
 
     def from_label(level: str, label_level: str) -> Column:
-        known = F.col(f"_{label_level}_known")
-        by_rule = registry.rules.first_target(level, F.col(f"_{label_level}_form"))
-        return F.when(known["is_noise"].isNull(), F.coalesce(known[f"{level}_alias"], by_rule))
+        by_rule = registry.rules.first_target(level, f"_{label_level}_form")
+        known = f"_{label_level}_known"
+        return F.when(F.isnull(f"{known}.is_noise"), F.coalesce(f"{known}.{level}_alias", by_rule))
 
-    title = normal_form("title")
-    resolved = {
-        f"product_{level}": F.coalesce(
-            from_label(level, level), from_label(level, other), registry.rules.first_target(level, title)
-        )
+    by_labels = {
+        f"product_{level}": F.coalesce(from_label(level, level), from_label(level, other))
         for level, other in (LEVELS, LEVELS[::-1])
     }
+    by_title = {
+        f"product_{level}": F.coalesce(f"product_{level}", registry.rules.first_target(level, "_title_form"))
+        for level in LEVELS
+    }
+    title_if_needed = F.expr("if(product_category is null or product_subcategory is null, title, null)")
     forms = listings.withColumns({f"_{level}_form": normal_form(f"product_{level}") for level in LEVELS})
-    return _without_label_columns(_with_known_labels(forms, registry.labels).withColumns(resolved))
+    return (
+        _with_known_labels(forms, registry.labels)
+        .withColumns(by_labels)
+        .withColumn("_title_form", normal_form(title_if_needed))
+        .withColumns(by_title)
+        .drop(*_SCRATCH)
+    )
 
 
 def resolve_brand(listings: DataFrame, registry: Registry) -> DataFrame:
@@ -66,8 +65,15 @@ def resolve_brand(listings: DataFrame, registry: Registry) -> DataFrame:
         "product_brand": F.initcap(F.coalesce(*candidates.values())),
         "brand_source": F.coalesce(*sources, F.lit("llm_pending")),
     }
-    unbranded = F.col("_brand_form").isNull()
     forms = listings.withColumn("_brand_form", normal_form("product_brand")).withColumns(
-        {f"_{level}_form": normal_form(F.when(unbranded, F.col(f"product_{level}"))) for level in LEVELS}
+        {f"_{level}_form": normal_form(F.expr(f"if(_brand_form is null, product_{level}, null)")) for level in LEVELS}
     )
-    return _without_label_columns(_with_known_labels(forms, registry.brand_noise).withColumns(chosen))
+    return _with_known_labels(forms, registry.brand_noise).withColumns(chosen).drop(*_SCRATCH)
+
+
+def _with_known_labels(listings: DataFrame, known: DataFrame) -> DataFrame:
+    """Add ``_<level>_known``: the row of ``known`` for the normal form in ``_<level>_form``, or null."""
+    for level in LEVELS:
+        entries = known.selectExpr("label", f"struct(*) as _{level}_known")
+        listings = lookup(listings, entries, {"label": f"_{level}_form"})
+    return listings

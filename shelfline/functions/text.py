@@ -1,9 +1,6 @@
-"""Missing-value words, the normal form that taxonomy rules match on, and prediction cache keys.
-
-To apply one of these to some rows only, put the condition inside: ``normal_form(F.when(needed, title))``.
-Spark shares no work within the branches of a ``when``, so around the call it would double the cost.
-"""
+"""Missing-value words, the normal form that taxonomy rules match on, and prediction cache keys."""
 
+import re
 from string import ascii_lowercase, digits
 
 from pyspark.sql import Column
@@ -11,9 +8,9 @@ from pyspark.sql import functions as F
 
 Text = Column | str
 
-# What scrapers write in place of a missing value, after lower-casing and trimming.
+# What scrapers write in place of a missing value, in any case and with any outer spaces.
 MISSING_WORDS = (
-    "", "nan", "none", "null", "na", "n/a", "n\\a", "n.a", "undefined", "unknown", "not available", "-", "--",
+    "nan", "none", "null", "na", "n/a", "n\\a", "n.a", "undefined", "unknown", "not available", "-", "--",
 )
 
 # Size units and pack words, which tell nothing about the kind of a product.
@@ -21,14 +18,23 @@ SIZE_UNITS = ("kg", "g", "gm", "ml", "l", "m", "cm", "mm", "inch", "oz")
 PACK_WORDS = ("pack", "set", "bundle", "box")
 
 # Java looks listed characters up in a table, which is about three times as fast as testing the ranges a-z0-9.
-ALPHANUMERIC = ascii_lowercase + digits
+_ALPHANUMERIC = ascii_lowercase + digits
+_KEY_CHARACTERS = rf"{_ALPHANUMERIC}_&'؀-ۿ"
+
+# Anchored, so that a real title is turned down at its first letters instead of being lower-cased in full.
+_MISSING = rf"(?i)^ *+(?:{'|'.join(map(re.escape, MISSING_WORDS))})? *+\z"
+_SPELLED_MISSING = f"^(?:{'|'.join(word for word in MISSING_WORDS if word.replace(' ', '').isalpha())})$"
 
 # Java's \b would also count Arabic letters as word characters.
-_WORD_START, _WORD_END = f"(?<![{ALPHANUMERIC}_])", f"(?![{ALPHANUMERIC}_])"
+_WORD_START, _WORD_END = f"(?<![{_ALPHANUMERIC}_])", f"(?![{_ALPHANUMERIC}_])"
 _MEASURE = f"(?=[0-9]){_WORD_START}[0-9]++ ?(?:{'|'.join(SIZE_UNITS)}){_WORD_END}"
 _PACK_OR_NUMBER = f"{_WORD_START}(?:(?:{'|'.join(PACK_WORDS)}) *+(?:of)? *+)?[0-9]++{_WORD_END}"
 
 
+def as_column(text: Text) -> Column:
+    return F.col(text) if isinstance(text, str) else text
+
+
 def fold(text: Text) -> Column:
     """The text in lower case without outer spaces."""
     return F.lower(F.trim(text))
@@ -36,12 +42,13 @@ def fold(text: Text) -> Column:
 
 def is_missing(text: Text) -> Column:
     """Whether the text is null, blank or a word such as ``N/A``. Never null itself."""
-    return F.coalesce(fold(text).isin(*MISSING_WORDS), F.lit(True))
+    return ~as_column(text).rlike(_MISSING).eqNullSafe(False)
 
 
 def present(text: Text, default: str | None = None) -> Column:
     """The text unchanged, or ``default`` where it is missing."""
-    return F.when(is_missing(text), default).otherwise(F.col(text) if isinstance(text, str) else text)
+    text = as_column(text)
+    return F.when(is_missing(text), default).otherwise(text)
 
 
 def words(text: Text) -> Column:
@@ -54,19 +61,20 @@ def normal_form(text: Text, unicode: bool = False) -> Column:
 
     Only ASCII letters survive unless ``unicode`` is set, because the taxonomy is written in English.
     """
-    spelled = _replaced(fold(text), {"&amp;amp;": "& ", "&amp;": "& ", "&": " & ", "+": " plus "})
-    kept = r"\p{L}\p{N}" if unicode else ALPHANUMERIC
-    spaced = F.regexp_replace(spelled, f"[^{kept}&']+", " ")
-    missing_words = "|".join(word for word in MISSING_WORDS if word.replace(" ", "").isalpha())
-    return F.nullif(F.trim(F.regexp_replace(spaced, f"^(?:{missing_words})$", "")), F.lit(""))
+    kept = r"\p{L}\p{N}" if unicode else _ALPHANUMERIC
+    spaced = F.regexp_replace(_spell_out_signs(fold(text), ampersand=" & "), f"[^{kept}&']+", " ")
+    return _null_if_empty(F.trim(F.regexp_replace(spaced, _SPELLED_MISSING, "")))
 
 
 def name_key(title: Text) -> Column:
     """The title in lower case without punctuation, Arabic kept. Empty for a null title."""
-    lowered = F.lower(F.coalesce(title, F.lit("")))
-    # Upper case marks what is resolved already, so that the second replacement leaves it alone.
-    spelled = _replaced(lowered, {"&amp;amp;": "AMP", "&amp;": "AMP", "AMP": "&", "+": " plus "})
-    return F.trim(F.regexp_replace(spelled, rf"[^{ALPHANUMERIC}_&'؀-ۿ]+", " "))
+    spaced = F.regexp_replace(_spell_out_signs(F.lower(title), ampersand="&"), f"[^{_KEY_CHARACTERS}]+", " ")
+    return F.coalesce(F.trim(spaced), F.lit(""))
+
+
+def has_name_key(title: Text) -> Column:
+    """Whether the title's :func:`name_key` is not empty, which is far cheaper to tell than to compute."""
+    return F.lower(title).rlike(f"[+{_KEY_CHARACTERS}]")
 
 
 def signature(key: Text) -> Column:
@@ -74,17 +82,21 @@ def signature(key: Text) -> Column:
     stripped = key
     for pattern in (_MEASURE, _PACK_OR_NUMBER, "  +"):
         stripped = F.regexp_replace(stripped, pattern, " ")
-    return F.coalesce(F.nullif(F.trim(stripped), F.lit("")), key)
+    return F.coalesce(_null_if_empty(F.trim(stripped)), key)
 
 
 def unescape_html(text: Text) -> Column:
     """Resolve HTML character references once, with the commons-text library that ships with Spark."""
-    html4 = _replaced(text, {"&apos;": "&#39;", "&AMP;": "&#38;", "&QUOT;": "&#34;"})
+    for newer, numeric in (("&apos;", "&#39;"), ("&AMP;", "&#38;"), ("&QUOT;", "&#34;")):
+        text = F.replace(text, F.lit(newer), F.lit(numeric))
     escapes = F.lit("org.apache.commons.text.StringEscapeUtils")
-    return F.coalesce(F.try_reflect(escapes, F.lit("unescapeHtml4"), html4), html4)
+    return F.coalesce(F.try_reflect(escapes, F.lit("unescapeHtml4"), text), text)
+
+
+def _spell_out_signs(text: Column, ampersand: str) -> Column:
+    return F.replace(F.regexp_replace(text, "&(?:amp;){0,2}", ampersand), F.lit("+"), F.lit(" plus "))
 
 
-def _replaced(text: Text, replacements: dict[str, str]) -> Column:
-    for old, new in replacements.items():
-        text = F.replace(text, F.lit(old), F.lit(new))
-    return text
+def _null_if_empty(text: Column) -> Column:
+    """Null in place of an empty text. Inside a ``when`` or a filter, ``nullif`` would compute the text twice."""
+    return F.get(F.array_remove(F.array(text), ""), 0)

@@ -1,16 +1,15 @@
 """Filling gaps from cached predictions, and finding the names that have none.
 
-The listings given here have a ``title`` and the three target columns as the taxonomy rules left them.
+The rows given here have a ``title`` and the three target columns as the taxonomy rules left them. Each
+stands for ``listing_rows`` listings.
 """
 
-from functools import reduce
-from operator import or_
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.functions.text import is_missing, name_key, present, signature
+from shelfline.functions.text import has_name_key, name_key, present, signature
 from shelfline.imputation.cache import KEY, SIGNATURE_TARGETS, keyed_entries, with_cache_key
+from shelfline.operators.columns import with_sql_columns
 from shelfline.operators.joins import lookup
 
 # The columns that can be predicted, and what each becomes without a prediction.
@@ -18,7 +17,7 @@ TARGET_DEFAULTS = {"product_category": "unknown", "product_subcategory": "unknow
 SOURCE_COLUMNS = {target: f"{target.removeprefix('product_')}_source" for target in TARGET_DEFAULTS}
 
 
-def fill_from_predictions(listings: DataFrame, cache: DataFrame, fresh: DataFrame | None = None) -> DataFrame:
+def fill_from_predictions(rows: DataFrame, cache: DataFrame, fresh: DataFrame | None = None) -> DataFrame:
     """Fill each missing target from ``cache``, else from ``fresh`` answers, else with its default.
 
     A source column per target tells where the value came from: ``rule``, ``cache``, ``predicted`` or
@@ -30,41 +29,33 @@ def fill_from_predictions(listings: DataFrame, cache: DataFrame, fresh: DataFram
         entries = entries.unionByName(fresh.withColumn("source", F.lit("predicted")))
     entries = keyed_entries(entries.where("predicted_value is not null"))
 
-    filled = listings.withColumns({target: present(target) for target in TARGET_DEFAULTS})
-    any_open = reduce(or_, map(F.isnull, TARGET_DEFAULTS))
-    filled = filled.withColumn("_name_key", F.when(any_open, name_key("title")))
+    filled = rows.withColumns({target: present(target) for target in TARGET_DEFAULTS})
+    filled = filled.withColumn("_name_key", F.when(_any_open(*TARGET_DEFAULTS), name_key("title")))
     # Rows with nothing to look up get keys that match nothing, yet do not all hash to one partition.
     no_key = F.expr("'#' || hash(title)")
     for targets, key in ((SIGNATURE_TARGETS, signature("_name_key")), (("product_brand",), F.col("_name_key"))):
-        best = "min(struct(source != 'cache', predicted_value, source)) filter (where target_column = '{0}') as _{0}"
         answers = entries.where(F.col("target_column").isin(*targets)).groupBy("cache_key")
-        probes = filled.withColumn("cache_key", F.when(reduce(or_, map(F.isnull, targets)), key).otherwise(no_key))
-        filled = lookup(probes, answers.agg(*(F.expr(best.format(target)) for target in targets)), ["cache_key"])
+        probes = filled.withColumn("cache_key", F.when(_any_open(*targets), key).otherwise(no_key))
+        filled = lookup(probes, answers.agg(*map(_best_answer, targets)), ["cache_key"])
 
     columns = {}
     for target, default in TARGET_DEFAULTS.items():
         columns[target] = f"coalesce({target}, _{target}.predicted_value, '{default}')"
         columns[SOURCE_COLUMNS[target]] = f"if({target} is not null, 'rule', coalesce(_{target}.source, 'default'))"
-    filled = filled.withColumns({name: F.expr(sql) for name, sql in columns.items()})
-    return filled.drop("_name_key", "cache_key", *(f"_{target}" for target in TARGET_DEFAULTS))
-
+    return with_sql_columns(filled, columns).drop("_name_key", "cache_key", *(f"_{target}" for target in TARGET_DEFAULTS))
 
-def target_values(listings: DataFrame) -> DataFrame:
-    """How many listings (``listing_rows``) have each ``title``, ``target_column`` and ``value``.
 
-    Missing values are null. Listings repeat their titles run after run, so this is the small table on
-    which keys are computed.
-    """
-    pairs = ", ".join(f"'{target}', {target}" for target in TARGET_DEFAULTS)
-    values = listings.selectExpr("title", f"stack({len(TARGET_DEFAULTS)}, {pairs}) as (target_column, value)")
+def target_values(rows: DataFrame) -> DataFrame:
+    """How many listings (``listing_rows``) have each ``title``, ``target_column`` and ``value``, null if missing."""
+    values = rows.unpivot(["title", "listing_rows"], list(TARGET_DEFAULTS), "target_column", "value")
     return values.groupBy("title", "target_column", present("value").alias("value")).agg(
-        F.count("*").alias("listing_rows")
+        F.sum("listing_rows").alias("listing_rows")
     )
 
 
 def unseen_titles(values: DataFrame, cache: DataFrame) -> DataFrame:
     """The rows of :func:`target_values` that lack a value and whose ``cache_key`` was never asked about."""
-    wanted = with_cache_key(values.where(is_missing("value") & (name_key("title") != "")), "title")
+    wanted = with_cache_key(values.where(F.isnull("value") & has_name_key("title")), "title")
     return lookup(wanted.drop("value"), keyed_entries(cache).select(*KEY).distinct(), KEY, how="left_anti")
 
 
@@ -75,3 +66,13 @@ def unseen_keys(values: DataFrame, cache: DataFrame) -> DataFrame:
         .groupBy(*KEY)
         .agg(F.sum("listing_rows").alias("listing_rows"), F.min("title").alias("example_title"))
     )
+
+
+def _any_open(*targets: str) -> Column:
+    return F.expr(" or ".join(f"{target} is null" for target in targets))
+
+
+def _best_answer(target: str) -> Column:
+    """Cached answers go before fresh ones, and among those the smallest wins."""
+    answer = "struct(source != 'cache', predicted_value, source)"
+    return F.expr(f"min({answer}) filter (where target_column = '{target}') as _{target}")

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.imputation.cache import ENTRY, compact, with_cache_key
+from shelfline.imputation.cache import ENTRY, KEY, compact, with_cache_key
 from shelfline.imputation.filling import fill_from_predictions, target_values, unseen_titles
 from shelfline.imputation.requests import REQUEST_SIZE, assign_requests, pack_requests, unpack_requests
 from shelfline.operators.joins import lookup
@@ -40,26 +40,27 @@ class Imputer:
     request_size: int = REQUEST_SIZE
     compact_afterwards: bool = False
 
-    def __call__(self, listings: DataFrame) -> DataFrame:
+    def __call__(self, descriptions: DataFrame) -> DataFrame:
         known = self.cache.read()
         # Needed once to find the gaps and once to fill them.
-        listings = materialize(listings, "listings-to-impute")
-        fresh = self._ask(target_values(listings), known)
-        if not fresh.isEmpty():
+        descriptions = materialize(descriptions, "descriptions")
+        fresh = self._ask(target_values(descriptions), known)
+        if fresh is not None:
             self.cache.append(fresh)
         if self.compact_afterwards:
             compact(self.cache)
-        return fill_from_predictions(listings, known, fresh)
+        return fill_from_predictions(descriptions, known, fresh)
 
-    def _ask(self, values: DataFrame, known: DataFrame) -> DataFrame:
-        """The new cache rows. They are written down at once, so that no later stage asks again."""
+    def _ask(self, values: DataFrame, known: DataFrame) -> DataFrame | None:
+        """The new cache rows, if any. They are written down at once, so that no later stage asks again."""
         unseen = materialize(unseen_titles(values, known), "unseen-titles")
         if unseen.isEmpty():
-            return known.limit(0)
+            return None
         requests = pack_requests(assign_requests(unseen, self.request_size))
-        answers = self.predictor(requests, values.where(F.col("value").isNotNull()))
+        answers = self.predictor(requests, values.where("value is not null"))
         # Answers to keys that nobody asked about drop out. The rest are filed under a title, because the
         # key of a title is always found again, whereas the key of a key can be shorter still.
-        asked = unseen.groupBy("target_column", F.col("cache_key").alias("input_key")).agg(F.min("title").alias("title"))
-        accepted = lookup(answers, asked, ENTRY, how="inner")
-        return materialize(accepted.selectExpr("target_column", "title as input_key", "predicted_value"), "answers")
+        asked = unseen.groupBy(*KEY).agg(F.min("title").alias("title"))
+        accepted = lookup(answers, asked, dict(zip(KEY, ENTRY, strict=True)), how="inner")
+        fresh = materialize(accepted.selectExpr("target_column", "title as input_key", "predicted_value"), "answers")
+        return None if fresh.isEmpty() else fresh

@@ -5,11 +5,14 @@ default a new folder in the cluster's shared space.
 """
 
 import logging
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.cleaning.queries import after_steps
+from shelfline.cleaning.cleaner import Step
+from shelfline.cleaning.queries import cleaner_without_cache
 from shelfline.functions import redaction
 from shelfline.functions.text import is_missing, name_key, signature
 from shelfline.imputation import cache, filling, requests
@@ -26,11 +29,18 @@ from shelfline.sources.workspace import materialize, output_path
 
 log = logging.getLogger(__name__)
 
-_FILLED = ("listing_id", *filling.TARGET_DEFAULTS, *filling.SOURCE_COLUMNS.values())
+_RULE_STEPS = ("categories", "brand")
 
 
 def _rule_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return after_steps(spark, data_dir, "categories", "brand").select("listing_id", "title", *filling.TARGET_DEFAULTS)
+    raw = read_input(spark, data_dir, "raw_listings")
+    return filling.target_values(cleaner_without_cache(spark, data_dir).describe(raw, *_RULE_STEPS))
+
+
+def _imputed(spark: SparkSession, data_dir: str, impute: Step) -> DataFrame:
+    cleaner = replace(cleaner_without_cache(spark, data_dir), impute=impute)
+    listings = cleaner.apply(read_input(spark, data_dir, "raw_listings"), *_RULE_STEPS, "impute")
+    return listings.select("listing_id", *filling.TARGET_DEFAULTS, *filling.SOURCE_COLUMNS.values())
 
 
 def _cached(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,17 +66,17 @@ def rekey_prediction_cache(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_from_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's category, subcategory and brand from rules, else the cache, else defaults, with the sources."""
-    return filling.fill_from_predictions(_rule_values(spark, data_dir), _cached(spark, data_dir)).select(*_FILLED)
+    return _imputed(spark, data_dir, partial(filling.fill_from_predictions, cache=_cached(spark, data_dir)))
 
 
 def unseen_prediction_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that need a prediction and have none cached: all that a model would have to be asked."""
-    return filling.unseen_keys(filling.target_values(_rule_values(spark, data_dir)), _cached(spark, data_dir))
+    return filling.unseen_keys(_rule_values(spark, data_dir), _cached(spark, data_dir))
 
 
 def prediction_request_batches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the unseen names as JSON requests of at most 50 entries, and show which request carries each."""
-    unseen = filling.unseen_titles(filling.target_values(_rule_values(spark, data_dir)), _cached(spark, data_dir))
+    unseen = filling.unseen_titles(_rule_values(spark, data_dir), _cached(spark, data_dir))
     packed = requests.pack_requests(requests.assign_requests(materialize(unseen, "unseen-titles")))
     return requests.unpack_requests(store(packed, output_path(spark, output_dir, "prediction_requests")))
 
@@ -80,7 +90,7 @@ def impute_missing_attributes(
 ) -> DataFrame:
     """Like :func:`fill_from_cache`, after asking ``predictor`` about the unseen keys and caching its answers."""
     imputer = Imputer(_stored_cache(spark, data_dir, output_dir), predictor, compact_afterwards=compact_afterwards)
-    return imputer(_rule_values(spark, data_dir)).select(*_FILLED)
+    return _imputed(spark, data_dir, imputer)
 
 
 def remote_model_imputation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -123,9 +133,9 @@ def model_call_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_responses_into_cache(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the model's logged answers into the cache, newest first, and show what happened to each key."""
     stored = _stored_cache(spark, data_dir, output_dir)
-    before = cache.one_per_entry(stored.read())
-    cache.merge_answers(stored, requests.parse_replies(read_input(spark, data_dir, "model_calls"), "call_id", "called_at"))
-    return with_merge_action(stored.read(), before, cache.ENTRY)
+    answers = requests.parse_replies(read_input(spark, data_dir, "model_calls"), "call_id", "called_at")
+    cache.merge_answers(stored, answers)
+    return with_merge_action(stored.read(), cache.one_per_entry(_cached(spark, data_dir)), cache.ENTRY)
 
 
 def compact_prediction_cache(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

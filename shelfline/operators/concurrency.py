@@ -2,13 +2,19 @@
 
 from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def in_parallel[T](spark: SparkSession, job: Callable[[str], T], names: Collection[str]) -> dict[str, T]:
-    """Run ``job`` for each name at the same time. All of them end before the first failure is raised."""
-    with ThreadPoolExecutor(len(names)) as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(job), name) for name in names}
-    return {name: future.result() for name, future in running.items()}
+def in_parallel[T](spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
+    """Run the jobs at the same time and return their results. All of them end before the first failure is raised."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [future.result() for future in running]
+
+
+def for_each[T](spark: SparkSession, names: Collection[str], job: Callable[[str], T]) -> dict[str, T]:
+    """Run ``job`` for all names :func:`in_parallel` and return the results by name."""
+    return dict(zip(names, in_parallel(spark, *(partial(job, name) for name in names)), strict=True))

@@ -12,9 +12,18 @@ _SMALLEST_SPLIT_BYTES = 4 << 20
 
 def across_cores(df: DataFrame, unique_column: str) -> DataFrame:
     """Spread an input that is too small to give every core a split; a larger one is left as it is."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    idle_cores = estimated_bytes(df) < cores * _SMALLEST_SPLIT_BYTES // 2
-    return df.repartition(cores, unique_column) if idle_cores else df
+    return df.repartition(_cores(df), unique_column) if _leaves_cores_idle(df) else df
+
+
+def by_folder(df: DataFrame, *partition_columns: str) -> DataFrame:
+    """Bring the rows of each output folder together, so that a partitioned write makes few, large files.
+
+    A hot folder is split over many tasks. A small input is spread over all cores instead of being merged
+    into one task, because its cost lies in opening the files.
+    """
+    if estimated_bytes(df) < 4 * _SMALLEST_SPLIT_BYTES:
+        return df.repartition(_cores(df), *partition_columns)
+    return df.hint("rebalance", *partition_columns)
 
 
 def clustered(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -23,3 +32,11 @@ def clustered(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     Equal rows share a file: end ``columns`` with ones that tell the rows of a hot value apart.
     """
     return df.repartitionByRange(*columns).sortWithinPartitions(*columns)
+
+
+def _cores(df: DataFrame) -> int:
+    return df.sparkSession.sparkContext.defaultParallelism
+
+
+def _leaves_cores_idle(df: DataFrame) -> bool:
+    return estimated_bytes(df) < _cores(df) * _SMALLEST_SPLIT_BYTES // 2

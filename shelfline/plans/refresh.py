@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfline.cleaning.cleaner import Cleaner
 from shelfline.errors import DataTestError, SchemaMismatchError
 from shelfline.functions.redaction import redact_message
-from shelfline.operators.concurrency import in_parallel
+from shelfline.operators.concurrency import for_each
 from shelfline.plans.batch_load import load_listings
 from shelfline.plans.stream_load import load_stream
 from shelfline.plans.warehouse_build import Warehouse, build_warehouse
@@ -75,7 +75,7 @@ class Refresh:
             BATCH: lambda: load_listings(self.sources[BATCH](), staging, self.cleaner),
             STREAMING: lambda: load_stream(self.sources[STREAMING](), self.folder, staging, self.cleaner),
         }
-        in_parallel(self.spark, lambda mode: self._attempt(mode, loads[mode]), choose_modes(modes, scheduled))
+        for_each(self.spark, choose_modes(modes, scheduled), lambda mode: self._attempt(mode, loads[mode]))
         folder, settings = f"{self.folder}/warehouse", self.cleaner.settings
         return self._attempt("warehouse", lambda: build_warehouse(staging.read(), folder, settings, self.strict))
 

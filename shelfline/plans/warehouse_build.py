@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfline.errors import DataTestError, named_step
-from shelfline.operators.concurrency import in_parallel
+from shelfline.operators.concurrency import for_each
 from shelfline.quality import suite
 from shelfline.settings import RunSettings
 from shelfline.sources.tables import store
@@ -53,7 +53,7 @@ def build_warehouse(staged: DataFrame, folder: str, settings: RunSettings, stric
             with named_step(name):
                 return store(frames[name], f"{folder}/{name}")
 
-        return in_parallel(spark, write, frames)
+        return for_each(spark, frames, write)
 
     tables = store_all(
         {

@@ -7,10 +7,12 @@ expressions only on those.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.cleaning.descriptions import distinct_descriptions
 from shelfline.cleaning.registry import Registry
 from shelfline.cleaning.rules import RuleBook
-from shelfline.cleaning.taxonomy import LEVELS, resolve_categories
+from shelfline.cleaning.taxonomy import CATEGORY_INPUTS, LEVELS, resolve_categories
 from shelfline.functions.text import fold, is_missing, name_key, normal_form, signature, words
+from shelfline.operators.columns import computed_once
 from shelfline.operators.joins import broadcast_if_small, lookup
 from shelfline.sources.workspace import materialize
 
@@ -30,7 +32,7 @@ def rule_usage(raw: DataFrame, rules: DataFrame) -> DataFrame:
     """For each rule, the listings whose title it matches and those where no earlier rule of its kind does."""
     book = RuleBook(rules)
     titles = raw.groupBy("title").count().withColumn("form", normal_form("title"))
-    per_kind = [book.matches(kind, F.col("form"))["priority"] for kind in book.kinds or LEVELS]
+    per_kind = [book.matches(kind, "form")["priority"] for kind in book.kinds or LEVELS]
     usage = (
         titles.select("count", F.explode(F.array(*per_kind)).alias("matches"))
         .select("count", F.posexplode("matches").alias("position", "priority"))
@@ -54,26 +56,32 @@ def brand_spellings(raw: DataFrame, terms: DataFrame) -> DataFrame:
     )
     spellings = raw.where(~is_missing("product_brand")).groupBy(fold("product_brand").alias("spelling")).count()
     return lookup(spellings, broadcast_if_small(known), ["spelling"]).selectExpr(
-        "spelling", "best.brand as canonical_brand", "coalesce(best.matched_by, 'none') as matched_by", "count as listing_rows"
+        "spelling",
+        "best.brand as canonical_brand",
+        "coalesce(best.matched_by, 'none') as matched_by",
+        "count as listing_rows",
     )
 
 
-def uncategorized(listings: DataFrame, registry: Registry) -> DataFrame:
+def uncategorized(descriptions: DataFrame, registry: Registry) -> DataFrame:
     """The rows to which neither label nor title gives a category."""
-    return resolve_categories(listings, registry).where("product_category is null")
+    resolved = resolve_categories(descriptions, registry)
+    return computed_once(resolved, "product_category", F.col("product_category")).where("product_category is null")
 
 
 def unmapped_labels(raw: DataFrame, registry: Registry) -> DataFrame:
     """The category labels of uncategorized listings, with how widely and for how long each has been in use."""
-    labelled = raw.where(~is_missing("product_category")).withColumn("raw_label", fold("product_category"))
+    labelled = raw.where(~is_missing("product_category")).select("seller", "run_date", *CATEGORY_INPUTS)
+    runs = F.min("run_date").alias("first_run"), F.max("run_date").alias("last_run")
+    descriptions = distinct_descriptions(labelled, *runs).withColumn("raw_label", fold("product_category"))
     return (
-        uncategorized(labelled, registry)
+        uncategorized(descriptions, registry)
         .groupBy("raw_label")
         .agg(
-            F.count("*").alias("listing_rows"),
+            F.sum("listing_rows").alias("listing_rows"),
             F.count_distinct("seller").alias("sellers"),
-            F.min("run_date").alias("first_run"),
-            F.max("run_date").alias("last_run"),
+            F.min("first_run").alias("first_run"),
+            F.max("last_run").alias("last_run"),
         )
     )
 
@@ -83,10 +91,11 @@ def frequent_unresolved_words(raw: DataFrame, registry: Registry, min_percent: i
 
     Counts are exact: each task adds up its words before the shuffle, which leaves a sketch little to save.
     """
-    titles = uncategorized(raw, registry).groupBy("title").count().withColumn("key", name_key("title"))
+    titles = uncategorized(distinct_descriptions(raw.select(*CATEGORY_INPUTS)), registry)
     # Every title also has the empty word, whose count is therefore the number of listings.
-    occurrences = titles.select(F.explode(F.array_append(words(signature("key")), "")).alias("word"), "count")
-    counts = materialize(occurrences.groupBy("word").agg(F.sum("count").alias("estimated_rows")), "word-counts")
+    word = F.explode(F.array_append(words(signature("key")), ""))
+    occurrences = titles.withColumn("key", name_key("title")).withColumn("word", word)
+    counts = materialize(occurrences.groupBy("word").agg(F.sum("listing_rows").alias("estimated_rows")), "word-counts")
     listings = counts.where("word = ''").select(F.max("estimated_rows")).scalar()
     frequent = (F.col("word") != "") & (F.col("estimated_rows") * 100 >= F.col("unresolved_rows") * min_percent)
     return counts.withColumn("unresolved_rows", listings).where(frequent)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.operators.concurrency import in_parallel
+from shelfline.operators.concurrency import for_each
 from shelfline.quality import column_tests, consistency, keys, suite
 from shelfline.schemas import STAGING_SUMMARY
 from shelfline.settings import SNAPSHOT
@@ -27,7 +27,7 @@ def dq_source_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_mart_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failures of each declared column, uniqueness and relationship test of the five marts."""
     star = marts.build_star(read_usable_rows(spark, data_dir))
-    return suite.mart_report(in_parallel(spark, lambda name: materialize(star[name], name), star))
+    return suite.mart_report(for_each(spark, star, lambda name: materialize(star[name], name)))
 
 
 def dq_quarantine_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -35,7 +35,7 @@ def dq_quarantine_rows(spark: SparkSession, data_dir: str, output_dir: str | Non
     staged = read_input(spark, data_dir, "staged_listings")
     passing, failing = column_tests.split_by_tests(staged, column_tests.staging_tests(SNAPSHOT.today.year))
     parts = {"passed_rows": passing, "quarantined_rows": failing}
-    stored = in_parallel(spark, lambda name: store(parts[name], output_path(spark, output_dir, name)), parts)
+    stored = for_each(spark, parts, lambda name: store(parts[name], output_path(spark, output_dir, name)))
     return stored["quarantined_rows"].selectExpr(*STAGING_SUMMARY, "copies", "failed_tests")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.json import parse_object
+from shelfline.operators.columns import computed_once
 from shelfline.schemas import RAW_FIELDS
 from shelfline.sources import avro
 
@@ -43,8 +44,7 @@ def decode(messages: DataFrame, encoding: str = "json") -> DataFrame:
         record = avro.parse_record(payload, RAW_FIELDS)
     else:
         record = parse_object(payload.cast("string"), RAW_FIELDS)
-    # A filter on the outcome cannot be pushed below the explode, where it would decode everything again.
-    return messages.withColumn("record", F.explode(F.array(record))).selectExpr(
+    return computed_once(messages, "record", record).selectExpr(
         "message_id",
         "string(message_key) as seller",
         "broker_time",

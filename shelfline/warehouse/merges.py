@@ -5,7 +5,9 @@ minimum, so loads may come in any order, in pieces or twice, and the result equa
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfline.operators.layout import by_folder
 from shelfline.operators.ranking import first_per_key
 from shelfline.schemas import STAGING
 from shelfline.sources.tables import Table
@@ -29,21 +31,24 @@ def upsert_products(products: Table, rows: DataFrame) -> None:
 
 
 def open_facts(spark: SparkSession, path: str) -> Table:
-    """The stored fact table, partitioned by date. It keeps the seller's name, which breaks ties in later merges."""
+    """The stored fact table, partitioned by date.
+
+    It keeps the seller's name, which breaks ties in later merges, and ``first_load``, the smallest number
+    of any load that held the fact's grain.
+    """
     columns = _typed("fact_id", "product_sk", "seller_sk", *MOMENT, *MEASURES, "product_seller")
-    return Table(spark, path, columns, partition_by="date_id")
+    return Table(spark, path, columns | {"first_load": "int"}, partition_by="date_id")
 
 
-def merge_facts(facts: Table, rows: DataFrame) -> None:
+def merge_facts(facts: Table, rows: DataFrame, load_no: int) -> None:
     """Merge usable staging rows into the stored facts, reading and rewriting only the dates that they touch.
 
     ``rows`` is read twice, once for its dates, so it should be a stored table rather than a long plan.
     """
-    merged = facts_with_seller(rows)
-    if stored_dates := facts.partitions():
-        loaded_dates = rows.selectExpr("string(date_id) as date_id").distinct()
-        known_dates = rows.sparkSession.createDataFrame([(value,) for value in stored_dates], "date_id string")
-        if touched := {row.date_id for row in loaded_dates.join(known_dates, "date_id").collect()}:
-            in_tie_order = (*FACT_KEY, "product_seller", *MEASURES, "fact_id", "seller_sk")
-            merged = first_per_key(merged.unionByName(facts.read(touched)).selectExpr(*in_tie_order), FACT_KEY)
-    facts.overwrite_partitions(merged.hint("rebalance", "date_id"))
+    merged = facts_with_seller(rows).withColumn("first_load", F.lit(load_no))
+    if facts.partitions():
+        touched = {str(row.date_id) for row in rows.select("date_id").distinct().collect()}
+        in_tie_order = (*FACT_KEY, "product_seller", *MEASURES, "fact_id", "seller_sk", "first_load")
+        rivals = merged.unionByName(facts.read(touched)).select(*in_tie_order)
+        merged = first_per_key(rivals, FACT_KEY, totals={"first_load": F.min("first_load")})
+    facts.overwrite_partitions(by_folder(merged, "date_id"))

@@ -3,6 +3,9 @@
 Queries that write do so under ``output_dir``, by default a new folder in the cluster's shared space.
 """
 
+from itertools import batched
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +13,7 @@ from shelfline.cleaning.queries import cleaner_with_cache
 from shelfline.functions.prices import is_positive
 from shelfline.functions.times import month_of_key
 from shelfline.operators.changes import with_merge_action
+from shelfline.operators.concurrency import in_parallel
 from shelfline.operators.joins import lookup
 from shelfline.schemas import STAGING_SUMMARY
 from shelfline.sources.inputs import read_input
@@ -62,27 +66,25 @@ def _newly_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_product_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the history's product dimension, merge the newly cleaned listings in, and show what each row did."""
     products = merges.open_products(spark, output_path(spark, output_dir, "merged_products"))
-    merges.upsert_products(products, read_usable_rows(spark, data_dir))
+    products.overwrite(marts.latest_products(read_usable_rows(spark, data_dir)))
     before = products.read().drop(*marts.MOMENT)
     merges.upsert_products(products, _newly_cleaned(spark, data_dir))
     return with_merge_action(products.read().drop(*marts.MOMENT), before, ["product_url"])
 
 
-def fact_product_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = 2
-) -> DataFrame:
+def fact_product_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = 2) -> DataFrame:
     """Store the history's facts, merge the weekly runs in, split into ``loads`` by run date, and mark new facts."""
     facts = merges.open_facts(spark, output_path(spark, output_dir, "merged_facts"))
-    merges.merge_facts(facts, read_usable_rows(spark, data_dir))
-    before = facts.read().select(*merges.FACT_KEY, F.lit(False).alias("is_new"))
-
-    needed = _newly_cleaned(spark, data_dir).selectExpr("run_date", *marts.GRAIN, "product_seller", *marts.MEASURES)
-    new_rows = materialize(needed, "new-observations")
+    needed = _newly_cleaned(spark, data_dir).select("run_date", *marts.GRAIN, "product_seller", *marts.MEASURES)
+    _, new_rows = in_parallel(
+        spark,
+        lambda: merges.merge_facts(facts, read_usable_rows(spark, data_dir), load_no=0),
+        lambda: materialize(needed, "new-observations"),
+    )
     runs = sorted(row.run_date for row in new_rows.select("run_date").distinct().collect())
-    for number in range(loads):
-        if load := runs[number * len(runs) // loads : (number + 1) * len(runs) // loads]:
-            merges.merge_facts(facts, new_rows.where(F.col("run_date").between(load[0], load[-1])))
-    return lookup(facts.read().drop("product_seller"), before, merges.FACT_KEY).fillna({"is_new": True})
+    for load_no, load in enumerate(batched(runs, ceil(len(runs) / loads) or 1), start=1):
+        merges.merge_facts(facts, new_rows.where(F.col("run_date").between(load[0], load[-1])), load_no)
+    return facts.read().withColumn("is_new", F.col("first_load") > 0).drop("product_seller", "first_load")
 
 
 def product_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
