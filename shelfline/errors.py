@@ -23,6 +23,10 @@ class ComputationError(JobError):
     """The step had its columns but could not compute its result."""
 
 
+class MissingTableError(JobError):
+    """A table was asked for before the job that builds it had run."""
+
+
 class NothingLoadedError(JobError):
     """A load found no listing of any seller."""
 

@@ -22,8 +22,9 @@ def page_names(staged: DataFrame) -> DataFrame:
 
     One name beyond the limit is enough to know a catalog page, so no task passes on more of them.
     """
-    pairs = staged.select("product_url", "product_name").where(~is_missing("product_url") & is_real_name("product_name"))
-    enough = top_per_key(pairs.distinct(), ["product_url"], ["product_name"], MAX_NAMES_PER_PAGE + 1, "name_no")
+    named = staged.where(~is_missing("product_url") & is_real_name("product_name"))
+    pairs = named.select("product_url", "product_name").distinct()
+    enough = top_per_key(pairs, ["product_url"], ["product_name"], MAX_NAMES_PER_PAGE + 1, "name_no")
     pages = enough.groupBy("product_url").agg(F.collect_list("product_name").alias("names"))
     product_pages = pages.where(F.size("names") <= MAX_NAMES_PER_PAGE)
     return product_pages.select(F.col("product_url").alias("node"), F.explode("names").alias("group"))

@@ -42,7 +42,8 @@ def fill_from_predictions(rows: DataFrame, cache: DataFrame, fresh: DataFrame |
     for target, default in TARGET_DEFAULTS.items():
         columns[target] = f"coalesce({target}, _{target}.predicted_value, '{default}')"
         columns[SOURCE_COLUMNS[target]] = f"if({target} is not null, 'rule', coalesce(_{target}.source, 'default'))"
-    return with_sql_columns(filled, columns).drop("_name_key", "cache_key", *(f"_{target}" for target in TARGET_DEFAULTS))
+    scratch = ("_name_key", "cache_key", *(f"_{target}" for target in TARGET_DEFAULTS))
+    return with_sql_columns(filled, columns).drop(*scratch)
 
 
 def target_values(rows: DataFrame) -> DataFrame:

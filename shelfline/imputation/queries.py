@@ -17,12 +17,11 @@ from shelfline.functions import redaction
 from shelfline.functions.text import is_missing, name_key, signature
 from shelfline.imputation import cache, filling, requests
 from shelfline.imputation.imputer import Imputer, Predictor, majority_vote
-from shelfline.imputation.remote import RemoteModel, configured_endpoints
+from shelfline.imputation.remote import RemoteModel, configured_endpoints, open_call_log
 from shelfline.learning.training import learned_from_examples
 from shelfline.operators.changes import with_merge_action
 from shelfline.operators.joins import lookup
 from shelfline.operators.similarity import most_similar
-from shelfline.schemas import INPUT_TABLES
 from shelfline.sources.inputs import read_input, read_listings
 from shelfline.sources.tables import Table, store
 from shelfline.sources.workspace import materialize, output_path
@@ -100,7 +99,7 @@ def remote_model_imputation(spark: SparkSession, data_dir: str, output_dir: str
     column says which of the two it was.
     """
     if endpoints := configured_endpoints(spark):
-        call_log = Table(spark, output_path(spark, output_dir, "model_calls"), INPUT_TABLES["model_calls"])
+        call_log = open_call_log(spark, output_path(spark, output_dir, "model_calls"))
         name, predictor = "remote_model", RemoteModel(endpoints, call_log=call_log)
     else:
         log.warning("spark.shelfline.model.url is not set; predicting with the local word model")

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.redaction import mask_secrets
 from shelfline.imputation import chat
+from shelfline.imputation.cache import ENTRY
 from shelfline.imputation.requests import parse_replies
+from shelfline.schemas import INPUT_TABLES, ddl
 from shelfline.sources.tables import Table
 from shelfline.sources.workspace import materialize
 
@@ -26,6 +28,11 @@ PROMPT = (
 )
 
 
+def open_call_log(spark: SparkSession, path: str) -> Table:
+    """The stored log of calls to the model, with each reply or error."""
+    return Table(spark, path, INPUT_TABLES["model_calls"])
+
+
 def configured_endpoints(spark: SparkSession) -> list[chat.Endpoint]:
     """Every model in ``spark.shelfline.model.names`` with every key in ``.keyVariables``, at ``.url``."""
     url = spark.conf.get("spark.shelfline.model.url", None)
@@ -42,7 +49,7 @@ class RemoteModel:
 
     Attributes:
         concurrency: the most requests in flight, which is what the service's rate limit allows.
-        call_log: a table in the shape of ``model_calls`` to which every call is appended.
+        call_log: a table from :func:`open_call_log` to which every call is appended.
     """
 
     endpoints: Sequence[chat.Endpoint]
@@ -55,20 +62,21 @@ class RemoteModel:
         calls = materialize(self._call(requests), "model-calls")
         if self.call_log is not None:
             self.call_log.append(calls)
-        return parse_replies(calls).selectExpr("target_column", "input_key", "lower(predicted_value) as predicted_value")
+        return parse_replies(calls).selectExpr(*ENTRY, "lower(predicted_value) as predicted_value")
 
     def _call(self, requests: DataFrame) -> DataFrame:
         client = chat.Failover(self.endpoints, self.send, self.attempts)
+        columns = {"target_column": "string", "seconds": "double", "response_text": "string", "error_text": "string"}
 
         def ask_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 calls = [(target, time.time(), *client.ask(prompt)) for target, prompt in batch.itertuples(index=False)]
-                yield pd.DataFrame(calls, columns=["target_column", "seconds", "response_text", "error_text"])
+                yield pd.DataFrame(calls, columns=list(columns))
 
         prompts = requests.repartition(self.concurrency, "target_column", "request_no").select(
             "target_column", F.format_string(PROMPT, "target_column", "request_json").alias("prompt")
         )
-        calls = prompts.mapInPandas(ask_all, "target_column string, seconds double, response_text string, error_text string")
+        calls = prompts.mapInPandas(ask_all, ddl(columns))
         return calls.select(
             F.xxhash64(*calls.columns).alias("call_id"),
             F.timestamp_seconds("seconds").alias("called_at"),

@@ -60,7 +60,9 @@ def with_reply_entries(calls: DataFrame) -> DataFrame:
 
 def parse_replies(calls: DataFrame, *kept: str) -> DataFrame:
     """One row per answer that names a key: ``kept``, ``entry_no``, and the three columns of the cache."""
-    members = [F.try_variant_get("entry", f"$.{name}", "string").alias(name) for name in ("input_key", "predicted_value")]
+    members = [
+        F.try_variant_get("entry", f"$.{name}", "string").alias(name) for name in ("input_key", "predicted_value")
+    ]
     return (
         with_reply_entries(calls)
         .select(*kept, "target_column", F.posexplode_outer("entries").alias("position", "entry"))

@@ -9,8 +9,9 @@ small share of every word and attract no title.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.cleaning.descriptions import distinct_descriptions
 from shelfline.cleaning.registry import Registry
-from shelfline.cleaning.taxonomy import resolve_categories
+from shelfline.cleaning.taxonomy import CATEGORY_INPUTS, resolve_categories
 from shelfline.functions.text import fold, is_missing, name_key, normal_form, present, signature
 from shelfline.learning import word_model
 from shelfline.operators.joins import broadcast_if_small, lookup
@@ -39,10 +40,11 @@ def cluster_titles(raw: DataFrame, registry: Registry) -> DataFrame:
     subcategories = registry.terms.where("term_kind = 'canonical_subcategory'")
     listed = subcategories.select(fold("term").alias("prediction"), F.lit(True).alias("listed")).distinct()
     has_evidence = F.col("score") >= MIN_EVIDENCE
+    source = F.when(has_evidence & F.col("listed"), "taxonomy").when(has_evidence, "seller_label").otherwise("title")
     members = lookup(word_model.predict(model, open_titles), broadcast_if_small(listed), ["prediction"]).select(
         F.col("product_name").alias("title"),
         F.when(has_evidence, F.col("prediction")).otherwise(signature(name_key("product_name"))).alias("kind"),
-        F.when(has_evidence & F.col("listed"), "taxonomy").when(has_evidence, "seller_label").otherwise("title").alias("kind_source"),
+        source.alias("kind_source"),
         F.col("score").alias("evidence"),
         "listing_rows",
     )
@@ -53,10 +55,14 @@ def cluster_titles(raw: DataFrame, registry: Registry) -> DataFrame:
 
 def _titles_by_shelf(raw: DataFrame, registry: Registry) -> DataFrame:
     """Each title with each of its shelves: the standard subcategory, or else the seller's own label unless a brand."""
-    labelled = raw.where(~is_missing("title")).withColumns(
-        {"own_label": present(name_key(present("product_subcategory"))), "label": normal_form("product_subcategory", unicode=True)}
+    descriptions = distinct_descriptions(raw.where(~is_missing("title")).select(*CATEGORY_INPUTS))
+    labelled = descriptions.withColumns(
+        {
+            "own_label": present(name_key(present("product_subcategory"))),
+            "label": normal_form("product_subcategory", unicode=True),
+        }
     )
     resolved = resolve_categories(lookup(labelled, registry.brand_noise, ["label"]).drop("label"), registry)
     shelf = F.coalesce(fold("product_subcategory"), F.when(F.isnull("is_noise"), F.col("own_label")))
     keys = F.lit("shelf").alias("target_column"), F.col("title").alias("product_name"), shelf.alias("label")
-    return resolved.groupBy(*keys).agg(F.count_if(F.isnull("product_category")).alias("uncategorized"))
+    return resolved.groupBy(*keys).agg(F.expr("sum(if(product_category is null, listing_rows, 0)) as uncategorized"))

@@ -10,7 +10,7 @@ from shelfline.imputation.cache import SIGNATURE_TARGETS
 from shelfline.imputation.filling import TARGET_DEFAULTS
 from shelfline.learning.kinds import cluster_titles
 from shelfline.learning.training import learn
-from shelfline.sources.inputs import read_input, read_listings
+from shelfline.sources.inputs import read_input
 from shelfline.sources.workspace import output_path
 
 
@@ -27,7 +27,8 @@ def learn_brand_from_name(spark: SparkSession, data_dir: str, output_dir: str |
     brand = F.nullif(F.lower(present("product_brand")), F.lit(TARGET_DEFAULTS["product_brand"]))
     staged = read_input(spark, data_dir, "staged_listings").select("product_name", brand.alias("known_value"))
     titles = read_input(spark, data_dir, "raw_listings").selectExpr("title", "null")
-    observations = staged.union(titles).where(is_real_name("product_name")).withColumn("target_column", F.lit("product_brand"))
+    names = staged.union(titles).where(is_real_name("product_name"))
+    observations = names.withColumn("target_column", F.lit("product_brand"))
     return learn(observations, output_path(spark, output_dir, "brand_model")).selectExpr(
         "product_name", "known_value as known_brand", "data_split", "predicted_value as predicted_brand"
     )
@@ -35,4 +36,4 @@ def learn_brand_from_name(spark: SparkSession, data_dir: str, output_dir: str |
 
 def cluster_unresolved_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The titles that no rule resolves, Arabic and English together, grouped into proposed subcategories."""
-    return cluster_titles(read_listings(spark, data_dir), Registry.read(spark, data_dir))
+    return cluster_titles(read_input(spark, data_dir, "raw_listings"), Registry.read(spark, data_dir))

@@ -27,8 +27,8 @@ def _features(text: Column) -> Column:
     """The words, and their consonants: Arabic omits most vowels, so these are alike in both scripts."""
     latin = F.translate(F.replace(F.replace(text, F.lit("sh"), F.lit("$")), F.lit("x"), F.lit("ks")), _LETTERS, _SOUNDS)
     consonants = F.regexp_replace(latin, f"[^{_SOUNDS} ]+", "")
-    sounds = F.transform(F.regexp_extract_all(consonants, F.lit(r"\S{3,}"), 0), lambda s: F.concat(F.lit(SOUND_MARK), s))
-    return F.array_union(words(text), sounds)
+    sounds = F.regexp_extract_all(consonants, F.lit(r"\S{3,}"), 0)
+    return F.array_union(words(text), F.transform(sounds, lambda sound: F.concat(F.lit(SOUND_MARK), sound)))
 
 
 def _with_features(names: DataFrame) -> DataFrame:

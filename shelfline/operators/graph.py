@@ -37,8 +37,8 @@ def connected_components(memberships: DataFrame) -> DataFrame:
 
 
 def _stored_edges(pairs: DataFrame, one: str, other: str) -> DataFrame:
-    links = pairs.where(F.col(one) != F.col(other))
-    return materialize(links.select(F.least(one, other), F.greatest(one, other)).toDF("node", "other").distinct(), "edges")
+    links = pairs.where(F.col(one) != F.col(other)).select(F.least(one, other), F.greatest(one, other))
+    return materialize(links.toDF("node", "other").distinct(), "edges")
 
 
 def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:

@@ -3,11 +3,12 @@
 from fractions import Fraction
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.text import words
 from shelfline.operators.joins import lookup
+from shelfline.sources.workspace import materialize
 
 THRESHOLD = Fraction(3, 4)
 
@@ -62,29 +63,49 @@ def _large_subsets(keys: DataFrame) -> DataFrame:
 
 
 def _long_pairs(queries: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Similar keys share one of their rarest words (Chaudhuri, Ganti and Kaushik, ICDE 2006)."""
-    size = F.col("size")
+    """Similar keys share one of their rarest words (Chaudhuri, Ganti and Kaushik, ICDE 2006).
+
+    Keys of one size that differ only in words which the other side never uses are equally similar to
+    everything there. Each such family is joined once, however many near-copies it has.
+    """
+    family = ["scope", "shared", "size"]
+    keys = materialize(_with_shared_words(queries, candidates), "long-keys")
+    asking = keys.where("is_query").select(*family, "key")
+    first = F.min(F.struct(F.col("key").alias("matched_key"), "value")).alias("first")
+    offered = keys.where("not is_query").groupBy(*family).agg(first)
+
+    size, is_long = F.col("size"), F.col("size") > SHORT_WORDS
+    rare_word = F.explode(F.slice("shared", 1, F.size("shared") - _least_overlap(size) + 1))
+    partner_is_long = F.explode(F.array_distinct(F.array(F.lit(True), ~is_long)))
+    probes = asking.select(*family).distinct().withColumn("word", rare_word).withColumn("is_long", partner_is_long)
+    index = offered.withColumn("word", rare_word).withColumn("is_long", is_long)
+    index = index.withColumnsRenamed({"shared": "other_shared", "size": "other_size"})
+
+    overlap = F.size(F.array_intersect("shared", "other_shared"))
+    distance = -overlap / (size + F.col("other_size") - overlap)
+    comparable = F.least("size", "other_size") >= _least_overlap(F.greatest("size", "other_size"))
+    pairs = probes.join(index, ["scope", "word", "is_long"]).where(comparable)
+    nearest = pairs.groupBy(*family).agg(F.min(F.struct(distance, "first"))["first"].alias("first"))
+    return lookup(asking, nearest, family, how="inner").select("scope", "key", "first.*")
+
+
+def _with_shared_words(queries: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The keys that could match a long one, each with its words that both sides use, rarest first."""
     occurrences = (
         queries.withColumn("is_query", F.lit(True))
         .unionByName(candidates.withColumn("is_query", F.lit(False)), allowMissingColumns=True)
         .withColumn("size", F.size("words"))
-        .where(size >= ceil(THRESHOLD * (SHORT_WORDS + 1)))
+        .where(F.col("size") >= ceil(THRESHOLD * (SHORT_WORDS + 1)))
         .select("is_query", "scope", "key", "value", "size", F.explode("words").alias("word"))
     )
-    counted = lookup(occurrences, occurrences.groupBy("scope", "word").count(), ["scope", "word"])
-    rarity = F.row_number().over(Window.partitionBy("is_query", "scope", "key").orderBy("count", "word"))
-    prefixes = counted.withColumn("rarity", rarity).where(F.col("rarity") <= size - _least_overlap(size) + 1)
-
-    is_long = size > SHORT_WORDS
-    partner_is_long = F.explode(F.array_distinct(F.array(F.lit(True), ~is_long)))
-    probes = prefixes.where("is_query").select("scope", "word", "key", "size", partner_is_long.alias("is_long"))
-    index = prefixes.where("not is_query").select(
-        "scope", "word", is_long.alias("is_long"), F.col("key").alias("matched_key"), "value", size.alias("other_size")
+    usage = occurrences.groupBy("scope", "word").agg(F.count("*").alias("uses"), F.count_if("is_query").alias("asked"))
+    return (
+        lookup(occurrences, usage.where("asked between 1 and uses - 1"), ["scope", "word"], how="inner")
+        .groupBy("is_query", "scope", "key", "value", "size")
+        .agg(F.sort_array(F.collect_list(F.struct("uses", "word")))["word"].alias("shared"))
+        .where(F.size("shared") >= _least_overlap(F.col("size")))
     )
-    comparable = F.least("size", "other_size") >= _least_overlap(F.greatest("size", "other_size"))
-    pairs = probes.join(index, ["scope", "word", "is_long"]).where(comparable)
-    return pairs.select("scope", "key", "matched_key", "value").distinct()
 
 
 def _least_overlap(size: Column) -> Column:
-    return F.ceil(size * THRESHOLD.numerator / THRESHOLD.denominator)
+    return F.ceil(size * THRESHOLD.numerator / THRESHOLD.denominator).cast("int")

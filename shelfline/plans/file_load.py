@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.cleaning.cleaner import Cleaner
@@ -10,6 +10,7 @@ from shelfline.cleaning.registry import Registry
 from shelfline.cleaning.steps import with_profile
 from shelfline.operators.dates import clamp_dates
 from shelfline.plans.diagnosis import tracing_failures
+from shelfline.plans.lake import Lake
 from shelfline.schemas import RAW_FIELDS
 from shelfline.sources import csv_files
 from shelfline.sources.tables import Table
@@ -25,19 +26,6 @@ NEEDED_IF = {
 
 _FILE = ("file_id", "seller", "run_date")
 _LOAD_PREFIX = "files-"
-_REJECTED_COLUMNS = {
-    "file_id": "bigint",
-    "seller": "string",
-    "run_date": "date",
-    "file_name": "string",
-    "status": "string",
-    "missing_needed": "string",
-}
-
-
-def open_rejected_files(spark: SparkSession, path: str) -> Table:
-    """The files that loads have set aside, each with its reason."""
-    return Table(spark, path, _REJECTED_COLUMNS)
 
 
 def loaded_from_files(staging: Table) -> DataFrame:
@@ -46,7 +34,7 @@ def loaded_from_files(staging: Table) -> DataFrame:
 
 
 def check_files(files: DataFrame, registry: Registry) -> DataFrame:
-    """Judge each file's header by its seller's profile: ``status`` is ``accepted``, ``schema_mismatch`` or ``empty``."""
+    """Judge each file's header by its seller's profile as ``accepted``, ``schema_mismatch`` or ``empty``."""
     header = F.col("header")
     missing = _missing_needed(header)
     status = F.when(F.col("records") == 0, "empty").when(F.size(missing) > 0, "schema_mismatch").otherwise("accepted")
@@ -60,13 +48,14 @@ def check_files(files: DataFrame, registry: Registry) -> DataFrame:
     )
 
 
-def load_files(files: DataFrame, staging: Table, rejected: Table, cleaner: Cleaner) -> None:
+def load_files(files: DataFrame, lake: Lake, cleaner: Cleaner) -> None:
     """Append the accepted files to the staging table, without imputation, and record the others.
 
     Repeats are removed within each file. Files that are already loaded or recorded are skipped.
     """
+    staging, rejected = lake.staging, lake.rejected_files
     new_files = files.join(loaded_from_files(staging).select("file_id").distinct(), "file_id", "left_anti")
-    set_aside = check_files(new_files, cleaner.registry).where("status != 'accepted'").select(*_REJECTED_COLUMNS)
+    set_aside = check_files(new_files, cleaner.registry).where("status != 'accepted'").select(*rejected.columns)
     rejected.append(set_aside.join(rejected.read(), "file_id", "left_anti"))
 
     headed = with_profile(new_files, cleaner.registry).withColumn("header", csv_files.header())

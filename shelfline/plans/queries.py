@@ -9,10 +9,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.cleaning.cleaner import Cleaner
-from shelfline.cleaning.queries import cleaner_with_cache
+from shelfline.cleaning.queries import cleaner_with_cache, cleaner_without_cache
 from shelfline.cleaning.registry import Registry
+from shelfline.operators.layout import across_cores
 from shelfline.plans import file_load
+from shelfline.plans.lake import Lake
 from shelfline.plans.refresh import BATCH, MODES, STREAMING, Refresh
 from shelfline.plans.warehouse_build import build_warehouse
 from shelfline.schemas import PRODUCT, RAW_FIELDS
@@ -20,30 +21,35 @@ from shelfline.settings import SNAPSHOT
 from shelfline.sources.csv_files import file_records
 from shelfline.sources.inputs import read_input, stream_input
 from shelfline.sources.topic import decode
-from shelfline.sources.workspace import new_folder, output_path
+from shelfline.sources.workspace import new_folder
 from shelfline.warehouse.metrics import by_seller_and_month
-from shelfline.warehouse.staging import open_staging
+
+
+def _lake(spark: SparkSession, output_dir: str | None) -> Lake:
+    return Lake(spark, output_dir or new_folder(spark, "lake"))
+
+
+def _files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return across_cores(read_input(spark, data_dir, "seller_files"), "file_id")
 
 
 def read_seller_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all delivered CSV files under the 18 raw fields, whatever each file's column order."""
-    records = file_records(read_input(spark, data_dir, "seller_files"))
-    return records.selectExpr("file_id", "record_no", "seller", "ragged", *RAW_FIELDS)
+    return file_records(_files(spark, data_dir)).selectExpr("file_id", "record_no", "seller", "ragged", *RAW_FIELDS)
 
 
 def seller_file_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each delivered file has the columns that its seller's cleaning needs."""
-    checked = file_load.check_files(read_input(spark, data_dir, "seller_files"), Registry.read(spark, data_dir))
-    return checked.select("file_id", "seller", "records", "missing_needed", "absent_columns", "unknown_columns", "status")
+    return file_load.check_files(_files(spark, data_dir), Registry.read(spark, data_dir)).select(
+        "file_id", "seller", "records", "missing_needed", "absent_columns", "unknown_columns", "status"
+    )
 
 
 def batch_load_seller_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the acceptable delivered files into staging without imputation, and show the stored rows."""
-    staging = open_staging(spark, output_path(spark, output_dir, "staging"))
-    rejected = file_load.open_rejected_files(spark, output_path(spark, output_dir, "rejected_files"))
-    cleaner = Cleaner(Registry.read(spark, data_dir), SNAPSHOT)
-    file_load.load_files(read_input(spark, data_dir, "seller_files"), staging, rejected, cleaner)
-    return file_load.loaded_from_files(staging).selectExpr(
+    lake = _lake(spark, output_dir)
+    file_load.load_files(_files(spark, data_dir), lake, cleaner_without_cache(spark, data_dir))
+    return file_load.loaded_from_files(lake.staging).selectExpr(
         "file_id", "record_no", "seller", "run_date", *PRODUCT, "date_id", "holyday_name", "time_id"
     )
 
@@ -51,17 +57,17 @@ def batch_load_seller_files(spark: SparkSession, data_dir: str, output_dir: str
 def warehouse_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild and test the seven warehouse tables from the staging history, and report their rows and keys."""
     staged = read_input(spark, data_dir, "staged_listings")
-    return build_warehouse(staged, output_path(spark, output_dir, "warehouse"), SNAPSHOT).key_report()
+    return build_warehouse(staged, _lake(spark, output_dir).folder("warehouse"), SNAPSHOT).key_report()
 
 
 def weekly_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the raw listings and the topic to the staging history, rebuild, and give the metrics per seller and month."""
-    folder = output_dir or new_folder(spark, "refresh")
+    lake = _lake(spark, output_dir)
     history = read_input(spark, data_dir, "staged_listings").withColumn("load_id", F.lit("history"))
-    open_staging(spark, f"{folder}/staging").append(history, tag="history")
+    lake.staging.append(history, tag="history")
     sources = {
         BATCH: lambda: read_input(spark, data_dir, "raw_listings"),
         STREAMING: lambda: decode(stream_input(spark, data_dir, "listing_messages")),
     }
-    refresh = Refresh(spark, folder, cleaner_with_cache(spark, data_dir), sources, retry_delay=timedelta(seconds=1))
+    refresh = Refresh(lake, cleaner_with_cache(spark, data_dir), sources, retry_delay=timedelta(seconds=1))
     return by_seller_and_month(refresh.run(MODES).tables)

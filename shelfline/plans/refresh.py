@@ -7,16 +7,16 @@ from dataclasses import dataclass
 from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from shelfline.cleaning.cleaner import Cleaner
 from shelfline.errors import DataTestError, SchemaMismatchError
 from shelfline.functions.redaction import redact_message
 from shelfline.operators.concurrency import for_each
 from shelfline.plans.batch_load import load_listings
+from shelfline.plans.lake import Lake
 from shelfline.plans.stream_load import load_stream
 from shelfline.plans.warehouse_build import Warehouse, build_warehouse
-from shelfline.warehouse.staging import open_staging
 
 log = logging.getLogger(__name__)
 
@@ -49,7 +49,7 @@ def choose_modes(requested: Sequence[str] | None, scheduled: bool) -> list[str]:
 
 @dataclass(frozen=True)
 class Refresh:
-    """A refresh of the tables under ``folder``: ``staging``, ``bronze`` and ``warehouse/*``.
+    """A refresh of a lake's staging table, bronze table and warehouse.
 
     Every stage can be repeated without doubling rows, so a failed one is simply tried again.
 
@@ -59,8 +59,7 @@ class Refresh:
         strict: fail the refresh if data tests fail.
     """
 
-    spark: SparkSession
-    folder: str
+    lake: Lake
     cleaner: Cleaner
     sources: Mapping[str, Callable[[], DataFrame]]
     notify: Callable[[StageOutcome], None] = log_outcome
@@ -70,14 +69,17 @@ class Refresh:
 
     def run(self, modes: Sequence[str] | None = None, scheduled: bool = False) -> Warehouse:
         """Ingest, and only if every mode succeeded, rebuild the warehouse from the whole staging table."""
-        staging = open_staging(self.spark, f"{self.folder}/staging")
-        loads = {
-            BATCH: lambda: load_listings(self.sources[BATCH](), staging, self.cleaner),
-            STREAMING: lambda: load_stream(self.sources[STREAMING](), self.folder, staging, self.cleaner),
+        lake, cleaner = self.lake, self.cleaner
+        stages = {
+            BATCH: lambda: load_listings(self.sources[BATCH](), lake.staging, cleaner),
+            STREAMING: lambda: load_stream(self.sources[STREAMING](), lake, cleaner),
         }
-        for_each(self.spark, choose_modes(modes, scheduled), lambda mode: self._attempt(mode, loads[mode]))
-        folder, settings = f"{self.folder}/warehouse", self.cleaner.settings
-        return self._attempt("warehouse", lambda: build_warehouse(staging.read(), folder, settings, self.strict))
+        for_each(lake.spark, choose_modes(modes, scheduled), lambda mode: self._attempt(mode, stages[mode]))
+        return self._attempt("warehouse", self._rebuild)
+
+    def _rebuild(self) -> Warehouse:
+        staged = self.lake.staging.read()
+        return build_warehouse(staged, self.lake.folder("warehouse"), self.cleaner.settings, self.strict)
 
     def _attempt[T](self, stage: str, work: Callable[[], T], attempt: int = 1) -> T:
         try:

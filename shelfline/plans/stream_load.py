@@ -6,22 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.cleaning.cleaner import Cleaner
-from shelfline.sources.tables import Table
+from shelfline.plans.lake import Lake
 from shelfline.streaming.ingest import bronze_sink, silver_sink
 from shelfline.streaming.runner import drain
 
 
-def load_stream(
-    decoded: DataFrame, folder: str, staging: Table, cleaner: Cleaner, run: Callable[..., None] = drain
-) -> DataFrame:
+def load_stream(decoded: DataFrame, lake: Lake, cleaner: Cleaner, run: Callable[..., None] = drain) -> DataFrame:
     """Feed both tables and return, per seller, what they hold afterwards.
 
-    ``run`` decides when to stop: :func:`drain` or :func:`run_until_idle`. The bronze table and the progress
-    of both sinks lie under ``folder``, from which the next start carries on.
+    ``run`` decides when to stop: :func:`drain` or :func:`run_until_idle`. Both sinks keep their progress in
+    the lake, so the next start carries on from there.
     """
-    bronze, silver = bronze_sink(decoded, f"{folder}/bronze"), silver_sink(decoded, f"{folder}/silver", staging, cleaner)
+    bronze = bronze_sink(decoded, lake.folder("bronze"))
+    silver = silver_sink(decoded, lake.folder("silver"), lake.staging, cleaner)
     run(bronze, silver)
-    stored = bronze.read().select("seller", "decoded", "broker_time").union(silver.read().selectExpr("seller", "null", "null"))
+    messages = bronze.read().select("seller", "decoded", "broker_time")
+    stored = messages.unionByName(silver.read().select("seller"), allowMissingColumns=True)
     return stored.groupBy("seller").agg(
         F.count("decoded").alias("bronze_rows"),
         F.count_if(~F.col("decoded")).alias("undecoded_rows"),

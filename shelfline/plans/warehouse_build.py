@@ -16,7 +16,12 @@ from shelfline.warehouse import marts, staging
 
 log = logging.getLogger(__name__)
 
-KEY_COLUMNS = {"staging_model": "product_url", **marts.DIMENSION_KEYS, "fact_product": "fact_id", "time_spine": "date_day"}
+KEY_COLUMNS = {
+    "staging_model": "product_url",
+    **marts.DIMENSION_KEYS,
+    "fact_product": "fact_id",
+    "time_spine": "date_day",
+}
 
 
 @dataclass(frozen=True)
@@ -63,9 +68,12 @@ def build_warehouse(staged: DataFrame, folder: str, settings: RunSettings, stric
         }
     )
     star = store_all(marts.build_star(tables["staging_model"]))
-    tested = store_all({"mart_tests": suite.mart_report(star), "assertions": suite.assertion_report(star, staged, settings)})
+    assertions = suite.assertion_report(star, staged, settings)
+    reports = store_all({"mart_tests": suite.mart_report(star), "assertions": assertions})
 
-    failed = sorted(reduce(DataFrame.union, tested.values(), tables.pop("source_tests")).where("failures > 0").collect())
+    # One row per declared test, however large the tables are.
+    results = reduce(DataFrame.union, reports.values(), tables.pop("source_tests"))
+    failed = sorted(results.where("failures > 0").collect())
     if failed:
         names = ", ".join(f"{test.table_name}.{test.column_name}:{test.test_name}" for test in failed)
         if strict:

@@ -127,5 +127,9 @@ def unit_prices(facts: DataFrame, products: DataFrame) -> DataFrame:
     )
     keys = ["product_subcategory", "product_brand", "base_unit"]
     return exact_median(branded, keys, F.col("product_current_price") / F.col("quantity")).selectExpr(
-        *keys, "rows as fact_rows", "minimum as min_unit_price", "median as median_unit_price", "maximum as max_unit_price"
+        *keys,
+        "rows as fact_rows",
+        "minimum as min_unit_price",
+        "median as median_unit_price",
+        "maximum as max_unit_price",
     )

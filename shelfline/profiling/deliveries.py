@@ -37,7 +37,10 @@ def distinct_products(raw: DataFrame) -> DataFrame:
         F.count("*").alias("listing_rows"),
         *(F.hll_sketch_agg(present(column), SKETCH_BITS).alias(name) for name, column in sketched.items()),
     )
-    merged = [F.expr("coalesce(sum(listing_rows), 0) as listing_rows"), *(F.hll_union_agg(name).alias(name) for name in sketched)]
+    merged = [
+        F.expr("coalesce(sum(listing_rows), 0) as listing_rows"),
+        *(F.hll_union_agg(name).alias(name) for name in sketched),
+    ]
     levels = runs.select(F.lit("seller_run").alias("group_level"), "*")
     for level, keys in (("seller", ["seller"]), ("all", [])):
         wider = runs.groupBy(*keys).agg(*merged).withColumn("group_level", F.lit(level))

@@ -4,47 +4,50 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.cleaning.registry import Registry
 from shelfline.profiling import coverage, deliveries
-from shelfline.sources.inputs import read_input, read_listings
+from shelfline.sources.inputs import read_input
+
+
+def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, "raw_listings")
 
 
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Real and disguised missing values for each seller and raw field."""
-    return deliveries.missing_values(read_input(spark, data_dir, "raw_listings"))
+    return deliveries.missing_values(_raw(spark, data_dir))
 
 
 def sample_rows_per_seller(spark: SparkSession, data_dir: str, size: int = 3) -> DataFrame:
     """Three raw rows of each seller, for a quick look at what it sends."""
-    return deliveries.sample_per_seller(read_input(spark, data_dir, "raw_listings"), size).select(
+    return deliveries.sample_per_seller(_raw(spark, data_dir), size).select(
         "seller", "sample_no", "seller_rows", "listing_id", "title", "product_current_price", "product_url"
     )
 
 
 def approx_distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different URLs and titles are listed per seller and run, per seller, and overall."""
-    return deliveries.distinct_products(read_input(spark, data_dir, "raw_listings"))
+    return deliveries.distinct_products(_raw(spark, data_dir))
 
 
 def brand_noise_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The brand names that sellers misuse as category labels, and how often each is so used."""
-    return coverage.noise_hits(read_input(spark, data_dir, "raw_listings"), Registry.read(spark, data_dir))
+    return coverage.noise_hits(_raw(spark, data_dir), Registry.read(spark, data_dir))
 
 
 def taxonomy_rule_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many titles each taxonomy rule matches and decides, which shows dead and shadowed rules."""
-    return coverage.rule_usage(read_input(spark, data_dir, "raw_listings"), read_input(spark, data_dir, "taxonomy_rules"))
+    return coverage.rule_usage(_raw(spark, data_dir), read_input(spark, data_dir, "taxonomy_rules"))
 
 
 def canonicalize_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spellings of brands in the listings, Arabic ones included, mapped to the registry's brands."""
-    terms = read_input(spark, data_dir, "taxonomy_terms")
-    return coverage.brand_spellings(read_input(spark, data_dir, "raw_listings"), terms)
+    return coverage.brand_spellings(_raw(spark, data_dir), read_input(spark, data_dir, "taxonomy_terms"))
 
 
 def unmapped_category_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category labels that no alias or rule resolves, as candidates for new aliases."""
-    return coverage.unmapped_labels(read_listings(spark, data_dir), Registry.read(spark, data_dir))
+    return coverage.unmapped_labels(_raw(spark, data_dir), Registry.read(spark, data_dir))
 
 
 def approx_frequent_unresolved_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commonest title words among listings without a category, as candidates for new rules."""
-    return coverage.frequent_unresolved_words(read_listings(spark, data_dir), Registry.read(spark, data_dir))
+    return coverage.frequent_unresolved_words(_raw(spark, data_dir), Registry.read(spark, data_dir))

@@ -43,7 +43,8 @@ def positive_value(column: str) -> ColumnTest:
 
 
 def boolean_values(column: str) -> ColumnTest:
-    return ColumnTest(column, "boolean_values", f"string(`{column}`) not in ('false', 'true', '0', '1', 'False', 'True')")
+    spellings = "'0', '1', 'false', 'true', 'False', 'True'"
+    return ColumnTest(column, "boolean_values", f"string(`{column}`) not in ({spellings})")
 
 
 def accepted_range(column: str, low: float, high: float) -> ColumnTest:
@@ -55,12 +56,19 @@ def accepted_values(column: str, values: Iterable[str]) -> ColumnTest:
 
 
 def valid_url(column: str) -> ColumnTest:
-    return ColumnTest(column, "valid_url", f"not (startswith(`{column}`, 'http://') or startswith(`{column}`, 'https://'))")
+    return ColumnTest(column, "valid_url", f"`{column}` not like all ('http://%', 'https://%')")
 
 
 # What the declared suite expects of each column.
 OPTIONAL_IN_MARTS = ("product_category", "product_subcategory", "product_brand", "holyday_name")
-OPTIONAL_IN_STAGING = (*OPTIONAL_IN_MARTS, "product_measuring_unit", "product_ram", "product_storage", "time_12", "time_24")
+OPTIONAL_IN_STAGING = (
+    *OPTIONAL_IN_MARTS,
+    "product_measuring_unit",
+    "product_ram",
+    "product_storage",
+    "time_12",
+    "time_24",
+)
 NEVER_BLANK = ("product_name", "product_url", "product_seller")
 NEVER_NEGATIVE = (
     "product_current_price",
@@ -128,7 +136,8 @@ def failure_counts(table: DataFrame, tests: Sequence[ColumnTest]) -> DataFrame:
     """``column_name``, ``test_name`` and ``failures`` of every test, all from one scan."""
     counts = {test: f"sum(if({fails}, 1, 0))" for test, fails in _conditions(table, tests).items()}
     lines = [
-        f"struct({_quoted(test.column)}, {_quoted(test.name)}, coalesce({counts.get(test, 'null')}, 0L))" for test in tests
+        f"struct({_quoted(test.column)}, {_quoted(test.name)}, coalesce({counts.get(test, 'null')}, 0L))"
+        for test in tests
     ]
     report = table.groupBy().agg(F.expr(f"array({', '.join(lines)}) as lines"))
     return report.selectExpr("inline(lines) as (column_name, test_name, failures)")

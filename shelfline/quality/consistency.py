@@ -26,7 +26,8 @@ def calendar_checks(weekend_days: Iterable[int]) -> Checks:
     return {
         "season_matches_month": f"case season {seasons} end",
         "quarter_matches_month": (
-            "quarter_number between 1 and 4 and month_number not between 3L * quarter_number - 2 and 3L * quarter_number"
+            "quarter_number between 1 and 4"
+            " and month_number not between 3L * quarter_number - 2 and 3L * quarter_number"
         ),
         "weekend_matches_day": f"is_weekend != (day_name in ({weekend}))",
         "one_season_flag": _not_exactly_one(SEASON_MONTHS),
@@ -47,7 +48,9 @@ DISCOUNT_CHECKS = {
     "flag_has_positive_values": (
         "product_has_discount = 1 and (product_discount_amount <= 0 or product_discount_percentage <= 0)"
     ),
-    "no_discount_is_zero": "product_has_discount = 0 and (product_discount_amount != 0 or product_discount_percentage != 0)",
+    "no_discount_is_zero": (
+        "product_has_discount = 0 and (product_discount_amount != 0 or product_discount_percentage != 0)"
+    ),
 }
 
 IMAGE_CHECKS = {

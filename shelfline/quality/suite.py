@@ -1,4 +1,4 @@
-"""Whole test suites as reports: one row per ``table_name``, ``column_name`` and ``test_name``, with its ``failures``."""
+"""Whole test suites as reports: the ``failures`` of each ``table_name``, ``column_name`` and ``test_name``."""
 
 from collections.abc import Iterable
 from datetime import date
@@ -79,10 +79,9 @@ def freshness(staged: DataFrame, check_date: date) -> DataFrame:
     table = sellers.selectExpr("'table'", "string(null)", "max(newest_date)", "coalesce(sum(future_rows), 0)")
     age = F.datediff(today, "newest_date")
     status = F.when(age <= WARN_AFTER_DAYS, "pass").when(age <= ERROR_AFTER_DAYS, "warn").otherwise("error")
-    return (
-        sellers.selectExpr("'seller' as check_level", "*")
-        .union(table)
-        .select("check_level", "product_seller", "newest_date", age.alias("age_days"), status.alias("status"), "future_rows")
+    levels = sellers.selectExpr("'seller' as check_level", "*").union(table)
+    return levels.select(
+        "check_level", "product_seller", "newest_date", age.alias("age_days"), status.alias("status"), "future_rows"
     )
 
 

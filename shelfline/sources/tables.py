@@ -15,6 +15,7 @@ from urllib.parse import unquote
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfline.errors import MissingTableError
 from shelfline.operators.joins import lookup
 from shelfline.schemas import ddl
 
@@ -71,6 +72,10 @@ class Table:
         """How many writes the current rows come from."""
         return len({folder.partition("/")[0] for folder in self._current_folders()})
 
+    def current_folders(self) -> list[str]:
+        """The folders whose Parquet files make up the table, for readers other than this class."""
+        return [f"{self.path}/{folder}" for folder in self._current_folders()]
+
     def obsolete_folders(self) -> list[str]:
         """Folders of completed writes that hold no current row. Jobs that started earlier may still read them."""
         in_use = {folder.partition("/")[0] for folder in self._current_folders()}
@@ -142,6 +147,13 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The table that :func:`store` last wrote at ``path``, with the columns that it was given then."""
+    if folders := Table(spark, path, {}).current_folders():
+        return spark.read.parquet(*folders)
+    raise MissingTableError("read", f"no table is stored at {path}")
+
+
 def _kind(version: str) -> str:
     return version.split("-")[1]
 

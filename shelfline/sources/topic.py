@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.json import parse_object
 from shelfline.operators.columns import computed_once
-from shelfline.schemas import RAW_FIELDS
+from shelfline.schemas import INPUT_TABLES, RAW_FIELDS, ddl
 from shelfline.sources import avro
 
 ENCODINGS = ("json", "avro")
@@ -22,6 +22,14 @@ def read_kafka(spark: SparkSession, servers: str, topic: str, options: Mapping[s
     return from_kafka_records(spark.readStream.format("kafka").options(**settings | dict(options or {})).load())
 
 
+def read_message_files(
+    spark: SparkSession, folder: str, encoding: str = "json", options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Follow a folder to which Parquet files of messages are added, such as an archive of the topic."""
+    columns = INPUT_TABLES["avro_messages" if encoding == "avro" else "listing_messages"]
+    return spark.readStream.schema(ddl(columns)).options(**options or {}).parquet(folder)
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Kafka's columns as messages. A seller's messages share a partition, so their ids grow in order of arrival."""
     return records.selectExpr(

@@ -103,5 +103,6 @@ def _merge_slots(messages: DataFrame, prefixes: tuple[str, ...], staging: Table,
         sharing = stored_slots.join(messages.select(*SLOT).distinct(), list(SLOT)).select("load_id").distinct()
         if touched := [row.load_id for row in sharing.collect()]:
             place = {"load_id": F.min_by("load_id", F.col("load_id").endswith(suffix))}
-            rows = last_per_product(rows.union(staging.read(touched).selectExpr(*rows.columns)), SLOT, "message_id", place)
+            rivals = rows.union(staging.read(touched).selectExpr(*rows.columns))
+            rows = last_per_product(rivals, SLOT, "message_id", place)
     staging.overwrite_partitions(rows)

@@ -50,8 +50,11 @@ def latest_offer_sink(decoded: DataFrame, folder: str, cleaner: Cleaner) -> Sink
     )
     spark, newest = decoded.sparkSession, ("event_time", "message_id")
     stored = UpsertTable(Table(spark, f"{folder}/table", dict(offers.dtypes)), OFFER, newest)
-    writer = resumable(offers, folder).foreachBatch(lambda batch, _: stored.upsert(latest_per_key(batch, OFFER, newest)))
-    return Sink(spark, writer, stored.read)
+
+    def upsert(batch: DataFrame, _: int) -> None:
+        stored.upsert(latest_per_key(batch, OFFER, newest))
+
+    return Sink(spark, resumable(offers, folder).foreachBatch(upsert), stored.read)
 
 
 def price_alert_sink(decoded: DataFrame, folder: str, cleaner: Cleaner) -> Sink:
@@ -75,7 +78,8 @@ def price_alert_sink(decoded: DataFrame, folder: str, cleaner: Cleaner) -> Sink:
             start, end, last_id = arrived.select(F.min(micros), F.max(micros), F.max("message_id")).first()
             if last_id is not None:
                 block = F.width_bucket(micros, F.lit(start), F.lit(end + 1), BLOCKS)
-                known = arrived.selectExpr("*", "true as is_new").union(last_prices.read(arrived).selectExpr("*", "false"))
+                earlier = last_prices.read(arrived).selectExpr("*", "false as is_new")
+                known = earlier.union(arrived.selectExpr("*", "true"))
                 compared = with_previous(known, OFFER, ARRIVAL, block, "price", "previous_price")
                 alerts.append(_drops(compared.where("is_new").drop("is_new")), tag=f"upto{last_id}")
                 last_prices.upsert(latest_per_key(arrived, OFFER, ARRIVAL))

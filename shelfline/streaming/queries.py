@@ -6,11 +6,9 @@ Given the same ``output_dir`` again, a job takes only the messages that have com
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.cleaning.cleaner import Cleaner
-from shelfline.cleaning.queries import cleaner_with_cache
+from shelfline.cleaning.queries import cleaner_with_cache, cleaner_without_cache
 from shelfline.cleaning.registry import Registry
 from shelfline.schemas import STAGING_SUMMARY
-from shelfline.settings import SNAPSHOT
 from shelfline.sources.inputs import stream_input
 from shelfline.sources.topic import decode
 from shelfline.sources.workspace import output_path
@@ -23,10 +21,6 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_input(spark, data_dir, "listing_messages")
 
 
-def _cleaner(spark: SparkSession, data_dir: str) -> Cleaner:
-    return Cleaner(Registry.read(spark, data_dir), SNAPSHOT)
-
-
 def _drained(sink: Sink) -> DataFrame:
     drain(sink)
     return sink.read()
@@ -67,7 +61,7 @@ def stream_seller_counts(spark: SparkSession, data_dir: str, output_dir: str | N
 def stream_daily_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Daily price and discount figures per seller, with late scrapes counted on the day they were made."""
     decoded, folder = decode(_messages(spark, data_dir)), output_path(spark, output_dir, "daily_metrics")
-    return _drained(monitors.daily_metrics_sink(decoded, folder, _cleaner(spark, data_dir)))
+    return _drained(monitors.daily_metrics_sink(decoded, folder, cleaner_without_cache(spark, data_dir)))
 
 
 def stream_scrape_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -78,10 +72,10 @@ def stream_scrape_sessions(spark: SparkSession, data_dir: str, output_dir: str |
 def stream_latest_offer(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each seller's current price and availability per product."""
     decoded, folder = decode(_messages(spark, data_dir)), output_path(spark, output_dir, "latest_offers")
-    return _drained(offers.latest_offer_sink(decoded, folder, _cleaner(spark, data_dir)))
+    return _drained(offers.latest_offer_sink(decoded, folder, cleaner_without_cache(spark, data_dir)))
 
 
 def stream_price_drop_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """An alert for each message that shows a lower price than the same offer's previous message."""
     decoded, folder = decode(_messages(spark, data_dir)), output_path(spark, output_dir, "price_alerts")
-    return _drained(offers.price_alert_sink(decoded, folder, _cleaner(spark, data_dir)))
+    return _drained(offers.price_alert_sink(decoded, folder, cleaner_without_cache(spark, data_dir)))

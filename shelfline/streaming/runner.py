@@ -75,7 +75,7 @@ def _running(sinks: Sequence[Sink], **trigger: str | bool) -> Iterator[list[Stre
 
 
 def drain(*sinks: Sink) -> None:
-    """Process the messages that are there now, then stop. A failed batch is raised and tried again at the next start."""
+    """Process the messages that are there now, then stop. A failed batch raises, and the next start retries it."""
     with _running(sinks, availableNow=True) as queries:
         for query in queries:
             query.awaitTermination()

@@ -42,10 +42,11 @@ class UpsertTable:
 
 def aggregate_sink(aggregates: DataFrame, keys: Sequence[str], folder: str) -> Sink:
     """Keep the table of a streaming aggregation current, writing only the groups that a batch changed."""
-    spark = aggregates.sparkSession
-    stored = UpsertTable(Table(spark, f"{folder}/table", dict(aggregates.dtypes, batch_id="bigint")), keys, ["batch_id"])
+    spark, columns = aggregates.sparkSession, dict(aggregates.dtypes, batch_id="bigint")
+    stored = UpsertTable(Table(spark, f"{folder}/table", columns), keys, ["batch_id"])
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         stored.upsert(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
-    return Sink(spark, resumable(aggregates, folder, "update").foreachBatch(upsert), lambda: stored.read().drop("batch_id"))
+    writer = resumable(aggregates, folder, "update").foreachBatch(upsert)
+    return Sink(spark, writer, lambda: stored.read().drop("batch_id"))

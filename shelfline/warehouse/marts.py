@@ -9,7 +9,6 @@ from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfline.operators.ranking import first_per_key
 from shelfline.schemas import CALENDAR, CLOCK
@@ -118,4 +117,4 @@ def build_star(rows: DataFrame, needed: Collection[str] | None = None) -> Star:
 
 def time_spine(spark: SparkSession, start: date = SPINE_START, days: int = SPINE_DAYS) -> DataFrame:
     """Consecutive days in ``date_day``, against which days without facts show."""
-    return spark.range(days, numPartitions=1).select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("date_day"))
+    return spark.range(days, numPartitions=1).selectExpr(f"date_add(date'{start}', int(id)) as date_day")

@@ -89,7 +89,8 @@ def by_each_dimension(star: Star) -> DataFrame:
         else:
             partials = _with_attributes(_partials(star["fact_product"], DIMENSION_KEYS[mart]), star, mart)
         pairs = ", ".join(f"'{name}', string({name})" for name in names)
-        slices.append(partials.selectExpr(f"stack({len(names)}, {pairs}) as (dimension_name, dimension_value)", *_PARTIALS))
+        stacked = f"stack({len(names)}, {pairs}) as (dimension_name, dimension_value)"
+        slices.append(partials.selectExpr(stacked, *_PARTIALS))
     return _combine(reduce(DataFrame.union, slices), ["dimension_name", "dimension_value"])
 
 
