@@ -63,7 +63,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _load(args: Arguments, lake: Lake) -> None:
     """Clean CSV deliveries that have the agreed header into the staging table."""
-    _show(load_listings(_deliveries(args, lake), lake.staging, _cleaner(args, lake), args.overwrite).report)
+    cleaner = _cleaner(args, lake)
+    _show(load_listings(_deliveries(args, lake), lake.staging, cleaner, args.overwrite).report)
 
 
 def _load_files(args: Arguments, lake: Lake) -> None:

@@ -19,7 +19,7 @@ PACK_WORDS = ("pack", "set", "bundle", "box")
 
 # Java looks listed characters up in a table, which is about three times as fast as testing the ranges a-z0-9.
 _ALPHANUMERIC = ascii_lowercase + digits
-_KEY_CHARACTERS = rf"{_ALPHANUMERIC}_&'؀-ۿ"
+_KEY_CHARACTERS = rf"{_ALPHANUMERIC}_&'\u0600-\u06ff"
 
 # Anchored, so that a real title is turned down at its first letters instead of being lower-cased in full.
 _MISSING = rf"(?i)^ *+(?:{'|'.join(map(re.escape, MISSING_WORDS))})? *+\z"

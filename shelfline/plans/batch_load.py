@@ -35,10 +35,14 @@ def load_listings(raw: DataFrame, staging: Table, cleaner: Cleaner, overwrite: b
             raise NothingLoadedError("read", "no seller delivered any listing")
         cleaned = clamp_dates(replace(cleaner, lineage=("copies",)).clean(raw), cleaner.settings.now)
         rows = cleaned.withColumn("load_id", F.expr("'run-' || string(run_date)"))
-        loads = staging.overwrite(rows) if overwrite else staging.overwrite_partitions(rows, only_matching=["seller"])
-    report = materialize(load_report(staging.read(loads)), "load-report")
+        if overwrite:
+            staging.overwrite(rows)
+            stored = staging.read()
+        else:
+            stored = staging.replace_matching(rows, ["seller"])
+    report = materialize(load_report(stored), "load-report")
     sellers = report.select("seller").distinct().count()
-    log.info("loaded %d runs, which now hold %d sellers", len(loads), sellers)
+    log.info("loaded the listings of %d sellers", sellers)
     return LoadResult(sellers, report)
 
 

@@ -7,6 +7,7 @@ files, so files whose headers drift are taken as whole texts and split with colu
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfline.errors import named_step
 from shelfline.schemas import RAW, RAW_FIELDS, ddl
 
 # Quotes are doubled inside quoted fields, and outer spaces belong to the value.
@@ -25,6 +26,7 @@ _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
 
+@named_step("read")
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """All files holding ``listing_id`` and the 18 raw fields, in one scan. Another header fails the read."""
     reader = spark.read.schema(ddl({"listing_id": "bigint"} | RAW | _DELIVERY))
@@ -32,6 +34,7 @@ def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return rows.withColumn("seller", _seller_of_folder())
 
 
+@named_step("read")
 def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per delivered file with its text. ``file_id`` is derived from the delivery and the file's name."""
     files = spark.read.schema(ddl({"value": "string"} | _DELIVERY)).text(folder, wholetext=True)

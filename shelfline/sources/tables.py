@@ -6,23 +6,42 @@ table as it was, and a job can read the table that it is replacing. Nothing is e
 :meth:`Table.obsolete_folders` tells a retention job what it may remove.
 
     <path>/version=00000001-overwrite-<tag>/[<partition column>=<value>/]part-*.parquet
+
+Jobs use only the public methods, each of which is one statement in Delta Lake or Iceberg. Where one of
+those is installed, this is the only module to change.
 """
 
 import uuid
 from collections.abc import Collection, Iterator, Mapping, Sequence
+from typing import NamedTuple, Self
 from urllib.parse import unquote
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.errors import MissingTableError
 from shelfline.operators.joins import lookup
 from shelfline.schemas import ddl
+from shelfline.sources.folders import Folder
 
 _MARKER = "_COMMITTED"
 _APPEND, _OVERWRITE, _PATCH = "append", "overwrite", "patch"
 
 
+class _Write(NamedTuple):
+    number: int
+    kind: str
+    tag: str
+
+    @classmethod
+    def of_folder(cls, name: str) -> Self:
+        number, kind, tag = name.removeprefix("version=").split("-", 2)
+        return cls(int(number), kind, tag)
+
+    @property
+    def folder(self) -> str:
+        return f"version={self.number:08d}-{self.kind}-{self.tag}"
+
+
 class Table:
     """A table at ``path`` on any Hadoop file system. One that was never written reads as empty.
 
@@ -33,111 +52,98 @@ class Table:
         self, spark: SparkSession, path: str, columns: Mapping[str, str], partition_by: str | None = None
     ) -> None:
         self.spark, self.path, self.columns, self.partition_by = spark, path.rstrip("/"), columns, partition_by
-        self._files = self._hadoop_path("").getFileSystem(spark._jsc.hadoopConfiguration())
-        self._committed: dict[str, list[str]] = {}
+        self._root = Folder(spark, self.path)
+        self._contents: dict[_Write, list[str]] = {}
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows as they are now, of the given partitions only if any are named. Later writes do not show."""
-        folders = self._current_folders()
+        folders = self.current_folders()
         return self._scan([name for name in folders if partitions is None or _partition_value(name) in partitions])
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
         """Add rows. An append with a ``tag`` is skipped if one with the same tag has already succeeded."""
-        if tag is None or not self._has_tag(tag):
-            self._commit(self._write(rows, _APPEND, tag))
-
-    def overwrite(self, rows: DataFrame, **options: str | int) -> set[str]:
-        """Replace the whole table and return the partitions written. ``options`` go to the Parquet writer."""
-        return self._commit(self._write(rows, _OVERWRITE, **options))
-
-    def overwrite_partitions(self, rows: DataFrame, only_matching: Sequence[str] = ()) -> set[str]:
-        """Replace the partitions for which there are rows and return them. The files of all others stay.
-
-        With ``only_matching``, a stored row gives way only to new rows that equal it in those columns.
-        """
-        if self.partition_by is None:
-            raise ValueError(f"the table at {self.path} has no partitions")
-        version = self._write(rows, _PATCH)
-        if only_matching and (shared := self.partitions() & self._partitions_among(self._list(version))):
-            keys = [self.partition_by, *only_matching]
-            spared = lookup(self.read(shared), self._scan([version]).select(*keys).distinct(), keys, how="left_anti")
-            spared.write.parquet(f"{self.path}/{version}", mode="append", partitionBy=self.partition_by)
-        return self._commit(version)
+        if tag is None or not any(write.tag == tag and self._is_complete(write) for write in self._writes()):
+            self._complete(self._write(rows, _APPEND, tag))
+
+    def overwrite(self, rows: DataFrame, **options: str | int) -> None:
+        """Replace the whole table. ``options`` go to the Parquet writer."""
+        self._complete(self._write(rows, _OVERWRITE, **options))
+
+    def overwrite_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions for which there are rows. The files of all others stay."""
+        self._complete(self._write(rows, _PATCH))
+
+    def replace_matching(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Put the rows in place of the stored ones with the same partition and ``columns``; return them as written."""
+        write = self._write(rows, _PATCH)
+        written, keys = self._scan([f"{self.path}/{write.folder}"]), [self.partition_by, *columns]
+        if shared := self.partitions() & set(map(_partition_value, self._root.names(write.folder))):
+            spared = lookup(self.read(shared), written.select(*keys).distinct(), keys, how="left_anti")
+            spared.write.parquet(f"{self.path}/{write.folder}", mode="append", partitionBy=self.partition_by)
+        self._complete(write)
+        return written
 
     def partitions(self) -> set[str]:
         """The values of the partition column, as text."""
-        return {_partition_value(folder) for folder in self._current_folders()}
+        return set(map(_partition_value, self.current_folders()))
 
-    def writes_in_use(self) -> int:
-        """How many writes the current rows come from."""
-        return len({folder.partition("/")[0] for folder in self._current_folders()})
+    def writes_since_overwrite(self) -> int:
+        """How many writes a read has to put together."""
+        return len(list(self._current_writes()))
 
     def current_folders(self) -> list[str]:
-        """The folders whose Parquet files make up the table, for readers other than this class."""
-        return [f"{self.path}/{folder}" for folder in self._current_folders()]
+        """The folders whose Parquet files make up the table."""
+        if self.partition_by is None:
+            return [f"{self.path}/{write.folder}" for write in self._current_writes()]
+        folders, replaced = [], set()
+        for write in self._current_writes():
+            written = [name for name in self._contents[write] if name.startswith(f"{self.partition_by}=")]
+            folders += [f"{self.path}/{write.folder}/{name}" for name in written if name not in replaced]
+            if write.kind == _PATCH:
+                replaced.update(written)
+        return folders
 
     def obsolete_folders(self) -> list[str]:
-        """Folders of completed writes that hold no current row. Jobs that started earlier may still read them."""
-        in_use = {folder.partition("/")[0] for folder in self._current_folders()}
-        in_use.update(version for version in self._current_versions() if _kind(version) == _OVERWRITE)
-        return [f"{self.path}/{name}" for name in self._versions() if name not in in_use and self._is_committed(name)]
+        """Folders of completed writes that no longer matter. Jobs that started earlier may still read them."""
+        complete = list(filter(self._is_complete, self._writes()))
+        needed = {folder.removeprefix(self.path).split("/")[1] for folder in self.current_folders()}
+        needed.update(write.folder for write in self._current_writes() if write.kind == _OVERWRITE)
+        return [f"{self.path}/{write.folder}" for write in complete if write.folder not in needed]
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             nulls = [f"cast(null as {kind}) as `{name}`" for name, kind in self.columns.items()]
             return self.spark.range(1).where("false").selectExpr(*nulls)
         reader = self.spark.read.schema(ddl(self.columns)).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).selectExpr(*self.columns)
-
-    def _write(self, rows: DataFrame, kind: str, tag: str | None = None, **options: str | int) -> str:
-        number = 1 + max((int(name.removeprefix("version=").split("-")[0]) for name in self._versions()), default=0)
-        version = f"version={number:08d}-{kind}-{tag or uuid.uuid4().hex}"
-        rows.write.options(**options).parquet(f"{self.path}/{version}", partitionBy=self.partition_by)
-        return version
+        return reader.parquet(*folders).selectExpr(*self.columns)
 
-    def _commit(self, version: str) -> set[str]:
-        self._files.create(self._hadoop_path(f"{version}/{_MARKER}")).close()
-        self._committed[version] = self._list(version)
-        return self._partitions_among(self._committed[version])
+    def _write(self, rows: DataFrame, kind: str, tag: str | None = None, **options: str | int) -> _Write:
+        if kind == _PATCH and self.partition_by is None:
+            raise ValueError(f"the table at {self.path} has no partitions")
+        number = 1 + max((earlier.number for earlier in self._writes()), default=0)
+        write = _Write(number, kind, tag or uuid.uuid4().hex)
+        rows.write.options(**options).parquet(f"{self.path}/{write.folder}", partitionBy=self.partition_by)
+        return write
 
-    def _partitions_among(self, names: Sequence[str]) -> set[str]:
-        return {_partition_value(name) for name in names if name.startswith(f"{self.partition_by}=")}
+    def _complete(self, write: _Write) -> None:
+        self._root.touch(f"{write.folder}/{_MARKER}")
 
-    def _current_folders(self) -> list[str]:
-        if self.partition_by is None:
-            return list(self._current_versions())
-        folders, replaced = [], set()
-        for version in self._current_versions():
-            written = [name for name in self._committed[version] if name.startswith(f"{self.partition_by}=")]
-            folders += [f"{version}/{name}" for name in written if name not in replaced]
-            if _kind(version) == _PATCH:
-                replaced.update(written)
-        return folders
+    def _is_complete(self, write: _Write) -> bool:
+        """A completed write never changes, so its folder is listed only once."""
+        if write not in self._contents and _MARKER in (names := self._root.names(write.folder)):
+            self._contents[write] = names
+        return write in self._contents
 
-    def _current_versions(self) -> Iterator[str]:
+    def _current_writes(self) -> Iterator[_Write]:
         """Completed writes from the newest back to the last full overwrite."""
-        for version in filter(self._is_committed, self._versions()):
-            yield version
-            if _kind(version) == _OVERWRITE:
+        for write in filter(self._is_complete, self._writes()):
+            yield write
+            if write.kind == _OVERWRITE:
                 return
 
-    def _has_tag(self, tag: str) -> bool:
-        return any(name.split("-", 2)[2] == tag and self._is_committed(name) for name in self._versions())
-
-    def _is_committed(self, version: str) -> bool:
-        if version not in self._committed and _MARKER in (names := self._list(version)):
-            self._committed[version] = names
-        return version in self._committed
-
-    def _versions(self) -> list[str]:
-        return sorted((name for name in self._list("") if name.startswith("version=")), reverse=True)
-
-    def _list(self, folder: str) -> list[str]:
-        path = self._hadoop_path(folder)
-        return [entry.getPath().getName() for entry in self._files.listStatus(path)] if self._files.exists(path) else []
-
-    def _hadoop_path(self, relative: str) -> JavaObject:
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(f"{self.path}/{relative}")
+    def _writes(self) -> list[_Write]:
+        folders = (name for name in self._root.names() if name.startswith("version="))
+        return sorted(map(_Write.of_folder, folders), reverse=True)
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
@@ -154,9 +160,5 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
     raise MissingTableError("read", f"no table is stored at {path}")
 
 
-def _kind(version: str) -> str:
-    return version.split("-")[1]
-
-
 def _partition_value(folder: str) -> str:
     return unquote(folder.rpartition("=")[2])

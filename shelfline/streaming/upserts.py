@@ -27,7 +27,7 @@ class UpsertTable:
     def upsert(self, rows: DataFrame) -> None:
         """``rows`` must hold at most one row per key."""
         self.table.append(rows)
-        if self.table.writes_in_use() > self.max_pending:
+        if self.table.writes_since_overwrite() > self.max_pending:
             self.table.overwrite(self.read())
 
     def read(self, wanted: DataFrame | None = None) -> DataFrame:
@@ -35,7 +35,7 @@ class UpsertTable:
         rows = self.table.read()
         if wanted is not None:
             rows = rows.join(wanted.select(*self.keys).distinct(), list(self.keys), "left_semi")
-        if self.table.writes_in_use() > 1:
+        if self.table.writes_since_overwrite() > 1:
             rows = latest_per_key(rows, self.keys, self.order)
         return rows.selectExpr(*self.table.columns)
 

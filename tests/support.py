@@ -2,16 +2,22 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from shelfline.cleaning.registry import Registry
+from shelfline.definitions import SqlDefinitions
 from shelfline.schemas import INPUT_TABLES, ddl
+from shelfline.sources.csv_files import CSV_DIALECT
 
 
 def data_dir(scale: str) -> str:
@@ -27,11 +33,39 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def by_definition(name: str, folder: str) -> pa.Table:
+    """What the SQL definition of that name gives over the folder's tables."""
+    with duckdb_over(folder) as connection:
+        return connection.sql(SqlDefinitions().statement(name)).to_arrow_table()
+
+
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     """A small table that lives in the plan itself, so that using it starts no Python worker."""
-    template = spark.createDataFrame([], schema).limit(0).toArrow()
-    records = [dict(zip(template.column_names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, template.schema), schema)
+    types = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(types.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, types), schema)
+
+
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], inputs: Iterable, kind: str = "string") -> dict:
+    """What a column function makes of each input value."""
+    values = frame(spark, f"value {kind}", [(value,) for value in inputs])
+    return dict(rows_of(values.select("value", function(F.col("value")).alias("result"))))
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of the block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def table_of(spark: SparkSession, name: str, rows: Iterable[Mapping[str, object]]) -> DataFrame:
@@ -40,6 +74,11 @@ def table_of(spark: SparkSession, name: str, rows: Iterable[Mapping[str, object]
     return frame(spark, ddl(columns), [tuple(map(row.get, columns)) for row in rows])
 
 
+def deliver(raw: DataFrame, folder: Path) -> None:
+    """Write raw listings as the CSV deliveries that the batch load reads."""
+    raw.write.mode("append").options(**CSV_DIALECT).partitionBy("seller", "run_date").csv(str(folder))
+
+
 def registry_of(spark: SparkSession, **tables: Iterable[Mapping[str, object]]) -> Registry:
     """A registry with the given rows per table, and otherwise empty tables."""
     return Registry(lambda name: table_of(spark, name, tables.get(name, [])))
