@@ -56,17 +56,21 @@ def target_values(rows: DataFrame) -> DataFrame:
 
 def unseen_titles(values: DataFrame, cache: DataFrame) -> DataFrame:
     """The rows of :func:`target_values` that lack a value and whose ``cache_key`` was never asked about."""
-    wanted = with_cache_key(values.where(F.isnull("value") & has_name_key("title")), "title")
-    return lookup(wanted.drop("value"), keyed_entries(cache).select(*KEY).distinct(), KEY, how="left_anti")
+    return _not_cached(_waiting_titles(values), cache)
 
 
 def unseen_keys(values: DataFrame, cache: DataFrame) -> DataFrame:
     """One row per unseen target and key, with the listings that wait for it and an example title."""
-    return (
-        unseen_titles(values, cache)
-        .groupBy(*KEY)
-        .agg(F.sum("listing_rows").alias("listing_rows"), F.min("title").alias("example_title"))
-    )
+    totals = F.sum("listing_rows").alias("listing_rows"), F.min("title").alias("example_title")
+    return _not_cached(_waiting_titles(values).groupBy(*KEY).agg(*totals), cache)
+
+
+def _waiting_titles(values: DataFrame) -> DataFrame:
+    return with_cache_key(values.where(F.isnull("value") & has_name_key("title")).drop("value"), "title")
+
+
+def _not_cached(rows: DataFrame, cache: DataFrame) -> DataFrame:
+    return lookup(rows, keyed_entries(cache).select(*KEY).distinct(), KEY, how="left_anti")
 
 
 def _any_open(*targets: str) -> Column:

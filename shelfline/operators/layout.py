@@ -15,14 +15,14 @@ def across_cores(df: DataFrame, unique_column: str) -> DataFrame:
     return df.repartition(_cores(df), unique_column) if _leaves_cores_idle(df) else df
 
 
-def by_folder(df: DataFrame, *partition_columns: str) -> DataFrame:
+def by_folder(df: DataFrame, partition_columns: Sequence[str], varied_column: str) -> DataFrame:
     """Bring the rows of each output folder together, so that a partitioned write makes few, large files.
 
-    A hot folder is split over many tasks. A small input is spread over all cores instead of being merged
-    into one task, because its cost lies in opening the files.
+    A hot folder is split over several tasks. Adaptive execution would merge a small input into one task,
+    although its cost lies in opening the files, so that is cut into a range per core instead.
     """
-    if estimated_bytes(df) < 4 * _SMALLEST_SPLIT_BYTES:
-        return df.repartition(_cores(df), *partition_columns)
+    if _leaves_cores_idle(df):
+        return df.repartitionByRange(_cores(df), *partition_columns, varied_column)
     return df.hint("rebalance", *partition_columns)
 
 

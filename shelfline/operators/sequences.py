@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfline.operators.joins import lookup
 
 BLOCKS = 4096
+_QUANTILES = 32
 
 
 def number_rows(df: DataFrame, keys: Sequence[str], identity: Sequence[str]) -> DataFrame:
@@ -33,16 +34,32 @@ def number_rows(df: DataFrame, keys: Sequence[str], identity: Sequence[str]) ->
     return placed.withColumn("row_no", F.col("_before") + F.col("row_no")).drop("_block", "_before")
 
 
-def with_previous(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, value: str, name: str
-) -> DataFrame:
-    """Add ``name``: the ``value`` of the key's previous row, null for its first.
+def with_previous(df: DataFrame, keys: Sequence[str], order: tuple[str, str], value: str, name: str) -> DataFrame:
+    """Add ``name``: the non-null ``value`` of the key's previous row, null for its first.
 
-    ``block`` must never decrease along ``order``, and ``value`` must not be null.
+    ``order`` is a time and a number that breaks its ties. ``df`` is read three times.
     """
-    blocked = df.withColumn("_block", block)
+    blocked = df.withColumn("_block", _ordered_blocks(df, *order))
     tails = blocked.groupBy(*keys, "_block").agg(F.max(F.struct(*order, value))[value].alias("_carried"))
     carried = tails.withColumn("_carried", F.lag("_carried").over(Window.partitionBy(*keys).orderBy("_block")))
     inside = blocked.withColumn(name, F.lag(value).over(Window.partitionBy(*keys, "_block").orderBy(*order)))
     joined = lookup(inside, carried.where(F.col("_carried").isNotNull()), [*keys, "_block"])
     return joined.withColumn(name, F.coalesce(name, "_carried")).drop("_block", "_carried")
+
+
+def _ordered_blocks(df: DataFrame, time: str, number: str) -> Column:
+    """Blocks that never decrease along time and number: equal spans of time, cut further where rows crowd.
+
+    A burst is cut at the quantiles of the time, and an instant that is such a quantile is cut by number.
+    """
+    moment, position = F.col(time).cast("double"), F.col(number).cast("double")
+    shares = [step / _QUANTILES for step in range(1, _QUANTILES)]
+    extremes = F.min(moment), F.max(moment), F.min(position), F.max(position)
+    *bounds, quantiles = df.select(*extremes, F.percentile_approx(moment, shares)).first()
+    start, end, lowest, highest = (F.lit(bound).cast("double") for bound in bounds)
+    cuts = F.lit(sorted(set(quantiles or [0.0])))
+    return F.struct(
+        F.width_bucket(moment, start, end, BLOCKS),
+        F.size(F.filter(cuts, lambda cut: cut < moment)),
+        F.when(F.array_contains(cuts, moment), F.width_bucket(position, lowest, highest, BLOCKS)),
+    )

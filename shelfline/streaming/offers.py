@@ -10,7 +10,7 @@ from shelfline.cleaning.cleaner import Cleaner
 from shelfline.cleaning.steps import UNKNOWN, UNKNOWN_PRODUCT, add_event_time
 from shelfline.functions.prices import percent_of
 from shelfline.operators.ranking import latest_per_key
-from shelfline.operators.sequences import BLOCKS, with_previous
+from shelfline.operators.sequences import with_previous
 from shelfline.sources.tables import Table
 from shelfline.sources.topic import usable
 from shelfline.streaming.runner import Sink, resumable, reusable
@@ -74,13 +74,11 @@ def price_alert_sink(decoded: DataFrame, folder: str, cleaner: Cleaner) -> Sink:
 
     def raise_alerts(batch: DataFrame, _: int) -> None:
         with reusable(batch) as arrived:
-            micros = F.unix_micros("broker_time")
-            start, end, last_id = arrived.select(F.min(micros), F.max(micros), F.max("message_id")).first()
+            (last_id,) = arrived.select(F.max("message_id")).first()
             if last_id is not None:
-                block = F.width_bucket(micros, F.lit(start), F.lit(end + 1), BLOCKS)
                 earlier = last_prices.read(arrived).selectExpr("*", "false as is_new")
                 known = earlier.union(arrived.selectExpr("*", "true"))
-                compared = with_previous(known, OFFER, ARRIVAL, block, "price", "previous_price")
+                compared = with_previous(known, OFFER, ARRIVAL, "price", "previous_price")
                 alerts.append(_drops(compared.where("is_new").drop("is_new")), tag=f"upto{last_id}")
                 last_prices.upsert(latest_per_key(arrived, OFFER, ARRIVAL))
 

@@ -51,4 +51,4 @@ def merge_facts(facts: Table, rows: DataFrame, load_no: int) -> None:
         in_tie_order = (*FACT_KEY, "product_seller", *MEASURES, "fact_id", "seller_sk", "first_load")
         rivals = merged.unionByName(facts.read(touched)).select(*in_tie_order)
         merged = first_per_key(rivals, FACT_KEY, totals={"first_load": F.min("first_load")})
-    facts.overwrite_partitions(by_folder(merged, "date_id"))
+    facts.overwrite_partitions(by_folder(merged, ["date_id"], "fact_id"))

@@ -60,12 +60,15 @@ def test_rows_are_numbered_without_gaps(spark, rng):
     assert by_key(rows_of(numbered.select("key", "row_no", "group_rows"))) == expected
 
 
-def test_previous_values_cross_block_borders(spark, rng):
-    rows = [(key, tick, rng.random()) for tick, key in enumerate(skewed_keys(rng, 800))]
-    table = frame(spark, "key string, tick int, price double", rows)
-    compared = with_previous(table, ["key"], ["tick"], F.expr("tick div 7"), "price", "previous")
+def test_previous_values_cross_block_borders_in_bursts_and_crowded_instants(spark, rng):
+    def moment():
+        return rng.choice([500.0, 500 + rng.random() / 1000, rng.uniform(0, 1e6)])
+
+    rows = [(key, moment(), number, rng.random()) for number, key in enumerate(skewed_keys(rng, 9000))]
+    table = frame(spark, "key string, moment double, number int, price double", rows)
+    compared = with_previous(table, ["key"], ("moment", "number"), "price", "previous")
     expected = {
-        key: [(*row, before[1]) for before, row in pairwise([(None, None), *group])]
+        key: [(*row, before[-1]) for before, row in pairwise([(None,), *sorted(group)])]
         for key, group in by_key(rows).items()
     }
     assert by_key(rows_of(compared)) == expected
