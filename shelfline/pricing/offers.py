@@ -16,6 +16,9 @@ OFFER = ("product_seller", "product_url", "product_name")
 
 LOOKBACK_DAYS = 30
 
+# A slipped decimal point makes a price 100 times too high; no real sale comes near this factor.
+SPIKE_FACTOR = 20
+
 
 def closing_prices(rows: DataFrame, totals: Totals | None = None) -> DataFrame:
     """Price, old price, availability and category of the last priced scrape of each offer and day."""
@@ -52,6 +55,21 @@ def price_changes(daily: DataFrame) -> DataFrame:
     )
 
 
+def spikes(daily: DataFrame, factor: float = SPIKE_FACTOR) -> DataFrame:
+    """The days on which an offer's price is at least ``factor`` times that of both neighbouring scraped days."""
+    neighbours = {
+        "previous_price": F.lag("price").over(_day_by_day()),
+        "next_price": F.lead("price").over(_day_by_day()),
+    }
+    return (
+        daily.select(*OFFER, "scrape_date", "price")
+        .withColumns(neighbours)
+        .withColumn("spike_factor", F.col("price") / F.greatest(*neighbours))
+        .where(F.col("spike_factor") >= factor)
+        .dropna(subset=list(neighbours))
+    )
+
+
 def stockouts(daily: DataFrame) -> DataFrame:
     """Each unbroken run of days on which an offer was out of stock: they share their next day in stock."""
     backwards = Window.partitionBy(*OFFER).orderBy(F.desc("scrape_date"))

@@ -22,6 +22,11 @@ def price_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return offers.price_changes(_daily(spark, data_dir))
 
 
+def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-day prices far above those before and after: scraping errors that distort averages and alerts."""
+    return offers.spikes(_daily(spark, data_dir))
+
+
 def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each offer was out of stock, and when it came back."""
     return offers.stockouts(_daily(spark, data_dir))

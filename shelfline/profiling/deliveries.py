@@ -1,9 +1,14 @@
-"""What sellers deliver: gaps, samples and the size of their assortments."""
+"""What sellers deliver: gaps, unreadable and misread texts, samples and the size of their assortments."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.functions.text import is_missing, present
+from shelfline.cleaning.cleaner import Cleaner
+from shelfline.cleaning.steps import PRICE_FIELDS
+from shelfline.functions.flags import stated_stock
+from shelfline.functions.prices import parse_price
+from shelfline.functions.text import fold, is_missing, present
+from shelfline.functions.times import parse_instant
 from shelfline.operators.ranking import top_per_key
 from shelfline.schemas import RAW_FIELDS
 
@@ -21,6 +26,35 @@ def missing_values(raw: DataFrame) -> DataFrame:
     return sellers.selectExpr("seller", "inline(fields) as (column_name, total_rows, null_rows, missing_rows)")
 
 
+def unreadable_texts(raw: DataFrame) -> DataFrame:
+    """Per seller and price or time field: the rows whose text is there but cannot be read, and an example."""
+    parsers = dict.fromkeys(PRICE_FIELDS, parse_price) | {"scraping_time": parse_instant}
+    texts = [F.when(parse(F.col(name)).isNull(), present(name)).alias(name) for name, parse in parsers.items()]
+    cells = raw.select("seller", *texts).unpivot("seller", list(parsers), "column_name", "text")
+    return (
+        cells.groupBy("seller", "column_name", "text")
+        .count()
+        .groupBy("seller", "column_name")
+        .agg(
+            F.sum("count").alias("total_rows"),
+            F.expr("sum(count) filter (where text is not null) as unreadable_rows"),
+            F.min("text").alias("example"),
+        )
+        .where("unreadable_rows > 0")
+    )
+
+
+def contradicted_stock_words(raw: DataFrame, cleaner: Cleaner) -> DataFrame:
+    """Per seller and stock text: the rows that its strategy judges against what the text plainly says."""
+    worded = raw.withColumn("stock_text", fold("product_availability"))
+    judged = cleaner.apply(worded, "standardize", "prices", "availability")
+    return (
+        judged.groupBy("seller", "availability_strategy", "stock_text", "product_availability")
+        .agg(F.count("*").alias("listing_rows"))
+        .where(stated_stock("stock_text").cast("int") != F.col("product_availability"))
+    )
+
+
 def sample_per_seller(raw: DataFrame, size: int) -> DataFrame:
     """A repeatable sample of each seller's rows, numbered in ``sample_no``, with the full count in ``seller_rows``."""
     sample = top_per_key(raw, ["seller"], [F.xxhash64("listing_id"), "listing_id"], size, "sample_no")

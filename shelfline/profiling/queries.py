@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfline.cleaning.queries import cleaner_without_cache
 from shelfline.cleaning.registry import Registry
 from shelfline.profiling import coverage, deliveries
-from shelfline.sources.inputs import read_input
+from shelfline.sources.inputs import read_input, read_listings
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,6 +17,16 @@ def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.missing_values(_raw(spark, data_dir))
 
 
+def unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices and scrape times that cleaning cannot read and silently replaces, to find broken scrapers."""
+    return deliveries.unreadable_texts(read_listings(spark, data_dir))
+
+
+def stock_word_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock texts such as ``out_of_stock`` that a seller's strategy gets wrong, to find profiles that need changing."""
+    return deliveries.contradicted_stock_words(_raw(spark, data_dir), cleaner_without_cache(spark, data_dir))
+
+
 def sample_rows_per_seller(spark: SparkSession, data_dir: str, size: int = 3) -> DataFrame:
     """Three raw rows of each seller, for a quick look at what it sends."""
     return deliveries.sample_per_seller(_raw(spark, data_dir), size).select(
