@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
 from shelfline.errors import DataTestError, named_step
 from shelfline.operators.concurrency import for_each
@@ -33,15 +32,16 @@ class Warehouse:
 
     def key_report(self) -> DataFrame:
         """Each table's rows, distinct keys and null keys."""
-        keys = [
-            self.tables[name].selectExpr(f"'{name}' as table_name", f"string({key}) as key")
+        reports = [
+            self.tables[name].selectExpr(
+                f"'{name}' as table_name",
+                "count(*) as row_count",
+                f"count(distinct {key}) as distinct_keys",
+                f"count_if({key} is null) as null_keys",
+            )
             for name, key in KEY_COLUMNS.items()
         ]
-        return reduce(DataFrame.union, keys).groupBy("table_name").agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("key").alias("distinct_keys"),
-            F.count_if(F.isnull("key")).alias("null_keys"),
-        )
+        return reduce(DataFrame.union, reports)
 
 
 def build_warehouse(staged: DataFrame, folder: str, settings: RunSettings, strict: bool = False) -> Warehouse:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfline.operators.distinct import distinct_rows
 from shelfline.pricing import market, offers
 from shelfline.warehouse import marts
 from shelfline.warehouse.staging import read_usable_rows
@@ -14,7 +15,7 @@ def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offer_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """One closing price per seller's offer and day, with the number of distinct observations behind it."""
-    return offers.closing_prices(read_usable_rows(spark, data_dir).distinct(), {"observations": F.count("*")})
+    return offers.closing_prices(distinct_rows(read_usable_rows(spark, data_dir)), {"observations": F.count("*")})
 
 
 def price_change_events(spark: SparkSession, data_dir: str) -> DataFrame:

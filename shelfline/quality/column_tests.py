@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.calendar import DAY_NAMES, DAY_PART_HOURS, MONTH_NAMES, SEASON_MONTHS
+from shelfline.operators.distinct import counted_rows
 from shelfline.schemas import STAGING
 
 
@@ -148,5 +149,5 @@ def split_by_tests(table: DataFrame, tests: Sequence[ColumnTest]) -> tuple[DataF
     conditions = _conditions(table, sorted(tests, key=lambda test: test.label))
     labels = ", ".join(f"if({fails}, {_quoted(test.label)}, null)" for test, fails in conditions.items())
     failed_tests = F.expr(f"concat_ws(',', {labels or 'null'})")
-    failing = table.where(failed_tests != "").groupBy(*table.columns).agg(F.count("*").alias("copies"))
+    failing = counted_rows(table.where(failed_tests != ""), "copies")
     return table.where(failed_tests == ""), failing.withColumn("failed_tests", failed_tests)

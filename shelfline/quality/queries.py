@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.operators.concurrency import for_each
+from shelfline.operators.distinct import distinct_rows
 from shelfline.quality import column_tests, consistency, keys, suite
 from shelfline.schemas import STAGING_SUMMARY
 from shelfline.settings import SNAPSHOT
@@ -80,7 +81,7 @@ def dq_image_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_duplicate_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products, dates and times with several rows: in the staging model, and (never, if correct) in the facts."""
     rows = read_usable_rows(spark, data_dir)
-    observations = rows.dropna(subset=marts.GRAIN).distinct().withColumn("product_sk", F.md5("product_url"))
+    observations = distinct_rows(rows.dropna(subset=marts.GRAIN)).withColumn("product_sk", F.md5("product_url"))
     before = keys.repeated_grains(observations, "product_seller").selectExpr("'staging_model' as table_name", "*")
     return before.union(keys.repeated_grains(marts.fact_product(rows), "seller_sk").selectExpr("'fact_product'", "*"))
 

@@ -13,7 +13,7 @@ from shelfline.functions.times import date_of, slot_start
 from shelfline.operators.dates import clamp_dates
 from shelfline.sources.tables import Table
 from shelfline.sources.topic import usable
-from shelfline.streaming.runner import Sink, file_sink, resumable, reusable
+from shelfline.streaming.runner import STATE_ON_DISK, Sink, file_sink, resumable, reusable
 
 log = logging.getLogger(__name__)
 
@@ -23,13 +23,6 @@ SLOT = ("seller", "slot_start")
 # Copies of one message are first thinned out in this many separate state partitions.
 _RESEND_LANES = 64
 
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def bronze_sink(decoded: DataFrame, folder: str) -> Sink:
     """Append every message uncleaned. Undecodable ones lie apart, with their payloads, under ``decoded=false``."""
@@ -52,7 +45,7 @@ def first_deliveries_sink(messages: DataFrame, folder: str) -> Sink:
         f"pmod(hash(message_id), {_RESEND_LANES}) as lane",
     )
     first = keyed.dropDuplicates(["seller", "digest", "lane"]).dropDuplicates(["seller", "digest"])
-    return file_sink(first.drop("digest", "lane"), folder, **_STATE_ON_DISK)
+    return file_sink(first.drop("digest", "lane"), folder, **STATE_ON_DISK)
 
 
 def open_unregistered(spark: SparkSession, folder: str) -> Table:

@@ -16,7 +16,7 @@ from shelfline.functions.times import date_of, local_seconds, slot_start
 from shelfline.sources.tables import Table
 from shelfline.streaming.ingest import SLOT_SECONDS
 from shelfline.streaming.offers import timed_listings
-from shelfline.streaming.runner import Sink, resumable
+from shelfline.streaming.runner import STATE_ON_DISK, Sink, resumable
 from shelfline.streaming.upserts import aggregate_sink
 
 SESSION_GAP = "10 minutes"
@@ -71,4 +71,4 @@ def sessions_sink(messages: DataFrame, folder: str, gap: str = SESSION_GAP) -> S
     table = Table(messages.sparkSession, f"{folder}/table", dict(sessions.dtypes))
     writer = resumable(sessions, folder, "complete").foreachBatch(lambda current, _: table.overwrite(current))
     merge_before_shuffle = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-    return Sink(messages.sparkSession, writer, table.read, merge_before_shuffle)
+    return Sink(messages.sparkSession, writer, table.read, STATE_ON_DISK | merge_before_shuffle)

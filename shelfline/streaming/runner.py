@@ -13,6 +13,14 @@ TRIGGER_INTERVAL = timedelta(minutes=3)
 IDLE_LIMIT = timedelta(minutes=10)
 POLL_INTERVAL = timedelta(seconds=30)
 
+# No message is too late for these jobs, so their state never expires and must not live on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Sink:

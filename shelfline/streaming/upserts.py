@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfline.operators.ranking import latest_per_key
 from shelfline.sources.tables import Table
-from shelfline.streaming.runner import Sink, resumable
+from shelfline.streaming.runner import STATE_ON_DISK, Sink, resumable
 
 
 @dataclass(frozen=True)
@@ -49,4 +49,4 @@ def aggregate_sink(aggregates: DataFrame, keys: Sequence[str], folder: str) -> S
         stored.upsert(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
     writer = resumable(aggregates, folder, "update").foreachBatch(upsert)
-    return Sink(spark, writer, lambda: stored.read().drop("batch_id"))
+    return Sink(spark, writer, lambda: stored.read().drop("batch_id"), STATE_ON_DISK)

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfline.operators.distinct import distinct_rows
 from shelfline.operators.layout import clustered
 from shelfline.schemas import STAGING
 from shelfline.settings import SNAPSHOT
@@ -59,4 +60,4 @@ def read_usable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staging_model(rows: DataFrame) -> DataFrame:
     """The distinct usable rows, laid out for lookups by product name and seller."""
-    return clustered(rows.distinct(), CLUSTER_COLUMNS)
+    return clustered(distinct_rows(rows), CLUSTER_COLUMNS)

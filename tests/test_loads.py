@@ -46,7 +46,9 @@ def listings(spark):
 
 
 def test_deliveries_survive_their_csv_form(spark, odd_dir, tmp_path):
-    raw = read_input(spark, odd_dir, "raw_listings").withColumn("run_date", F.lit(WEEK_1))
+    titles = ["a\r\nb", "a\rb", "\r", "\n", '"', '""', "\\", 'a\\"', "#1", " , "]
+    tricky = table_of(spark, "raw_listings", [{"listing_id": 0, "seller": "shop", "title": title} for title in titles])
+    raw = read_input(spark, odd_dir, "raw_listings").union(tricky).withColumn("run_date", F.lit(WEEK_1))
     deliver(raw, tmp_path)
     delivered = read_deliveries(spark, str(tmp_path)).select(*raw.columns)
     assert_same_table(delivered, raw.replace("", None, subset=raw.columns[3:]))
