@@ -63,9 +63,9 @@ class Cleaner:
             "prices": steps.repair_prices,
             "discounts": steps.add_discounts,
             "availability": lambda df: steps.decide_availability(df, settings),
-            "categories": lambda df: taxonomy.resolve_categories(df, registry),
+            "categories": lambda df: taxonomy.resolve_categories(df, registry, settings.unicode_labels),
             "units": steps.add_units,
-            "brand": lambda df: taxonomy.resolve_brand(df, registry),
+            "brand": lambda df: taxonomy.resolve_brand(df, registry, settings.unicode_labels),
             "impute": self.impute or (lambda df: df),
             "fill_defaults": steps.fill_defaults,
             "date": lambda df: steps.add_calendar(steps.add_event_time(df, settings), registry, settings),

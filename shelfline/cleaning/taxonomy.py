@@ -16,7 +16,7 @@ FIRST_WORD_STRATEGIES = ("title_only", "first_token", "name_first_token")
 _SCRATCH = ("_title_form", "_brand_form", *(f"_{level}_{part}" for level in LEVELS for part in ("form", "known")))
 
 
-def resolve_categories(listings: DataFrame, registry: Registry) -> DataFrame:
+def resolve_categories(listings: DataFrame, registry: Registry, unicode: bool = False) -> DataFrame:
     """Replace the two category labels by standard values, or by null where nothing resolves them.
 
     Each level tries its own label, then the other level's label, then the title. A label is looked up
@@ -37,23 +37,23 @@ def resolve_categories(listings: DataFrame, registry: Registry) -> DataFrame:
         for level in LEVELS
     }
     title_if_needed = F.expr("if(product_category is null or product_subcategory is null, title, null)")
-    forms = listings.withColumns({f"_{level}_form": normal_form(f"product_{level}") for level in LEVELS})
+    forms = listings.withColumns({f"_{level}_form": normal_form(f"product_{level}", unicode) for level in LEVELS})
     return (
         _with_known_labels(forms, registry.labels)
         .withColumns(by_labels)
-        .withColumn("_title_form", normal_form(title_if_needed))
+        .withColumn("_title_form", normal_form(title_if_needed, unicode))
         .withColumns(by_title)
         .drop(*_SCRATCH)
     )
 
 
-def resolve_brand(listings: DataFrame, registry: Registry) -> DataFrame:
+def resolve_brand(listings: DataFrame, registry: Registry, unicode: bool = False) -> DataFrame:
     """Replace ``product_brand`` by the best brand that the listing itself gives, and add ``brand_source``.
 
     That is the brand field, else a category label that is a known brand, else the title's first word for
     sellers whose ``brand_strategy`` allows it. Otherwise the brand is null and left to imputation.
     """
-    first_word = F.regexp_extract(normal_form("title"), "^[^ ]+[^ ']", 0)
+    first_word = F.regexp_extract(normal_form("title", unicode), "^[^ ]+[^ ']", 0)
     candidates = {
         "brand_column": F.col("_brand_form"),
         "category_brand_noise": F.col("_category_known.label"),
@@ -65,8 +65,9 @@ def resolve_brand(listings: DataFrame, registry: Registry) -> DataFrame:
         "product_brand": F.initcap(F.coalesce(*candidates.values())),
         "brand_source": F.coalesce(*sources, F.lit("llm_pending")),
     }
-    forms = listings.withColumn("_brand_form", normal_form("product_brand")).withColumns(
-        {f"_{level}_form": normal_form(F.expr(f"if(_brand_form is null, product_{level}, null)")) for level in LEVELS}
+    labels_if_needed = {level: F.expr(f"if(_brand_form is null, product_{level}, null)") for level in LEVELS}
+    forms = listings.withColumn("_brand_form", normal_form("product_brand", unicode)).withColumns(
+        {f"_{level}_form": normal_form(label, unicode) for level, label in labels_if_needed.items()}
     )
     return _with_known_labels(forms, registry.brand_noise).withColumns(chosen).drop(*_SCRATCH)
 

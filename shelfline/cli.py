@@ -3,6 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import UTC, date, datetime, timedelta
 from functools import partial
 
@@ -126,7 +127,8 @@ def _export(args: Arguments, lake: Lake) -> None:
 
 
 def _settings(args: Arguments) -> RunSettings:
-    return RunSettings(args.now, zone=args.zone, platform_seller=args.platform_seller)
+    given = {field.name: getattr(args, field.name) for field in fields(RunSettings) if field.name in args}
+    return RunSettings(**given)
 
 
 def _cleaner(args: Arguments, lake: Lake) -> Cleaner:
@@ -198,10 +200,10 @@ def _parser() -> argparse.ArgumentParser:
             add_arguments(own)
         return own
 
-    cleaning = (_registry_arguments, _imputation_arguments)
+    cleaning = (_cleaning_arguments, _imputation_arguments)
     load = command("load", _load, *cleaning, _landing_arguments)
     load.add_argument("--overwrite", action="store_true", help="replace the whole staging table")
-    command("load-files", _load_files, _registry_arguments, _landing_arguments)
+    command("load-files", _load_files, _cleaning_arguments, _landing_arguments)
     stream = command("stream", _stream, *cleaning, _topic_arguments, _connector_arguments)
     stream.add_argument("--until-idle", action="store_true", help="run every 3 minutes until idle for 10")
     command("build", _build, _test_arguments)
@@ -230,12 +232,15 @@ def _parser() -> argparse.ArgumentParser:
 def _run_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--lake", required=True, metavar="FOLDER", help="where all tables are kept")
     parser.add_argument("--now", type=_instant, default=datetime.now(UTC), help="the time of the run (ISO, UTC)")
-    parser.add_argument("--zone", default=RunSettings.zone, help="the market's time zone")
-    parser.add_argument("--platform-seller", default=RunSettings.platform_seller, help="the delivery platform")
 
 
-def _registry_arguments(parser: argparse.ArgumentParser) -> None:
+def _cleaning_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--registry", required=True, metavar="FOLDER", help="seller profiles, taxonomy and holidays")
+    parser.add_argument("--zone", default=RunSettings.zone, help="the market's time zone")
+    parser.add_argument("--platform-seller", default=RunSettings.platform_seller, help="the delivery platform")
+    parser.add_argument("--strict-availability", action="store_true", help="always believe words such as sold out")
+    parser.add_argument("--keep-rows-without-key", action="store_true", help="do not collapse rows without a URL")
+    parser.add_argument("--unicode-labels", action="store_true", help="keep Arabic in category labels and brands")
 
 
 def _imputation_arguments(parser: argparse.ArgumentParser) -> None:

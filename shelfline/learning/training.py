@@ -22,11 +22,7 @@ TEST_DIGITS = ("0", "1", "2")
 # A predicted label with less support than this is not worth caching.
 MIN_SCORE = 0.2
 
-_MODEL_COLUMNS = {
-    "target_column": "string",
-    "feature": "string",
-    "votes": "array<struct<label: string, weight: double>>",
-}
+_MODEL_COLUMNS = {"target_column": "string", "feature": "string", "label": "string", "weight": "double"}
 
 
 def open_model(spark: SparkSession, folder: str) -> Table:

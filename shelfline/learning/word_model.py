@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from shelfline.functions.text import name_key, signature, words
 from shelfline.operators.joins import lookup
 
-# A feature votes for its commonest labels only; the shares of the others are too small to matter.
-VOTES_PER_FEATURE = 3
+# A feature says nothing about a label that fewer of its examples have than this share.
+MIN_SHARE = 0.1
 
 # Arabic letters and the Latin consonants that they sound like; "$" stands for "sh".
 # Arabic has no j, p, v or c, so these fall together with the sounds that it writes for them.
@@ -19,70 +19,56 @@ _LETTERS = "بتثجحخدذرزسشصضطظغفقكلمنهjpvc"
 _SOUNDS = "bttghkdzrzs$sdtzgfqklmnhgbfk"
 SOUND_MARK = "~"
 
-# Every name has this feature, so its first vote is the commonest label overall.
-_ANY_NAME = ""
-
-
-def _features(text: Column) -> Column:
-    """The words, and their consonants: Arabic omits most vowels, so these are alike in both scripts."""
-    latin = F.translate(F.replace(F.replace(text, F.lit("sh"), F.lit("$")), F.lit("x"), F.lit("ks")), _LETTERS, _SOUNDS)
-    consonants = F.regexp_replace(latin, f"[^{_SOUNDS} ]+", "")
-    sounds = F.regexp_extract_all(consonants, F.lit(r"\S{3,}"), 0)
-    return F.array_union(words(text), F.transform(sounds, lambda sound: F.concat(F.lit(SOUND_MARK), sound)))
-
-
-def _with_features(names: DataFrame) -> DataFrame:
-    text = F.regexp_replace(signature("_text"), r"(?<!\S)\p{Nd}++(?!\S)", "")
-    keyed = names.withColumn("_text", name_key("product_name")).withColumn("_text", text)
-    return keyed.withColumn("features", _features(F.col("_text"))).drop("_text")
+# The model holds each target's commonest label under this feature, which no name has.
+_FALLBACK = ""
+_FEATURE = ("target_column", "feature")
 
 
 def train(examples: DataFrame) -> DataFrame:
-    """Learn from ``target_column``, ``product_name`` and ``label``: the ``votes`` of each target and ``feature``.
+    """Learn from ``target_column``, ``product_name`` and ``label`` the ``weight`` of each ``feature`` for each label.
 
-    A vote is the squared share of the label among the feature's examples, so one telling word outweighs
+    A weight is the squared share of the label among the feature's examples, so one telling word outweighs
     several vague ones. One extra example in the divisor keeps rare features modest.
     """
-    occurrences = _with_features(examples).withColumn("feature", F.explode(F.array_append("features", _ANY_NAME)))
-    tally = occurrences.groupBy("target_column", "feature", "label").count()
-    return _leading_labels(tally).selectExpr(
-        "target_column",
-        "feature",
-        "transform(leaders, leader -> struct(leader.label, pow(leader.count / (total + 1), 2) as weight)) as votes",
-    )
-
-
-def _leading_labels(tally: DataFrame) -> DataFrame:
-    """Each feature's ``total`` and ``leaders``, found in two steps because a common word meets every label."""
-
-    def best(entries: Column) -> Column:
-        return F.slice(F.sort_array(entries, asc=False), 1, VOTES_PER_FEATURE).alias("leaders")
-
-    shares = tally.groupBy("target_column", "feature", F.pmod(F.hash("label"), F.lit(256))).agg(
-        F.sum("count").alias("total"), best(F.collect_list(F.struct("count", "label")))
-    )
-    return shares.groupBy("target_column", "feature").agg(
-        F.sum("total").alias("total"), best(F.flatten(F.collect_list("leaders")))
-    )
+    occurrences = _with_features(examples).withColumn("feature", F.explode(F.array_append("features", _FALLBACK)))
+    tally = occurrences.groupBy(*_FEATURE, "label").count()
+    totals = tally.groupBy(*_FEATURE).agg(F.sum("count").alias("total"), F.max(F.struct("count", "label")).alias("top"))
+    share = F.col("count") / (F.col("total") + 1)
+    tells = F.when(F.col("feature") == _FALLBACK, F.col("label") == F.col("top.label")).otherwise(share >= MIN_SHARE)
+    return lookup(tally, totals, _FEATURE).where(tells).select(*_FEATURE, "label", (share * share).alias("weight"))
 
 
 def predict(model: DataFrame, names: DataFrame) -> DataFrame:
     """Add ``prediction`` and its ``score`` to distinct rows that have a ``target_column`` and a ``product_name``.
 
-    A name without any known feature gets the target's commonest label and a null score.
+    A name without any telling feature gets the target's commonest label and a null score.
     """
-    is_fallback = F.col("feature") == _ANY_NAME
+    is_fallback = F.col("feature") == _FALLBACK
     occurrences = _with_features(names).select(*names.columns, F.explode_outer("features").alias("feature"))
-    votes = lookup(occurrences, model.where(~is_fallback), ["target_column", "feature"])
     # Decimal sums do not depend on the order of adding, so ties fall the same way in every run.
-    scores = (
-        votes.select(*names.columns, F.inline_outer("votes"))
+    winners = (
+        lookup(occurrences, model.where(~is_fallback), _FEATURE)
         .groupBy(*names.columns, "label")
         .agg(F.sum(F.col("weight").cast("decimal(8, 7)")).alias("score"))
+        .groupBy(*names.columns)
+        .agg(F.max(F.struct("score", "label")).alias("winner"))
     )
-    winners = scores.groupBy(*names.columns).agg(F.max(F.struct("score", "label")).alias("winner"))
-    return lookup(winners, model.where(is_fallback), ["target_column"]).select(
+    return lookup(winners, model.where(is_fallback).select("target_column", "label"), ["target_column"]).select(
         *names.columns,
-        F.coalesce("winner.label", F.col("votes")[0]["label"]).alias("prediction"),
+        F.coalesce("winner.label", "label").alias("prediction"),
         F.col("winner.score").cast("double").alias("score"),
     )
+
+
+def _features(text: Column) -> Column:
+    """The words, and their consonants: Arabic omits most vowels, so these are alike in both scripts."""
+    latin = F.translate(F.replace(F.replace(text, F.lit("sh"), F.lit("$")), F.lit("x"), F.lit("ks")), _LETTERS, _SOUNDS)
+    consonants = F.regexp_replace(latin, f"[^{_SOUNDS} ]+", "")
+    sounds = F.regexp_extract_all(consonants, F.lit(r"\S{3,}"), 0)
+    return F.array_union(words(text), F.transform(sounds, lambda sound: F.concat(F.lit(SOUND_MARK), sound)))
+
+
+def _with_features(names: DataFrame) -> DataFrame:
+    text = F.regexp_replace(signature("_text"), r"(?<!\S)\p{Nd}++(?!\S)", "")
+    keyed = names.withColumn("_text", name_key("product_name")).withColumn("_text", text)
+    return keyed.withColumn("features", _features(F.col("_text"))).drop("_text")

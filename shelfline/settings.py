@@ -16,6 +16,7 @@ class RunSettings:
         platform_seller: the delivery platform, whose own offers are flagged.
         strict_availability: believe stock words such as ``out_of_stock`` under every seller strategy.
         keep_rows_without_key: do not collapse rows whose dedup key (URL or name) is missing.
+        unicode_labels: keep Arabic and accented letters in labels and brands, so that such aliases can match.
     """
 
     now: datetime
@@ -25,6 +26,7 @@ class RunSettings:
     platform_seller: str = "zajiloo"
     strict_availability: bool = False
     keep_rows_without_key: bool = False
+    unicode_labels: bool = False
 
     def __post_init__(self) -> None:
         if self.now.tzinfo is None:

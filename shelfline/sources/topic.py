@@ -12,13 +12,21 @@ from shelfline.sources import avro
 
 ENCODINGS = ("json", "avro")
 
+# A long backlog is worked off in batches of this size, so that a failure repeats only one of them.
+MESSAGES_PER_BATCH = 100_000_000
+
 # Message ids leave room for this many Kafka partitions.
 _MAX_PARTITIONS = 1 << 16
 
 
 def read_kafka(spark: SparkSession, servers: str, topic: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Subscribe from the earliest message. Needs Spark's Kafka connector; SASL settings go in ``options``."""
-    settings = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
+    settings = {
+        "kafka.bootstrap.servers": servers,
+        "subscribe": topic,
+        "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": MESSAGES_PER_BATCH,
+    }
     return from_kafka_records(spark.readStream.format("kafka").options(**settings | dict(options or {})).load())
 
 

@@ -98,6 +98,14 @@ def test_categories_try_own_label_then_other_label_then_title(after):
     assert resolved == ["groceries", "beverages", "toys", None]
 
 
+@pytest.mark.parametrize(("unicode", "expected"), [(False, (None, "Caf")), (True, ("toys", "Café"))])
+def test_other_scripts_count_only_when_asked_for(after, unicode, expected):
+    terms = [{"term_kind": "category_alias", "term": "ألعاب", "target_value": "toys"}]
+    listings, shown = [{"product_category": "ألعاب!", "product_brand": "CAFÉ"}], ["product_category", "product_brand"]
+    settings = replace(SNAPSHOT, unicode_labels=unicode)
+    assert after(["categories", "brand"], listings, shown, settings, taxonomy_terms=terms) == [expected]
+
+
 def test_brand_sources_in_order(after):
     listings = [
         {"product_brand": "KIDO'S-TEK", "product_category": "acme"},
