@@ -21,6 +21,7 @@ class Registry:
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Self:
+        """The registry whose tables lie in a folder, each as ``<name>.parquet``."""
         return cls(partial(read_input, spark, data_dir))
 
     @cached_property
@@ -30,16 +31,26 @@ class Registry:
 
     @cached_property
     def rules(self) -> RuleBook:
+        """The ordered category and subcategory rules."""
         return RuleBook(self._load("taxonomy_rules"))
 
     @cached_property
     def terms(self) -> DataFrame:
+        """The aliases and canonical lists as they are kept."""
         return self._load("taxonomy_terms")
 
+    @cached_property
+    def noise_terms(self) -> DataFrame:
+        """The cleaned brand names that sellers misuse as category labels, with repeats: ``label``, ``is_noise``."""
+        padded = F.replace(F.lower(unescape_html("term")), F.lit("&"), F.lit(" & "))
+        label = F.trim(F.regexp_replace(padded, r"[^\p{L}\p{N}&']+", " "))
+        noise = self.terms.where("term_kind = 'brand_noise'")
+        return noise.select(label.alias("label"), F.lit(True).alias("is_noise")).where(~is_missing("label"))
+
     @cached_property
     def brand_noise(self) -> DataFrame:
-        """The cleaned brand names that sellers misuse as category labels: ``label`` and ``is_noise``."""
-        return broadcast_if_small(self._noise_terms.distinct())
+        """The distinct :attr:`noise_terms`."""
+        return broadcast_if_small(self.noise_terms.distinct())
 
     @cached_property
     def labels(self) -> DataFrame:
@@ -53,7 +64,7 @@ class Registry:
             F.regexp_replace(F.lower("term"), r"(?U)^\s+|\s+\z", "").alias("label"), "term_kind", "target_value"
         )
         targets = [F.expr(f"min(target_value) filter (where term_kind = '{kind}') as {kind}") for kind in kinds]
-        known = aliases.unionByName(self._noise_terms, allowMissingColumns=True)
+        known = aliases.unionByName(self.noise_terms, allowMissingColumns=True)
         return broadcast_if_small(known.groupBy("label").agg(F.max("is_noise").alias("is_noise"), *targets))
 
     @cached_property
@@ -61,10 +72,3 @@ class Registry:
         """The first listed ``holiday_name`` of each ``holiday_date``, which is written yyyy-MM-dd."""
         by_date = self._load("holiday_calendar").groupBy(F.substring("date_iso", 1, 10).alias("holiday_date"))
         return broadcast_if_small(by_date.agg(F.min_by("holiday_name", "entry_no").alias("holiday_name")))
-
-    @cached_property
-    def _noise_terms(self) -> DataFrame:
-        padded = F.replace(F.lower(unescape_html("term")), F.lit("&"), F.lit(" & "))
-        label = F.trim(F.regexp_replace(padded, r"[^\p{L}\p{N}&']+", " "))
-        noise = self.terms.where("term_kind = 'brand_noise'")
-        return noise.select(label.alias("label"), F.lit(True).alias("is_noise")).where(~is_missing("label"))

@@ -126,6 +126,12 @@ def _export(args: Arguments, lake: Lake) -> None:
     export_table(rows, args.table, args.connector, dict(args.option), args.now, args.replace)
 
 
+def _obsolete(args: Arguments, lake: Lake) -> None:
+    """List the replaced versions of all tables, one folder per line, for a retention job to remove."""
+    for folder in lake.obsolete_folders():
+        print(folder)
+
+
 def _settings(args: Arguments) -> RunSettings:
     given = {field.name: getattr(args, field.name) for field in fields(RunSettings) if field.name in args}
     return RunSettings(**given)
@@ -226,6 +232,7 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("table", choices=["staging", *KEY_COLUMNS])
     export.add_argument("--connector", default="jdbc", help="the Spark data source that reaches the database")
     export.add_argument("--replace", action="store_true", help="truncate the outside table first")
+    command("obsolete", _obsolete)
     return parser
 
 

@@ -17,6 +17,8 @@ _DECIMAL = r"^\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\
 
 
 class Prices(NamedTuple):
+    """What a product costs now, and its crossed-out price."""
+
     current: Column
     old: Column
 

@@ -17,12 +17,14 @@ _CUT_NOTE = "\n... [truncated — %d total chars]"
 
 
 def mask_secrets(text: Column) -> Column:
+    """The text with its access keys and bearer tokens masked."""
     for pattern in SECRET_PATTERNS:
         text = F.regexp_replace(text, pattern, f"$1{MASK}")
     return text
 
 
 def is_too_long(text: Column) -> Column:
+    """Whether :func:`shorten` would cut the text."""
     return F.length(text) > MAX_CHARS
 
 

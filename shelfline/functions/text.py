@@ -31,10 +31,6 @@ _MEASURE = f"(?=[0-9]){_WORD_START}[0-9]++ ?(?:{'|'.join(SIZE_UNITS)}){_WORD_END
 _PACK_OR_NUMBER = f"{_WORD_START}(?:(?:{'|'.join(PACK_WORDS)}) *+(?:of)? *+)?[0-9]++{_WORD_END}"
 
 
-def as_column(text: Text) -> Column:
-    return F.col(text) if isinstance(text, str) else text
-
-
 def fold(text: Text) -> Column:
     """The text in lower case without outer spaces."""
     return F.lower(F.trim(text))
@@ -42,12 +38,12 @@ def fold(text: Text) -> Column:
 
 def is_missing(text: Text) -> Column:
     """Whether the text is null, blank or a word such as ``N/A``. Never null itself."""
-    return ~as_column(text).rlike(_MISSING).eqNullSafe(False)
+    return ~_as_column(text).rlike(_MISSING).eqNullSafe(False)
 
 
 def present(text: Text, default: str | None = None) -> Column:
     """The text unchanged, or ``default`` where it is missing."""
-    text = as_column(text)
+    text = _as_column(text)
     return F.when(is_missing(text), default).otherwise(text)
 
 
@@ -93,6 +89,10 @@ def unescape_html(text: Text) -> Column:
     return F.coalesce(F.try_reflect(escapes, F.lit("unescapeHtml4"), text), text)
 
 
+def _as_column(text: Text) -> Column:
+    return F.col(text) if isinstance(text, str) else text
+
+
 def _spell_out_signs(text: Column, ampersand: str) -> Column:
     return F.replace(F.regexp_replace(text, "&(?:amp;){0,2}", ampersand), F.lit("+"), F.lit(" plus "))
 

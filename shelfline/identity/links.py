@@ -14,6 +14,7 @@ MAX_NAMES_PER_PAGE = 20
 
 
 def is_real_name(column: str) -> Column:
+    """Whether the column names a product, rather than saying that the name is missing."""
     return ~is_missing(column) & (F.col(column) != UNKNOWN_PRODUCT)
 
 

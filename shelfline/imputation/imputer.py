@@ -1,11 +1,13 @@
 """Imputation with a predictor in the loop."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.functions.redaction import redact_message
 from shelfline.imputation.cache import ENTRY, KEY, compact, with_cache_key
 from shelfline.imputation.filling import fill_from_predictions, target_values, unseen_titles
 from shelfline.imputation.requests import REQUEST_SIZE, assign_requests, pack_requests, unpack_requests
@@ -14,6 +16,8 @@ from shelfline.operators.ranking import commonest
 from shelfline.sources.tables import Table
 from shelfline.sources.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 # Takes the packed requests and the run's labelled examples (title, target_column, value, listing_rows).
 # Returns target_column, input_key and predicted_value, leaving out whatever it cannot answer.
 Predictor = Callable[[DataFrame, DataFrame], DataFrame]
@@ -32,7 +36,8 @@ def majority_vote(requests: DataFrame, examples: DataFrame) -> DataFrame:
 class Imputer:
     """A cleaning step that asks ``predictor`` about unseen names, caches its answers and fills the gaps.
 
-    Names left unanswered get the defaults and are asked about again in the next run.
+    Names left unanswered, also because the predictor failed, get the defaults and are asked about again
+    in the next run.
     """
 
     cache: Table
@@ -57,10 +62,15 @@ class Imputer:
         if unseen.isEmpty():
             return None
         requests = pack_requests(assign_requests(unseen, self.request_size))
-        answers = self.predictor(requests, values.where("value is not null"))
         # Answers to keys that nobody asked about drop out. The rest are filed under a title, because the
         # key of a title is always found again, whereas the key of a key can be shorter still.
         asked = unseen.groupBy(*KEY).agg(F.min("title").alias("title"))
-        accepted = lookup(answers, asked, dict(zip(KEY, ENTRY, strict=True)), how="inner")
-        fresh = materialize(accepted.selectExpr("target_column", "title as input_key", "predicted_value"), "answers")
+        try:
+            answers = self.predictor(requests, values.where("value is not null"))
+            accepted = lookup(answers, asked, dict(zip(KEY, ENTRY, strict=True)), how="inner")
+            entries = accepted.selectExpr("target_column", "title as input_key", "predicted_value")
+            fresh = materialize(entries, "answers")
+        except Exception as error:
+            log.error("the predictor failed, so unseen names get the defaults: %s", redact_message(str(error)))
+            return None
         return None if fresh.isEmpty() else fresh

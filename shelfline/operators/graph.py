@@ -42,8 +42,13 @@ def _stored_edges(pairs: DataFrame, one: str, other: str) -> DataFrame:
 
 
 def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """``parent`` is the one of least hash among each node and its neighbours."""
-    ranked = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("parent")) for end in ("node", "other")]
+    """``parent`` is the one of least hash among each node and its neighbours.
+
+    The first pass goes by the nodes themselves. Each group's hub is its smallest node, so even the largest
+    group collapses at once.
+    """
+    hashes = {end: F.xxhash64(F.lit(seed), end) if seed else F.lit(0) for end in ("node", "other")}
+    ranked = [F.struct(rank, F.col(end).alias("parent")) for end, rank in hashes.items()]
     ends = edges.select(F.explode(F.array("node", "other")).alias("node"), F.least(*ranked).alias("least"))
     return ends.groupBy("node").agg(F.min("least")["parent"].alias("parent"))
 

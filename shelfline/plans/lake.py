@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.imputation.cache import open_cache
 from shelfline.imputation.remote import open_call_log
+from shelfline.sources.folders import Folder
 from shelfline.sources.tables import Table, read_stored
 from shelfline.warehouse.marts import DIMENSION_KEYS, Star
 from shelfline.warehouse.staging import open_staging
@@ -35,10 +36,12 @@ class Lake:
 
     @cached_property
     def prediction_cache(self) -> Table:
+        """The predictors' answers so far."""
         return open_cache(self.spark, self.folder("prediction_cache"))
 
     @cached_property
     def model_calls(self) -> Table:
+        """The log of calls to the remote model."""
         return open_call_log(self.spark, self.folder("model_calls"))
 
     @cached_property
@@ -54,5 +57,13 @@ class Lake:
         """The five marts of the last warehouse build."""
         return {name: self.warehouse_table(name) for name in (*DIMENSION_KEYS, "fact_product")}
 
+    def obsolete_folders(self) -> list[str]:
+        """The replaced versions of all tables, which a retention job may remove."""
+        built = Folder(self.spark, self.folder("warehouse")).names()
+        warehouse = [Table(self.spark, self.folder(f"warehouse/{name}"), {}) for name in built]
+        tables = (self.staging, self.prediction_cache, *warehouse)
+        return sorted(folder for table in tables for folder in table.obsolete_folders())
+
     def folder(self, name: str) -> str:
+        """The path of a table, or of a streaming job's progress."""
         return f"{self.root.rstrip('/')}/{name}"

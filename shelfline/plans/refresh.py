@@ -33,6 +33,7 @@ class StageOutcome(NamedTuple):
 
 
 def log_outcome(outcome: StageOutcome) -> None:
+    """The default way of reporting a stage's outcome."""
     if outcome.error is None:
         log.info("stage %s succeeded at attempt %d", outcome.stage, outcome.attempt)
     else:

@@ -24,7 +24,7 @@ def noise_hits(raw: DataFrame, registry: Registry) -> DataFrame:
     hits = labels.groupBy(normal_form("text").alias("label")).agg(
         *(F.expr(f"sum(count) filter (where field = 'product_{level}') as {level}_hits") for level in LEVELS)
     )
-    noise = registry.brand_noise.select("label")
+    noise = registry.noise_terms.select("label").distinct()
     return lookup(noise, hits, ["label"]).fillna(0).withColumnRenamed("label", "noise_value")
 
 

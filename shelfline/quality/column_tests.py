@@ -31,10 +31,12 @@ def _quoted(text: str) -> str:
 
 
 def not_null(column: str) -> ColumnTest:
+    """Only nulls fail."""
     return ColumnTest(column, "not_null", f"`{column}` is null")
 
 
 def not_empty_string(column: str) -> ColumnTest:
+    """Nulls, empty texts and texts of spaces fail."""
     return ColumnTest(column, "not_empty_string", f"coalesce(trim(`{column}`), '') = ''")
 
 
@@ -44,19 +46,23 @@ def positive_value(column: str) -> ColumnTest:
 
 
 def boolean_values(column: str) -> ColumnTest:
+    """Anything but a truth value, written as a digit or a word, fails."""
     spellings = "'0', '1', 'false', 'true', 'False', 'True'"
     return ColumnTest(column, "boolean_values", f"string(`{column}`) not in ({spellings})")
 
 
 def accepted_range(column: str, low: float, high: float) -> ColumnTest:
+    """Both bounds pass."""
     return ColumnTest(column, "accepted_range", f"`{column}` < {low} or `{column}` > {high}")
 
 
 def accepted_values(column: str, values: Iterable[str]) -> ColumnTest:
+    """Texts are compared exactly."""
     return ColumnTest(column, "accepted_values", f"`{column}` not in ({', '.join(map(_quoted, values))})")
 
 
 def valid_url(column: str) -> ColumnTest:
+    """The text must start with a web scheme in lower case."""
     return ColumnTest(column, "valid_url", f"`{column}` not like all ('http://%', 'https://%')")
 
 

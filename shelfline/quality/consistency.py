@@ -21,6 +21,7 @@ def _not_exactly_one(classes: Iterable[str]) -> str:
 
 
 def calendar_checks(weekend_days: Iterable[int]) -> Checks:
+    """The checks of the date dimension, for a market with these ISO weekend days."""
     seasons = " ".join(f"when '{season}' then month_number not in {months}" for season, months in SEASON_MONTHS.items())
     weekend = ", ".join(f"'{DAY_NAMES[day - 1]}'" for day in weekend_days)
     return {

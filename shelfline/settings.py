@@ -34,6 +34,7 @@ class RunSettings:
 
     @property
     def today(self) -> date:
+        """The UTC date of the run."""
         return self.now.astimezone(UTC).date()
 
 

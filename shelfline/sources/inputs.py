@@ -4,10 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.operators.layout import across_cores
 from shelfline.schemas import INPUT_TABLES, ddl
+from shelfline.sources.folders import Folder
+from shelfline.sources.tables import empty_table
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema, which spares the job that would infer it."""
+    """Read a table with its declared schema, which spares the job that would infer it.
+
+    The prediction cache is empty where the folder has none yet.
+    """
+    if name == "prediction_cache" and f"{name}.parquet" not in Folder(spark, data_dir).names():
+        return empty_table(spark, INPUT_TABLES[name])
     return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
 
 

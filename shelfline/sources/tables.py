@@ -112,8 +112,7 @@ class Table:
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
-            nulls = [f"cast(null as {kind}) as `{name}`" for name, kind in self.columns.items()]
-            return self.spark.range(1).where("false").selectExpr(*nulls)
+            return empty_table(self.spark, self.columns)
         reader = self.spark.read.schema(ddl(self.columns)).option("basePath", self.path)
         return reader.parquet(*folders).selectExpr(*self.columns)
 
@@ -160,5 +159,11 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
     raise MissingTableError("read", f"no table is stored at {path}")
 
 
+def empty_table(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
+    """No rows, in a form that the optimizer knows to be empty, so that joins with it drop out of the plan."""
+    nulls = [f"cast(null as {kind}) as `{name}`" for name, kind in columns.items()]
+    return spark.range(1).where("false").selectExpr(*nulls)
+
+
 def _partition_value(folder: str) -> str:
     return unquote(folder.rpartition("=")[2])

@@ -24,9 +24,9 @@ SLOT = ("seller", "slot_start")
 _RESEND_LANES = 64
 
 
-def bronze_sink(decoded: DataFrame, folder: str) -> Sink:
+def bronze_sink(decoded: DataFrame, folder: str, file_format: str = "parquet") -> Sink:
     """Append every message uncleaned. Undecodable ones lie apart, with their payloads, under ``decoded=false``."""
-    return file_sink(decoded, folder, "decoded")
+    return file_sink(decoded, folder, "decoded", file_format=file_format)
 
 
 def first_deliveries_sink(messages: DataFrame, folder: str) -> Sink:
@@ -45,7 +45,7 @@ def first_deliveries_sink(messages: DataFrame, folder: str) -> Sink:
         f"pmod(hash(message_id), {_RESEND_LANES}) as lane",
     )
     first = keyed.dropDuplicates(["seller", "digest", "lane"]).dropDuplicates(["seller", "digest"])
-    return file_sink(first.drop("digest", "lane"), folder, **STATE_ON_DISK)
+    return replace(file_sink(first.drop("digest", "lane"), folder), defaults=STATE_ON_DISK)
 
 
 def open_unregistered(spark: SparkSession, folder: str) -> Table:

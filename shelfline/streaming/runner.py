@@ -36,6 +36,7 @@ class Sink:
     defaults: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
+        """Start the query. It copies the session's settings, so the defaults are set only for that moment."""
         unset = [name for name in self.defaults if self.spark.conf.get(name, None) is None]
         try:
             for name in unset:
@@ -51,15 +52,15 @@ def resumable(stream: DataFrame, folder: str, mode: str = "append") -> DataStrea
     return stream.writeStream.outputMode(mode).option("checkpointLocation", f"{folder}/progress")
 
 
-def file_sink(stream: DataFrame, folder: str, *partition_by: str, **defaults: str) -> Sink:
-    """Append to ``<folder>/table`` through Spark's Parquet sink, whose log makes every row count exactly once."""
+def file_sink(stream: DataFrame, folder: str, *partition_by: str, file_format: str = "parquet") -> Sink:
+    """Append to ``<folder>/table`` through Spark's file sink, whose log makes every row count exactly once."""
     spark, path = stream.sparkSession, f"{folder}/table"
-    writer = resumable(stream, folder).format("parquet").partitionBy(*partition_by).option("path", path)
+    writer = resumable(stream, folder).format(file_format).partitionBy(*partition_by).option("path", path)
 
     def read() -> DataFrame:
-        return spark.read.schema(stream.schema).parquet(path).selectExpr(*stream.columns)
+        return spark.read.schema(stream.schema).load(path, file_format).selectExpr(*stream.columns)
 
-    return Sink(spark, writer, read, defaults)
+    return Sink(spark, writer, read)
 
 
 @contextmanager

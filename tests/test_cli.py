@@ -44,6 +44,11 @@ def test_a_week_from_deliveries_and_messages_to_metrics(spark, run, lake, odd_di
     assert rows_of(spark.read.parquet(str(saved))) == rows_of(lake.warehouse_table("dim_seller"))
     assert (run("freshness"), run("freshness", "--now", "2027-02-01")) == (0, 1)
 
+    capsys.readouterr()
+    assert run("obsolete") == 0
+    (uncompacted_cache,) = capsys.readouterr().out.split()
+    assert uncompacted_cache.startswith(f"{lake.root}/prediction_cache/version=00000001-append")
+
 
 def test_files_with_any_header_are_loaded_from_a_folder(run, lake, odd_dir, tmp_path, capsys):
     delivery = tmp_path / "landing" / "seller=shop" / "run_date=2027-01-04"

@@ -13,6 +13,7 @@ from shelfline.imputation.imputer import Imputer
 from shelfline.imputation.queries import prediction_request_batches, remote_model_imputation
 from shelfline.imputation.remote import RemoteModel, configured_endpoints
 from shelfline.plans.lake import Lake
+from shelfline.sources.inputs import read_input
 from shelfline.sources.tables import read_stored
 from tests.support import by_definition, configured, data_dir, frame, rows_of
 
@@ -57,6 +58,19 @@ def test_answers_are_cached_and_a_second_run_appends_nothing(spark, lake):
         assert rows_of(lake.prediction_cache.read()) == [("product_category", "Rice 1 kg", "grains")]
 
 
+def test_a_failing_predictor_is_reported_and_leaves_the_defaults(spark, lake, caplog):
+    def out_of_quota(requests, examples):
+        return requests.selectExpr("*", "'tea' as input_key", "string(raise_error('no quota')) as predicted_value")
+
+    imputed = Imputer(lake.prediction_cache, out_of_quota)(descriptions(spark, ("Tea", None, 1)))
+    assert categories(imputed) == [("unknown", "default")]
+    assert "no quota" in caplog.text and not lake.prediction_cache.partitions()
+
+
+def test_a_folder_without_a_cache_has_an_empty_one(spark, tmp_path):
+    assert cache.rekey(read_input(spark, str(tmp_path), "prediction_cache")).isEmpty()
+
+
 def test_a_remote_model_answers_from_the_executors_and_failed_requests_get_defaults(spark, lake):
     # The replies and the key in the error are made up for this test.
     def send(endpoint, prompt):

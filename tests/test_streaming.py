@@ -4,6 +4,7 @@ import json
 import random
 from datetime import UTC, datetime, timedelta
 from hashlib import md5
+from operator import methodcaller
 from pathlib import Path
 
 import pyarrow as pa
@@ -123,15 +124,17 @@ def test_silver_retries_a_failed_batch_and_reports_strangers(spark, topic):
     topic.offer([message(3, product_url="u"), message(4, 179, product_url="u"), message(5, 180, product_url="u")])
     topic.offer([message(6, seller="Shop")])
     with pytest.raises(StreamingQueryException, match="step 'impute' failed"):
-        load(impute=lambda rows: rows.select("no_such_column"))
+        load(impute=methodcaller("select", "no_such_column"))
     load()
     assert rows_of(lake.staging.read().select("message_id")) == [(4,), (5,), (6,)]
     assert rows_of(ingest.open_unregistered(spark, lake.folder("silver")).read()) == [("Shop", 1)]
 
 
-def test_a_running_job_stops_once_idle_and_keeps_undecodable_payloads(spark, topic):
+@pytest.mark.parametrize("file_format", ["parquet", "orc"])
+def test_a_running_job_stops_once_idle_and_keeps_undecodable_payloads(spark, topic, file_format):
     topic.offer([message(1, title="rice"), message(2) | {"payload": '{"title": "ri'}])
-    sink = ingest.bronze_sink(decode(stream_input(spark, topic.data_dir, "listing_messages")), topic.output_dir)
+    decoded = decode(stream_input(spark, topic.data_dir, "listing_messages"))
+    sink = ingest.bronze_sink(decoded, topic.output_dir, file_format)
     moment = timedelta(milliseconds=100)
     run_until_idle(sink, every=moment, idle=10 * moment, poll=moment)
     assert not spark.streams.active
