@@ -93,7 +93,7 @@ class Cleaner:
 
     def describe(self, raw: DataFrame, *names: str) -> DataFrame:
         """Each distinct description and its number of ``listing_rows``, after the named description steps."""
-        return self._describe(raw, [(name, self.steps[name]) for name in names])
+        return self._describe(distinct_descriptions(raw), [(name, self.steps[name]) for name in names])
 
     def step_counts(self, raw: DataFrame) -> DataFrame:
         """Rows, missing categories and missing brands after each step, from a single job.
@@ -126,13 +126,14 @@ class Cleaner:
         listings = raw
         for per_description, stretch in groupby(chosen.items(), key=lambda named: named[0] in DESCRIPTION_STEPS):
             if per_description:
-                listings = with_described(listings, self._describe(raw, stretch))
+                descriptions = distinct_descriptions(raw)
+                listings = with_described(listings, descriptions, self._describe(descriptions, stretch), self.row_id)
             else:
                 listings = _in_turn(listings, stretch)
         return listings
 
-    def _describe(self, raw: DataFrame, chosen: Iterable[tuple[str, Step]]) -> DataFrame:
-        profiled = steps.with_profile(distinct_descriptions(raw), self.registry)
+    def _describe(self, descriptions: DataFrame, chosen: Iterable[tuple[str, Step]]) -> DataFrame:
+        profiled = steps.with_profile(descriptions, self.registry)
         return _in_turn(profiled, chosen).drop("registered", *steps.PROFILE_DEFAULTS)
 
 

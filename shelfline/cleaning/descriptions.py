@@ -8,7 +8,7 @@ The wide listing rows then meet one join, rather than one for each lookup that t
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.operators.joins import lookup
+from shelfline.operators.joins import salted_lookup
 from shelfline.operators.layout import across_cores
 
 DESCRIPTION = ("title", "seller", "product_category", "product_subcategory", "product_brand", "product_weight")
@@ -20,12 +20,13 @@ _KEY = ("_description_hash", "_description")
 def distinct_descriptions(listings: DataFrame, *totals: Column) -> DataFrame:
     """One row per description, with its number of ``listing_rows`` and any ``totals``. Absent fields are null."""
     counted = listings.groupBy(*map(F.expr, _fields(listings))).agg(F.count("*").alias("listing_rows"), *totals)
-    return across_cores(_with_key(counted), _KEY[0])
+    return _with_key(across_cores(counted, F.xxhash64(*DESCRIPTION)))
 
 
-def with_described(listings: DataFrame, described: DataFrame) -> DataFrame:
-    """Replace each listing's description by what has since been made of its row of :func:`distinct_descriptions`."""
-    return lookup(_with_key(listings).drop(*DESCRIPTION), described.drop("listing_rows"), _KEY).drop(*_KEY)
+def with_described(listings: DataFrame, descriptions: DataFrame, described: DataFrame, row_id: str) -> DataFrame:
+    """Replace each listing's description by its row of ``described``, which was made from ``descriptions``."""
+    keyed, counts = _with_key(listings).drop(*DESCRIPTION), descriptions.select(*_KEY, "listing_rows")
+    return salted_lookup(keyed, described, counts, row_id).drop(*_KEY)
 
 
 def _fields(rows: DataFrame) -> list[str]:

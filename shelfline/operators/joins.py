@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 8 << 20
 
+# A salted join spreads the commonest keys. Any other has few rows, or under a thousandth of all rows.
+SALTED_KEYS = 1000
+HOT_ROWS = 2000
+
 
 def estimated_bytes(df: DataFrame) -> int:
     """The planner's size estimate, which rests on file sizes and is huge when the size is unknown."""
@@ -31,3 +35,19 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str] | Mapping[str, s
     hidden = {key: f"_lookup_{key}" for key in pairs}
     matches = " and ".join(f"`{probe}` <=> `{hidden[key]}`" for key, probe in pairs.items())
     return rows.join(table.withColumnsRenamed(hidden), F.expr(matches), how).drop(*hidden.values())
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, counts: DataFrame, spread_by: str) -> DataFrame:
+    """A left :func:`lookup` that spreads the rows of each hot key over many tasks, by their ``spread_by`` value.
+
+    It suits keys whose rows are near-copies: those compress so well that adaptive execution underrates them.
+    ``counts`` has one row per key: the key columns, then the key's number of rows. ``table`` has these too.
+    """
+    *on, count = counts.columns
+    # The square root keeps both the rows per lane and the copies of the table's row small.
+    lanes = f"if(`{count}` > {HOT_ROWS}, ceil(sqrt(`{count}`)), 1)"
+    commonest = counts.where(F.col(count) > HOT_ROWS).orderBy(F.desc(count), *on).limit(SALTED_KEYS)
+    hot = F.broadcast(commonest.selectExpr(*on, f"{lanes} as _lanes"))
+    probes = lookup(rows, hot, on).selectExpr("*", f"pmod(xxhash64(`{spread_by}`), coalesce(_lanes, 1)) as _lane")
+    copies = table.selectExpr("*", f"explode(sequence(0, {lanes} - 1)) as _lane")
+    return lookup(probes, copies, [*on, "_lane"]).drop("_lane", "_lanes", count)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from shelfline.operators.joins import estimated_bytes
 
@@ -10,7 +10,7 @@ from shelfline.operators.joins import estimated_bytes
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
 
-def across_cores(df: DataFrame, unique_column: str) -> DataFrame:
+def across_cores(df: DataFrame, unique_column: Column | str) -> DataFrame:
     """Spread an input that is too small to give every core a split; a larger one is left as it is."""
     return df.repartition(_cores(df), unique_column) if _leaves_cores_idle(df) else df
 

@@ -7,7 +7,6 @@ from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,19 +23,21 @@ def data_dir(scale: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
-def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
-    """An in-memory database with a view on each input table of the folder."""
-    connection = duckdb.connect()
-    for name in INPUT_TABLES:
-        path = Path(folder, f"{name}.parquet")
-        connection.sql(f"create view {name} as from '{path / '*.parquet' if path.is_dir() else path}'")
-    return connection
+def run_in_duckdb(statement: str, folder: str) -> pa.Table:
+    """The result of a statement that reads the folder's input tables by name."""
+    # A reference from this module would outlive Spark's callback threads, which DuckDB reports as a leak on exit.
+    import duckdb
+
+    with duckdb.connect() as connection:
+        for name in INPUT_TABLES:
+            path = Path(folder, f"{name}.parquet")
+            connection.sql(f"create view {name} as from '{path / '*.parquet' if path.is_dir() else path}'")
+        return connection.sql(statement).to_arrow_table()
 
 
 def by_definition(name: str, folder: str) -> pa.Table:
     """What the SQL definition of that name gives over the folder's tables."""
-    with duckdb_over(folder) as connection:
-        return connection.sql(SqlDefinitions().statement(name)).to_arrow_table()
+    return run_in_duckdb(SqlDefinitions().statement(name), folder)
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:

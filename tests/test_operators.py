@@ -9,6 +9,7 @@ from statistics import median
 import pytest
 from pyspark.sql import functions as F
 
+from shelfline.operators import joins
 from shelfline.operators.changes import with_merge_action
 from shelfline.operators.concurrency import in_parallel
 from shelfline.operators.graph import connected_components, nearest_labels
@@ -16,7 +17,7 @@ from shelfline.operators.quantiles import exact_median
 from shelfline.operators.ranking import commonest, first_per_key
 from shelfline.operators.sequences import number_rows, with_previous
 from shelfline.operators.similarity import most_similar
-from tests.support import frame, rows_of
+from tests.support import assert_same_table, frame, rows_of
 
 
 @pytest.fixture
@@ -85,6 +86,16 @@ def test_medians_are_exact(spark, rng):
     assert by_key(rows_of(result.select("key", "rows", "minimum", "median", "maximum"))) == expected
 
 
+def test_a_salted_lookup_keeps_every_row_also_beyond_its_hot_keys(spark, rng, monkeypatch):
+    monkeypatch.setattr(joins, "SALTED_KEYS", 1)
+    monkeypatch.setattr(joins, "HOT_ROWS", 2)
+    rows = frame(spark, "id int, key string", enumerate(skewed_keys(rng, 600)))
+    counts = rows.groupBy("key").count()
+    table = counts.where("key is distinct from 'k7'").selectExpr("*", "count * 2 as doubled")
+    expected = joins.lookup(rows, table, ["key"]).drop("count")
+    assert_same_table(joins.salted_lookup(rows, table, counts, "id"), expected)
+
+
 def test_merge_actions_treat_nulls_as_values(spark):
     before = frame(spark, "key string, value string", [("same", None), ("filled", None), (None, "a")])
     after = frame(spark, "key string, value string", [("same", None), ("filled", "a"), (None, "a"), ("new", None)])

@@ -10,7 +10,7 @@ from shelfline.operators import joins
 from shelfline.pricing.queries import price_change_events, top_discounts_per_category
 from shelfline.sources.inputs import read_input
 from shelfline.warehouse.queries import metrics_by_each_dimension, metrics_overall
-from tests.support import configured, data_dir
+from tests.support import configured, data_dir, rows_of
 
 # Makes a few thousand rows look large: nothing is broadcast unasked, and a few kilobytes count as skew.
 AS_IF_LARGE = {
@@ -31,7 +31,8 @@ def plan_of(spark, capsys):
         df.explain()
         return capsys.readouterr().out.partition("== Initial Plan ==")[0]
 
-    with configured(spark, AS_IF_LARGE | {"spark.sql.maxMetadataStringLength": "5000"}):
+    whole_plans = {"spark.sql.maxMetadataStringLength": "5000", "spark.sql.maxPlanStringLength": "10m"}
+    with configured(spark, AS_IF_LARGE | whole_plans):
         yield final_plan
 
 
@@ -63,13 +64,18 @@ def test_jobs_stay_in_the_jvm_and_never_pair_or_gather_all_rows(spark, plan_of,
     assert not re.search("Python|Pandas|Cartesian|NestedLoop|SinglePartition", plan)
 
 
-def test_a_description_shared_by_most_listings_is_split_over_tasks(spark, plan_of):
-    folder = data_dir("sf0.01")
-    raw = read_input(spark, folder, "raw_listings")
-    alike = spark.range(20_000).selectExpr("-1 - id listing_id", "'shop' seller", "md5(string(id)) product_url")
-    cleaned = cleaner_with_cache(spark, folder).clean(raw.unionByName(alike, allowMissingColumns=True))
-    plan = plan_of(cleaned.select("product_url", "product_brand"))
-    assert re.search(r"SortMergeJoin\(skew=true\).*_description", plan)
+def test_listings_that_share_one_description_are_spread_over_tasks(spark):
+    alike = spark.range(60_000).selectExpr("id as listing_id", "'Rice 5 kg' as title")
+    with configured(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
+        resolved = cleaner_with_cache(spark, data_dir("sf0.001")).apply(alike, "categories")
+        tasks = rows_of(resolved.groupBy(F.spark_partition_id(), "product_category").count())
+    assert {category for _, category, _ in tasks} == {"groceries"}
+    assert sum(rows for *_, rows in tasks) == 60_000 > 6 * max(rows for *_, rows in tasks)
+
+
+def test_a_hot_key_is_split_even_if_the_other_side_was_just_grouped(spark, plan_of):
+    rows = spark.range(30_000).selectExpr("if(id % 3 = 0, null, string(id)) as key", "md5(string(id)) as text")
+    assert "SortMergeJoin(skew=true)" in plan_of(joins.lookup(rows, rows.groupBy("key").count(), ["key"]))
 
 
 def test_a_table_is_broadcast_only_within_the_size_bound(spark, plan_of, monkeypatch):
