@@ -5,7 +5,7 @@ the first element of an array whose second element is an end mark: the mark is f
 only if the text was exactly one complete value.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,11 +25,20 @@ def parse_object(text: Column, members: Sequence[str]) -> Column:
         items = wrapper["items"]
         return F.when(wrapper["broken"].isNull() & F.get(items, 1)[_END], F.get(items, 0))
 
-    return F.transform(F.array(parsed), unwrap)[0]
+    return _applied_once(parsed, unwrap)
 
 
 def parse_value(text: Column) -> Column:
     """A variant if the text is one complete JSON value without repeated members, otherwise null."""
     parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(_END_MARK)))
-    complete = F.try_variant_get(parsed, f"$[1].{_END}", "boolean")
-    return F.when(complete, F.try_variant_get(parsed, "$[0]", "variant"))
+
+    def unwrap(wrapper: Column) -> Column:
+        is_complete = F.try_variant_get(wrapper, f"$[1].{_END}", "boolean")
+        return F.when(is_complete, F.try_variant_get(wrapper, "$[0]", "variant"))
+
+    return _applied_once(parsed, unwrap)
+
+
+def _applied_once(value: Column, function: Callable[[Column], Column]) -> Column:
+    """As the argument of a lambda, the value is computed once however often the function uses it."""
+    return F.transform(F.array(value), function)[0]

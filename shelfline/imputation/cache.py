@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.text import Text, fold, has_name_key, is_missing, name_key, signature
 from shelfline.operators.joins import broadcast_if_small, lookup
+from shelfline.operators.layout import across_cores
 from shelfline.schemas import PREDICTION_CACHE
 from shelfline.sources.tables import Table
 
@@ -38,7 +39,7 @@ def with_cache_key(rows: DataFrame, name: Text) -> DataFrame:
 
 def keyed_entries(cache: DataFrame) -> DataFrame:
     """The stored rows that have a usable key, with that ``cache_key``. Keys may repeat."""
-    return with_cache_key(cache.where(has_name_key("input_key")), "input_key")
+    return with_cache_key(across_cores(cache).where(has_name_key("input_key")), "input_key")
 
 
 def rekey(cache: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from shelfline.imputation.remote import RemoteModel, configured_endpoints, open_
 from shelfline.learning.training import learned_from_examples
 from shelfline.operators.changes import with_merge_action
 from shelfline.operators.joins import lookup
+from shelfline.operators.layout import across_cores
 from shelfline.operators.similarity import most_similar
 from shelfline.sources.inputs import read_input, read_listings
 from shelfline.sources.tables import Table, store
@@ -46,6 +47,10 @@ def _cached(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "prediction_cache")
 
 
+def _calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return across_cores(read_input(spark, data_dir, "model_calls"), "call_id")
+
+
 def _stored_cache(spark: SparkSession, data_dir: str, output_dir: str | None) -> Table:
     stored = cache.open_cache(spark, output_path(spark, output_dir, "prediction_cache"))
     stored.append(_cached(spark, data_dir), tag="initial")
@@ -118,7 +123,7 @@ def nearest_cached_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_model_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers in the model's logged replies. Unreadable replies give no rows and are counted in a warning."""
-    calls = read_input(spark, data_dir, "model_calls")
+    calls = _calls(spark, data_dir)
     if unreadable := requests.with_reply_entries(calls).where("reply_status = 'unreadable'").count():
         log.warning("%d model replies are unreadable; model_call_health shows when they came", unreadable)
     return requests.parse_replies(calls, "call_id")
@@ -126,13 +131,13 @@ def parse_model_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_call_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls and answers per UTC day, target and outcome, to see when the model is throttled or talks nonsense."""
-    return requests.call_outcomes(read_input(spark, data_dir, "model_calls"))
+    return requests.call_outcomes(_calls(spark, data_dir))
 
 
 def merge_responses_into_cache(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the model's logged answers into the cache, newest first, and show what happened to each key."""
     stored = _stored_cache(spark, data_dir, output_dir)
-    answers = requests.parse_replies(read_input(spark, data_dir, "model_calls"), "call_id", "called_at")
+    answers = requests.parse_replies(_calls(spark, data_dir), "call_id", "called_at")
     cache.merge_answers(stored, answers)
     return with_merge_action(stored.read(), cache.one_per_entry(_cached(spark, data_dir)), cache.ENTRY)
 
@@ -152,7 +157,7 @@ def validate_cached_predictions(spark: SparkSession, data_dir: str) -> DataFrame
 def redact_error_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error texts of failed calls with keys and tokens masked and long ones shortened, fit for sharing."""
     error, masked = F.col("error_text"), F.col("masked_text")
-    failed = read_input(spark, data_dir, "model_calls").where(error.isNotNull())
+    failed = _calls(spark, data_dir).where(error.isNotNull())
     return failed.withColumn("masked_text", redaction.mask_secrets(error)).select(
         "call_id",
         redaction.shorten(masked).alias("safe_text"),

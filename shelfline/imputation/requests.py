@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.json import parse_value
 from shelfline.functions.times import date_of, local_seconds
+from shelfline.operators.columns import computed_once
 from shelfline.operators.sequences import number_rows
 
 REQUEST_SIZE = 50
@@ -17,6 +18,8 @@ FAILURE_PATTERNS = {
     "timeout": "timed out|timeout",
 }
 
+_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+
 
 def assign_requests(unseen: DataFrame, size: int = REQUEST_SIZE) -> DataFrame:
     """Give each unseen title a ``request_no``. All of a target's requests but the last hold ``size`` entries."""
@@ -50,12 +53,9 @@ def with_reply_entries(calls: DataFrame) -> DataFrame:
     first_member = F.try_element_at(reply.try_cast("map<string, variant>"), F.get(F.json_object_keys(text), 0))
     entries = F.when(text.startswith("{"), F.coalesce(first_member.try_cast("array<variant>"), F.array(reply)))
     status = F.when(F.isnull("response_text"), "failed").when(reply.isNull(), "unreadable").otherwise("readable")
-    return (
-        calls.withColumn("_text", _unfenced(F.col("response_text")))
-        .withColumn("_reply", parse_value(text))
-        .withColumns({"entries": entries.otherwise(reply.try_cast("array<variant>")), "reply_status": status})
-        .drop("_text", "_reply")
-    )
+    parsed = computed_once(calls.withColumn("_text", _unfenced(F.col("response_text"))), "_reply", parse_value(text))
+    columns = {"entries": entries.otherwise(reply.try_cast("array<variant>")), "reply_status": status}
+    return parsed.withColumns(columns).drop("_text", "_reply")
 
 
 def parse_replies(calls: DataFrame, *kept: str) -> DataFrame:
@@ -85,5 +85,5 @@ def call_outcomes(calls: DataFrame) -> DataFrame:
 
 
 def _unfenced(text: Column) -> Column:
-    opened = F.regexp_replace(text, r"(?U)^\s*+`*+(?:json)?\s*+", "")
-    return F.regexp_replace(opened, r"(?U)(?<![\s`])\s*+`*+\s*+\z", "")
+    inside = F.btrim(F.btrim(text, F.lit(_WHITE_SPACE)), F.lit("`"))
+    return F.btrim(F.regexp_replace(inside, "^json", ""), F.lit(_WHITE_SPACE))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.text import name_key, signature, words
 from shelfline.operators.joins import lookup
+from shelfline.operators.layout import across_cores
 
 # A feature says nothing about a label that fewer of its examples have than this share.
 MIN_SHARE = 0.1
@@ -70,5 +71,5 @@ def _features(text: Column) -> Column:
 
 def _with_features(names: DataFrame) -> DataFrame:
     text = F.regexp_replace(signature("_text"), r"(?<!\S)\p{Nd}++(?!\S)", "")
-    keyed = names.withColumn("_text", name_key("product_name")).withColumn("_text", text)
+    keyed = across_cores(names).withColumn("_text", name_key("product_name")).withColumn("_text", text)
     return keyed.withColumn("features", _features(F.col("_text"))).drop("_text")

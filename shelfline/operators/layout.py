@@ -9,10 +9,17 @@ from shelfline.operators.joins import estimated_bytes
 # Spark does not cut files into splits below this size (spark.sql.files.openCostInBytes).
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
+# One task is done with less than this before a shuffle would be.
+_TRIVIAL_BYTES = 100 << 10
 
-def across_cores(df: DataFrame, unique_column: Column | str) -> DataFrame:
-    """Spread an input that is too small to give every core a split; a larger one is left as it is."""
-    return df.repartition(_cores(df), unique_column) if _leaves_cores_idle(df) else df
+
+def across_cores(df: DataFrame, *by: Column | str, sized_like: DataFrame | None = None) -> DataFrame:
+    """Spread an input that is too small to give every core a split, ahead of costly work on each row.
+
+    A larger input is left as it is. A stream has no size, so it is judged by ``sized_like``.
+    """
+    worth_it = _TRIVIAL_BYTES < estimated_bytes(sized_like or df) < _bytes_for_all_cores(df)
+    return df.repartition(_cores(df), *by) if worth_it else df
 
 
 def by_folder(df: DataFrame, partition_columns: Sequence[str], varied_column: str) -> DataFrame:
@@ -21,7 +28,7 @@ def by_folder(df: DataFrame, partition_columns: Sequence[str], varied_column: st
     A hot folder is split over several tasks. Adaptive execution would merge a small input into one task,
     although its cost lies in opening the files, so that is cut into a range per core instead.
     """
-    if _leaves_cores_idle(df):
+    if estimated_bytes(df) < _bytes_for_all_cores(df):
         return df.repartitionByRange(_cores(df), *partition_columns, varied_column)
     return df.hint("rebalance", *partition_columns)
 
@@ -38,5 +45,6 @@ def _cores(df: DataFrame) -> int:
     return df.sparkSession.sparkContext.defaultParallelism
 
 
-def _leaves_cores_idle(df: DataFrame) -> bool:
-    return estimated_bytes(df) < _cores(df) * _SMALLEST_SPLIT_BYTES // 2
+def _bytes_for_all_cores(df: DataFrame) -> int:
+    """Once half of the cores get a split, spreading costs more than it gains."""
+    return _cores(df) * _SMALLEST_SPLIT_BYTES // 2

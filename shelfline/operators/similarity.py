@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.text import words
 from shelfline.operators.joins import lookup
+from shelfline.operators.layout import across_cores
 from shelfline.sources.workspace import materialize
 
 THRESHOLD = Fraction(3, 4)
@@ -26,8 +27,8 @@ def most_similar(queries: DataFrame, candidates: DataFrame) -> DataFrame:
     key is found by prefix filtering. Neither way can miss a match.
     """
     sorted_words = F.array_sort(words("key")).alias("words")
-    queries = queries.select("scope", "key", sorted_words)
-    candidates = candidates.select("scope", "key", "value", sorted_words)
+    queries = across_cores(queries).select("scope", "key", sorted_words)
+    candidates = across_cores(candidates).select("scope", "key", "value", sorted_words)
     pairs = _short_pairs(queries, candidates).unionByName(_long_pairs(queries, candidates))
 
     own, other = words("key"), words("matched_key")
@@ -49,7 +50,8 @@ def _short_pairs(queries: DataFrame, candidates: DataFrame) -> DataFrame:
     """
     shortest = F.min(F.struct(F.size("words"), F.col("key").alias("matched_key"), "value")).alias("best")
     per_subset = _large_subsets(candidates).groupBy("scope", "subset").agg(shortest)
-    found = lookup(_large_subsets(queries), per_subset, ["scope", "subset"], how="inner")
+    # The planner sizes both sides by their keys, not by the many more subsets, and would broadcast one.
+    found = lookup(_large_subsets(queries), per_subset.hint("merge"), ["scope", "subset"], how="inner")
     return found.select("scope", "key", "best.matched_key", "best.value")
 
 
@@ -84,7 +86,7 @@ def _long_pairs(queries: DataFrame, candidates: DataFrame) -> DataFrame:
     overlap = F.size(F.array_intersect("shared", "other_shared"))
     distance = -overlap / (size + F.col("other_size") - overlap)
     comparable = F.least("size", "other_size") >= _least_overlap(F.greatest("size", "other_size"))
-    pairs = probes.join(index, ["scope", "word", "is_long"]).where(comparable)
+    pairs = probes.join(index.hint("merge"), ["scope", "word", "is_long"]).where(comparable)
     nearest = pairs.groupBy(*family).agg(F.min(F.struct(distance, "first"))["first"].alias("first"))
     return lookup(asking, nearest, family, how="inner").select("scope", "key", "first.*")
 

@@ -14,6 +14,7 @@ from shelfline.cleaning.taxonomy import CATEGORY_INPUTS, LEVELS, resolve_categor
 from shelfline.functions.text import fold, is_missing, name_key, normal_form, signature, words
 from shelfline.operators.columns import computed_once
 from shelfline.operators.joins import broadcast_if_small, lookup
+from shelfline.operators.layout import across_cores
 from shelfline.sources.workspace import materialize
 
 
@@ -31,7 +32,7 @@ def noise_hits(raw: DataFrame, registry: Registry) -> DataFrame:
 def rule_usage(raw: DataFrame, rules: DataFrame) -> DataFrame:
     """For each rule, the listings whose title it matches and those where no earlier rule of its kind does."""
     book = RuleBook(rules)
-    titles = raw.groupBy("title").count().withColumn("form", normal_form("title"))
+    titles = across_cores(raw.groupBy("title").count()).withColumn("form", normal_form("title"))
     per_kind = [book.matches(kind, "form")["priority"] for kind in book.kinds or LEVELS]
     usage = (
         titles.select("count", F.explode(F.array(*per_kind)).alias("matches"))

@@ -24,6 +24,7 @@ def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table as a stream from its start."""
+    """Read a table of messages as a stream from its start."""
     # The braces make the path a glob, the only way in which the file source takes a single file.
-    return spark.readStream.schema(ddl(INPUT_TABLES[name])).parquet(f"{data_dir}/{{{name}.parquet}}")
+    messages = spark.readStream.schema(ddl(INPUT_TABLES[name])).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return across_cores(messages, "message_id", sized_like=read_input(spark, data_dir, name))

@@ -15,6 +15,9 @@ ENCODINGS = ("json", "avro")
 # A long backlog is worked off in batches of this size, so that a failure repeats only one of them.
 MESSAGES_PER_BATCH = 100_000_000
 
+# A big seller fills one Kafka partition, which must not become one task.
+MESSAGES_PER_TASK = 200_000
+
 # Message ids leave room for this many Kafka partitions.
 _MAX_PARTITIONS = 1 << 16
 
@@ -26,6 +29,7 @@ def read_kafka(spark: SparkSession, servers: str, topic: str, options: Mapping[s
         "subscribe": topic,
         "startingOffsets": "earliest",
         "maxOffsetsPerTrigger": MESSAGES_PER_BATCH,
+        "maxRecordsPerPartition": MESSAGES_PER_TASK,
     }
     return from_kafka_records(spark.readStream.format("kafka").options(**settings | dict(options or {})).load())
 
