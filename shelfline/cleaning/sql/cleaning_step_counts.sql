@@ -1,6 +1,7 @@
 -- uses: rule_values, fill_from_cache, dedup_listings
 WITH states AS (
-    SELECT r.product_category AS raw_category, v.product_category AS rule_category, f.product_category AS filled_category,
+    SELECT r.product_category AS raw_category, v.product_category AS rule_category,
+           f.product_category AS filled_category,
            r.product_brand AS raw_brand, v.product_brand AS rule_brand, f.product_brand AS filled_brand,
            unnest(generate_series(1, if(listing_id IN (SELECT listing_id FROM dedup_listings), 16, 12))) AS n
     FROM raw_listings r JOIN rule_values v USING (listing_id) JOIN fill_from_cache f USING (listing_id)),

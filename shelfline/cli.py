@@ -23,6 +23,7 @@ from shelfline.plans.batch_load import load_listings
 from shelfline.plans.file_load import load_files
 from shelfline.plans.lake import Lake
 from shelfline.plans.refresh import BATCH, MODES, STREAMING, Refresh, choose_modes
+from shelfline.plans.reports import REPORTS
 from shelfline.plans.stream_load import load_stream
 from shelfline.plans.warehouse_build import KEY_COLUMNS, build_warehouse
 from shelfline.quality.suite import freshness
@@ -33,6 +34,7 @@ from shelfline.sources import csv_files, topic
 from shelfline.sources.export import export_table
 from shelfline.streaming.runner import drain, run_until_idle
 from shelfline.warehouse import metrics
+from shelfline.warehouse.staging import usable_rows
 
 log = logging.getLogger(__name__)
 
@@ -97,11 +99,12 @@ def _refresh(args: Arguments, lake: Lake) -> None:
 
 def _metrics(args: Arguments, lake: Lake) -> None:
     """Answer a metric request from the marts."""
-    result = metrics.metric_query(lake.star(), args.metric or tuple(metrics.METRICS), args.by, args.grain)
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        _show(result)
+    _deliver(metrics.metric_query(lake.star(), args.metric or tuple(metrics.METRICS), args.by, args.grain), args)
+
+
+def _report(args: Arguments, lake: Lake) -> None:
+    """Compute a price or product report from the staging table."""
+    _deliver(REPORTS[args.name](usable_rows(lake.staging.read(), _settings(args).today)), args)
 
 
 def _freshness(args: Arguments, lake: Lake) -> None:
@@ -181,6 +184,13 @@ def _messages(args: Arguments, lake: Lake) -> DataFrame:
     return topic.decode(messages, args.encoding)
 
 
+def _deliver(result: DataFrame, args: Arguments) -> None:
+    if args.save:
+        result.write.parquet(args.save)
+    else:
+        _show(result)
+
+
 def _show(report: DataFrame) -> None:
     report.orderBy(*report.columns).show(SHOWN_ROWS, truncate=False)
 
@@ -220,11 +230,11 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--scheduled", action="store_true", help="without --mode, stream rather than load files")
     refresh.add_argument("--retry-delay", type=float, default=300, metavar="SECONDS")
 
-    request = command("metrics", _metrics)
+    request = command("metrics", _metrics, _output_arguments)
     request.add_argument("--metric", action="append", choices=metrics.METRICS, help="by default all six")
     request.add_argument("--by", action="append", default=[], choices=metrics.ALL_DIMENSIONS)
     request.add_argument("--grain", choices=metrics.GRAINS)
-    request.add_argument("--save", metavar="FOLDER", help=f"write all rows there instead of showing {SHOWN_ROWS}")
+    command("report", _report, _output_arguments).add_argument("name", choices=REPORTS)
 
     command("freshness", _freshness)
     command("cache", _cache).add_argument("--add", metavar="PARQUET", help="predictions to add first")
@@ -277,3 +287,7 @@ def _connector_arguments(parser: argparse.ArgumentParser) -> None:
 
 def _test_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--strict", action="store_true", help="fail if any data test fails")
+
+
+def _output_arguments(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--save", metavar="FOLDER", help=f"write all rows there instead of showing {SHOWN_ROWS}")

@@ -27,8 +27,11 @@ _SPELLED_MISSING = f"^(?:{'|'.join(word for word in MISSING_WORDS if word.replac
 
 # Java's \b would also count Arabic letters as word characters.
 _WORD_START, _WORD_END = f"(?<![{_ALPHANUMERIC}_])", f"(?![{_ALPHANUMERIC}_])"
-_MEASURE = f"(?=[0-9]){_WORD_START}[0-9]++ ?(?:{'|'.join(SIZE_UNITS)}){_WORD_END}"
-_PACK_OR_NUMBER = f"{_WORD_START}(?:(?:{'|'.join(PACK_WORDS)}) *+(?:of)? *+)?[0-9]++{_WORD_END}"
+
+# A look at the first character turns down most places before the slower test for a word's start.
+_SIZE_START = f"(?=[{digits}{''.join(word[0] for word in PACK_WORDS)}]){_WORD_START}"
+_MEASURE = f"{_SIZE_START}[0-9]++ ?(?:{'|'.join(SIZE_UNITS)}){_WORD_END}"
+_PACK_OR_NUMBER = f"{_SIZE_START}(?:(?:{'|'.join(PACK_WORDS)}) *+(?:of)? *+)?[0-9]++{_WORD_END}"
 
 
 def fold(text: Text) -> Column:

@@ -2,12 +2,15 @@
 WITH asked AS (
     SELECT target_column, cache_key, list_distinct(string_split(cache_key, ' ')) AS words FROM unseen_prediction_keys),
 answered AS (
-    SELECT target_column, cache_key AS matched_key, predicted_value, list_distinct(string_split(cache_key, ' ')) AS words
+    SELECT target_column, cache_key AS matched_key, predicted_value,
+           list_distinct(string_split(cache_key, ' ')) AS words
     FROM rekey_prediction_cache WHERE NOT ${is_missing: predicted_value}),
 scored AS (
-    SELECT target_column, cache_key, matched_key, predicted_value, count(*) / (min(a.size + b.size) - count(*)) AS similarity
+    SELECT target_column, cache_key, matched_key, predicted_value,
+           count(*) / (min(a.size + b.size) - count(*)) AS similarity
     FROM (SELECT * EXCLUDE (words), len(words) AS size, unnest(words) AS word FROM asked) a
-    JOIN (SELECT * EXCLUDE (words), len(words) AS size, unnest(words) AS word FROM answered) b USING (target_column, word)
+    JOIN (SELECT * EXCLUDE (words), len(words) AS size, unnest(words) AS word FROM answered) b
+    USING (target_column, word)
     GROUP BY ALL),
 best AS (
     FROM scored WHERE similarity >= 0.75

@@ -1,6 +1,7 @@
 SELECT call_id,
-       if(length(safe) > 1500, left(safe, 1500) || chr(10) || '... [truncated — ' || length(safe) || ' total chars]', safe)
-           AS safe_text,
+       if(length(safe) > 1500,
+          left(safe, 1500) || chr(10) || '... [truncated — ' || length(safe) || ' total chars]',
+          safe) AS safe_text,
        safe != error_text AS masked, length(safe) > 1500 AS truncated
 FROM (
     SELECT *, regexp_replace(regexp_replace(error_text, 'gsk_[A-Za-z0-9]{20,}', 'gsk_***REDACTED***', 'g'),

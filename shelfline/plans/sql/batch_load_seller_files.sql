@@ -14,4 +14,7 @@ SELECT file_id, record_no, seller, run_date, product_url, product_name, product_
        product_has_discount, product_availability, product_measuring_unit, product_count, product_weight,
        product_image_url, product_has_image_url, product_ram, product_has_ram, product_storage, product_has_storage,
        timestamp_timezone, date_id, holyday_name, time_id
-FROM kept JOIN seller_files USING (file_id) JOIN ${listing_features} USING (listing_id) JOIN ${rule_values} USING (listing_id)
+FROM kept
+JOIN seller_files USING (file_id)
+JOIN ${listing_features} USING (listing_id)
+JOIN ${rule_values} USING (listing_id)

@@ -3,7 +3,8 @@ WITH tokens AS (
     SELECT file_id, unnest(parts) AS token, generate_subscripts(parts, 1) AS position
     FROM (
         SELECT file_id,
-               regexp_extract_all(regexp_replace(csv_text, '^\x{FEFF}', '') || chr(10), '("([^"]|"")*"|[^,\n]*?)(,|\r?\n)') AS parts
+               regexp_extract_all(regexp_replace(csv_text, '^\x{FEFF}', '') || chr(10),
+                   '("([^"]|"")*"|[^,\n]*?)(,|\r?\n)') AS parts
         FROM seller_files)),
 placed AS (
     SELECT *, regexp_replace(token, '(,|\r?\n)$', '') AS written,

@@ -2,7 +2,8 @@
 WITH staged_listings AS (
     FROM grown_staging
     UNION ALL BY NAME
-    (WITH raw_listings AS (FROM streamed_listings) SELECT * EXCLUDE (listing_id, seller, run_date) FROM ${cleaned_rows}))
+    (WITH raw_listings AS (FROM streamed_listings)
+     SELECT * EXCLUDE (listing_id, seller, run_date) FROM ${cleaned_rows}))
 SELECT product_seller, month_id, metrics.*
 FROM (
     SELECT product_seller, floor(date_id / 100)::BIGINT AS month_id, ${six_metrics: f} AS metrics

@@ -21,6 +21,8 @@ BASE_UNITS = {
     "Piece": ("piece", "product_count"),
 }
 
+DEALS_PER_CATEGORY = 10
+
 
 def _with_week(daily: DataFrame) -> DataFrame:
     return daily.withColumn("week_start", F.trunc("scrape_date", "week"))
@@ -93,7 +95,7 @@ def compare_sellers(daily: DataFrame) -> DataFrame:
     )
 
 
-def best_deals(rows: DataFrame, per_category: int) -> DataFrame:
+def best_deals(rows: DataFrame, per_category: int = DEALS_PER_CATEGORY) -> DataFrame:
     """The deepest discounts of each category, among products whose latest fact is discounted and in stock."""
     observations = rows.selectExpr(*marts.GRAIN, "product_seller", *marts.MEASURES).dropna(subset=marts.GRAIN)
     deals = (
@@ -113,8 +115,9 @@ def best_deals(rows: DataFrame, per_category: int) -> DataFrame:
     )
 
 
-def unit_prices(facts: DataFrame, products: DataFrame) -> DataFrame:
+def unit_prices(rows: DataFrame) -> DataFrame:
     """The least, median and greatest price per kilogram, liter or piece of each subcategory and brand."""
+    facts, products = marts.fact_product(rows), marts.dim_product(rows, ["product_subcategory"])
     conversions = " ".join(
         f"when '{unit}' then struct('{base}' as base_unit, {quantity} as quantity)"
         for unit, (base, quantity) in BASE_UNITS.items()

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from shelfline.operators.distinct import distinct_rows
 from shelfline.pricing import market, offers
-from shelfline.warehouse import marts
 from shelfline.warehouse.staging import read_usable_rows
 
 
@@ -53,12 +52,11 @@ def cross_seller_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.compare_sellers(_daily(spark, data_dir))
 
 
-def top_discounts_per_category(spark: SparkSession, data_dir: str, per_category: int = 10) -> DataFrame:
+def top_discounts_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten deepest current discounts in each category."""
-    return market.best_deals(read_usable_rows(spark, data_dir), per_category)
+    return market.best_deals(read_usable_rows(spark, data_dir))
 
 
 def unit_price_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brands within a subcategory compared by their price per kilogram, liter or piece."""
-    rows = read_usable_rows(spark, data_dir)
-    return market.unit_prices(marts.fact_product(rows), marts.dim_product(rows, ["product_subcategory"]))
+    return market.unit_prices(read_usable_rows(spark, data_dir))

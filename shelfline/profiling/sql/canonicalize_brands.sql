@@ -7,6 +7,8 @@ known AS (
            min(target_value) FILTER (term_kind = 'brand_alias') AS aliased
     FROM taxonomy_terms GROUP BY ALL)
 SELECT spelling, coalesce(canonical, aliased) AS canonical_brand,
-       CASE WHEN canonical IS NOT NULL THEN 'canonical' WHEN aliased IS NOT NULL THEN 'alias' ELSE 'none' END AS matched_by,
+       CASE WHEN canonical IS NOT NULL THEN 'canonical'
+            WHEN aliased IS NOT NULL THEN 'alias'
+            ELSE 'none' END AS matched_by,
        listing_rows
 FROM spellings LEFT JOIN known USING (spelling)

@@ -6,4 +6,6 @@ SELECT message_id, message_key AS seller, ${utc_time: broker_time} AS broker_tim
            "product_subcategory": "VARCHAR", "product_unit": "VARCHAR", "product_weight": "VARCHAR",
            "scraping_time": "VARCHAR", "timestamp_timezone": "VARCHAR", "product_brand": "VARCHAR",
            "product_ram": "VARCHAR", "product_storage": "VARCHAR"}'))
-FROM (SELECT *, CASE WHEN json_valid(payload) AND regexp_matches(payload, '^\s*\{') THEN payload END AS body FROM listing_messages)
+FROM (
+    SELECT *, CASE WHEN json_valid(payload) AND regexp_matches(payload, '^\s*\{') THEN payload END AS body
+    FROM listing_messages)

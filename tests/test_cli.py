@@ -61,6 +61,12 @@ def test_files_with_any_header_are_loaded_from_a_folder(run, lake, odd_dir, tmp_
     assert "bad.csv" in capsys.readouterr().out
 
 
+def test_reports_read_the_lakes_staging_table(spark, run, lake, odd_dir, tmp_path):
+    lake.staging.append(read_input(spark, odd_dir, "staged_listings").selectExpr("*", "'history' as load_id"))
+    assert run("report", "stockouts", "--save", tmp_path / "saved") == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/saved")) == rows_of(by_definition("stockout_spells", odd_dir))
+
+
 def test_failed_jobs_exit_with_1(run, odd_dir, tmp_path, caplog):
     assert run("load", "--registry", odd_dir, "--landing", tmp_path) == 1
     assert run("metrics") == 1

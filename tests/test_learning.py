@@ -7,8 +7,10 @@ import pytest
 
 from shelfline.learning import word_model
 from shelfline.learning.kinds import cluster_titles
-from shelfline.learning.queries import learn_brand_from_name, learn_taxonomy_from_name
+from shelfline.learning.queries import cluster_unresolved_titles, learn_brand_from_name, learn_taxonomy_from_name
 from shelfline.learning.training import learn, open_model
+from shelfline.operators.ranking import commonest
+from shelfline.sources.inputs import read_input
 from shelfline.sources.tables import read_stored
 from tests.support import assert_same_table, by_definition, data_dir, frame, registry_of, rows_of, table_of
 
@@ -77,3 +79,11 @@ def test_unresolved_titles_of_one_kind_meet_across_languages(spark):
         ("candles", "seller_label", 2): set(titles[4:6]),
         ("gizmo", "title", 2): set(titles[6:8]),
     }
+
+
+def test_proposed_kinds_agree_with_staged_subcategories_that_the_job_never_reads(spark):
+    folder = data_dir("sf0.1")
+    staged = commonest(read_input(spark, folder, "staged_listings"), ["product_name"], "product_subcategory")
+    judged = cluster_unresolved_titles(spark, folder).join(staged.toDF("title", "known").dropna(), "title").collect()
+    assert len(judged) > 500
+    assert mean(row.kind == row.known.lower() for row in judged) > 0.8
