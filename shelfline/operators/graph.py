@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.operators.joins import lookup
-from shelfline.sources.workspace import materialize
+from shelfline.sources.workspace import materialize, scratch
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
@@ -22,23 +22,23 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     """
     hubs = memberships.groupBy("group").agg(F.min("node").alias("other"))
     spokes = lookup(memberships, hubs, ["group"])
-    edges, merges = _stored_edges(spokes, "node", "other"), []
-    while not edges.isEmpty():
-        parents = _least_neighbours(edges, seed=len(merges))
-        merges.append(parents)
-        other_parents = parents.selectExpr("node as other", "parent as other_parent")
-        moved = lookup(lookup(edges, parents, ["node"]), other_parents, ["other"])
-        edges = _stored_edges(moved, "parent", "other_parent")
-
     nodes = memberships.select("node").distinct().withColumn("parent", F.col("node"))
-    rooted = materialize(reduce(_follow, reversed([nodes, *merges])), "component-roots")
+    with scratch(memberships.sparkSession, "components") as store:
+        edges, merges = store(_edges(spokes, "node", "other")), []
+        while not edges.isEmpty():
+            parents = store(_least_neighbours(edges, seed=len(merges)))
+            merges.append(parents)
+            other_parents = parents.selectExpr("node as other", "parent as other_parent")
+            moved = lookup(lookup(edges, parents, ["node"]), other_parents, ["other"])
+            edges = store(_edges(moved, "parent", "other_parent"))
+        rooted = materialize(reduce(_follow, reversed([nodes, *merges])), "component-roots")
     components = rooted.groupBy("parent").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
     return lookup(rooted, components, ["parent"]).drop("parent")
 
 
-def _stored_edges(pairs: DataFrame, one: str, other: str) -> DataFrame:
+def _edges(pairs: DataFrame, one: str, other: str) -> DataFrame:
     links = pairs.where(F.col(one) != F.col(other)).select(F.least(one, other), F.greatest(one, other))
-    return materialize(links.toDF("node", "other").distinct(), "edges")
+    return links.toDF("node", "other").distinct()
 
 
 def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:

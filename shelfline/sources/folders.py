@@ -1,4 +1,8 @@
-"""The two file operations that PySpark has no call for, through Hadoop's file system API."""
+"""The few file operations that PySpark has no call for, through Hadoop's file system API."""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -22,3 +26,14 @@ class Folder:
 
     def _inside(self, name: str) -> JavaObject:
         return self._path_class(f"{self._path}/{name}")
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Make a folder of a new, random name under ``parent``, and remove that folder when the block ends."""
+    folder, name = Folder(spark, parent), f"{prefix}-{uuid.uuid4().hex}"
+    folder._files.mkdirs(folder._inside(name))
+    try:
+        yield f"{parent}/{name}"
+    finally:
+        folder._files.delete(folder._inside(name), True)

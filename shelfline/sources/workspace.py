@@ -2,9 +2,15 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfline.sources.folders import temporary_folder
+
+type Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -34,6 +40,16 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
 
     That cuts the lineage, keeps a lost executor from repeating the work, and gives the planner true sizes.
     """
-    path = new_folder(df.sparkSession, purpose)
+    return _stored(df, new_folder(df.sparkSession, purpose))
+
+
+@contextmanager
+def scratch(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """A function like :func:`materialize` whose tables last only until the block ends."""
+    with temporary_folder(spark, f"{shared_folder(spark)}/shelfline", purpose) as folder:
+        yield lambda df: _stored(df, f"{folder}/{uuid.uuid4().hex}")
+
+
+def _stored(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
