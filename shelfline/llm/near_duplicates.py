@@ -178,7 +178,8 @@ def _within_reach(members: DataFrame, texts: DataFrame, similarity: Similarity,
     def shingle(nodes: pa.Array, batch: pa.Array) -> tuple:
         rows, hashes, weights = weighted_shingles(batch, similarity.shingle_words)
         sizes = np.bincount(rows)
-        return nodes, sizes, sums_of(weights, sizes) - sizes, pa.ListArray.from_arrays(offsets_of(sizes), hashes)
+        lists = pa.ListArray.from_arrays(offsets_of(sizes), hashes.view(np.int64))
+        return nodes, sizes, sums_of(weights, sizes) - sizes, lists
 
     schema = "node binary, size long, repeats long, shingles array<long>"
     shingled = map_batches(texts.join(members, "node", "semi"), shingle, schema)
