@@ -60,7 +60,7 @@ def suspect_domains(pages: DataFrame, words: Sequence[str] = SUSPECT_WORDS) -> D
     sites = _with_host_and_path(pages).select(_site(F.col("host")).alias("site"))
     flagged = F.transform(F.split("site", "[.]"), lambda label: label.rlike(f"(?<![a-z])(?:{any_word})(?![a-z])"))
     suspects = sites.withColumn("labels", F.array_position(F.reverse(flagged), True)).where("labels > 0")
-    return suspects.selectExpr("substring_index(site, '.', int(labels)) as domain").distinct()
+    return suspects.selectExpr("substring_index(site, '.', -int(labels)) as domain").distinct()
 
 
 def _with_host_and_path(pages: DataFrame) -> DataFrame:
