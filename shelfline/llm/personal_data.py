@@ -5,10 +5,9 @@ and the labels that follow train the span classifier. The texts are touched only
 the models are fitted to counts of votes and to a bounded sample, and are applied as an expression.
 """
 
-import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from itertools import product
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
@@ -34,18 +33,18 @@ _SWEEPS = 50
 
 @dataclass(frozen=True)
 class SpanClassifier:
-    """The labelers' estimated ``accuracies``, and a logistic model over their votes and the traits of a span."""
+    """The estimated ``accuracies`` by kind and labeler, and a logistic model over those votes and a span's traits."""
 
-    accuracies: dict[str, float]
+    accuracies: dict[tuple[str, str], float]
     vote_weights: Sequence[float]
     trait_weights: Sequence[float]
 
     def accepts(self, span: Column) -> Column:
         """Whether a candidate is more likely personal data than not."""
-        votes = (span["votes"][place] * weight for place, weight in enumerate(self.vote_weights))
-        weights = constant_array(self.trait_weights, "double")
-        logit = reduce(operator.add, votes, F.lit(_logit(PRIOR)))
-        return F.aggregate(_traits(span), logit, lambda total, trait: total + weights[trait]) > 0
+        of_votes, of_traits = constant_array(self.vote_weights, "double"), constant_array(self.trait_weights, "double")
+        votes = F.transform(span["votes"], lambda vote, place: vote * of_votes[span["kind"] * len(LABELERS) + place])
+        traits = F.transform(_traits(span), lambda trait: of_traits[trait])
+        return F.aggregate(F.concat(votes, traits), F.lit(_logit(PRIOR)), lambda total, weight: total + weight) > 0
 
 
 def fit_span_classifier(docs: DataFrame, max_examples: int = 50_000) -> SpanClassifier:
@@ -64,10 +63,11 @@ def fit_span_classifier(docs: DataFrame, max_examples: int = 50_000) -> SpanClas
         quota = max_examples / max(len(tally), 1)
         drawn = stored.join(F.broadcast(patterns), ["kind", "votes"]).where(F.col("draw") * F.col("count") < quota)
         weight = F.least(_PATTERN_WEIGHT / F.least("count", F.lit(quota)), F.lit(_EXAMPLE_WEIGHT))
-        examples = sorted(drawn.groupBy("votes", "traits").agg(F.sum(weight).alias("weight")).collect())
+        examples = sorted(drawn.groupBy("kind", "votes", "traits").agg(F.sum(weight).alias("weight")).collect())
     accuracies = estimate_accuracies(_vote_matrix(tally), np.array([row["count"] for row in tally]))
     vote_weights, trait_weights = _train(examples, _logit(accuracies))
-    return SpanClassifier(dict(zip(LABELERS, accuracies.tolist(), strict=True)), vote_weights, trait_weights)
+    labelers = product((kind.name for kind in KINDS), LABELERS)
+    return SpanClassifier(dict(zip(labelers, accuracies.tolist(), strict=True)), vote_weights, trait_weights)
 
 
 def find_personal_data(docs: DataFrame, classifier: SpanClassifier) -> DataFrame:
@@ -96,7 +96,7 @@ def estimate_accuracies(votes: np.ndarray, counts: np.ndarray, iterations: int =
     """
     counts = counts * (np.abs(votes).sum(axis=1) > 1)
     cast = counts @ np.abs(votes)
-    initial = accuracies = np.array(list(LABELERS.values()))
+    initial = accuracies = np.resize(list(LABELERS.values()), votes.shape[1])
     for _ in range(iterations):
         personal = _sigmoid(_logit(PRIOR) + votes @ _logit(accuracies))[:, None]
         right = counts @ ((votes > 0) * personal + (votes < 0) * (1 - personal))
@@ -187,7 +187,11 @@ def _name(span: Column) -> Column:
 
 
 def _vote_matrix(rows: Sequence[Row]) -> np.ndarray:
-    return np.array([row.votes for row in rows]).reshape(-1, len(LABELERS))
+    """One column per kind and labeler: a cue may be telling for passwords and yet mislead for numbers."""
+    votes = np.zeros((len(rows), len(KINDS), len(LABELERS)), np.int8)
+    for place, row in enumerate(rows):
+        votes[place, row.kind] = row.votes
+    return votes.reshape(-1, len(KINDS) * len(LABELERS))
 
 
 def _logit[T: (float, np.ndarray)](chance: T) -> T:
