@@ -53,7 +53,7 @@ def fit_span_classifier(docs: DataFrame, max_examples: int = 50_000) -> SpanClas
     The patterns of votes are few, whatever the corpus. The classifier sees about ``max_examples`` candidates at
     most, drawn evenly from those patterns. Without candidates, it is the labelers' vote at their initial accuracies.
     """
-    spans = docs.select(F.xxhash64(whole_text()).alias("origin"), F.explode(candidates(whole_text())).alias("span"))
+    spans = docs.select(F.xxhash64(whole_text()).alias("origin"), F.explode(candidates()).alias("span"))
     draw = F.pmod(F.xxhash64("origin", "span.end"), F.lit(1 << 53)) / (1 << 53)
     described = spans.select("span.kind", "span.votes", _traits(F.col("span")).alias("traits"), draw.alias("draw"))
     with scratch(docs.sparkSession, "candidates") as store:
@@ -85,7 +85,7 @@ def find_personal_data(docs: DataFrame, classifier: SpanClassifier) -> DataFrame
         redacted = _redacted(F.col("text"), spans)
         return F.struct(F.transform(spans, _reported).alias("spans"), redacted.alias("redacted_text"))
 
-    accepted = F.filter(candidates(whole_text()), lambda span: span["certain"] | classifier.accepts(span))
+    accepted = F.filter(candidates(), lambda span: span["certain"] | classifier.accepts(span))
     return with_fields(docs, let(_without_covered(F.transform(accepted, _located)), report))
 
 

@@ -7,12 +7,12 @@ run, so that they take linear time and no stack on a text of any length.
 import operator
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import groupby
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfline.llm.columns import let, running
+from shelfline.llm.columns import let, running, whole_text
 
 CONTEXT_CHARS = 40
 
@@ -41,6 +41,9 @@ _PHONE_CUES = "call|cell|fax|mobile|phone|tel|telefon|teléfono|téléphone|what
 _MAIL_CUES = "contact|e-?mail|mail|write to"
 _COUNTER_CUES = "build|checksum|commit|hash|invoice|isbn|md5|order|revision|sha-?[0-9]*|sku|uuid|version"
 
+# The rest of a word from its first digit, sign or capital, and the capitalised words that follow it.
+_NOTABLE = r"[-0-9@=:_+(\[\p{Lu}]\S*+(?: \p{Lu}\S*+)*+"
+
 _NAME = r"\p{Lu}\p{Ll}{1,20}+"
 _AT, _DOT = r" ?[\[(](?i:at)[\])] ?", r"(?: ?[\[(](?i:dot)[\])] ?|\.)"
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
@@ -78,7 +81,7 @@ def _looks_random(value: Column) -> Column:
 class Kind:
     """One kind of personal data.
 
-    ``pattern`` finds its candidates, and is tried only on texts in which the cheaper ``hint`` is found.
+    ``pattern`` finds its candidates, and is tried only on texts whose few notable words hold ``hint``.
     ``well_formed`` is true or false for a value, or null where the form says nothing. ``known`` is the gazetteer
     and ``cues`` are the words that announce it. A well-formed span of a ``base`` kind is always personal data.
     """
@@ -103,7 +106,7 @@ KINDS = (
     ),
     Kind(
         "ip",
-        hint="[0-9]",
+        hint=r"[0-9]\.[0-9]++\.[0-9]",
         pattern=r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
         cues="address|client|host|ip|server",
         well_formed=lambda value: value.rlike(rf"^(?>{_OCTET}\.){{3}}{_OCTET}$"),
@@ -120,7 +123,7 @@ KINDS = (
     ),
     Kind(
         "phone",
-        hint="[0-9]",
+        hint=r"\+[0-9]",
         pattern=r"\+[0-9][ ().0-9-]+[0-9]",
         cues=_PHONE_CUES,
         well_formed=lambda value: F.length(_digits(value)).between(10, 15),
@@ -130,7 +133,7 @@ KINDS = (
     # Card and phone numbers that stand next to other numbers, where the patterns above take in too much.
     Kind(
         "account",
-        hint="[0-9]",
+        hint="[0-9]{4}",
         pattern="(?<![0-9A-Za-z])(?:[0-9]{14,19}+|[0-9]{4}(?:[ -][0-9]{4}){3})(?![0-9A-Za-z])",
         cues="account|card",
         well_formed=_passes_luhn,
@@ -138,20 +141,20 @@ KINDS = (
     ),
     Kind(
         "tel",
-        hint="[0-9]",
+        hint="[0-9][.-][0-9]{4}",
         pattern=r"(?<![0-9])(?:\+[0-9]{1,3} )?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}(?![0-9])",
         cues=_PHONE_CUES,
     ),
     Kind(
         "ssn",
-        hint="[0-9]",
+        hint="[0-9]-[0-9]{2}-",
         pattern="(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
         cues="social security|ssn",
         well_formed=lambda value: ~value.rlike("^(?:000|666|9)|-00-|-0000"),
     ),
     Kind(
         "iban",
-        hint="[0-9]",
+        hint="[A-Z]{2}[0-9]{2}",
         pattern=r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?(?!\w)",
         cues="account|iban|konto",
         well_formed=_passes_mod_97,
@@ -159,14 +162,14 @@ KINDS = (
     ),
     Kind(
         "birthdate",
-        hint="[0-9]",
+        hint="[0-9]{4}-[0-9]|[./][0-9]{4}",
         pattern="(?<![0-9])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4})(?![0-9])",
         cues="birth|birthday|born|dob|geboren|nacid[ao]|née? le",
         well_formed=lambda value: F.when(~value.rlike("(?:19|20)[0-9]{2}"), False),
     ),
     Kind(
         "address",
-        hint="[0-9]",
+        hint=r"[0-9] \p{Lu}",
         pattern=rf"[0-9](?<![\w.-].)[0-9]{{0,4}}+(?: {_NAME}){{2,4}}+",
         cues="address|deliver to|lives? at|resides? at",
         well_formed=lambda value: F.lit(None).cast("boolean"),
@@ -174,10 +177,11 @@ KINDS = (
     ),
     Kind(
         "secret",
-        hint="[0-9=:_-]|A[KS]IA",
+        hint=f"[0-9=:_-]|{_KEY_PREFIXES}",
         pattern=(
             rf"(?<![\w-])(?=[\w-]{{16}})(?:(?:{_KEY_PREFIXES})|(?=[\w-]*?[A-Za-z])(?=[\w-]*?[0-9]))[\w-]++"
-            rf"""|(?=[^\s"'=:])(?<=[=: "'])(?<=(?i:{_SECRET_NAMES})["']? ?[=:] ?["']?)[^\s"',;]{{6,}}+"""
+            rf"""|(?=[^\s"'=:])(?<=[=: "'])(?<=[=:].?.?)"""
+            rf"""(?<=(?i:{_SECRET_NAMES})["']? ?[=:] ?["']?)[^\s"',;]{{6,}}+"""
         ),
         cues=f"bearer|key|{_SECRET_NAMES}",
         well_formed=_looks_random,
@@ -192,7 +196,7 @@ KINDS = (
     ),
     Kind(
         "person",
-        hint=r"\p{Lu}",
+        hint=rf"\p{{Ll}} \p{{Lu}}|(?:{_TITLES})\. ",
         pattern=(
             rf"(?=\p{{Lu}})(?<!\p{{L}})(?!(?:{_TITLES}|Dear)\b)(?!{_NAME} (?:{_GIVEN_NAMES}) \p{{Lu}})"
             rf"(?:{_NAME} {_NAME}|(?<=\b(?:{_TITLES})\.? ){_NAME})(?!\p{{L}})"
@@ -204,16 +208,20 @@ KINDS = (
 )
 
 
-def candidates(text: Column) -> Column:
-    """All candidates in a non-null text, leftmost and without overlaps within each kind, as an array of structs.
+@cache
+def candidates() -> Column:
+    """All candidates in the column ``text``, leftmost and without overlaps within each kind, as an array of structs.
 
     Each has its ``kind`` (a place in ``KINDS``), its ``value``, the text ``before`` and ``after`` it, its ``end`` in
     code points and ``byte_end`` in UTF-8, whether it is ``certain``, and ``votes``: 1, -1 or 0 from each labeler.
     """
-    found = []
-    for hint, kinds in groupby(KINDS, lambda kind: kind.hint):
-        found.append(F.when(text.rlike(hint), F.concat(*(_of_kind(text, kind) for kind in kinds))).otherwise(F.array()))
-    return F.concat(*found)
+    text = whole_text()
+
+    def hinted_kinds(notable: Column) -> Column:
+        found = (F.when(notable.rlike(kind.hint), _of_kind(text, kind)).otherwise(F.array()) for kind in KINDS)
+        return F.concat(*found)
+
+    return let(F.array_join(F.regexp_extract_all(text, F.lit(_NOTABLE), 0), "\n"), hinted_kinds)
 
 
 def _of_kind(text: Column, kind: Kind) -> Column:
