@@ -7,9 +7,6 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rules are kept by hand and every text meets every rule. A longer table is a mistake, not a workload.
-MAX_RULES = 20_000
-
 _RULES_TYPE = "array<struct<priority: bigint, regex_pattern: string, target_value: string, literal: string>>"
 
 
@@ -17,13 +14,12 @@ class RuleBook:
     """The rules of each kind in priority order, carried into the plan as one array constant per kind.
 
     The plan and its generated code therefore keep their size however many rules there are, whereas a
-    chain of ``when(rlike(...))`` soon gets too large for the JIT compiler.
+    chain of ``when(rlike(...))`` soon gets too large for the JIT compiler. Rules are kept by hand and do
+    not grow with the listings, so the table is read whole.
     """
 
     def __init__(self, rules: DataFrame) -> None:
-        rows = rules.select("priority", "rule_kind", "regex_pattern", "target_value").take(MAX_RULES + 1)
-        if len(rows) > MAX_RULES:
-            raise ValueError(f"the taxonomy has more than {MAX_RULES} rules")
+        rows = rules.select("priority", "rule_kind", "regex_pattern", "target_value").collect()
         self._by_kind: dict[str, list[dict]] = defaultdict(list)
         for rule in sorted(rows):
             self._by_kind[rule.rule_kind].append(rule.asDict() | {"literal": required_literal(rule.regex_pattern)})

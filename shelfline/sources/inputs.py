@@ -6,6 +6,7 @@ from shelfline.operators.layout import across_cores
 from shelfline.schemas import INPUT_TABLES, ddl
 from shelfline.sources.folders import Folder
 from shelfline.sources.tables import empty_table
+from shelfline.sources.topic import NO_FILE_EXPIRES
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,6 +26,7 @@ def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table of messages as a stream from its start."""
+    reader = spark.readStream.schema(ddl(INPUT_TABLES[name])).options(**NO_FILE_EXPIRES)
     # The braces make the path a glob, the only way in which the file source takes a single file.
-    messages = spark.readStream.schema(ddl(INPUT_TABLES[name])).parquet(f"{data_dir}/{{{name}.parquet}}")
+    messages = reader.parquet(f"{data_dir}/{{{name}.parquet}}")
     return across_cores(messages, "message_id", sized_like=read_input(spark, data_dir, name))

@@ -18,6 +18,9 @@ MESSAGES_PER_BATCH = 100_000_000
 # A big seller fills one Kafka partition, which must not become one task.
 MESSAGES_PER_TASK = 200_000
 
+# By default the file source skips, without a word, any file that is stamped a week before the newest one.
+NO_FILE_EXPIRES = {"maxFileAge": "3650000d"}
+
 # Message ids leave room for this many Kafka partitions.
 _MAX_PARTITIONS = 1 << 16
 
@@ -39,7 +42,7 @@ def read_message_files(
 ) -> DataFrame:
     """Follow a folder to which Parquet files of messages are added, such as an archive of the topic."""
     columns = INPUT_TABLES["avro_messages" if encoding == "avro" else "listing_messages"]
-    return spark.readStream.schema(ddl(columns)).options(**options or {}).parquet(folder)
+    return spark.readStream.schema(ddl(columns)).options(**NO_FILE_EXPIRES | dict(options or {})).parquet(folder)
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

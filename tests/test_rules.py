@@ -7,7 +7,7 @@ import pytest
 from hypothesis import assume, given, settings
 from hypothesis import strategies as st
 
-from shelfline.cleaning.rules import MAX_RULES, RuleBook, required_literal
+from shelfline.cleaning.rules import RuleBook, required_literal
 from tests.support import evaluate, table_of
 
 ATOMS = ["a", "b", " ", "ab", ".", r"\s", r"\.", "[ab]", "[^a]", "[(|]", "(a|b)", "(?:ab)", r"\x61"]
@@ -46,9 +46,9 @@ def test_the_smallest_priority_wins_wherever_it_matches(spark):
     assert evaluate(spark, lambda _: book.first_target("subcategory", "value"), ["a"]) == {"a": None}
 
 
-def test_an_oversized_rule_table_is_refused_rather_than_cut(spark):
-    rules = spark.range(MAX_RULES + 1).selectExpr(
-        "id as priority", "'category' as rule_kind", "'a' as regex_pattern", "'b' as target_value"
+def test_the_last_of_very_many_rules_still_applies(spark):
+    rules = spark.range(20_001).selectExpr(
+        "id as priority", "'category' as rule_kind", "'w' || id || 'x' as regex_pattern", "string(id) as target_value"
     )
-    with pytest.raises(ValueError, match="more than"):
-        RuleBook(rules)
+    book = RuleBook(rules)
+    assert evaluate(spark, lambda _: book.first_target("category", "value"), ["w20000x"]) == {"w20000x": "20000"}
