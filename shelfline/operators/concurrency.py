@@ -7,14 +7,16 @@ from functools import partial
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+MAX_JOBS = 16
+
 
 def in_parallel[T](spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
     """Run the jobs at the same time and return their results. All of them end before the first failure is raised."""
-    with ThreadPoolExecutor(len(jobs)) as pool:
+    with ThreadPoolExecutor(MAX_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in running]
 
 
-def for_each[T](spark: SparkSession, names: Collection[str], job: Callable[[str], T]) -> dict[str, T]:
+def for_each[K, T](spark: SparkSession, names: Collection[K], job: Callable[[K], T]) -> dict[K, T]:
     """Run ``job`` for all names :func:`in_parallel` and return the results by name."""
     return dict(zip(names, in_parallel(spark, *(partial(job, name) for name in names)), strict=True))

@@ -1,22 +1,25 @@
 """Distinct rows of wide tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def counted_rows(df: DataFrame, count: str) -> DataFrame:
+def counted_rows(df: DataFrame, count: str, partitioned_by: Sequence[str] = ()) -> DataFrame:
     """The distinct rows, each with the number of its copies in the column ``count``.
 
     Grouping by one struct hashes and compares a single run of bytes, which for 70 columns is about three
     times as fast as grouping by each. Doubles stay outside, or Spark would rebuild the struct to normalize them.
+    So do the columns that ``df`` is already ``partitioned_by``, which spares another shuffle.
     """
-    doubles = [name for name, kind in df.dtypes if kind == "double"]
-    others = ", ".join(f"`{name}`" for name in df.columns if name not in doubles)
-    unpacked = [f"`{name}`" if name in doubles else f"_others.`{name}`" for name in df.columns]
-    groups = df.groupBy(*doubles, F.expr(f"struct({others}) as _others"))
+    outside = [name for name, kind in df.dtypes if kind == "double" or name in partitioned_by]
+    others = ", ".join(f"`{name}`" for name in df.columns if name not in outside)
+    unpacked = [f"`{name}`" if name in outside else f"_others.`{name}`" for name in df.columns]
+    groups = df.groupBy(*outside, F.expr(f"struct({others}) as _others"))
     return groups.agg(F.count("*").alias(count)).selectExpr(*unpacked, count)
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
+def distinct_rows(df: DataFrame, partitioned_by: Sequence[str] = ()) -> DataFrame:
     """The same rows as ``df.distinct()``, found as :func:`counted_rows` finds them."""
-    return counted_rows(df, "_copies").drop("_copies")
+    return counted_rows(df, "_copies", partitioned_by).drop("_copies")

@@ -7,18 +7,21 @@ from pyspark.sql import functions as F
 
 from shelfline.cleaning.cleaner import Cleaner
 from shelfline.plans.lake import Lake
+from shelfline.settings import Clock
 from shelfline.streaming.ingest import bronze_sink, silver_sink
 from shelfline.streaming.runner import drain
 
 
-def load_stream(decoded: DataFrame, lake: Lake, cleaner: Cleaner, run: Callable[..., None] = drain) -> DataFrame:
+def load_stream(
+    decoded: DataFrame, lake: Lake, cleaner: Cleaner, run: Callable[..., None] = drain, clock: Clock | None = None
+) -> DataFrame:
     """Feed both tables and return, per seller, what they hold afterwards.
 
     ``run`` decides when to stop: :func:`drain` or :func:`run_until_idle`. Both sinks keep their progress in
-    the lake, so the next start carries on from there.
+    the lake, so the next start carries on from there. With a ``clock``, every batch has its own ``now``.
     """
     bronze = bronze_sink(decoded, lake.folder("bronze"))
-    silver = silver_sink(decoded, lake.folder("silver"), lake.staging, cleaner)
+    silver = silver_sink(decoded, lake.folder("silver"), lake.staging, cleaner, clock)
     run(bronze, silver)
     messages = bronze.read().select("seller", "decoded", "broker_time")
     stored = messages.unionByName(silver.read().select("seller"), allowMissingColumns=True)

@@ -1,12 +1,16 @@
 """What a run needs to know besides its input tables."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 
+# Tells the time to a job that runs for too long to have a single ``now``.
+Clock = Callable[[], datetime]
+
 
 @dataclass(frozen=True)
 class RunSettings:
-    """Settings of one run. No job reads the clock, so a rerun with equal settings gives equal rows.
+    """Settings of one run. No job reads a clock unless given one, so a rerun with equal settings gives equal rows.
 
     Attributes:
         now: the time of the run; it stands in for unreadable and future scrape times.

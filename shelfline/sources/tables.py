@@ -13,6 +13,7 @@ those is installed, this is the only module to change.
 
 import uuid
 from collections.abc import Collection, Iterator, Mapping, Sequence
+from functools import cached_property, lru_cache
 from typing import NamedTuple, Self
 from urllib.parse import unquote
 
@@ -58,13 +59,17 @@ class Table:
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows as they are now, of the given partitions only if any are named. Later writes do not show."""
         folders = self.current_folders()
-        return self._scan([name for name in folders if partitions is None or _partition_value(name) in partitions])
+        return self.scan([name for name in folders if partitions is None or _partition_value(name) in partitions])
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
         """Add rows. An append with a ``tag`` is skipped if one with the same tag has already succeeded."""
-        if tag is None or not any(write.tag == tag and self._is_complete(write) for write in self._writes()):
+        if tag is None or not self.has_write(tag):
             self._complete(self._write(rows, _APPEND, tag))
 
+    def has_write(self, tag: str) -> bool:
+        """Whether an append with this tag has succeeded."""
+        return any(write.tag == tag and self._is_complete(write) for write in self._writes())
+
     def overwrite(self, rows: DataFrame, **options: str | int) -> None:
         """Replace the whole table. ``options`` go to the Parquet writer."""
         self._complete(self._write(rows, _OVERWRITE, **options))
@@ -76,7 +81,7 @@ class Table:
     def replace_matching(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Put the rows in place of the stored ones with the same partition and ``columns``; return them as written."""
         write = self._write(rows, _PATCH)
-        written, keys = self._scan([f"{self.path}/{write.folder}"]), [self.partition_by, *columns]
+        written, keys = self.scan([f"{self.path}/{write.folder}"]), [self.partition_by, *columns]
         if shared := self.partitions() & set(map(_partition_value, self._root.names(write.folder))):
             spared = lookup(self.read(shared), written.select(*keys).distinct(), keys, how="left_anti")
             spared.write.parquet(f"{self.path}/{write.folder}", mode="append", partitionBy=self.partition_by)
@@ -110,7 +115,12 @@ class Table:
         needed.update(write.folder for write in self._current_writes() if write.kind == _OVERWRITE)
         return [f"{self.path}/{write.folder}" for write in complete if write.folder not in needed]
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
+    def generation(self) -> int:
+        """The number of the last full overwrite, or 0 if there was none."""
+        return next((write.number for write in self._current_writes() if write.kind == _OVERWRITE), 0)
+
+    def scan(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of the folders that are or were :meth:`current_folders`."""
         if not folders:
             return empty_table(self.spark, self.columns)
         reader = self.spark.read.schema(ddl(self.columns)).option("basePath", self.path)
@@ -119,11 +129,13 @@ class Table:
     def _write(self, rows: DataFrame, kind: str, tag: str | None = None, **options: str | int) -> _Write:
         if kind == _PATCH and self.partition_by is None:
             raise ValueError(f"the table at {self.path} has no partitions")
-        number = 1 + max((earlier.number for earlier in self._writes()), default=0)
-        write = _Write(number, kind, tag or uuid.uuid4().hex)
+        write = self._next_write(kind, tag)
         rows.write.options(**options).parquet(f"{self.path}/{write.folder}", partitionBy=self.partition_by)
         return write
 
+    def _next_write(self, kind: str, tag: str | None) -> _Write:
+        return _Write(1 + next((newest.number for newest in self._writes()), 0), kind, tag or uuid.uuid4().hex)
+
     def _complete(self, write: _Write) -> None:
         self._root.touch(f"{write.folder}/{_MARKER}")
 
@@ -145,6 +157,46 @@ class Table:
         return sorted(map(_Write.of_folder, folders), reverse=True)
 
 
+class OwnTable(Table):
+    """A table that only this object writes to, as a streaming job does with its state. Its folder is listed once."""
+
+    @cached_property
+    def _known(self) -> list[_Write]:
+        return super()._writes()
+
+    def _writes(self) -> list[_Write]:
+        return self._known
+
+    def _next_write(self, kind: str, tag: str | None) -> _Write:
+        self._known.insert(0, write := super()._next_write(kind, tag))
+        return write
+
+
+class Buckets:
+    """One table for each bucket of a stream's life, such as a day, read together as one.
+
+    A micro-batch opens only its own buckets, so what it lists and rewrites does not grow with the history.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, columns: Mapping[str, str], partition_by: str | None = None
+    ) -> None:
+        self._root, self.scan = Folder(spark, path), Table(spark, path, columns, partition_by).scan
+        self.table = lru_cache(maxsize=8)(lambda name: Table(spark, f"{path}/bucket={name}", columns, partition_by))
+
+    def tables(self) -> list[Table]:
+        """The tables of all buckets."""
+        return [self.table(name.removeprefix("bucket=")) for name in self._root.names() if name.startswith("bucket=")]
+
+    def current_folders(self) -> list[str]:
+        """The folders whose Parquet files make up all buckets."""
+        return [folder for table in self.tables() for folder in table.current_folders()]
+
+    def read(self) -> DataFrame:
+        """The rows of all buckets."""
+        return self.scan(self.current_folders())
+
+
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` by ``rows`` and return it as read back."""
     table = Table(rows.sparkSession, path, dict(rows.dtypes))

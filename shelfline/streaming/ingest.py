@@ -1,8 +1,11 @@
 """From the topic into the bronze and staging tables."""
 
 import logging
+import math
 import uuid
+from collections.abc import Mapping
 from dataclasses import replace
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +13,17 @@ from pyspark.sql import functions as F
 from shelfline.cleaning.cleaner import Cleaner
 from shelfline.cleaning.steps import last_per_product, with_profile
 from shelfline.functions.times import date_of, slot_start
+from shelfline.operators.concurrency import for_each
 from shelfline.operators.dates import clamp_dates
-from shelfline.sources.tables import Table
+from shelfline.operators.joins import lookup
+from shelfline.settings import Clock
+from shelfline.sources.folders import Folder
+from shelfline.sources.tables import Buckets, Table
 from shelfline.sources.topic import usable
+from shelfline.sources.workspace import scratch
 from shelfline.streaming.runner import STATE_ON_DISK, Sink, file_sink, resumable, reusable
+from shelfline.streaming.upserts import BatchLog
+from shelfline.warehouse.staging import Staging
 
 log = logging.getLogger(__name__)
 
@@ -23,6 +33,9 @@ SLOT = ("seller", "slot_start")
 # Copies of one message are first thinned out in this many separate state partitions.
 _RESEND_LANES = 64
 
+# A day that is over is folded into one write if reading it would take more than these.
+_WRITES_PER_PAST_DAY = 4
+
 
 def bronze_sink(decoded: DataFrame, folder: str, file_format: str = "parquet") -> Sink:
     """Append every message uncleaned. Undecodable ones lie apart, with their payloads, under ``decoded=false``."""
@@ -48,54 +61,79 @@ def first_deliveries_sink(messages: DataFrame, folder: str) -> Sink:
     return replace(file_sink(first.drop("digest", "lane"), folder), defaults=STATE_ON_DISK)
 
 
-def open_unregistered(spark: SparkSession, folder: str) -> Table:
+def open_unregistered(spark: SparkSession, folder: str) -> BatchLog:
     """The sellers without a profile that the silver sink under ``folder`` met, with their messages per batch."""
-    return Table(spark, f"{folder}/unregistered_sellers", {"seller": "string", "messages": "bigint"})
+    return BatchLog(Buckets(spark, f"{folder}/unregistered_sellers", {"seller": "string", "messages": "bigint"}))
+
 
+def silver_sink(
+    decoded: DataFrame, folder: str, staging: Staging, cleaner: Cleaner, clock: Clock | None = None
+) -> Sink:
+    """Clean usable messages as the batch load does and store each product once per seller and three-minute slot.
 
-def silver_sink(decoded: DataFrame, folder: str, staging: Table, cleaner: Cleaner) -> Sink:
-    """Clean usable messages as the batch load does and store each product once per seller and three-minute slot."""
+    With a ``clock``, each batch is cleaned as of its own start, so that fresh scrapes do not count as future ones.
+    Without one, all batches are cleaned as of the fixed time in the cleaner's settings.
+    """
+    spark, settings = decoded.sparkSession, cleaner.settings
     slot_cleaner = replace(cleaner, row_id="message_id", scope=SLOT, lineage=("dedup_value",))
-    unregistered = open_unregistered(decoded.sparkSession, folder)
+    unregistered, days = open_unregistered(spark, folder), staging.streamed()
 
     def load(batch: DataFrame, batch_id: int) -> None:
         with reusable(batch) as messages:
-            profiled = with_profile(messages, cleaner.registry)
-            days = dict(profiled.groupBy(_load_prefix()).agg(F.bool_and("registered")).collect())
-            if not all(days.values()):
-                log.warning("batch %d has sellers without a profile; see %s", batch_id, unregistered.path)
+            profiled, slot = with_profile(messages, cleaner.registry), F.unix_seconds("slot_start")
+            spans = profiled.groupBy(date_of(slot)).agg(F.min(slot), F.max(slot), F.bool_and("registered")).collect()
+            if not all(registered for *_, registered in spans):
+                log.warning("batch %d has sellers without a profile; see %s/unregistered_sellers", batch_id, folder)
                 strangers = profiled.where("not registered").groupBy("seller").agg(F.count("*").alias("messages"))
-                unregistered.append(strangers, tag=f"batch{batch_id}")
-            if days:
-                _merge_slots(messages, tuple(days), staging, slot_cleaner)
-
-    def read() -> DataFrame:
-        return staging.read([load_id for load_id in staging.partitions() if load_id.startswith("stream-")])
+                unregistered.append(strangers, batch_id)
+            if spans:
+                now = _time_of_batch(Folder(spark, f"{folder}/times"), batch_id, clock) if clock else settings.now
+                cleaned = replace(slot_cleaner, settings=replace(settings, now=now)).clean(messages)
+                _store_days(clamp_dates(cleaned, now), {day: (first, last) for day, first, last, _ in spans}, days)
 
     slotted = usable(decoded).withColumn("slot_start", slot_start("broker_time", SLOT_SECONDS))
-    return Sink(decoded.sparkSession, resumable(slotted, folder).foreachBatch(load), read)
+    return Sink(spark, resumable(slotted, folder).foreachBatch(load), days.read)
 
 
-def _load_prefix() -> Column:
-    return F.concat(F.lit("stream-"), date_of(F.unix_seconds("slot_start")).cast("string"), F.lit("-"))
+def _time_of_batch(times: Folder, batch_id: int, clock: Clock) -> datetime:
+    """When the batch was first tried. That is noted before anything is written, so a retry gives the same rows."""
+    if not times.names(str(batch_id)):
+        times.touch(f"{batch_id}/{math.ceil(clock().timestamp())}")
+    return datetime.fromtimestamp(min(map(int, times.names(str(batch_id)))), UTC)
 
 
-def _merge_slots(messages: DataFrame, prefixes: tuple[str, ...], staging: Table, cleaner: Cleaner) -> None:
-    """Store a batch as one new load per day, rewriting only the earlier loads that share a slot with it.
+def _store_days(cleaned: DataFrame, spans: Mapping[date, tuple[int, int]], days: Buckets) -> None:
+    """Merge a batch into each of its days, given their first and last slots, and fold the day that it leaves behind."""
+    with scratch(cleaned.sparkSession, "micro-batch") as store:
+        rows = store(cleaned)
+        for_each(cleaned.sparkSession, spans, lambda day: _merge_slots(rows, *spans[day], days.table(str(day))))
+    for day in spans:
+        if (past := days.table(str(day - timedelta(days=1)))).writes_since_overwrite() > _WRITES_PER_PAST_DAY:
+            hour = F.unix_seconds("slot_start") - F.pmod(F.unix_seconds("slot_start"), F.lit(3600))
+            by_hour = past.read().withColumn("load_id", _load_id(hour, hour + 3600 - SLOT_SECONDS, "folded"))
+            past.overwrite(by_hour.hint("rebalance", "load_id"))
 
-    That is usually just the load before. A row that beats a stored one takes its place in that load, so
-    replaying messages changes nothing.
+
+def _merge_slots(batch: DataFrame, first: int, last: int, day: Table) -> None:
+    """Store one day of a batch, rewriting only the loads that hold one of its products in the same slot.
+
+    The last slot is still open, and is all that the next batch normally shares, so it is a load of its own. A row
+    that beats a stored one takes its place in that load, so replaying messages changes nothing.
     """
-    suffix = uuid.uuid4().hex
-    cleaned = clamp_dates(cleaner.clean(messages), cleaner.settings.now)
-    rows = cleaned.withColumn("load_id", F.concat(_load_prefix(), F.lit(suffix)))
-    if same_days := [load_id for load_id in staging.partitions() if load_id.startswith(prefixes)]:
-        first, last = messages.select(F.min(F.unix_seconds("slot_start")), F.max(F.unix_seconds("slot_start"))).first()
-        in_range = F.col("slot_start").between(F.timestamp_seconds(F.lit(first)), F.timestamp_seconds(F.lit(last)))
-        stored_slots = staging.read(same_days).where(in_range).select(*SLOT, "load_id").distinct()
-        sharing = stored_slots.join(messages.select(*SLOT).distinct(), list(SLOT)).select("load_id").distinct()
-        if touched := [row.load_id for row in sharing.collect()]:
+    slot, suffix = F.unix_seconds("slot_start"), uuid.uuid4().hex
+    closed, still_open = _load_id(F.lit(first), F.lit(last - 1), suffix), _load_id(slot, slot, suffix)
+    rows = batch.where(F.col("slot_start").between(*(F.timestamp_seconds(F.lit(end)) for end in (first, last))))
+    rows = rows.withColumn("load_id", F.when(slot < last, closed).otherwise(still_open))
+    spans = {load_id: list(map(int, load_id.split("_")[1:3])) for load_id in day.partitions()}
+    if overlapping := [load_id for load_id, (begin, end) in spans.items() if begin <= last and end >= first]:
+        product = [*SLOT, "dedup_value"]
+        contested = lookup(day.read(overlapping), rows.select(*product).distinct(), product, how="left_semi")
+        if touched := [row.load_id for row in contested.select("load_id").distinct().collect()]:
             place = {"load_id": F.min_by("load_id", F.col("load_id").endswith(suffix))}
-            rivals = rows.union(staging.read(touched).selectExpr(*rows.columns))
-            rows = last_per_product(rivals, SLOT, "message_id", place)
-    staging.overwrite_partitions(rows)
+            rows = last_per_product(rows.union(day.read(touched).selectExpr(*rows.columns)), SLOT, "message_id", place)
+    day.overwrite_partitions(rows.hint("rebalance"))
+
+
+def _load_id(first: Column, last: Column, suffix: str) -> Column:
+    """A load is named after the seconds between which its slots start, so its name tells whether to open it."""
+    return F.concat_ws("_", F.lit("stream"), first, last, F.lit(suffix))

@@ -5,21 +5,24 @@ slot, day or session, and messages are combined within each task before they rea
 """
 
 from dataclasses import replace
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.cleaning.cleaner import Cleaner
 from shelfline.cleaning.registry import Registry
 from shelfline.cleaning.steps import with_profile
 from shelfline.functions.times import date_of, local_seconds, slot_start
-from shelfline.sources.tables import Table
+from shelfline.sources.tables import Buckets
 from shelfline.streaming.ingest import SLOT_SECONDS
 from shelfline.streaming.offers import timed_listings
-from shelfline.streaming.runner import STATE_ON_DISK, Sink, resumable
-from shelfline.streaming.upserts import aggregate_sink
+from shelfline.streaming.runner import Sink, resumable
+from shelfline.streaming.upserts import BatchLog, aggregate_sink
 
-SESSION_GAP = "10 minutes"
+SESSION_GAP_SECONDS = 600
+
+_SESSION_COLUMNS = {"seller": "string", "session_start": "timestamp", "session_end": "timestamp", "messages": "bigint"}
 
 
 def seller_counts_sink(decoded: DataFrame, folder: str, registry: Registry) -> Sink:
@@ -52,23 +55,32 @@ def daily_metrics_sink(decoded: DataFrame, folder: str, cleaner: Cleaner) -> Sin
     return aggregate_sink(metrics, ["seller", "scrape_date"], folder)
 
 
-def sessions_sink(messages: DataFrame, folder: str, gap: str = SESSION_GAP) -> Sink:
-    """Each seller's scraper runs: stretches of messages that are never more than ``gap`` apart.
+def sessions_sink(messages: DataFrame, folder: str, gap_seconds: int = SESSION_GAP_SECONDS) -> Sink:
+    """Each seller's scraper runs: stretches of messages that are never more than ``gap_seconds`` apart.
 
-    A late message can join two sessions into one, so each batch replaces the table of sessions.
+    A batch stores only its own sessions. Those that touch, across batches or through a late message, are joined
+    when the table is folded or read, so there is no state to keep and no earlier session to rewrite.
     """
-    sessions = (
-        messages.selectExpr("string(message_key) as seller", "broker_time")
-        .where("seller != ''")
-        .groupBy("seller", F.session_window("broker_time", gap))
-        .agg(
+    spark, joined = messages.sparkSession, partial(_joined_sessions, gap_seconds=gap_seconds)
+    sessions = BatchLog(Buckets(spark, f"{folder}/table", _SESSION_COLUMNS), joined)
+
+    def add_sessions(batch: DataFrame, batch_id: int) -> None:
+        stretches = batch.groupBy("seller", slot_start("broker_time", gap_seconds)).agg(
             F.min("broker_time").alias("session_start"),
             F.max("broker_time").alias("session_end"),
             F.count("*").alias("messages"),
         )
-        .drop("session_window")
-    )
-    table = Table(messages.sparkSession, f"{folder}/table", dict(sessions.dtypes))
-    writer = resumable(sessions, folder, "complete").foreachBatch(lambda current, _: table.overwrite(current))
-    merge_before_shuffle = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-    return Sink(messages.sparkSession, writer, table.read, STATE_ON_DISK | merge_before_shuffle)
+        sessions.append(joined(stretches), batch_id)
+
+    arrivals = messages.selectExpr("string(message_key) as seller", "broker_time").dropna().where("seller != ''")
+    return Sink(spark, resumable(arrivals, folder).foreachBatch(add_sessions), sessions.read)
+
+
+def _joined_sessions(stretches: DataFrame, gap_seconds: int) -> DataFrame:
+    """Join a seller's stretches that overlap or nearly touch. Their number follows time, not the messages."""
+    in_order = Window.partitionBy("seller").orderBy("session_start")
+    reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.unix_micros("session_start") - F.unix_micros(reached) > gap_seconds * 1_000_000
+    numbered = stretches.withColumn("begins", begins).withColumn("session", F.count_if("begins").over(in_order))
+    totals = F.min("session_start"), F.max("session_end"), F.sum("messages")
+    return numbered.groupBy("seller", "session").agg(*totals).drop("session").toDF(*_SESSION_COLUMNS)

@@ -3,32 +3,31 @@
 The state is a table rather than per-key operator state, which would hand all messages of a key to one task.
 """
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.cleaning.cleaner import Cleaner
 from shelfline.cleaning.steps import UNKNOWN, UNKNOWN_PRODUCT, add_event_time
 from shelfline.functions.prices import percent_of
+from shelfline.operators.joins import lookup
 from shelfline.operators.ranking import latest_per_key
 from shelfline.operators.sequences import with_previous
-from shelfline.sources.tables import Table
+from shelfline.sources.tables import Buckets, OwnTable
 from shelfline.sources.topic import usable
 from shelfline.streaming.runner import Sink, resumable, reusable
-from shelfline.streaming.upserts import UpsertTable
+from shelfline.streaming.upserts import BatchLog, UpsertTable
+
+log = logging.getLogger(__name__)
 
 OFFER = ("seller", "offer_key")
 ARRIVAL = ("broker_time", "message_id")
 
 _OFFER_KEY = "if(dedup_key = 'product_name', product_name, product_url) as offer_key"
-_ALERT_COLUMNS = {
-    "message_id": "bigint",
-    "seller": "string",
-    "offer_key": "string",
-    "broker_time": "timestamp",
-    "previous_price": "double",
-    "price": "double",
-    "drop_pct": "double",
-}
+_MESSAGE = {"message_id": "bigint", "seller": "string", "offer_key": "string", "broker_time": "timestamp"}
+_PRICE_COLUMNS = _MESSAGE | {"price": "double"}
+_ALERT_COLUMNS = _MESSAGE | {"previous_price": "double", "price": "double", "drop_pct": "double"}
 
 
 def timed_listings(decoded: DataFrame, cleaner: Cleaner, *steps: str) -> DataFrame:
@@ -49,7 +48,7 @@ def latest_offer_sink(decoded: DataFrame, folder: str, cleaner: Cleaner) -> Sink
         "product_availability",
     )
     spark, newest = decoded.sparkSession, ("event_time", "message_id")
-    stored = UpsertTable(Table(spark, f"{folder}/table", dict(offers.dtypes)), OFFER, newest)
+    stored = UpsertTable(OwnTable(spark, f"{folder}/table", dict(offers.dtypes)), OFFER, newest)
 
     def upsert(batch: DataFrame, _: int) -> None:
         stored.upsert(latest_per_key(batch, OFFER, newest))
@@ -60,31 +59,45 @@ def latest_offer_sink(decoded: DataFrame, folder: str, cleaner: Cleaner) -> Sink
 def price_alert_sink(decoded: DataFrame, folder: str, cleaner: Cleaner) -> Sink:
     """An alert for every message that is cheaper than the offer's message before it.
 
-    Batches must come in order of broker time for each offer, as a broker delivers them. A batch's alerts
-    are stored before the last prices move on, and only once, so a retried batch adds none.
+    Batches must come in order of broker time for each offer, as a broker delivers them. Messages that
+    break that order make the offer's alerts doubtful, so they are reported and kept in :func:`open_late`. A
+    batch's alerts are stored before the last prices move on, and only once, so a retried batch adds none.
     """
     prices = (
         cleaner.apply(usable(decoded), "standardize", "prices")
-        .selectExpr("seller", _OFFER_KEY, *ARRIVAL, "product_current_price as price")
+        .selectExpr("message_id", "seller", _OFFER_KEY, "broker_time", "product_current_price as price")
         .where((F.col("price") > 0) & ~F.col("offer_key").isin(UNKNOWN, UNKNOWN_PRODUCT))
     )
     spark = decoded.sparkSession
-    alerts = Table(spark, f"{folder}/table", _ALERT_COLUMNS)
-    last_prices = UpsertTable(Table(spark, f"{folder}/last_prices", dict(prices.dtypes)), OFFER, ARRIVAL)
+    alerts, late_messages = BatchLog(Buckets(spark, f"{folder}/table", _ALERT_COLUMNS)), open_late(spark, folder)
+    last_prices = UpsertTable(OwnTable(spark, f"{folder}/last_prices", _PRICE_COLUMNS), OFFER, ARRIVAL)
 
-    def raise_alerts(batch: DataFrame, _: int) -> None:
+    def raise_alerts(batch: DataFrame, batch_id: int) -> None:
         with reusable(batch) as arrived:
-            (last_id,) = arrived.select(F.max("message_id")).first()
-            if last_id is not None:
-                earlier = last_prices.read(arrived).selectExpr("*", "false as is_new")
-                known = earlier.union(arrived.selectExpr("*", "true"))
+            if not arrived.count():
+                return
+            with reusable(last_prices.read(arrived)) as earlier:
+                known = arrived.selectExpr("*", "true as is_new").union(earlier.selectExpr("*", "false"))
                 compared = with_previous(known, OFFER, ARRIVAL, "price", "previous_price")
-                alerts.append(_drops(compared.where("is_new").drop("is_new")), tag=f"upto{last_id}")
-                last_prices.upsert(latest_per_key(arrived, OFFER, ARRIVAL))
+                if not alerts.has(batch_id) and (count := (late := _overtaken(arrived, earlier)).count()):
+                    log.warning("batch %d has %d messages out of order; see %s/late", batch_id, count, folder)
+                    late_messages.append(late, batch_id)
+                alerts.append(_drops(compared.where("is_new").drop("is_new")), batch_id)
+            last_prices.upsert(latest_per_key(arrived, OFFER, ARRIVAL))
 
     return Sink(spark, resumable(prices, folder).foreachBatch(raise_alerts), alerts.read)
 
 
+def open_late(spark: SparkSession, folder: str) -> BatchLog:
+    """The messages that reached the alert sink under ``folder`` after a later one of the same offer."""
+    return BatchLog(Buckets(spark, f"{folder}/late", _PRICE_COLUMNS))
+
+
+def _overtaken(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    last = earlier.select(*OFFER, F.struct(*ARRIVAL).alias("last"))
+    return lookup(arrived, last, OFFER, how="inner").where(F.struct(*ARRIVAL) < F.col("last")).drop("last")
+
+
 def _drops(compared: DataFrame) -> DataFrame:
     price, previous = F.col("price"), F.col("previous_price")
     return compared.where(price < previous).withColumn("drop_pct", percent_of(previous - price, previous))

@@ -14,7 +14,7 @@ from shelfline.sources.topic import decode
 from shelfline.sources.workspace import output_path
 from shelfline.streaming import ingest, monitors, offers
 from shelfline.streaming.runner import Sink, drain
-from shelfline.warehouse.staging import open_staging
+from shelfline.warehouse.staging import Staging
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def stream_decode_avro(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def stream_silver_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The streamed rows of the staging table: cleaned by seller profile, each product once per three-minute slot."""
-    staging = open_staging(spark, output_path(spark, output_dir, "staging"))
+    staging = Staging(spark, output_path(spark, output_dir, "staging"))
     folder, cleaner = output_path(spark, output_dir, "silver"), cleaner_with_cache(spark, data_dir)
     rows = _drained(ingest.silver_sink(decode(_messages(spark, data_dir)), folder, staging, cleaner))
     return rows.selectExpr("message_id", *ingest.SLOT, *STAGING_SUMMARY)

@@ -1,22 +1,51 @@
-"""A keyed table that micro-batches update at a cost that depends on the batch, not on the table."""
+"""Tables that micro-batches add to at a cost that depends on the batch, not on the history."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.operators.joins import broadcast_if_small
+from shelfline.operators.layout import clustered
 from shelfline.operators.ranking import latest_per_key
-from shelfline.sources.tables import Table
+from shelfline.sources.tables import Buckets, OwnTable, Table
 from shelfline.streaming.runner import STATE_ON_DISK, Sink, resumable
 
 
+@dataclass(frozen=True)
+class BatchLog:
+    """The rows of every micro-batch, each batch once however often it is retried.
+
+    A bucket takes ``batches_per_bucket`` batches. When it is full, ``combine`` folds it into a single write.
+    """
+
+    buckets: Buckets
+    combine: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    batches_per_bucket: int = 100
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add the rows of a batch, unless that was done before."""
+        bucket = batch_id // self.batches_per_bucket
+        if (full := self.buckets.table(str(bucket - 1))).writes_since_overwrite() > 1:
+            full.overwrite(self.combine(full.read()).hint("rebalance"))
+        self.buckets.table(str(bucket)).append(rows, tag=f"batch{batch_id}")
+
+    def has(self, batch_id: int) -> bool:
+        """Whether the rows of that batch are stored."""
+        return self.buckets.table(str(batch_id // self.batches_per_bucket)).has_write(f"batch{batch_id}")
+
+    def read(self) -> DataFrame:
+        """The rows of all batches, combined."""
+        return self.combine(self.buckets.read())
+
+
 @dataclass(frozen=True)
 class UpsertTable:
     """One row per key: the one that is greatest in ``order``, in whatever order rows are upserted.
 
     An upsert only appends. Reads resolve the pending appends, which are folded into the table once there
-    are ``max_pending`` of them. Upserting the same rows again changes nothing.
+    are ``max_pending`` of them, in the order of their keys. Upserting the same rows again changes nothing.
     """
 
     table: Table
@@ -28,13 +57,15 @@ class UpsertTable:
         """``rows`` must hold at most one row per key."""
         self.table.append(rows)
         if self.table.writes_since_overwrite() > self.max_pending:
-            self.table.overwrite(self.read())
+            self.table.overwrite(clustered(self.read(), self.keys))
 
     def read(self, wanted: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those with the keys of ``wanted``."""
+        """The current rows, or only those with the keys of ``wanted``, whose range spares reading other files."""
         rows = self.table.read()
         if wanted is not None:
-            rows = rows.join(wanted.select(*self.keys).distinct(), list(self.keys), "left_semi")
+            leading = F.col(self.keys[0])
+            in_range = rows.where(leading.between(*wanted.select(F.min(leading), F.max(leading)).first()))
+            rows = in_range.join(broadcast_if_small(wanted.select(*self.keys).distinct()), list(self.keys), "left_semi")
         if self.table.writes_since_overwrite() > 1:
             rows = latest_per_key(rows, self.keys, self.order)
         return rows.selectExpr(*self.table.columns)
@@ -43,7 +74,7 @@ class UpsertTable:
 def aggregate_sink(aggregates: DataFrame, keys: Sequence[str], folder: str) -> Sink:
     """Keep the table of a streaming aggregation current, writing only the groups that a batch changed."""
     spark, columns = aggregates.sparkSession, dict(aggregates.dtypes, batch_id="bigint")
-    stored = UpsertTable(Table(spark, f"{folder}/table", columns), keys, ["batch_id"])
+    stored = UpsertTable(OwnTable(spark, f"{folder}/table", columns), keys, ["batch_id"])
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         stored.upsert(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")))

@@ -1,16 +1,17 @@
 """The staging table that all loads append to, and the staging model that the marts are built from."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.operators.distinct import distinct_rows
-from shelfline.operators.layout import clustered
 from shelfline.schemas import STAGING
 from shelfline.settings import SNAPSHOT
+from shelfline.sources.folders import Folder
 from shelfline.sources.inputs import read_input
-from shelfline.sources.tables import Table
+from shelfline.sources.tables import Buckets, Table
 
 # Where a row came from. Each kind of load fills the columns that apply to it.
 LINEAGE = {
@@ -30,9 +31,32 @@ LINEAGE = {
 CLUSTER_COLUMNS = ("product_name", "product_seller", "date_id", "time_id", "product_url")
 
 
-def open_staging(spark: SparkSession, path: str) -> Table:
-    """The staging table, partitioned by ``load_id`` so that repeating a load replaces it."""
-    return Table(spark, path, LINEAGE | STAGING, partition_by="load_id")
+class Staging(Table):
+    """The staging table, partitioned by ``load_id`` so that repeating a load replaces it.
+
+    The stream writes hundreds of times a day, so its rows lie apart, in a table per day.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path, LINEAGE | STAGING, partition_by="load_id")
+        self._streams = f"{self.path}/stream"
+
+    def streamed(self) -> Buckets:
+        """The days that were streamed since the whole table was last replaced."""
+        return Buckets(self.spark, f"{self._streams}/since={self.generation()}", self.columns, self.partition_by)
+
+    def current_folders(self) -> list[str]:
+        return super().current_folders() + self.streamed().current_folders()
+
+    def obsolete_folders(self) -> list[str]:
+        replaced = set(Folder(self.spark, self._streams).names()) - {f"since={self.generation()}"}
+        folded = [folder for day in self.streamed().tables() for folder in day.obsolete_folders()]
+        return [*super().obsolete_folders(), *folded, *(f"{self._streams}/{name}" for name in replaced)]
+
+    def scan(self, folders: Sequence[str]) -> DataFrame:
+        streamed = [folder for folder in folders if folder.startswith(self._streams)]
+        loaded = super().scan([folder for folder in folders if not folder.startswith(self._streams)])
+        return loaded.union(Table(self.spark, self._streams, self.columns).scan(streamed)) if streamed else loaded
 
 
 def is_usable() -> Column:
@@ -59,5 +83,9 @@ def read_usable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staging_model(rows: DataFrame) -> DataFrame:
-    """The distinct usable rows, laid out for lookups by product name and seller."""
-    return clustered(distinct_rows(rows), CLUSTER_COLUMNS)
+    """The distinct usable rows, laid out for lookups by product name and seller.
+
+    Equal rows fall into the same range, so the shuffle that clusters them also brings the repeats together.
+    """
+    ranges = rows.repartitionByRange(*CLUSTER_COLUMNS)
+    return distinct_rows(ranges, partitioned_by=CLUSTER_COLUMNS).sortWithinPartitions(*CLUSTER_COLUMNS)

@@ -1,9 +1,13 @@
 """Streaming jobs give the result of one run over all messages, however the stream is cut or restarted."""
 
 import json
+import os
 import random
+import time
 from datetime import UTC, datetime, timedelta
+from functools import partial
 from hashlib import md5
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -13,12 +17,16 @@ from pyspark.errors import StreamingQueryException
 
 from shelfline.cleaning.cleaner import Cleaner
 from shelfline.plans.lake import Lake
+from shelfline.plans.stream_load import load_stream
 from shelfline.schemas import INPUT_TABLES
-from shelfline.settings import SNAPSHOT
+from shelfline.settings import SNAPSHOT, RunSettings
+from shelfline.sources.folders import Folder
 from shelfline.sources.inputs import stream_input
 from shelfline.sources.topic import decode
-from shelfline.streaming import ingest, queries
+from shelfline.streaming import ingest, monitors, offers, queries
 from shelfline.streaming.runner import drain, run_until_idle
+from shelfline.streaming.upserts import BatchLog
+from shelfline.warehouse import marts
 from tests.support import assert_same_table, by_definition, registry_of, rows_of
 
 START = datetime(2027, 1, 1, tzinfo=UTC)
@@ -35,9 +43,10 @@ class Topic:
             Path(self.data_dir, f"{name}.parquet").symlink_to(f"{source}/{name}.parquet")
         self.sample = pq.read_table(f"{source}/listing_messages.parquet")
 
-    def offer(self, messages: list[dict]) -> None:
+    def offer(self, messages: list[dict], age: timedelta = timedelta()) -> None:
         file = self._files / f"{len(list(self._files.iterdir()))}.parquet"
         pq.write_table(pa.Table.from_pylist(messages, self.sample.schema), file)
+        os.utime(file, (time.time() - age.total_seconds(),) * 2)
 
     def forget_last_commit(self) -> None:
         """As if the job had died after writing its last batch but before recording that."""
@@ -139,3 +148,71 @@ def test_a_running_job_stops_once_idle_and_keeps_undecodable_payloads(spark, top
     assert not spark.streams.active
     stored = sink.read().select("message_id", "title", "rejected_payload")
     assert rows_of(stored) == [(1, "rice", None), (2, None, '{"title": "ri')]
+
+
+def decoded_topic(spark, topic):
+    return decode(stream_input(spark, topic.data_dir, "listing_messages"))
+
+
+def test_a_file_that_is_a_month_old_lands_exactly_once(spark, topic):
+    for number, days in [(1, 0), (2, 31), (3, 0)]:
+        topic.offer([message(number)], age=timedelta(days))
+        bronze = queries.stream_bronze_sink(spark, topic.data_dir, topic.output_dir)
+    assert rows_of(bronze.select("message_id")) == [(1,), (2,), (3,)]
+
+
+def test_each_batch_has_its_own_time_and_keeps_it_when_replayed(spark, topic):
+    lake, cleaner = Lake(spark, topic.output_dir), Cleaner(registry_of(spark), RunSettings(now=START))
+
+    def load(hours):
+        return load_stream(decoded_topic(spark, topic), lake, cleaner, clock=lambda: START + timedelta(hours=hours))
+
+    for hour, scraped in [(1, "2027-01-01 01:00:00"), (2, "2027-01-01 02:00:00"), (3, "unreadable")]:
+        topic.offer([message(hour, 3600 * hour, product_url="u", scraping_time=scraped), message(-hour, seller="")])
+        load(hour + 0.5)
+    stored = rows_of(lake.staging.read())
+    topic.forget_last_commit()
+    report = load(9)
+    assert rows_of(lake.staging.read()) == stored
+    assert rows_of(marts.fact_product(lake.staging.read()).select("time_id")) == [(30000,), (40000,), (53000,)]
+    assert rows_of(report) == [("", 3, 0, 0, datetime(2027, 1, 1)), ("shop", 3, 0, 3, datetime(2027, 1, 1, 3))]
+
+    lake.staging.overwrite(lake.staging.read().limit(1))
+    assert lake.staging.read().count() == 1 and f"{lake.staging.path}/stream/since=0" in lake.obsolete_folders()
+
+
+def test_messages_out_of_order_are_reported_to_the_reader_of_alerts(spark, topic, caplog):
+    prices = {1: "10", 3: "8", 2: "5", 4: "8"}
+    messages = [message(n, n, product_url="u", product_current_price=price) for n, price in prices.items()]
+    run_in_pieces(spark, topic, queries.stream_price_drop_alerts, messages)
+    late = offers.open_late(spark, f"{topic.output_dir}/price_alerts").read()
+    assert rows_of(late.select("message_id")) == [(2,)] and "1 messages out of order" in caplog.text
+
+
+def test_the_cost_of_a_batch_does_not_grow_with_the_history(spark, topic, monkeypatch):
+    lake, cleaner, listed = Lake(spark, topic.output_dir), Cleaner(registry_of(spark), SNAPSHOT), []
+    list_folder = Folder.names
+    monkeypatch.setattr(Folder, "names", lambda *folder: listed.extend(names := list_folder(*folder)) or names)
+    monkeypatch.setattr(ingest, "_WRITES_PER_PAST_DAY", 1)
+    for module in (ingest, monitors, offers):
+        monkeypatch.setattr(module, "BatchLog", partial(BatchLog, batches_per_bucket=2))
+    sinks = [
+        ingest.silver_sink(decoded_topic(spark, topic), lake.folder("silver"), lake.staging, cleaner),
+        monitors.sessions_sink(stream_input(spark, topic.data_dir, "listing_messages"), lake.folder("sessions")),
+        offers.price_alert_sink(decoded_topic(spark, topic), lake.folder("alerts"), cleaner),
+    ]
+
+    def rows_written():
+        return sum(pq.read_metadata(file).num_rows for file in Path(lake.root).rglob("*.parquet"))
+
+    totals = []
+    for batch in range(6):
+        # Two batches a day, each with one price drop. The second begins in the slot in which the first ends.
+        first = batch // 2 * 86400 + batch % 2 * 19 * 180
+        prices = [{"product_url": "u", "product_current_price": str(100 - batch - step // 10)} for step in range(20)]
+        topic.offer([message(20 * batch + step, first + 180 * step, **prices[step]) for step in range(20)])
+        drain(*sinks)
+        totals.append((sum("=" in name for name in listed), rows_written()))
+    costs = [(after[0] - before[0], after[1] - before[1]) for before, after in pairwise(totals)]
+    assert costs[1:3] == costs[3:5] and costs[4][1] < 30
+    assert [sink.read().count() for sink in sinks] == [3 * 39, 3, 6]
