@@ -2,38 +2,40 @@
 
 Spark's parsers stop after the first value and ignore whatever follows it. Here the text is parsed as
 the first element of an array whose second element is an end mark: the mark is found in its place
-only if the text was exactly one complete value.
+only if the text was exactly one complete value. The mark is random, so no text can supply it.
 """
 
+import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-_END = "_end_of_text"
-_END_MARK = f',{{"{_END}":true}}]'
+_END, _SECRET = "_end_of_text", uuid.uuid4().hex
+_END_MARK = f',{{"{_END}":"{_SECRET}"}}]'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
 
 def parse_object(text: Column, members: Sequence[str]) -> Column:
     """A struct with the named string members if the text is one complete JSON object, otherwise null."""
     fields = ", ".join(f"`{name}`: string" for name in members)
-    schema = f"items array<struct<{fields}, {_END}: boolean>>, broken string"
+    schema = f"items array<struct<{fields}, {_END}: string>>, broken string"
     parsed = F.from_json(F.concat(F.lit('{"items":['), text, F.lit(_END_MARK + "}")), schema, _STRICT)
 
     def unwrap(wrapper: Column) -> Column:
         items = wrapper["items"]
-        return F.when(wrapper["broken"].isNull() & F.get(items, 1)[_END], F.get(items, 0))
+        return F.when(wrapper["broken"].isNull() & (F.get(items, 1)[_END] == _SECRET), F.get(items, 0))
 
     return _applied_once(parsed, unwrap)
 
 
-def parse_value(text: Column) -> Column:
-    """A variant if the text is one complete JSON value without repeated members, otherwise null."""
+def parse_value(spark: SparkSession, text: Column) -> Column:
+    """A variant if the text is one complete JSON value, otherwise null. Of repeated members the last counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(_END_MARK)))
 
     def unwrap(wrapper: Column) -> Column:
-        is_complete = F.try_variant_get(wrapper, f"$[1].{_END}", "boolean")
+        is_complete = F.try_variant_get(wrapper, f"$[1].{_END}", "string") == _SECRET
         return F.when(is_complete, F.try_variant_get(wrapper, "$[0]", "variant"))
 
     return _applied_once(parsed, unwrap)

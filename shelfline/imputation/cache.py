@@ -25,9 +25,24 @@ CANONICAL_LISTS = {
 }
 
 
-def open_cache(spark: SparkSession, path: str) -> Table:
-    """The stored cache, kept apart by target. It is empty until something is written to it."""
-    return Table(spark, path, PREDICTION_CACHE, partition_by="target_column")
+class PredictionCache:
+    """The stored cache, kept apart by target. It is empty until something is written to it.
+
+    Each row is stored with its ``cache_key``, so that no reader derives it again, and with whether it was
+    ``guessed`` by a local stand-in for the model.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        columns = PREDICTION_CACHE | {"cache_key": "string", "guessed": "boolean"}
+        self.table = Table(spark, path, columns, partition_by="target_column")
+
+    def read(self) -> DataFrame:
+        """The answers as they were given: target, product name and value."""
+        return self.table.read().select(*PREDICTION_CACHE)
+
+    def append(self, answers: DataFrame, tag: str | None = None, guessed: bool = False) -> None:
+        """Add answers, once only if they have a ``tag``."""
+        self.table.append(_keyed(answers.select(*PREDICTION_CACHE, F.lit(guessed).alias("guessed"))), tag)
 
 
 def with_cache_key(rows: DataFrame, name: Text) -> DataFrame:
@@ -38,8 +53,11 @@ def with_cache_key(rows: DataFrame, name: Text) -> DataFrame:
 
 
 def keyed_entries(cache: DataFrame) -> DataFrame:
-    """The stored rows that have a usable key, with that ``cache_key``. Keys may repeat."""
-    return with_cache_key(across_cores(cache).where(has_name_key("input_key")), "input_key")
+    """The rows that have a usable key, with ``cache_key`` and ``guessed`` as in a stored cache. Keys may repeat."""
+    if "cache_key" in cache.columns:
+        return cache.where("cache_key is not null")
+    usable = across_cores(cache).where(has_name_key("input_key"))
+    return with_cache_key(usable, "input_key").withColumn("guessed", F.lit(False))
 
 
 def rekey(cache: DataFrame) -> DataFrame:
@@ -55,18 +73,32 @@ def one_per_entry(cache: DataFrame) -> DataFrame:
     return cache.groupBy(*ENTRY).agg(_smallest_answer())
 
 
-def compact(cache: Table, rows_per_file: int = ROWS_PER_FILE) -> None:
+def compact(cache: PredictionCache, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Rewrite the stored cache with one row per entry, in few files. An empty cache is left alone."""
-    if cache.partitions():
-        cache.overwrite(one_per_entry(cache.read()).hint("rebalance", "target_column"), maxRecordsPerFile=rows_per_file)
+    if cache.table.partitions():
+        entries = cache.table.read().groupBy(*ENTRY, "cache_key").agg(_best_stored().alias("best"))
+        rows = entries.select(*ENTRY, "cache_key", "best.predicted_value", "best.guessed")
+        cache.table.overwrite(rows.hint("rebalance", "target_column"), maxRecordsPerFile=rows_per_file)
 
 
-def merge_answers(cache: Table, answers: DataFrame) -> None:
+def merge_answers(cache: PredictionCache, answers: DataFrame) -> None:
     """Upsert parsed replies, which carry ``called_at``, ``call_id`` and ``entry_no``. The newest answer wins."""
     newest = F.struct("called_at", "call_id", "entry_no", "predicted_value").alias("answer")
     incoming = answers.where(F.col("predicted_value").isNotNull()).select(*ENTRY, newest)
-    merged = F.coalesce(F.max("answer")["predicted_value"], F.min("predicted_value")).alias("predicted_value")
-    cache.overwrite(cache.read().unionByName(incoming, allowMissingColumns=True).groupBy(*ENTRY).agg(merged))
+    entries = cache.table.read().unionByName(incoming, allowMissingColumns=True).groupBy(*ENTRY)
+    merged = entries.agg(F.max("answer").alias("new"), _best_stored().alias("old")).selectExpr(
+        *ENTRY,
+        "coalesce(new.predicted_value, old.predicted_value) as predicted_value",
+        "new is null and old.guessed as guessed",
+    )
+    cache.table.overwrite(_keyed(merged))
+
+
+def canonical_values(terms: DataFrame) -> dict[str, list[str]]:
+    """The taxonomy's hand-kept list of valid answers for each target, in lower case."""
+    listed = terms.where(F.col("term_kind").isin(*CANONICAL_LISTS) & ~is_missing("term"))
+    lists = listed.groupBy("term_kind").agg(F.collect_set(fold("term"))).collect()
+    return {CANONICAL_LISTS[kind]: sorted(values) for kind, values in lists}
 
 
 def validate(cache: DataFrame, terms: DataFrame) -> DataFrame:
@@ -92,3 +124,13 @@ def validate(cache: DataFrame, terms: DataFrame) -> DataFrame:
 
 def _smallest_answer() -> Column:
     return F.min("predicted_value").alias("predicted_value")
+
+
+def _best_stored() -> Column:
+    """An entry's smallest answer. A guess counts only if there is no other."""
+    return F.min(F.struct(F.isnull("predicted_value"), "guessed", "predicted_value"))
+
+
+def _keyed(entries: DataFrame) -> DataFrame:
+    keyed = with_cache_key(entries, "input_key")
+    return keyed.withColumn("cache_key", F.when(has_name_key("input_key"), F.col("cache_key")))

@@ -1,18 +1,28 @@
 """Asking a chat-completions service from inside a Spark task, with retries and failover."""
 
 import json
+import math
 import os
+import re
 import time
 import urllib.error
 import urllib.request
+from collections import Counter
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 TIMEOUT_SECONDS = 60
-LONGEST_WAIT_SECONDS = 120
+
+# A service that asks for a longer wait has no quota left for the day.
+DAILY_QUOTA_WAIT_SECONDS = 3600
 
 _BAD_REQUEST = (400, 413, 422)
-_NO_ACCESS = (401, 403, 404)
+_NO_ACCESS = (401, 402, 403, 404)
+_BODY_BYTES = 4096
+_DAILY_QUOTA = re.compile("per.?day|daily", re.IGNORECASE)
+_UNIT_SECONDS = {"ms": 0.001, "milli": 0.001, "s": 1, "m": 60, "h": 3600}
+_NUMBER = r"[0-9]+(?:\.[0-9]+)?"
+_DURATION = rf"({_NUMBER}) ?({'|'.join(_UNIT_SECONDS)})[a-z]*"
 
 
 class Endpoint(NamedTuple):
@@ -42,32 +52,63 @@ def post_chat(endpoint: Endpoint, prompt: str) -> str:
 
 
 class Failover:
-    """Tries the endpoints in order. One that refuses its key or stays unavailable is not tried again."""
+    """Sends each request to the first endpoint that is ready for it.
+
+    An endpoint that is throttled or unavailable cools down and then comes back. Only one that denies access or
+    has spent its daily quota is given up. A request is tried ``attempts`` times on each endpoint.
+    """
 
     def __init__(self, endpoints: Sequence[Endpoint], send: Send, attempts: int) -> None:
-        self.usable, self._send, self._attempts = list(endpoints), send, attempts
+        self.usable, self._send, self._attempts = list(dict.fromkeys(endpoints)), send, attempts
+        self._ready_at = dict.fromkeys(endpoints, -math.inf)
         self._last_error = "no endpoint is configured"
 
     def ask(self, prompt: str) -> tuple[str | None, str | None]:
         """The reply and no error, or no reply and the last error."""
-        for endpoint in list(self.usable):
-            if (reply := self._try(endpoint, prompt)) is not None:
-                return reply, None
-        return None, self._last_error
-
-    def _try(self, endpoint: Endpoint, prompt: str) -> str | None:
-        for attempt in range(1, self._attempts + 1):
+        tries = Counter()
+        while untried := [endpoint for endpoint in self.usable if tries[endpoint] < self._attempts]:
+            now = time.monotonic()
+            endpoint = min(untried, key=lambda each: max(self._ready_at[each], now))
+            if self._ready_at[endpoint] > now:
+                time.sleep(self._ready_at[endpoint] - now)
+            tries[endpoint] += 1
             try:
-                return self._send(endpoint, prompt)
+                return self._send(endpoint, prompt), None
             except Exception as error:
-                self._last_error = f"{endpoint.model}: {error}"
-                status = error.code if isinstance(error, urllib.error.HTTPError) else None
-                if status in _BAD_REQUEST or not isinstance(error, OSError):
-                    return None
-                asked_wait = error.headers.get("Retry-After", "") if status else ""
-                wait = int(asked_wait) if asked_wait.isdecimal() else 2**attempt
-                if status in _NO_ACCESS or wait > LONGEST_WAIT_SECONDS or attempt == self._attempts:
-                    break
-                time.sleep(wait)
-        self.usable.remove(endpoint)
-        return None
+                if not self._worth_retrying(endpoint, error, tries[endpoint]):
+                    tries[endpoint] = self._attempts
+        return None, self._last_error
+
+    def _worth_retrying(self, endpoint: Endpoint, error: Exception, attempt: int) -> bool:
+        """Note the failure, and rest or give up the endpoint as it demands."""
+        status, body, retry_after = _details(error)
+        self._last_error = f"{endpoint.model}: {error} {body}".rstrip()
+        if status in _BAD_REQUEST or not isinstance(error, OSError):
+            return False
+        wait = asked_wait(retry_after, self._last_error)
+        is_spent = _DAILY_QUOTA.search(self._last_error) if wait is None else wait > DAILY_QUOTA_WAIT_SECONDS
+        if status in _NO_ACCESS or is_spent:
+            self.usable.remove(endpoint)
+            return False
+        self._ready_at[endpoint] = time.monotonic() + (2**attempt if wait is None else wait)
+        return True
+
+
+def asked_wait(retry_after: str, message: str) -> float | None:
+    """The seconds that a ``Retry-After`` header asks for, or else a message such as "try again in 1m2.5s"."""
+    if re.fullmatch(_NUMBER, retry_after.strip()):
+        return float(retry_after)
+    if phrase := re.search(rf"(?:again in|retry[ _-]?(?:in|after|delay))\W+((?:{_DURATION} ?)+)", message.lower()):
+        return sum(float(amount) * _UNIT_SECONDS[unit] for amount, unit in re.findall(_DURATION, phrase[1]))
+    return None
+
+
+def _details(error: Exception) -> tuple[int | None, str, str]:
+    """The status, body and ``Retry-After`` header of a refusal."""
+    if not isinstance(error, urllib.error.HTTPError):
+        return None, "", ""
+    try:
+        body = error.read(_BODY_BYTES)
+    except OSError:
+        body = b""
+    return error.code, str(body or b"", "utf-8", "replace"), (error.headers or {}).get("Retry-After", "")

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from shelfline.functions.text import has_name_key, name_key, present, signature
 from shelfline.imputation.cache import KEY, SIGNATURE_TARGETS, keyed_entries, with_cache_key
 from shelfline.operators.columns import with_sql_columns
-from shelfline.operators.joins import lookup
+from shelfline.operators.joins import MAX_BROADCAST_BYTES, estimated_bytes, lookup
 
 # The columns that can be predicted, and what each becomes without a prediction.
 TARGET_DEFAULTS = {"product_category": "unknown", "product_subcategory": "unknown", "product_brand": "unbranded"}
 SOURCE_COLUMNS = {target: f"{target.removeprefix('product_')}_source" for target in TARGET_DEFAULTS}
 
+MAX_PROBED_KEYS = 500_000
+
 
 def fill_from_predictions(rows: DataFrame, cache: DataFrame, fresh: DataFrame | None = None) -> DataFrame:
     """Fill each missing target from ``cache``, else from ``fresh`` answers, else with its default.
@@ -24,10 +26,10 @@ def fill_from_predictions(rows: DataFrame, cache: DataFrame, fresh: DataFrame |
     ``default``. Targets that share a key share a join. The cache grows with the data, so it is never
     forced into a broadcast.
     """
-    entries = cache.withColumn("source", F.lit("cache"))
+    entries = keyed_entries(cache).withColumn("source", F.lit("cache"))
     if fresh is not None:
-        entries = entries.unionByName(fresh.withColumn("source", F.lit("predicted")))
-    entries = keyed_entries(entries.where("predicted_value is not null"))
+        entries = entries.unionByName(keyed_entries(fresh).withColumn("source", F.lit("predicted")))
+    entries = entries.where("predicted_value is not null")
 
     filled = rows.withColumns({target: present(target) for target in TARGET_DEFAULTS})
     filled = filled.withColumn("_name_key", F.when(_any_open(*TARGET_DEFAULTS), name_key("title")))
@@ -46,6 +48,21 @@ def fill_from_predictions(rows: DataFrame, cache: DataFrame, fresh: DataFrame |
     return with_sql_columns(filled, columns).drop(*scratch)
 
 
+def entries_for(rows: DataFrame, cache: DataFrame) -> DataFrame:
+    """The entries of a large cache that the titles of a small batch can meet, found without shuffling the cache.
+
+    A small cache is returned whole, and so is any cache for a batch of more than ``MAX_PROBED_KEYS`` keys.
+    """
+    if estimated_bytes(cache) <= MAX_BROADCAST_BYTES:
+        return cache
+    names = rows.select(name_key("title").alias("name"))
+    hashes = names.select(F.explode(F.array(F.xxhash64("name"), F.xxhash64(signature("name")))).alias("wanted"))
+    if len(wanted := hashes.distinct().limit(MAX_PROBED_KEYS + 1).toArrow()) > MAX_PROBED_KEYS:
+        return cache
+    probes = F.broadcast(cache.sparkSession.createDataFrame(wanted))
+    return keyed_entries(cache).join(probes, F.xxhash64("cache_key") == F.col("wanted"), "left_semi")
+
+
 def target_values(rows: DataFrame) -> DataFrame:
     """How many listings (``listing_rows``) have each ``title``, ``target_column`` and ``value``, null if missing."""
     values = rows.unpivot(["title", "listing_rows"], list(TARGET_DEFAULTS), "target_column", "value")
@@ -78,6 +95,6 @@ def _any_open(*targets: str) -> Column:
 
 
 def _best_answer(target: str) -> Column:
-    """Cached answers go before fresh ones, and among those the smallest wins."""
-    answer = "struct(source != 'cache', predicted_value, source)"
+    """Guesses go last. Otherwise cached answers go before fresh ones, and among those the smallest wins."""
+    answer = "struct(guessed, source != 'cache', predicted_value, source)"
     return F.expr(f"min({answer}) filter (where target_column = '{target}') as _{target}")

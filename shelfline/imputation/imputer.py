@@ -3,26 +3,36 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import accumulate
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException, PythonException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.redaction import redact_message
-from shelfline.imputation.cache import ENTRY, KEY, compact, with_cache_key
-from shelfline.imputation.filling import fill_from_predictions, target_values, unseen_titles
+from shelfline.imputation.cache import ENTRY, KEY, PredictionCache, compact, with_cache_key
+from shelfline.imputation.filling import entries_for, fill_from_predictions, target_values, unseen_titles
 from shelfline.imputation.requests import REQUEST_SIZE, assign_requests, pack_requests, unpack_requests
 from shelfline.operators.joins import lookup
 from shelfline.operators.ranking import commonest
-from shelfline.sources.tables import Table
-from shelfline.sources.workspace import materialize
+from shelfline.sources.workspace import Store, materialize, scratch
 
 log = logging.getLogger(__name__)
 
 # Takes the packed requests and the run's labelled examples (title, target_column, value, listing_rows).
 # Returns target_column, input_key and predicted_value, leaving out whatever it cannot answer.
+# One whose answers cost time or money has an attribute ``requests_per_wave``.
 Predictor = Callable[[DataFrame, DataFrame], DataFrame]
 
 
+def guessing(predictor: Predictor) -> Predictor:
+    """Mark a stand-in for the model. Its answers fill gaps, but never keep a real predictor from being asked."""
+    predictor.guesses = True
+    return predictor
+
+
+@guessing
 def majority_vote(requests: DataFrame, examples: DataFrame) -> DataFrame:
     """A predictor that answers with the commonest value among the listings that have the same key."""
     votes = with_cache_key(examples, "title").selectExpr(
@@ -36,41 +46,86 @@ def majority_vote(requests: DataFrame, examples: DataFrame) -> DataFrame:
 class Imputer:
     """A cleaning step that asks ``predictor`` about unseen names, caches its answers and fills the gaps.
 
-    Names left unanswered, also because the predictor failed, get the defaults and are asked about again
-    in the next run.
+    Answers are cached after each wave of requests, so a job that stops pays for one wave again at most. If the
+    predictor raises, the wave is halved until the failing requests stand alone. Only their names get the defaults,
+    to be asked about again in the next run. A failure of storage or of the cluster fails the step. Without a
+    predictor, only the cache is used.
     """
 
-    cache: Table
-    predictor: Predictor = majority_vote
+    cache: PredictionCache
+    predictor: Predictor | None = majority_vote
     request_size: int = REQUEST_SIZE
     compact_afterwards: bool = False
 
     def __call__(self, descriptions: DataFrame) -> DataFrame:
-        known = self.cache.read()
-        # Needed once to find the gaps and once to fill them.
-        descriptions = materialize(descriptions, "descriptions")
-        fresh = self._ask(target_values(descriptions), known)
-        if fresh is not None:
-            self.cache.append(fresh)
+        table, fresh = self.cache.table, None
+        known = table.scan(before := table.current_folders())
+        if self.predictor is not None:
+            # Needed once to find the gaps and once to fill them.
+            descriptions = materialize(descriptions, "descriptions")
+        known = entries_for(descriptions, known)
+        if self.predictor is not None:
+            with scratch(descriptions.sparkSession, "imputation") as store:
+                self._ask(target_values(descriptions), known if self._guesses else known.where("not guessed"), store)
+            fresh = table.scan(sorted(set(table.current_folders()).difference(before)))
         if self.compact_afterwards:
             compact(self.cache)
         return fill_from_predictions(descriptions, known, fresh)
 
-    def _ask(self, values: DataFrame, known: DataFrame) -> DataFrame | None:
-        """The new cache rows, if any. They are written down at once, so that no later stage asks again."""
-        unseen = materialize(unseen_titles(values, known), "unseen-titles")
-        if unseen.isEmpty():
-            return None
+    @property
+    def _guesses(self) -> bool:
+        return getattr(self.predictor, "guesses", False)
+
+    def _ask(self, values: DataFrame, settled: DataFrame, store: Store) -> None:
+        unseen = store(unseen_titles(values, settled))
+        titles = dict(sorted(unseen.groupBy("target_column").count().collect()))
+        *firsts, total = accumulate((-(-count // self.request_size) for count in titles.values()), initial=0)
+        if not total:
+            return
+        earlier = F.map_from_arrays(F.lit(list(titles)), F.lit(firsts))[F.col("target_column")]
+        wave = getattr(self.predictor, "requests_per_wave", total)
         requests = pack_requests(assign_requests(unseen, self.request_size))
-        # Answers to keys that nobody asked about drop out. The rest are filed under a title, because the
-        # key of a title is always found again, whereas the key of a key can be shorter still.
-        asked = unseen.groupBy(*KEY).agg(F.min("title").alias("title"))
-        try:
-            answers = self.predictor(requests, values.where("value is not null"))
-            accepted = lookup(answers, asked, dict(zip(KEY, ENTRY, strict=True)), how="inner")
-            entries = accepted.selectExpr("target_column", "title as input_key", "predicted_value")
-            fresh = materialize(entries, "answers")
-        except Exception as error:
-            log.error("the predictor failed, so unseen names get the defaults: %s", redact_message(str(error)))
-            return None
-        return None if fresh.isEmpty() else fresh
+        if wave < total:
+            requests = store(requests.sort("target_column", "request_no"))
+
+        def send(numbers: range) -> None:
+            chosen = requests.where((earlier + F.col("request_no") - 1).between(numbers[0], numbers[-1]))
+            names = unseen.select(*KEY, "title")
+            if len(numbers) < total:
+                names = unpack_requests(chosen).select(*ENTRY, "product_name").toDF(*names.columns)
+            try:
+                answers = store(_filed(self.predictor(chosen, values.where("value is not null")), names))
+            except Exception as error:
+                if not _is_raised_by_predictor(error):
+                    raise
+                failure = redact_message(str(error))
+            else:
+                if not answers.isEmpty():
+                    self.cache.append(answers, guessed=self._guesses)
+                return
+            if len(numbers) == 1:
+                log.error("request %d of %d failed, so its names get the defaults: %s", numbers.stop, total, failure)
+            else:
+                send(numbers[: len(numbers) // 2])
+                send(numbers[len(numbers) // 2 :])
+
+        for first in range(0, total, wave):
+            send(range(first, min(first + wave, total)))
+
+
+def _filed(answers: DataFrame, names: DataFrame) -> DataFrame:
+    """Answers as cache rows, without those to keys that nobody asked about.
+
+    They are filed under a title, because the key of a title is always found again, whereas the key of a key can
+    be shorter still.
+    """
+    asked = names.groupBy(*KEY).agg(F.min("title").alias("title"))
+    accepted = lookup(answers, asked, dict(zip(KEY, ENTRY, strict=True)), how="inner")
+    return accepted.selectExpr("target_column", "title as input_key", "predicted_value")
+
+
+def _is_raised_by_predictor(error: Exception) -> bool:
+    """Whether the error comes from the predictor's Python code or its ``raise_error``, and not from Spark."""
+    if isinstance(error, PySparkException):
+        return isinstance(error, PythonException) or error.getCondition() == "USER_RAISED_EXCEPTION"
+    return not isinstance(error, Py4JError)

@@ -15,7 +15,7 @@ from shelfline.cleaning.cleaner import Step
 from shelfline.cleaning.queries import cleaner_without_cache
 from shelfline.functions import redaction
 from shelfline.functions.text import is_missing, name_key, signature
-from shelfline.imputation import cache, filling, requests
+from shelfline.imputation import cache, chat, filling, requests
 from shelfline.imputation.imputer import Imputer, Predictor, majority_vote
 from shelfline.imputation.remote import RemoteModel, configured_endpoints, open_call_log
 from shelfline.learning.training import learned_from_examples
@@ -24,7 +24,7 @@ from shelfline.operators.joins import lookup
 from shelfline.operators.layout import across_cores
 from shelfline.operators.similarity import most_similar
 from shelfline.sources.inputs import read_input, read_listings
-from shelfline.sources.tables import Table, store
+from shelfline.sources.tables import store
 from shelfline.sources.workspace import materialize, output_path
 
 log = logging.getLogger(__name__)
@@ -51,8 +51,8 @@ def _calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return across_cores(read_input(spark, data_dir, "model_calls"), "call_id")
 
 
-def _stored_cache(spark: SparkSession, data_dir: str, output_dir: str | None) -> Table:
-    stored = cache.open_cache(spark, output_path(spark, output_dir, "prediction_cache"))
+def _stored_cache(spark: SparkSession, data_dir: str, output_dir: str | None) -> cache.PredictionCache:
+    stored = cache.PredictionCache(spark, output_path(spark, output_dir, "prediction_cache"))
     stored.append(_cached(spark, data_dir), tag="initial")
     return stored
 
@@ -97,15 +97,19 @@ def impute_missing_attributes(
     return _imputed(spark, data_dir, imputer)
 
 
-def remote_model_imputation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def remote_model_imputation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, send: chat.Send = chat.post_chat
+) -> DataFrame:
     """Impute with the language model named by the ``spark.shelfline.model.*`` settings, logging its calls.
 
     Where none is set, a word model trained on the labelled listings answers instead. The ``predictor``
-    column says which of the two it was.
+    column says which of the two it was. The word model's answers are cached as guesses, so a later run with
+    an endpoint asks about those names again.
     """
     if endpoints := configured_endpoints(spark):
         call_log = open_call_log(spark, output_path(spark, output_dir, "model_calls"))
-        name, predictor = "remote_model", RemoteModel(endpoints, call_log=call_log)
+        choices = cache.canonical_values(read_input(spark, data_dir, "taxonomy_terms"))
+        name, predictor = "remote_model", RemoteModel(endpoints, choices, call_log=call_log, send=send)
     else:
         log.warning("spark.shelfline.model.url is not set; predicting with the local word model")
         name, predictor = "local_word_model", learned_from_examples
@@ -123,10 +127,11 @@ def nearest_cached_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_model_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers in the model's logged replies. Unreadable replies give no rows and are counted in a warning."""
-    calls = _calls(spark, data_dir)
-    if unreadable := requests.with_reply_entries(calls).where("reply_status = 'unreadable'").count():
+    parsed = requests.with_reply_entries(_calls(spark, data_dir))
+    replies = materialize(parsed.select("call_id", "target_column", "entries", "reply_status"), "replies")
+    if unreadable := replies.where("reply_status = 'unreadable'").count():
         log.warning("%d model replies are unreadable; model_call_health shows when they came", unreadable)
-    return requests.parse_replies(calls, "call_id")
+    return requests.answers_of(replies, "call_id")
 
 
 def model_call_health(spark: SparkSession, data_dir: str) -> DataFrame:

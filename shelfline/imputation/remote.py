@@ -1,18 +1,19 @@
 """A remote language model as predictor. The executors send the requests, a bounded number at a time."""
 
 import time
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 from itertools import product
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.redaction import mask_secrets
+from shelfline.functions.text import fold, is_missing
 from shelfline.imputation import chat
-from shelfline.imputation.cache import ENTRY
+from shelfline.imputation.cache import ENTRY, SIGNATURE_TARGETS
 from shelfline.imputation.requests import parse_replies
 from shelfline.schemas import INPUT_TABLES, ddl
 from shelfline.sources.tables import Table
@@ -23,10 +24,13 @@ cloudpickle.register_pickle_by_value(chat)
 
 PROMPT = (
     "You label products for a price comparison. Their names are in Arabic, English or both. "
-    "For each entry below, give the usual English value of %s. Reply with JSON only, in the form "
+    "For each entry below, give the usual English value of %s.%s Reply with JSON only, in the form "
     '{"answers": [{"input_key": <copied from the entry>, "predicted_value": <your answer>}]}.\n%s'
 )
 
+# A task is lost with its executor, and with it the replies to so many requests at most.
+REQUESTS_PER_TASK = 50
+
 
 def open_call_log(spark: SparkSession, path: str) -> Table:
     """The stored log of calls to the model, with each reply or error."""
@@ -48,21 +52,41 @@ class RemoteModel:
     """A predictor that asks the endpoints. A request that fails everywhere just yields no answers.
 
     Attributes:
+        choices: the valid answers per target, in lower case, which the prompt lists. A category or subcategory
+            outside its list is not accepted. New brands appear all the time, so any brand is.
         concurrency: the most requests in flight, which is what the service's rate limit allows.
         call_log: a table from :func:`open_call_log` to which every call is appended.
     """
 
     endpoints: Sequence[chat.Endpoint]
+    choices: Mapping[str, Sequence[str]] = field(default_factory=dict)
     concurrency: int = 16
     attempts: int = 3
     call_log: Table | None = None
     send: chat.Send = chat.post_chat
 
+    @property
+    def requests_per_wave(self) -> int:
+        """After how many requests the answers are cached."""
+        return self.concurrency * REQUESTS_PER_TASK
+
     def __call__(self, requests: DataFrame, examples: DataFrame) -> DataFrame:
         calls = materialize(self._call(requests), "model-calls")
         if self.call_log is not None:
             self.call_log.append(calls)
-        return parse_replies(calls).selectExpr(*ENTRY, "lower(predicted_value) as predicted_value")
+        answers = parse_replies(calls).select(*ENTRY, fold("predicted_value").alias("predicted_value"))
+        for target in self.choices.keys() & SIGNATURE_TARGETS:
+            is_listed = F.col("predicted_value").isin(*self.choices[target])
+            answers = answers.where((F.col("target_column") != target) | is_listed)
+        return answers.where(~is_missing("predicted_value"))
+
+    def _guidance(self) -> Column:
+        """The sentence of the prompt that lists the valid answers for a request's target."""
+        sentences = []
+        for target, values in self.choices.items():
+            lead = "Choose only from" if target in SIGNATURE_TARGETS else "Where one fits, choose from"
+            sentences.append(F.when(F.col("target_column") == target, f" {lead}: {', '.join(values)}."))
+        return F.coalesce(*sentences, F.lit(""))
 
     def _call(self, requests: DataFrame) -> DataFrame:
         client = chat.Failover(self.endpoints, self.send, self.attempts)
@@ -74,7 +98,7 @@ class RemoteModel:
                 yield pd.DataFrame(calls, columns=list(columns))
 
         prompts = requests.repartition(self.concurrency, "target_column", "request_no").select(
-            "target_column", F.format_string(PROMPT, "target_column", "request_json").alias("prompt")
+            "target_column", F.format_string(PROMPT, "target_column", self._guidance(), "request_json").alias("prompt")
         )
         calls = prompts.mapInPandas(ask_all, ddl(columns))
         return calls.select(

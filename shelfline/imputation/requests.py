@@ -53,19 +53,24 @@ def with_reply_entries(calls: DataFrame) -> DataFrame:
     first_member = F.try_element_at(reply.try_cast("map<string, variant>"), F.get(F.json_object_keys(text), 0))
     entries = F.when(text.startswith("{"), F.coalesce(first_member.try_cast("array<variant>"), F.array(reply)))
     status = F.when(F.isnull("response_text"), "failed").when(reply.isNull(), "unreadable").otherwise("readable")
-    parsed = computed_once(calls.withColumn("_text", _unfenced(F.col("response_text"))), "_reply", parse_value(text))
+    unfenced = calls.withColumn("_text", _unfenced(F.col("response_text")))
+    parsed = computed_once(unfenced, "_reply", parse_value(calls.sparkSession, text))
     columns = {"entries": entries.otherwise(reply.try_cast("array<variant>")), "reply_status": status}
     return parsed.withColumns(columns).drop("_text", "_reply")
 
 
 def parse_replies(calls: DataFrame, *kept: str) -> DataFrame:
     """One row per answer that names a key: ``kept``, ``entry_no``, and the three columns of the cache."""
+    return answers_of(with_reply_entries(calls), *kept)
+
+
+def answers_of(replies: DataFrame, *kept: str) -> DataFrame:
+    """Like :func:`parse_replies`, for calls that already have their ``entries``."""
     members = [
         F.try_variant_get("entry", f"$.{name}", "string").alias(name) for name in ("input_key", "predicted_value")
     ]
     return (
-        with_reply_entries(calls)
-        .select(*kept, "target_column", F.posexplode_outer("entries").alias("position", "entry"))
+        replies.select(*kept, "target_column", F.posexplode_outer("entries").alias("position", "entry"))
         .select(*kept, (F.col("position") + 1).alias("entry_no"), "target_column", *members)
         .where(F.col("input_key").isNotNull())
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.text import name_key, signature
+from shelfline.imputation.imputer import guessing
 from shelfline.imputation.requests import unpack_requests
 from shelfline.learning import word_model
 from shelfline.operators.ranking import commonest
@@ -60,6 +61,7 @@ def accuracy(predictions: DataFrame) -> DataFrame:
     return held_out.agg(F.count("*").alias("test_names"), F.avg(right).alias("accuracy"))
 
 
+@guessing
 def learned_from_examples(requests: DataFrame, examples: DataFrame) -> DataFrame:
     """A predictor for imputation that learns from the run's own labelled listings and answers only if fairly sure."""
     labelled = examples.selectExpr("target_column", "title as product_name", "value as label")

@@ -5,12 +5,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.imputation.cache import open_cache
+from shelfline.imputation.cache import PredictionCache
 from shelfline.imputation.remote import open_call_log
 from shelfline.sources.folders import Folder
 from shelfline.sources.tables import Table, read_stored
 from shelfline.warehouse.marts import DIMENSION_KEYS, Star
-from shelfline.warehouse.staging import open_staging
+from shelfline.warehouse.staging import Staging
 
 REJECTED_FILE_COLUMNS = {
     "file_id": "bigint",
@@ -30,14 +30,14 @@ class Lake:
     root: str
 
     @cached_property
-    def staging(self) -> Table:
+    def staging(self) -> Staging:
         """The cleaned listings of all loads."""
-        return open_staging(self.spark, self.folder("staging"))
+        return Staging(self.spark, self.folder("staging"))
 
     @cached_property
-    def prediction_cache(self) -> Table:
+    def prediction_cache(self) -> PredictionCache:
         """The predictors' answers so far."""
-        return open_cache(self.spark, self.folder("prediction_cache"))
+        return PredictionCache(self.spark, self.folder("prediction_cache"))
 
     @cached_property
     def model_calls(self) -> Table:
@@ -53,6 +53,12 @@ class Lake:
         """A table or test report of the last warehouse build."""
         return read_stored(self.spark, self.folder(f"warehouse/{name}"))
 
+    def table(self, name: str) -> Table:
+        """The staging table, or a table of the last warehouse build."""
+        if name == "staging":
+            return self.staging
+        return Table(self.spark, self.folder(f"warehouse/{name}"), dict(self.warehouse_table(name).dtypes))
+
     def star(self) -> Star:
         """The five marts of the last warehouse build."""
         return {name: self.warehouse_table(name) for name in (*DIMENSION_KEYS, "fact_product")}
@@ -61,7 +67,7 @@ class Lake:
         """The replaced versions of all tables, which a retention job may remove."""
         built = Folder(self.spark, self.folder("warehouse")).names()
         warehouse = [Table(self.spark, self.folder(f"warehouse/{name}"), {}) for name in built]
-        tables = (self.staging, self.prediction_cache, *warehouse)
+        tables = (self.staging, self.prediction_cache.table, *warehouse)
         return sorted(folder for table in tables for folder in table.obsolete_folders())
 
     def folder(self, name: str) -> str:

@@ -8,6 +8,7 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -20,6 +21,8 @@ from shelfline.sources.csv_files import CSV_DIALECT
 
 
 def data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
@@ -75,6 +78,14 @@ def table_of(spark: SparkSession, name: str, rows: Iterable[Mapping[str, object]
     return frame(spark, ddl(columns), [tuple(map(row.get, columns)) for row in rows])
 
 
+def folder_of(folder: Path, **tables: Iterable[Mapping[str, object]]) -> str:
+    """Write a data folder with the given rows per table, and otherwise empty tables."""
+    for name, columns in INPUT_TABLES.items():
+        types = to_arrow_schema(StructType.fromDDL(ddl(columns)))
+        pq.write_table(pa.Table.from_pylist(list(tables.get(name, [])), types), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def deliver(raw: DataFrame, folder: Path) -> None:
     """Write raw listings as the CSV deliveries that the batch load reads."""
     raw.write.mode("append").options(**CSV_DIALECT).partitionBy("seller", "run_date").csv(str(folder))

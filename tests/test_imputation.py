@@ -4,18 +4,22 @@ import io
 import json
 from collections import Counter
 from math import ceil
+from types import SimpleNamespace
 from urllib.error import HTTPError
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
-from shelfline.imputation import cache, chat
+from shelfline.imputation import cache, chat, filling
 from shelfline.imputation.imputer import Imputer
 from shelfline.imputation.queries import prediction_request_batches, remote_model_imputation
 from shelfline.imputation.remote import RemoteModel, configured_endpoints
+from shelfline.imputation.requests import unpack_requests
 from shelfline.plans.lake import Lake
+from shelfline.schemas import PREDICTION_CACHE, ddl
 from shelfline.sources.inputs import read_input
 from shelfline.sources.tables import read_stored
-from tests.support import by_definition, configured, data_dir, frame, rows_of
+from tests.support import by_definition, configured, data_dir, folder_of, frame, rows_of
 
 FIRST, SECOND = chat.Endpoint("https://model.example", "first"), chat.Endpoint("https://model.example", "second")
 
@@ -64,7 +68,7 @@ def test_a_failing_predictor_is_reported_and_leaves_the_defaults(spark, lake, ca
 
     imputed = Imputer(lake.prediction_cache, out_of_quota)(descriptions(spark, ("Tea", None, 1)))
     assert categories(imputed) == [("unknown", "default")]
-    assert "no quota" in caplog.text and not lake.prediction_cache.partitions()
+    assert "no quota" in caplog.text and not lake.prediction_cache.table.partitions()
 
 
 def test_a_folder_without_a_cache_has_an_empty_one(spark, tmp_path):
@@ -105,14 +109,14 @@ def test_without_an_endpoint_the_word_model_fills_only_what_is_open(spark):
 def test_compaction_keeps_every_key_in_files_of_bounded_size(spark, lake):
     stored = lake.prediction_cache
     cache.compact(stored)
-    assert not stored.current_folders()
+    assert not stored.table.current_folders()
 
     target = "if(id < 3, 'product_brand', 'product_category') as target_column"
     stored.append(spark.range(503).selectExpr(target, "'k' || id % 250 as input_key", "string(id) as predicted_value"))
     before = rows_of(cache.rekey(stored.read()).drop("entries", "distinct_values"))
     cache.compact(stored, rows_per_file=100)
     assert rows_of(stored.read()) == before
-    assert [len(stored.read([name]).inputFiles()) for name in ("product_brand", "product_category")] == [1, 3]
+    assert [len(stored.table.read([name]).inputFiles()) for name in ("product_brand", "product_category")] == [1, 3]
 
 
 def test_every_configured_model_is_tried_with_every_key(spark):
@@ -122,26 +126,116 @@ def test_every_configured_model_is_tried_with_every_key(spark):
     assert pairs == [("first", "KEY_A"), ("first", "KEY_B"), ("second", "KEY_A"), ("second", "KEY_B")]
 
 
+@pytest.fixture
+def slept(monkeypatch):
+    """The waits of the client, on a clock that moves only while it sleeps."""
+    waits = []
+    monkeypatch.setattr(chat, "time", SimpleNamespace(sleep=waits.append, monotonic=lambda: sum(waits)))
+    return waits
+
+
+def refusing(times, status, headers=(), body=""):
+    """A stand-in for the service whose first endpoint refuses so many calls."""
+    left = iter(range(times))
+
+    def send(endpoint, prompt):
+        if endpoint == FIRST and next(left, None) is not None:
+            raise HTTPError(endpoint.url, status, "refused", dict(headers), io.BytesIO(body.encode()))
+        return endpoint.model
+
+    return send
+
+
+@pytest.mark.parametrize(
+    ("refusal", "waits"),
+    [
+        ((429, {"Retry-After": "7"}), [7, 7, 7]),
+        ((429, {"Retry-After": "300.5"}), [300.5] * 3),
+        ((429, {}, "Please try again in 1m2.5s."), [62.5] * 3),
+        ((429, {}, '{"retryDelay": "250ms"}'), [0.25] * 3),
+        ((503,), [2, 4, 8]),
+    ],
+)
+def test_a_throttled_endpoint_cools_down_and_answers_all_later_requests(slept, refusal, waits):
+    client = chat.Failover([FIRST], refusing(3, *refusal), attempts=3)
+    assert [client.ask("rice")[0] for _ in range(1000)] == [None, *["first"] * 999]
+    assert slept == waits
+
+
 @pytest.mark.parametrize(
-    ("status", "headers", "waits", "usable"),
+    ("refusal", "usable"),
     [
-        (429, {"Retry-After": "7"}, [7, 7], [SECOND]),
-        (429, {"Retry-After": "86400"}, [], [SECOND]),
-        (503, {}, [2, 4], [SECOND]),
-        (401, {}, [], [SECOND]),
-        (413, {}, [], [FIRST, SECOND]),
+        ((429, {"Retry-After": "7"}), [FIRST, SECOND]),
+        ((429, {"Retry-After": "86400"}), [SECOND]),
+        ((429, {}, "Limit of tokens per day reached"), [SECOND]),
+        ((503,), [FIRST, SECOND]),
+        ((401,), [SECOND]),
+        ((413,), [FIRST, SECOND]),
     ],
 )
-def test_failover_waits_or_moves_on_as_the_status_demands(monkeypatch, status, headers, waits, usable):
+def test_failover_moves_on_at_once_and_gives_up_only_denied_or_spent_endpoints(slept, refusal, usable):
+    client = chat.Failover([FIRST, SECOND], refusing(1, *refusal), attempts=3)
+    assert (client.ask("rice"), slept, client.usable) == (("second", None), [], usable)
+    slept.append(10)
+    assert client.ask("tea") == (usable[0].model, None)
+
+
+def unlabelled(spark, count):
+    return descriptions(spark, *((f"Item x{number}y", None, 1) for number in range(count)))
+
+
+def test_one_failed_request_of_four_costs_only_its_own_names(spark, lake, caplog):
+    def flaky(requests, examples):
+        answer = "if(request_no = 3, raise_error('down'), 'toys') as predicted_value"
+        return unpack_requests(requests).selectExpr("*", answer)
+
+    imputed = Imputer(lake.prediction_cache, flaky)(unlabelled(spark, 200))
+    assert Counter(categories(imputed)) == {("toys", "predicted"): 150, ("unknown", "default"): 50}
+    assert "request 3 of 4 failed" in caplog.text
+
+
+def test_a_storage_error_fails_the_step_and_the_waves_before_it_stay_cached(spark, lake, tmp_path):
+    # This file is corrupt on purpose.
+    (broken := tmp_path / "broken.parquet").write_text("not a table")
+
+    def predictor(requests, examples):
+        answers = unpack_requests(requests).selectExpr(*cache.ENTRY, "'toys' as predicted_value")
+        is_first_wave = not lake.prediction_cache.table.partitions()
+        return answers if is_first_wave else spark.read.schema(answers.schema).parquet(str(broken))
+
+    predictor.requests_per_wave = 2
+    with pytest.raises(Py4JJavaError, match="broken.parquet"):
+        Imputer(lake.prediction_cache, predictor)(unlabelled(spark, 200))
+    assert lake.prediction_cache.read().count() == 100
+
+
+def test_the_model_overrules_local_guesses_with_values_from_the_taxonomy_only(spark, tmp_path):
+    # The model's replies are made up for this test.
     def send(endpoint, prompt):
-        if endpoint == FIRST:
-            raise HTTPError(endpoint.url, status, "refused", headers, None)
-        return prompt.upper()
-
-    slept = []
-    monkeypatch.setattr(chat.time, "sleep", slept.append)
-    client = chat.Failover([FIRST, SECOND], send, attempts=3)
-    assert (client.ask("rice"), slept, client.usable) == (("RICE", None), waits, usable)
+        instruction, _, entries = prompt.partition("\n")
+        value = " Bakery" if "Choose only from: bakery, groceries." in instruction else "Free Text"
+        return json.dumps([entry | {"predicted_value": value} for entry in json.loads(entries)])
+
+    terms = [("canonical_category", "Groceries"), ("canonical_category", "bakery"), ("canonical_subcategory", "rice")]
+    folder = folder_of(
+        tmp_path,
+        raw_listings=[{"listing_id": 1, "title": "Basmati rice"}, {"listing_id": 2, "title": "Basmati bread"}],
+        taxonomy_terms=[{"term_kind": kind, "term": term} for kind, term in terms],
+        taxonomy_rules=[{"priority": 1, "rule_kind": "category", "regex_pattern": "rice", "target_value": "groceries"}],
+    )
+    guessed = rows_of(remote_model_imputation(spark, folder, f"{folder}/out"))[1]
+    with configured(spark, {"spark.shelfline.model.url": FIRST.url, "spark.shelfline.model.names": "first"}):
+        answered = rows_of(remote_model_imputation(spark, folder, f"{folder}/out", send))[1]
+    assert (*guessed[:4], guessed[-1]) == (2, "groceries", "unknown", "unbranded", "local_word_model")
+    assert (*answered[:4], answered[-1]) == (2, "bakery", "unknown", "free text", "remote_model")
+
+
+def test_a_small_batch_takes_only_its_own_entries_of_a_large_cache(spark, lake, monkeypatch):
+    entries = [("product_category", "rice 2 kg", "grains"), ("product_brand", "RICE 1 kg", "acme")]
+    lake.prediction_cache.append(frame(spark, ddl(PREDICTION_CACHE), [*entries, ("product_category", "tea", "drinks")]))
+    monkeypatch.setattr(filling, "MAX_BROADCAST_BYTES", 0)
+    chosen = filling.entries_for(descriptions(spark, ("Rice 1 kg", None, 1)), lake.prediction_cache.table.read())
+    assert rows_of(chosen.select(*PREDICTION_CACHE)) == sorted(entries)
 
 
 def test_the_key_comes_from_the_environment(monkeypatch):
