@@ -14,8 +14,7 @@ from shelfline.cleaning.cleaner import Cleaner, Step
 from shelfline.cleaning.registry import Registry
 from shelfline.errors import DataTestError, JobError
 from shelfline.functions.redaction import redact_message
-from shelfline.imputation.cache import compact
-from shelfline.imputation.filling import fill_from_predictions
+from shelfline.imputation.cache import canonical_values, compact
 from shelfline.imputation.imputer import Imputer, majority_vote
 from shelfline.imputation.remote import RemoteModel, configured_endpoints
 from shelfline.learning.training import learned_from_examples
@@ -27,11 +26,10 @@ from shelfline.plans.reports import REPORTS
 from shelfline.plans.stream_load import load_stream
 from shelfline.plans.warehouse_build import KEY_COLUMNS, build_warehouse
 from shelfline.quality.suite import freshness
-from shelfline.schemas import PREDICTION_CACHE
 from shelfline.session import build_session
-from shelfline.settings import RunSettings
+from shelfline.settings import Clock, RunSettings
 from shelfline.sources import csv_files, topic
-from shelfline.sources.export import export_table
+from shelfline.sources.export import export_news
 from shelfline.streaming.runner import drain, run_until_idle
 from shelfline.warehouse import metrics
 from shelfline.warehouse.staging import usable_rows
@@ -65,21 +63,22 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _load(args: Arguments, lake: Lake) -> None:
-    """Clean CSV deliveries that have the agreed header into the staging table."""
+    """Clean CSV deliveries of the 18 raw fields, with or without a listing_id, into the staging table."""
     cleaner = _cleaner(args, lake)
-    _show(load_listings(_deliveries(args, lake), lake.staging, cleaner, args.overwrite).report)
+    _show(load_listings(_deliveries(args, lake), lake.staging, cleaner, args.overwrite, args.trace).report)
 
 
 def _load_files(args: Arguments, lake: Lake) -> None:
     """Load CSV files with any header, without imputation, and set aside those that lack needed columns."""
     files = _of_chosen_runs(csv_files.read_whole_files(lake.spark, _landing(args)), args)
-    load_files(files, lake, Cleaner(Registry.read(lake.spark, args.registry), _settings(args)))
+    load_files(files, lake, Cleaner(Registry.read(lake.spark, args.registry), _settings(args)), args.trace)
     _show(lake.rejected_files.read())
 
 
 def _stream(args: Arguments, lake: Lake) -> None:
     """Feed the bronze and the staging table from the topic, carrying on where the last start stopped."""
-    _show(load_stream(_messages(args, lake), lake, _cleaner(args, lake), run_until_idle if args.until_idle else drain))
+    run = run_until_idle if args.until_idle else drain
+    _show(load_stream(_messages(args, lake), lake, _cleaner(args, lake), run, _clock(args)))
 
 
 def _build(args: Arguments, lake: Lake) -> None:
@@ -94,7 +93,8 @@ def _refresh(args: Arguments, lake: Lake) -> None:
         {BATCH: _landing, STREAMING: _check_topic}[mode](args)
     sources = {BATCH: partial(_deliveries, args, lake), STREAMING: partial(_messages, args, lake)}
     delay = timedelta(seconds=args.retry_delay)
-    _show(Refresh(lake, _cleaner(args, lake), sources, retry_delay=delay, strict=args.strict).run(modes).key_report())
+    refresh = Refresh(lake, _cleaner(args, lake), sources, retry_delay=delay, strict=args.strict, clock=_clock(args))
+    _show(refresh.run(modes).key_report())
 
 
 def _metrics(args: Arguments, lake: Lake) -> None:
@@ -118,15 +118,15 @@ def _freshness(args: Arguments, lake: Lake) -> None:
 def _cache(args: Arguments, lake: Lake) -> None:
     """Compact the prediction cache, after adding earlier predictions to it if any are given."""
     if args.add:
-        lake.prediction_cache.append(lake.spark.read.parquet(args.add).select(*PREDICTION_CACHE))
+        lake.prediction_cache.append(lake.spark.read.parquet(args.add))
     compact(lake.prediction_cache)
     _show(lake.prediction_cache.read().groupBy("target_column").count())
 
 
 def _export(args: Arguments, lake: Lake) -> None:
-    """Copy the staging table or a warehouse table into an outside database."""
-    rows = lake.staging.read() if args.table == "staging" else lake.warehouse_table(args.table)
-    export_table(rows, args.table, args.connector, dict(args.option), args.now, args.replace)
+    """Send what is new in the staging table or a warehouse table to an outside database."""
+    now = _settings(args).now
+    export_news(lake.table(args.table), lake.folder("exports"), args.connector, dict(args.option), now, args.replace)
 
 
 def _obsolete(args: Arguments, lake: Lake) -> None:
@@ -137,7 +137,11 @@ def _obsolete(args: Arguments, lake: Lake) -> None:
 
 def _settings(args: Arguments) -> RunSettings:
     given = {field.name: getattr(args, field.name) for field in fields(RunSettings) if field.name in args}
-    return RunSettings(**given)
+    return RunSettings(**given | {"now": args.now or datetime.now(UTC)})
+
+
+def _clock(args: Arguments) -> Clock | None:
+    return None if args.now else partial(datetime.now, UTC)
 
 
 def _cleaner(args: Arguments, lake: Lake) -> Cleaner:
@@ -147,13 +151,12 @@ def _cleaner(args: Arguments, lake: Lake) -> Cleaner:
 def _imputation(args: Arguments, lake: Lake) -> Step | None:
     if args.skip_imputation:
         return None
-    if args.predictor is None:
-        return lambda rows: fill_from_predictions(rows, lake.prediction_cache.read())
-    if args.predictor in LOCAL_PREDICTORS:
-        return Imputer(lake.prediction_cache, LOCAL_PREDICTORS[args.predictor])
+    if args.predictor != "remote":
+        return Imputer(lake.prediction_cache, LOCAL_PREDICTORS.get(args.predictor))
     if not (endpoints := configured_endpoints(lake.spark)):
         raise UsageError("the remote predictor needs the Spark setting spark.shelfline.model.url")
-    return Imputer(lake.prediction_cache, RemoteModel(endpoints, call_log=lake.model_calls))
+    choices = canonical_values(Registry.read(lake.spark, args.registry).terms)
+    return Imputer(lake.prediction_cache, RemoteModel(endpoints, choices, call_log=lake.model_calls))
 
 
 def _landing(args: Arguments) -> str:
@@ -162,8 +165,8 @@ def _landing(args: Arguments) -> str:
     return args.landing
 
 
-def _deliveries(args: Arguments, lake: Lake) -> DataFrame:
-    return _of_chosen_runs(csv_files.read_deliveries(lake.spark, _landing(args)), args)
+def _deliveries(args: Arguments, lake: Lake) -> csv_files.Deliveries:
+    return csv_files.read_deliveries(lake.spark, _landing(args), args.run_date or ())
 
 
 def _of_chosen_runs(rows: DataFrame, args: Arguments) -> DataFrame:
@@ -217,9 +220,9 @@ def _parser() -> argparse.ArgumentParser:
         return own
 
     cleaning = (_cleaning_arguments, _imputation_arguments)
-    load = command("load", _load, *cleaning, _landing_arguments)
+    load = command("load", _load, *cleaning, _landing_arguments, _trace_arguments)
     load.add_argument("--overwrite", action="store_true", help="replace the whole staging table")
-    command("load-files", _load_files, _cleaning_arguments, _landing_arguments)
+    command("load-files", _load_files, _cleaning_arguments, _landing_arguments, _trace_arguments)
     stream = command("stream", _stream, *cleaning, _topic_arguments, _connector_arguments)
     stream.add_argument("--until-idle", action="store_true", help="run every 3 minutes until idle for 10")
     command("build", _build, _test_arguments)
@@ -241,14 +244,14 @@ def _parser() -> argparse.ArgumentParser:
     export = command("export", _export, _connector_arguments)
     export.add_argument("table", choices=["staging", *KEY_COLUMNS])
     export.add_argument("--connector", default="jdbc", help="the Spark data source that reaches the database")
-    export.add_argument("--replace", action="store_true", help="truncate the outside table first")
+    export.add_argument("--replace", action="store_true", help="truncate the outside table and send all rows")
     command("obsolete", _obsolete)
     return parser
 
 
 def _run_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--lake", required=True, metavar="FOLDER", help="where all tables are kept")
-    parser.add_argument("--now", type=_instant, default=datetime.now(UTC), help="the time of the run (ISO, UTC)")
+    parser.add_argument("--now", type=_instant, help="a fixed time for the run (ISO, UTC) in place of the clock")
 
 
 def _cleaning_arguments(parser: argparse.ArgumentParser) -> None:
@@ -271,6 +274,10 @@ def _landing_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--run-date", action="append", type=date.fromisoformat, help="load only these runs")
 
 
+def _trace_arguments(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--trace", action="store_true", help="rerun parts of a failed load to find its step and seller")
+
+
 def _topic_arguments(parser: argparse.ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group()
     source.add_argument("--kafka", metavar="SERVERS", help="bootstrap servers")

@@ -31,6 +31,10 @@ class NothingLoadedError(JobError):
     """A load found no listing of any seller."""
 
 
+class BadDeliveryError(JobError):
+    """Some deliveries could not be read. Unless the load was to replace the whole table, all others are loaded."""
+
+
 class DataTestError(JobError):
     """Data tests failed in a build that was told not to tolerate that."""
 

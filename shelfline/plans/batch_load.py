@@ -1,21 +1,26 @@
 """The batch load: all sellers' weekly deliveries, cleaned into the staging table in one pass."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfline.cleaning.cleaner import Cleaner
-from shelfline.errors import NothingLoadedError
+from shelfline.errors import BadDeliveryError, NothingLoadedError
 from shelfline.operators.dates import clamp_dates
 from shelfline.plans.diagnosis import tracing_failures
+from shelfline.sources.csv_files import Deliveries
 from shelfline.sources.tables import Table
 from shelfline.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+# The sellers of a run are dealt into eight loads, so that loading one again rewrites only a part of the run.
+_LOAD_ID = "concat('run-', run_date, '-', pmod(hash(seller), 8))"
+
 
 class LoadResult(NamedTuple):
     """The number of sellers loaded, and one report row per seller and run."""
@@ -24,17 +29,28 @@ class LoadResult(NamedTuple):
     report: DataFrame
 
 
-def load_listings(raw: DataFrame, staging: Table, cleaner: Cleaner, overwrite: bool = False) -> LoadResult:
+def load_listings(
+    source: DataFrame | Deliveries, staging: Table, cleaner: Cleaner, overwrite: bool = False, search: bool = False
+) -> LoadResult:
     """Clean raw listings and add them to the staging table, or with ``overwrite`` replace the whole table.
 
     A seller's run replaces any earlier load of that same run and touches nothing else, so the load can be
-    repeated or restarted at will. Without any listing it fails before it changes the table.
+    repeated or restarted at will. Without any listing it fails before it changes the table. Rejected deliveries
+    raise :class:`BadDeliveryError` after the others are loaded, or with ``overwrite`` before. With ``search``,
+    a failure whose error names no step and seller is traced to them by running parts of the load again.
     """
-    with tracing_failures(raw, cleaner):
-        if raw.isEmpty():
+    raw, rejected = source if isinstance(source, Deliveries) else Deliveries(source)
+    with tracing_failures(raw, cleaner, search):
+        runs = raw.select("run_date").distinct().count()
+        if rejected and (overwrite or not runs):
+            raise _refusal(rejected, loaded=0)
+        if not runs:
             raise NothingLoadedError("read", "no seller delivered any listing")
         cleaned = clamp_dates(replace(cleaner, lineage=("copies",)).clean(raw), cleaner.settings.now)
-        rows = cleaned.withColumn("load_id", F.expr("'run-' || string(run_date)"))
+        rows = cleaned.withColumn("load_id", F.expr(_LOAD_ID))
+        if runs > 1:
+            # Or else every task would write a file for every load of every run.
+            rows = rows.hint("rebalance", "load_id")
         if overwrite:
             staging.overwrite(rows)
             stored = staging.read()
@@ -43,9 +59,16 @@ def load_listings(raw: DataFrame, staging: Table, cleaner: Cleaner, overwrite: b
     report = materialize(load_report(stored), "load-report")
     sellers = report.select("seller").distinct().count()
     log.info("loaded the listings of %d sellers", sellers)
+    if rejected:
+        raise _refusal(rejected, sellers)
     return LoadResult(sellers, report)
 
 
+def _refusal(rejected: Sequence[Row], loaded: int) -> BadDeliveryError:
+    files = ", ".join(f"{file} of {seller!r} for {run_date}" for seller, run_date, file in rejected)
+    return BadDeliveryError("read", f"loaded {loaded} sellers; wrong header or id in {files}", rejected[0].seller)
+
+
 def load_report(stored: DataFrame) -> DataFrame:
     """What the staging table holds of each seller's run. The stored ``copies`` add up to the rows read."""
     return stored.groupBy("seller", "run_date").agg(

@@ -1,7 +1,7 @@
 """Tracing a failed load to a step and a seller.
 
-All sellers and steps run as one Spark job, whose error names neither. The search below costs several
-passes over the input, but only once a load has failed.
+All sellers and steps run as one Spark job, whose error names neither. If it names a file, the plans
+tell which step reads that. Any other failure takes a search of several passes over the input, on request.
 """
 
 import re
@@ -16,25 +16,39 @@ from pyspark.sql import functions as F
 
 from shelfline.cleaning.cleaner import Cleaner
 from shelfline.errors import ComputationError, JobError
+from shelfline.imputation.imputer import Imputer
 
-# Spark names the file that it could not read, and the file's folder names the seller.
-_UNREADABLE_DELIVERY = re.compile(r"FAILED_READ_FILE.*?/seller=([^/]+)/")
+# Spark names the file that it could not read, and a delivery's folder names the seller.
+_UNREADABLE_FILE = re.compile(r"FAILED_READ_FILE.*? file (\S+?)\.?\s")
+_SELLER_FOLDER = re.compile("/seller=([^/]+)/")
 
 
 @contextmanager
-def tracing_failures(raw: DataFrame, cleaner: Cleaner) -> Iterator[None]:
+def tracing_failures(raw: DataFrame, cleaner: Cleaner, search: bool = False) -> Iterator[None]:
     """Re-raise a failure of the block, which reads, cleans and writes ``raw``, with its step and seller."""
     try:
         yield
+    except JobError:
+        raise
     except Exception as error:
-        if unreadable := _UNREADABLE_DELIVERY.search(str(error)):
-            raise ComputationError("read", str(error), seller=unquote(unquote(unreadable[1]))) from error
-        if isinstance(error, JobError):
-            raise
-        step, seller = _locate(raw, replace(cleaner, impute=None))
+        if isinstance(cleaner.impute, Imputer):
+            cleaner = replace(cleaner, impute=Imputer(cleaner.impute.cache, predictor=None))
+        if unreadable := _UNREADABLE_FILE.search(str(error)):
+            step, seller = _reader_of(unreadable[1], raw, cleaner)
+        else:
+            step, seller = _locate(raw, cleaner) if search else ("load", None)
         raise ComputationError(step, str(error), seller) from error
 
 
+def _reader_of(file: str, raw: DataFrame, cleaner: Cleaner) -> tuple[str, str | None]:
+    """The first step whose plan reads the file."""
+    if delivery := _SELLER_FOLDER.search(file):
+        return "read", unquote(unquote(delivery[1]))
+    order = cleaner.running_order
+    steps = bisect_left(range(len(order) + 1), True, key=lambda n: file in cleaner.apply(raw, *order[:n]).inputFiles())
+    return ["read", *order, "write"][steps], None
+
+
 def _locate(raw: DataFrame, cleaner: Cleaner) -> tuple[str, str | None]:
     order = cleaner.running_order
 

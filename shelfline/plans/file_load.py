@@ -48,10 +48,11 @@ def check_files(files: DataFrame, registry: Registry) -> DataFrame:
     )
 
 
-def load_files(files: DataFrame, lake: Lake, cleaner: Cleaner) -> None:
+def load_files(files: DataFrame, lake: Lake, cleaner: Cleaner, search: bool = False) -> None:
     """Append the accepted files to the staging table, without imputation, and record the others.
 
-    Repeats are removed within each file. Files that are already loaded or recorded are skipped.
+    Repeats are removed within each file. Files that are already loaded or recorded are skipped. With
+    ``search``, a failure is traced to its step and seller even if that takes further passes.
     """
     staging, rejected = lake.staging, lake.rejected_files
     new_files = files.join(loaded_from_files(staging).select("file_id").distinct(), "file_id", "left_anti")
@@ -63,7 +64,7 @@ def load_files(files: DataFrame, lake: Lake, cleaner: Cleaner) -> None:
     lacks_url = ~F.array_contains("header", "product_url")
     records = csv_files.file_records(accepted.select(*_FILE, lacks_url.alias("lacks_url_column"), "csv_text"))
     file_cleaner = replace(cleaner, impute=None, row_id="record_no", scope=_FILE)
-    with tracing_failures(records, file_cleaner):
+    with tracing_failures(records, file_cleaner, search):
         cleaned = clamp_dates(file_cleaner.clean(records), cleaner.settings.now)
         staging.append(cleaned.withColumn("load_id", F.expr(f"'{_LOAD_PREFIX}' || string(run_date)")))
 

@@ -48,7 +48,7 @@ def seller_file_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_load_seller_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the acceptable delivered files into staging without imputation, and show the stored rows."""
     lake = _lake(spark, output_dir)
-    file_load.load_files(_files(spark, data_dir), lake, cleaner_without_cache(spark, data_dir))
+    file_load.load_files(_files(spark, data_dir), lake, cleaner_without_cache(spark, data_dir), search=True)
     return file_load.loaded_from_files(lake.staging).selectExpr(
         "file_id", "record_no", "seller", "run_date", *PRODUCT, "date_id", "holyday_name", "time_id"
     )

@@ -10,13 +10,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from shelfline.cleaning.cleaner import Cleaner
-from shelfline.errors import DataTestError, SchemaMismatchError
+from shelfline.errors import BadDeliveryError, DataTestError, SchemaMismatchError
 from shelfline.functions.redaction import redact_message
 from shelfline.operators.concurrency import for_each
 from shelfline.plans.batch_load import load_listings
 from shelfline.plans.lake import Lake
 from shelfline.plans.stream_load import load_stream
 from shelfline.plans.warehouse_build import Warehouse, build_warehouse
+from shelfline.settings import Clock
+from shelfline.sources.csv_files import Deliveries
 
 log = logging.getLogger(__name__)
 
@@ -58,25 +60,41 @@ class Refresh:
         sources: per mode, a function that gives its input: raw listings, or the decoded stream.
         notify: is told the outcome of every attempt; the place to hook in chat or paging.
         strict: fail the refresh if data tests fail.
+        clock: gives each batch of the stream its own time.
     """
 
     lake: Lake
     cleaner: Cleaner
-    sources: Mapping[str, Callable[[], DataFrame]]
+    sources: Mapping[str, Callable[[], DataFrame | Deliveries]]
     notify: Callable[[StageOutcome], None] = log_outcome
     retries: int = 3
     retry_delay: timedelta = timedelta(minutes=5)
     strict: bool = False
+    clock: Clock | None = None
 
     def run(self, modes: Sequence[str] | None = None, scheduled: bool = False) -> Warehouse:
-        """Ingest, and only if every mode succeeded, rebuild the warehouse from the whole staging table."""
+        """Ingest, and only if every mode succeeded, rebuild the warehouse from the whole staging table.
+
+        Bad deliveries do not hold up the other sellers: they fail the refresh only after the rebuild.
+        """
         lake, cleaner = self.lake, self.cleaner
         stages = {
             BATCH: lambda: load_listings(self.sources[BATCH](), lake.staging, cleaner),
-            STREAMING: lambda: load_stream(self.sources[STREAMING](), lake, cleaner),
+            STREAMING: lambda: load_stream(self.sources[STREAMING](), lake, cleaner, clock=self.clock),
         }
-        for_each(lake.spark, choose_modes(modes, scheduled), lambda mode: self._attempt(mode, stages[mode]))
-        return self._attempt("warehouse", self._rebuild)
+
+        def ingest(mode: str) -> BadDeliveryError | None:
+            try:
+                self._attempt(mode, stages[mode])
+            except BadDeliveryError as refusal:
+                return refusal
+            return None
+
+        refusals = for_each(lake.spark, choose_modes(modes, scheduled), ingest)
+        warehouse = self._attempt("warehouse", self._rebuild)
+        if refusal := refusals.get(BATCH):
+            raise refusal
+        return warehouse
 
     def _rebuild(self) -> Warehouse:
         staged = self.lake.staging.read()
@@ -87,7 +105,7 @@ class Refresh:
             result = work()
         except Exception as error:
             self._report(StageOutcome(stage, attempt, redact_message(str(error))))
-            if attempt > self.retries or isinstance(error, SchemaMismatchError | DataTestError):
+            if attempt > self.retries or isinstance(error, SchemaMismatchError | BadDeliveryError | DataTestError):
                 raise
         else:
             self._report(StageOutcome(stage, attempt, None))

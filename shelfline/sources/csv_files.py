@@ -1,14 +1,22 @@
 """Sellers' CSV deliveries, which land under ``<folder>/seller=<name>/run_date=<yyyy-MM-dd>/``.
 
-Files with the agreed header go through Spark's CSV reader. That reader applies one column order to all
+Files with an agreed header go through Spark's CSV reader. That reader applies one column order to all
 files, so files whose headers drift are taken as whole texts and split with column expressions instead.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Collection, Sequence
+from datetime import date
+from functools import reduce
+from operator import and_
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfline.errors import named_step
-from shelfline.schemas import RAW, RAW_FIELDS, ddl
+from shelfline.operators.joins import broadcast_if_small, lookup
+from shelfline.schemas import RAW_FIELDS, ddl
+from shelfline.sources.workspace import materialize
 
 # Quotes are doubled inside quoted fields, and outer spaces belong to the value.
 CSV_DIALECT = {
@@ -19,6 +27,7 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 _DELIVERY = {"seller": "string", "run_date": "date"}
+_RECORD_NUMBER = "shiftleft(bigint(file_no - 1), 32) + line - header_line"
 
 # Possessive repeats keep Java's matcher from recursing, however long a field is.
 _QUOTED = r'"(?:[^"]++|"")*+"'
@@ -26,12 +35,52 @@ _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
 
+class Deliveries(NamedTuple):
+    """The raw ``listings`` of sound deliveries, and the ``seller``, ``run_date`` and bad ``file`` of each other."""
+
+    listings: DataFrame
+    rejected: Sequence[Row] = ()
+
+
 @named_step("read")
-def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """All files holding ``listing_id`` and the 18 raw fields, in one scan. Another header fails the read."""
-    reader = spark.read.schema(ddl({"listing_id": "bigint"} | RAW | _DELIVERY))
-    rows = reader.options(**CSV_DIALECT, multiLine="true", enforceSchema="false", mode="FAILFAST").csv(folder)
-    return rows.withColumn("seller", _seller_of_folder())
+def read_deliveries(spark: SparkSession, folder: str, runs: Collection[date] = ()) -> Deliveries:
+    """Parse all files of the given ``runs``, or of all runs, once, into the shared folder.
+
+    A file holds the 18 raw fields, with or without a ``listing_id`` before them. Without one, the records of a
+    delivery are numbered in the order of its files' names. A delivery is rejected whole if one of its files has
+    another header or an id that is no number, so that a part never replaces a complete earlier load.
+    """
+    cells = [f"cell_{place}" for place in range(len(RAW_FIELDS) + 1)]
+    reader = spark.read.schema(ddl(dict.fromkeys(cells, "string") | _DELIVERY))
+    lines = reader.options(**CSV_DIALECT | {"header": "false"}, multiLine="true").csv(folder)
+    # One task reads a file from start to end, so its lines get consecutive numbers and its header the lowest.
+    numbered = lines.withColumns({"file": F.col("_metadata.file_name"), "seller": _seller_of_folder()})
+    numbered = numbered.where(F.col("run_date").isin(*runs)) if runs else numbered
+    parsed = materialize(numbered.withColumn("line", F.monotonically_increasing_id()), "deliveries")
+
+    def starts_with(*names: str | None) -> Column:
+        is_header = reduce(and_, (F.lower(cell).eqNullSafe(name) for cell, name in zip(cells, names, strict=True)))
+        return F.min(F.when(is_header, F.col("line"))).eqNullSafe(F.min("line"))
+
+    given_id = F.when(F.col(cells[0]).rlike("^-?[0-9]+$"), F.col(cells[0]).try_cast("bigint"))
+    is_no_number = F.col(cells[0]).isNotNull() & given_id.isNull()
+    files = parsed.groupBy(*_DELIVERY, "file").agg(
+        F.min("line").alias("header_line"),
+        (starts_with("listing_id", *RAW_FIELDS) & (F.count_if(is_no_number) == 1)).alias("has_ids"),
+        starts_with(*RAW_FIELDS, None).alias("lacks_ids"),
+    )
+    delivery = Window.partitionBy(*_DELIVERY)
+    bad_file = F.min(F.expr("if(has_ids or lacks_ids, null, file)")).over(delivery)
+    judged = files.withColumns({"bad_file": bad_file, "file_no": F.row_number().over(delivery.orderBy("file"))})
+    files = materialize(judged, "delivered-files")
+
+    sound = lookup(parsed, broadcast_if_small(files).where("bad_file is null"), [*_DELIVERY, "file"], how="inner")
+    listings = sound.where("line > header_line").select(
+        F.when(F.col("has_ids"), given_id).otherwise(F.expr(_RECORD_NUMBER)).alias("listing_id"),
+        *(F.expr(f"if(has_ids, cell_{place + 1}, cell_{place}) as {name}") for place, name in enumerate(RAW_FIELDS)),
+        *_DELIVERY,
+    )
+    return Deliveries(listings, sorted(files.where("file = bad_file").select(*_DELIVERY, "file").collect()))
 
 
 @named_step("read")

@@ -1,11 +1,21 @@
 """Copying a table into an outside warehouse."""
 
+import hashlib
+import logging
 from collections.abc import Mapping
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shelfline.operators.dates import clamp_dates
+from shelfline.operators.joins import lookup
+from shelfline.sources.tables import Table
+
+log = logging.getLogger(__name__)
+
+# The options, of any connector, that say where the rows go rather than how or as whom.
+_PLACE_ENDINGS = ("url", "path", "database", "schema", "table")
 
 
 def export_table(
@@ -19,3 +29,30 @@ def export_table(
     storable = clamp_dates(rows, now).toDF(*(name.upper() for name in rows.columns))
     settings = {"dbtable": table.upper(), "truncate": "true"} | dict(options)
     storable.write.format(connector).options(**settings).mode("overwrite" if replace else "append").save()
+
+
+def export_news(
+    source: Table, ledgers: str, connector: str, options: Mapping[str, str], now: datetime, replace: bool = False
+) -> None:
+    """Send only the rows that earlier exports to the same place have not, or with ``replace`` all of them anew.
+
+    A table under ``ledgers`` notes which folders of ``source`` were sent, once the connector has taken them. An
+    append cannot take back rows that were replaced since, so these are reported, as a reason for ``replace``.
+    """
+    name = source.path.rpartition("/")[2]
+    place = sorted((key.lower(), value) for key, value in options.items() if key.lower().endswith(_PLACE_ENDINGS))
+    digest = hashlib.sha256(repr((connector, place)).encode()).hexdigest()[:16]
+    ledger = Table(source.spark, f"{ledgers}/{name}-{digest}", {"folder": "string"})
+    sent = set() if replace else {source.path + row.folder for row in ledger.read().collect()}
+    current = set(source.current_folders())
+    if current == sent and not replace:
+        return
+    rows = source.scan(sorted(current - sent))
+    if sent - current:
+        replaced, content = source.scan(sorted(sent - current)), [c for c in source.columns if c != source.partition_by]
+        if stale := lookup(replaced, rows, content, how="left_anti").count():
+            log.warning("%d exported rows of %s were replaced since; they stay until it is sent anew", stale, name)
+        rows = lookup(rows, replaced, content, how="left_anti")
+    export_table(rows, name, connector, options, now, replace)
+    folders = pa.array([folder.removeprefix(source.path) for folder in current], pa.string())
+    ledger.overwrite(source.spark.createDataFrame(pa.table({"folder": folders})))

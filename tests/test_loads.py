@@ -1,22 +1,26 @@
 """The batch loads, the warehouse build and the refresh: reruns, failures and what they report."""
 
+from dataclasses import replace
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfline.cleaning.cleaner import Cleaner
-from shelfline.errors import ComputationError, DataTestError, NothingLoadedError
+from shelfline.errors import BadDeliveryError, ComputationError, DataTestError, NothingLoadedError
+from shelfline.imputation.imputer import Imputer
 from shelfline.plans.batch_load import load_listings
 from shelfline.plans.file_load import load_files
 from shelfline.plans.lake import Lake
 from shelfline.plans.refresh import BATCH, STREAMING, Refresh, choose_modes
 from shelfline.plans.warehouse_build import build_warehouse
+from shelfline.schemas import PREDICTION_CACHE, RAW_FIELDS, ddl
 from shelfline.settings import SNAPSHOT
 from shelfline.sources.csv_files import read_deliveries
 from shelfline.sources.inputs import read_input
 from shelfline.sources.workspace import materialize
-from tests.support import assert_same_table, deliver, registry_of, rows_of, table_of
+from tests.support import assert_same_table, deliver, frame, registry_of, rows_of, table_of
 
 WEEK_1, WEEK_2 = date(2026, 12, 21), date(2026, 12, 28)
 
@@ -50,7 +54,7 @@ def test_deliveries_survive_their_csv_form(spark, odd_dir, tmp_path):
     tricky = table_of(spark, "raw_listings", [{"listing_id": 0, "seller": "shop", "title": title} for title in titles])
     raw = read_input(spark, odd_dir, "raw_listings").union(tricky).withColumn("run_date", F.lit(WEEK_1))
     deliver(raw, tmp_path)
-    delivered = read_deliveries(spark, str(tmp_path)).select(*raw.columns)
+    delivered = read_deliveries(spark, str(tmp_path)).listings.select(*raw.columns)
     assert_same_table(delivered, raw.replace("", None, subset=raw.columns[3:]))
 
 
@@ -69,16 +73,54 @@ def test_a_reload_replaces_only_that_sellers_run_and_overwrite_replaces_all(lake
     assert stored_ids() == [5]
 
 
-def test_an_unreadable_delivery_names_its_seller(spark, lake, cleaner, listings, tmp_path):
-    deliver(listings((1, "good", WEEK_1)), tmp_path / "landing")
-    broken = tmp_path / "landing" / "seller=bad shop" / f"run_date={WEEK_1}"
-    broken.mkdir(parents=True)
-    (broken / "listings.csv").write_text("colour,size\nred,2\n")
-    with pytest.raises(ComputationError) as failure:
-        load_listings(read_deliveries(spark, str(tmp_path / "landing")), lake.staging, cleaner)
-    assert (failure.value.step, failure.value.seller) == ("read", "bad shop")
+def write_delivery(landing, seller, name, *lines):
+    folder = landing / f"seller={seller}" / f"run_date={WEEK_1}"
+    folder.mkdir(parents=True, exist_ok=True)
+    (folder / name).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+
+
+def test_bad_deliveries_are_named_and_hold_up_no_other_seller(spark, lake, cleaner, listings, tmp_path):
+    landing = tmp_path / "landing"
+    deliver(listings((1, "good", WEEK_1), (2, "bad shop", WEEK_1)), landing)
+    write_delivery(landing, "bad shop", "colours.csv", "colour,size", "red,2")
+    write_delivery(landing, "worse", "ids.csv", ",".join(["listing_id", *RAW_FIELDS]), "first,Rice")
+    deliveries = read_deliveries(spark, str(landing))
+    with pytest.raises(BadDeliveryError):
+        load_listings(deliveries, lake.staging, cleaner, overwrite=True)
     assert not lake.staging.partitions()
 
+    outcomes = []
+    with pytest.raises(BadDeliveryError, match="colours.csv of 'bad shop'.*ids.csv of 'worse'") as failure:
+        Refresh(lake, cleaner, {BATCH: lambda: deliveries}, outcomes.append).run()
+    assert (failure.value.step, failure.value.seller) == ("read", "bad shop")
+    assert [outcome.stage for outcome in outcomes] == [BATCH, "warehouse"]
+    assert rows_of(lake.warehouse_table("dim_seller").select("product_seller")) == [("good",)]
+
+
+def test_files_without_ids_are_numbered_imputed_and_reported(spark, lake, cleaner, tmp_path):
+    def record(title, price, old_price, url, time):
+        return ",".join([title, "", price, old_price, "", url, *[""] * 7, time, *[""] * 4])
+
+    header, landing = ",".join(RAW_FIELDS), tmp_path / "landing"
+    write_delivery(landing, "shop", "a.csv", header, record("Tea", "9", "", "u1", "2026-12-18"))
+    later = record("Tea", "7", "", "u1", "2026-12-18"), record("Tea", "8", "10", "u1", "2026-12-19")
+    write_delivery(landing, "shop", "b.csv", f"\ufeff{header}", *later, record("Rice", "0", "", "u2", "2026-12-20"))
+    lake.prediction_cache.append(frame(spark, ddl(PREDICTION_CACHE), [("product_category", "tea", "beverages")]))
+    imputing = replace(cleaner, impute=Imputer(lake.prediction_cache, predictor=None))
+    result = load_listings(read_deliveries(spark, str(landing), [WEEK_1]), lake.staging, imputing)
+    assert rows_of(result.report) == [("shop", WEEK_1, 4, 2, 1, 1, 0, 8.0, date(2026, 12, 19), date(2026, 12, 20))]
+    assert rows_of(lake.staging.read().select("product_category")) == [("beverages",), ("groceries",)]
+
+
+def test_a_corrupt_cache_is_blamed_on_imputation(spark, lake, cleaner, listings):
+    lake.prediction_cache.append(frame(spark, ddl(PREDICTION_CACHE), [("product_brand", "tea", "acme")]))
+    # This file is corrupt on purpose.
+    Path(lake.prediction_cache.table.current_folders()[0], "broken.parquet").write_text("not a table")
+    imputing = replace(cleaner, impute=Imputer(lake.prediction_cache, predictor=None))
+    with pytest.raises(ComputationError) as failure:
+        load_listings(listings((1, "a", WEEK_1)), lake.staging, imputing)
+    assert failure.value.step == "impute"
+
 
 def test_a_failure_inside_the_job_is_traced_to_step_and_seller(spark, lake, listings):
     # A rule broken on purpose, which is only tried on titles that contain its word.
@@ -86,7 +128,7 @@ def test_a_failure_inside_the_job_is_traced_to_step_and_seller(spark, lake, list
     raw = listings(*((number, f"shop{number}", WEEK_1) for number in range(3)))
     raw = materialize(raw.withColumn("title", F.expr("if(listing_id = 1, 'Tea', title)")), "raw")
     with pytest.raises(ComputationError) as failure:
-        load_listings(raw, lake.staging, Cleaner(registry_of(spark, taxonomy_rules=[rule]), SNAPSHOT))
+        load_listings(raw, lake.staging, Cleaner(registry_of(spark, taxonomy_rules=[rule]), SNAPSHOT), search=True)
     assert (failure.value.step, failure.value.seller) == ("categories", "shop1")
 
 

@@ -9,10 +9,10 @@ from pyspark.errors import SparkRuntimeException
 
 from shelfline.errors import MissingTableError
 from shelfline.settings import SNAPSHOT
-from shelfline.sources.export import export_table
-from shelfline.sources.tables import Table, read_stored, store
-from shelfline.sources.workspace import materialize, shared_folder
-from shelfline.streaming.upserts import UpsertTable
+from shelfline.sources.export import export_news, export_table
+from shelfline.sources.tables import Buckets, Table, read_stored, store
+from shelfline.sources.workspace import materialize, scratch, shared_folder
+from shelfline.streaming.upserts import BatchLog, UpsertTable
 from tests.support import frame, rows_of
 
 COLUMNS = {"run": "string", "seller": "string", "price": "int"}
@@ -101,3 +101,34 @@ def test_exports_have_upper_case_names_and_storable_dates(spark, tmp_path):
     rows = spark.sql("select 'a' as seller, date'12026-01-01' as scrape_date")
     export_table(rows, "staging", "parquet", {"path": str(tmp_path)}, SNAPSHOT.now)
     assert spark.read.parquet(str(tmp_path)).first().asDict() == {"SELLER": "a", "SCRAPE_DATE": date(2027, 1, 4)}
+
+
+def test_exporting_again_sends_only_what_is_new(spark, rows, tmp_path, caplog):
+    table, outside = Table(spark, f"{tmp_path}/prices", COLUMNS, partition_by="run"), f"{tmp_path}/outside"
+
+    def export(replace=False):
+        export_news(table, f"{tmp_path}/ledgers", "parquet", {"path": outside}, SNAPSHOT.now, replace)
+        return [price for (price,) in rows_of(spark.read.parquet(outside).select("price"))]
+
+    table.append(rows(("r1", "a", 1), ("r1", "b", 2)))
+    assert export() == export() == [1, 2]
+    table.append(rows(("r2", "a", 3)))
+    table.replace_matching(rows(("r1", "a", 4)), ["seller"])
+    assert export() == [1, 2, 3, 4] and "1 exported rows of prices were replaced" in caplog.text
+    assert export(replace=True) == [2, 3, 4]
+
+
+def test_a_batch_is_logged_once_and_full_buckets_are_folded(spark, rows, tmp_path):
+    log = BatchLog(Buckets(spark, str(tmp_path), COLUMNS), batches_per_bucket=2)
+    for batch_id in (0, 1, 1, 2, 2, 3, 4):
+        log.append(rows(("r1", "a", batch_id)), batch_id)
+    assert rows_of(log.read().select("price")) == [(0,), (1,), (2,), (3,), (4,)]
+    assert len(log.buckets.current_folders()) == 3
+
+
+def test_scratch_tables_go_with_their_block_and_nothing_else_does(spark):
+    lasting = materialize(spark.range(3), "numbers")
+    with scratch(spark, "numbers") as store_briefly:
+        files = [Path(file.removeprefix("file://")) for file in store_briefly(lasting).inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files) and lasting.count() == 3
