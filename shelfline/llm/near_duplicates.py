@@ -3,13 +3,14 @@
 1. Equal texts become one *node*, whose signature puts it into one bucket per band.
 2. The most central node of a bucket is its *hub*, and all the buckets of a hub make up its *circle*. Every
    candidate pair so lies in some circle, and a text travels to a few circles instead of to each of its pairs.
-3. A circle is verified in blocks of bounded size, each together with the hub. A block returns one row per node,
-   never its pairs. Nearly all circles are a single block, and end here.
-4. In a larger circle, the nodes that were not linked to the hub are still open. Those with too many shingles of
-   their own to be similar to anything are closed by that proof. The rest meet all other blocks of the circle.
-
-No bucket is capped and no candidate is dropped unless a bound rules it out. A flood of near copies is settled in
-step 3, and a passage that many different texts quote by the proof in step 4, both in linear time.
+3. A circle is verified in blocks of bounded size. A block returns one row per node, never its pairs. Nearly all
+   circles are a single block, and end here.
+4. In a larger circle, nodes with too many shingles of their own to be similar to anything drop out by that proof.
+   The others are verified in blocks that each include the hub and the most typical node, the *anchor*.
+5. Nodes that this does not link to the anchor are still open, and meet all other blocks of the circle.
+
+No bucket is capped and no candidate is dropped unless a bound rules it out. Step 4 settles a flood of near copies,
+and a passage that many different texts quote, in linear time.
 """
 
 from dataclasses import dataclass
@@ -122,14 +123,20 @@ def _circles(nodes: DataFrame, store: Store) -> DataFrame:
 
 def _links(circles: DataFrame, texts: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     """Rows of ``node`` and ``group``, where all nodes of a group are known to be of one class."""
-    sizes = store(circles.groupBy("hub").agg(_blocks_for(F.lit(True), similarity).alias("blocks")))
-    members = circles.join(broadcast_if_small(sizes), "hub")
-    own_or_all = F.expr("if(node = hub, sequence(0, blocks - 1), array(pmod(xxhash64(node), blocks)))")
-    groups = store(_verified(members.withColumn("tile", F.explode(own_or_all)), texts, similarity))
-    if not sizes.where("blocks > 1").isEmpty():
-        hopeful = _within_reach(members.where("blocks > 1"), texts, similarity, store)
-        groups = groups.union(_verified(_open_tiles(hopeful, groups, similarity, store), texts, similarity))
-    return groups.select("node", "group").distinct()
+    large = store(circles.groupBy("hub").agg(_blocks_for(F.lit(True), similarity).alias("blocks")).where("blocks > 1"))
+    tiles = circles.join(broadcast_if_small(large), "hub", "anti").selectExpr("hub", "node", "0L tile", "false anchor")
+    if large.isEmpty():
+        return _verified(tiles, texts, similarity).select("node", "group")
+
+    hopeful = store(_within_reach(circles.join(broadcast_if_small(large), "hub", "semi"), texts, similarity, store))
+    typical = F.max(F.struct("typicality", "node"))["node"].alias("typical")
+    sizes = store(hopeful.groupBy("hub").agg(_blocks_for(F.lit(True), similarity).alias("blocks"), typical))
+    own_or_all = "if(node in (hub, typical), sequence(0, blocks - 1), array(pmod(xxhash64(node), blocks)))"
+    dealt = hopeful.join(broadcast_if_small(sizes), "hub")
+    tiles = tiles.union(dealt.selectExpr("hub", "node", f"explode({own_or_all})", "node = typical"))
+    groups = store(_verified(tiles, texts, similarity))
+    further = _verified(_open_tiles(hopeful, groups, similarity, store), texts, similarity)
+    return groups.union(further).select("node", "group")
 
 
 def _blocks_for(counted: Column, similarity: Similarity) -> Column:
@@ -140,22 +147,21 @@ def _blocks_for(counted: Column, similarity: Similarity) -> Column:
 
 
 def _verified(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``node`` that is linked within its ``tile``, with its ``group`` there. The hub names its own group."""
+    """Each ``node`` that is linked within its ``tile``, with its ``group`` there and whether that holds the anchor."""
 
-    def verify(hubs: pa.Array, _: pa.Array, nodes: pa.Array, batch: pa.Array) -> tuple:
+    def verify(hubs: pa.Array, _: pa.Array, nodes: pa.Array, anchors: pa.Array, batch: pa.Array) -> tuple:
         roots = similar_groups(weighted_shingles(batch, similarity.shingle_words), similarity.threshold)
-        if (hub := nodes.index(hubs[0]).as_py()) >= 0:
-            roots[roots == roots[hub]] = hub
         linked = np.flatnonzero(np.bincount(roots)[roots] > 1)
-        return hubs.take(linked), nodes.take(linked), nodes.take(roots[linked])
+        anchored = np.isin(roots[linked], roots[anchors.to_numpy(zero_copy_only=False)])
+        return hubs.take(linked), nodes.take(linked), nodes.take(roots[linked]), anchored
 
-    filled = tiles.join(texts, "node").select("hub", "tile", "node", "text")
-    return map_groups(filled, ["hub", "tile"], verify, "hub binary, node binary, group binary")
+    filled = tiles.join(texts, "node").select("hub", "tile", "node", "anchor", "text")
+    return map_groups(filled, ["hub", "tile"], verify, "hub binary, node binary, group binary, anchored boolean")
 
 
 def _open_tiles(hopeful: DataFrame, groups: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     """Tiles in which each block of a circle's open nodes meets itself and every other block of the circle."""
-    settled = groups.where("group = hub").select("hub", "node", F.lit(False).alias("open")).distinct()
+    settled = groups.where("anchored").select("hub", "node", F.lit(False).alias("open")).distinct()
     states = store(hopeful.join(settled, ["hub", "node"], "left").fillna(True, ["open"]))
     opened, shut = _blocks_for(F.col("open"), similarity), _blocks_for(~F.col("open"), similarity)
     sizes = store(states.groupBy("hub").agg(opened.alias("opened"), shut.alias("shut")).where("opened > 0"))
@@ -165,7 +171,8 @@ def _open_tiles(hopeful: DataFrame, groups: DataFrame, similarity: Similarity, s
         "if(open, pmod(xxhash64(node), opened), opened + pmod(xxhash64(node), shut)) as own",
         "explode(sequence(0, if(open, opened + shut, opened) - 1)) as other",
     )
-    return dealt.selectExpr("hub", "node", "shiftleft(least(own, other), 32) + greatest(own, other) as tile")
+    tile = "shiftleft(least(own, other), 32) + greatest(own, other) as tile"
+    return dealt.selectExpr("hub", "node", tile, "false as anchor")
 
 
 def _within_reach(members: DataFrame, texts: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
@@ -196,4 +203,5 @@ def _within_reach(members: DataFrame, texts: DataFrame, similarity: Similarity,
     common = "least(shared, other_shared)"
     ratios = " + ".join(f"try_divide({of}size - {common}, {common} + {of}repeats)" for of in ("", "other_"))
     reachable = F.expr(f"hub <=> other_hub and 1 / (1 + {ratios}) >= {similarity.threshold - ROUNDING}")
-    return profiled.join(others, reachable, "semi").select("hub", "node", "bytes")
+    hopeful = profiled.join(others, reachable, "semi")
+    return hopeful.selectExpr("hub", "node", "bytes", "2 * shared - size as typicality")
