@@ -5,12 +5,15 @@ Each pass is written to the shared folder, which keeps plans short and survives
 """
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.operators.joins import lookup
-from shelfline.sources.workspace import materialize, scratch
+from shelfline.operators.joins import broadcast_if_small, lookup
+from shelfline.sources.workspace import materialize, new_folder, scratch
+
+HOPS_PER_PASS = 4
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
@@ -26,7 +29,7 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     with scratch(memberships.sparkSession, "components") as store:
         edges, merges = store(_edges(spokes, "node", "other")), []
         while not edges.isEmpty():
-            parents = store(_least_neighbours(edges, seed=len(merges)))
+            parents = broadcast_if_small(store(_least_neighbours(edges, seed=len(merges))))
             merges.append(parents)
             other_parents = parents.selectExpr("node as other", "parent as other_parent")
             moved = lookup(lookup(edges, parents, ["node"]), other_parents, ["other"])
@@ -62,16 +65,38 @@ def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
 def nearest_labels(memberships: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per ``node`` with the smallest ``label`` among the nearest labelled nodes, ``hops`` links away.
 
-    Both are null where no label can be reached. The search starts from all labels at once, and each pass
-    handles only the nodes that are still open.
+    Both are null where no label can be reached. The search starts from all labels at once. Memberships are
+    stored once, and a pass covers several hops and writes only the nodes that it reaches for the first time, so
+    components without a label are never written again.
     """
-    state = materialize(lookup(memberships, labels, ["node"]), "label-search")
-    layers = []
-    while not (reached := state.where("label is not null")).isEmpty():
-        layers.append(reached.select("node", "label", F.lit(len(layers)).alias("hops")))
-        waiting = state.where("label is null").drop("label")
-        offered = lookup(waiting, reached.groupBy("group").agg(F.min("label").alias("label")), ["group"], how="inner")
-        taken = offered.groupBy("node").agg(F.min("label").alias("label"))
-        state = materialize(lookup(waiting, taken, ["node"]), "label-search")
-    unreachable = state.select("node", "label", F.lit(None).cast("int").alias("hops"))
-    return reduce(DataFrame.union, layers, unreachable).distinct()
+    spark = memberships.sparkSession
+    members = materialize(lookup(memberships, labels, ["node"]), "memberships")
+    labelled, unlabelled = members.where("label is not null"), members.where("label is null").drop("label")
+    own = members.select("node", "label", F.when(F.col("label").isNotNull(), 0).alias("hops"))
+    folder, recent = new_folder(spark, "reached"), []
+    frontier = labelled
+    for done in count(0, HOPS_PER_PASS):
+        reached = _within_hops(frontier, unlabelled, done)
+        # A pass also walks back, but no further than the two passes before it came.
+        for earlier in recent:
+            reached = reached.join(earlier, "node", "left_anti")
+        reached.write.parquet(f"{folder}/{done}")
+        recent = [*recent[-1:], spark.read.schema(own.schema).parquet(f"{folder}/{done}")]
+        farthest = recent[-1].where(F.col("hops") == done + HOPS_PER_PASS)
+        if farthest.isEmpty():
+            break
+        frontier = unlabelled.join(broadcast_if_small(farthest), "node")
+    everything = own.union(spark.read.schema(own.schema).parquet(f"{folder}/*"))
+    return everything.groupBy("node").agg(F.min("label").alias("label"), F.min("hops").alias("hops"))
+
+
+def _within_hops(frontier: DataFrame, unlabelled: DataFrame, done: int) -> DataFrame:
+    """The nodes within one pass of the frontier's memberships, with ``label`` and ``hops`` on first arrival."""
+    arrivals = []
+    for hops in range(done + 1, done + HOPS_PER_PASS + 1):
+        offers = frontier.groupBy("group").agg(F.min("label").alias("label"))
+        taken = lookup(unlabelled, offers, ["group"], how="inner").groupBy("node").agg(F.min("label").alias("label"))
+        arrivals.append(taken.withColumn("hops", F.lit(hops)))
+        frontier = unlabelled.join(taken, "node")
+    first = reduce(DataFrame.union, arrivals).groupBy("node")
+    return first.agg(F.min_by("label", "hops").alias("label"), F.min("hops").alias("hops"))

@@ -44,10 +44,9 @@ def salted_lookup(rows: DataFrame, table: DataFrame, counts: DataFrame, spread_b
     ``counts`` has one row per key: the key columns, then the key's number of rows. ``table`` has these too.
     """
     *on, count = counts.columns
-    # The square root keeps both the rows per lane and the copies of the table's row small.
-    lanes = f"if(`{count}` > {HOT_ROWS}, ceil(sqrt(`{count}`)), 1)"
     commonest = counts.where(F.col(count) > HOT_ROWS).orderBy(F.desc(count), *on).limit(SALTED_KEYS)
-    hot = F.broadcast(commonest.selectExpr(*on, f"{lanes} as _lanes"))
+    # The square root keeps both the rows per lane and the copies of the table's row small.
+    hot = F.broadcast(commonest.selectExpr(*on, f"ceil(sqrt(`{count}`)) as _lanes"))
     probes = lookup(rows, hot, on).selectExpr("*", f"pmod(xxhash64(`{spread_by}`), coalesce(_lanes, 1)) as _lane")
-    copies = table.selectExpr("*", f"explode(sequence(0, {lanes} - 1)) as _lane")
-    return lookup(probes, copies, [*on, "_lane"]).drop("_lane", "_lanes", count)
+    copies = lookup(table, hot, on).selectExpr("*", "explode(sequence(0, coalesce(_lanes, 1) - 1)) as _lane")
+    return lookup(probes, copies.drop("_lanes"), [*on, "_lane"]).drop("_lane", "_lanes", count)

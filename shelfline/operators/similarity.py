@@ -16,6 +16,8 @@ THRESHOLD = Fraction(3, 4)
 # Up to this many words, a key has at most 67 subsets that are large enough to matter.
 SHORT_WORDS = 11
 
+KEYS_PER_BLOCK = 256
+
 
 def most_similar(queries: DataFrame, candidates: DataFrame) -> DataFrame:
     """The best candidate of the same ``scope`` for each query ``key`` that has one at or above the threshold.
@@ -65,30 +67,55 @@ def _large_subsets(keys: DataFrame) -> DataFrame:
 
 
 def _long_pairs(queries: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Similar keys share one of their rarest words (Chaudhuri, Ganti and Kaushik, ICDE 2006).
+    """The best match of each query among the pairs that have a long key.
 
     Keys of one size that differ only in words which the other side never uses are equally similar to
     everything there. Each such family is joined once, however many near-copies it has.
     """
     family = ["scope", "shared", "size"]
     keys = materialize(_with_shared_words(queries, candidates), "long-keys")
-    asking = keys.where("is_query").select(*family, "key")
     first = F.min(F.struct(F.col("key").alias("matched_key"), "value")).alias("first")
-    offered = keys.where("not is_query").groupBy(*family).agg(first)
-
-    size, is_long = F.col("size"), F.col("size") > SHORT_WORDS
-    rare_word = F.explode(F.slice("shared", 1, F.size("shared") - _least_overlap(size) + 1))
-    partner_is_long = F.explode(F.array_distinct(F.array(F.lit(True), ~is_long)))
-    probes = asking.select(*family).distinct().withColumn("word", rare_word).withColumn("is_long", partner_is_long)
-    index = offered.withColumn("word", rare_word).withColumn("is_long", is_long)
-    index = index.withColumnsRenamed({"shared": "other_shared", "size": "other_size"})
+    grouped = keys.groupBy("is_query", *family).agg(first)
+    families = materialize(grouped.withColumn("id", F.monotonically_increasing_id()), "families")
+    asking, offered = families.where("is_query").drop("first"), families.where("not is_query")
 
+    others = offered.selectExpr("id as other_id", "shared as other_shared", "size as other_size", "first")
+    pairs = lookup(lookup(candidate_pairs(asking, offered), others, ["other_id"]), asking, ["id"])
     overlap = F.size(F.array_intersect("shared", "other_shared"))
-    distance = -overlap / (size + F.col("other_size") - overlap)
-    comparable = F.least("size", "other_size") >= _least_overlap(F.greatest("size", "other_size"))
-    pairs = probes.join(index.hint("merge"), ["scope", "word", "is_long"]).where(comparable)
+    distance = -overlap / (F.col("size") + F.col("other_size") - overlap)
     nearest = pairs.groupBy(*family).agg(F.min(F.struct(distance, "first"))["first"].alias("first"))
-    return lookup(asking, nearest, family, how="inner").select("scope", "key", "first.*")
+    return lookup(keys.where("is_query"), nearest, family, how="inner").select("scope", "key", "first.*")
+
+
+def candidate_pairs(asking: DataFrame, offered: DataFrame) -> DataFrame:
+    """The ``id`` and ``other_id`` of the families that may be similar, one of them long.
+
+    Similar keys share two of their rarest words (Wang, Li and Feng, SIGMOD 2012), and enough words must follow
+    those two in both (Xiao et al., WWW 2008). The holders of a common pair of words are dealt into blocks.
+    """
+    probes, index, token = _word_pairs(asking), _word_pairs(offered), ["pair", "is_long"]
+    probes = probes.withColumn("is_long", F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("is_long")))))
+    blocks = index.groupBy(*token).agg(F.ceil(F.count("*") / KEYS_PER_BLOCK).alias("blocks")).hint("merge")
+    probes = lookup(probes, blocks, token, how="inner").withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
+    index = lookup(index, blocks, token).selectExpr(
+        *token, "pmod(hash(id), blocks) as block", "id as other_id", "size as other_size", "rest as other_rest"
+    )
+    most = 2 + F.least("rest", "other_rest")
+    can_reach = most * THRESHOLD.denominator >= (F.col("size") + F.col("other_size") - most) * THRESHOLD.numerator
+    return probes.join(index.hint("merge"), [*token, "block"]).where(can_reach).select("id", "other_id").distinct()
+
+
+def _word_pairs(families: DataFrame) -> DataFrame:
+    """Each ``pair`` of words that could be a family's first two in common with another, and the ``rest`` after it."""
+    prefix = F.size("shared") - _least_overlap(F.col("size")) + 2
+    seconds = families.withColumn("second", F.explode(F.sequence(F.lit(1), prefix - 1)))
+    return seconds.selectExpr(
+        "id",
+        "size",
+        f"size > {SHORT_WORDS} as is_long",
+        "size(shared) - second - 1 as rest",
+        "explode(transform(slice(shared, 1, second), word -> xxhash64(scope, word, shared[second]))) as pair",
+    )
 
 
 def _with_shared_words(queries: DataFrame, candidates: DataFrame) -> DataFrame:

@@ -1,16 +1,19 @@
 """Properties of the physical plans that decide whether a job still works on a thousand times the data."""
 
+import random
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfline.cleaning.queries import clean_listings, cleaner_with_cache, normalize_prices
-from shelfline.operators import joins
+from shelfline.operators import graph, joins, similarity
 from shelfline.pricing.queries import price_change_events, top_discounts_per_category
 from shelfline.sources.inputs import read_input
 from shelfline.warehouse.queries import metrics_by_each_dimension, metrics_overall
-from tests.support import configured, data_dir, rows_of
+from shelfline.warehouse.staging import read_usable_rows, staging_model
+from tests.support import configured, data_dir, frame, rows_of
 
 # Makes a few thousand rows look large: nothing is broadcast unasked, and a few kilobytes count as skew.
 AS_IF_LARGE = {
@@ -88,3 +91,34 @@ def test_a_table_is_broadcast_only_within_the_size_bound(spark, plan_of, monkeyp
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100)
     assert "Broadcast" not in plan_of(large := joined())
     assert small.first() == large.first()
+
+
+def test_the_staging_model_takes_one_shuffle_that_spreads_a_hot_name(spark, plan_of):
+    rows = read_usable_rows(spark, data_dir("sf0.01")).withColumn("product_name", F.expr("left(product_name, 0)"))
+    assert plan_of(staging_model(rows)).count("Exchange") == 1
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        tasks = [count for _, count in rows_of(staging_model(rows).groupBy(F.spark_partition_id()).count())]
+    assert sum(tasks) > 6 * max(tasks)
+
+
+def test_long_keys_over_a_small_vocabulary_form_few_pairs(spark, monkeypatch):
+    rng, formed = random.Random(0), []
+    keys = [("s", " ".join(f"w{word}" for word in rng.sample(range(300), 14)), "v") for _ in range(4000)]
+
+    def counting(*sides, pairs_of=similarity.candidate_pairs):
+        formed.append((pairs := pairs_of(*sides)).count())
+        return pairs
+
+    monkeypatch.setattr(similarity, "candidate_pairs", counting)
+    queries, candidates = (frame(spark, "scope string, key string, value string", keys[side::2]) for side in (0, 1))
+    assert similarity.most_similar(queries, candidates).isEmpty()
+    assert formed[0] < 0.01 * 2000**2
+
+
+def test_a_label_search_writes_each_reached_node_once(spark, tmp_path):
+    chains = spark.range(400).selectExpr("id div 2 as node", "struct(id div 20, (id + 1) div 2) as `group`")
+    with configured(spark, {"spark.sql.shuffle.partitions": "2"}), patch.object(graph, "new_folder") as new_folder:
+        new_folder.return_value = str(tmp_path)
+        found = graph.nearest_labels(chains, frame(spark, "node long, label string", [(0, "a")]))
+        assert rows_of(found.dropna()) == [(node, "a", node) for node in range(10)]
+    assert spark.read.parquet(f"{tmp_path}/*").count() == 9 and len(list(tmp_path.iterdir())) == 3
