@@ -1,54 +1,63 @@
 """Grouping uncategorized titles into kinds of product.
 
-An Arabic and an English title of one kind share no word, but sellers put them on the same shelves. So
-each title word is profiled by the shelf labels under which it appears anywhere in the listings, and a
-title joins the shelf that its words point to most clearly. Vague shelves such as "New Arrivals" hold a
-small share of every word and attract no title.
+An Arabic and an English title of one kind share no word, but sellers put them on the same shelves. So each title
+word is profiled by the shelf labels under which it appears anywhere in the listings, and a title joins the shelf
+that its words point to. Shelves such as "New Arrivals", which span many categories, are left out first, and labels
+whose titles read alike, such as "Sofas" and its Arabic name, are merged. Titles that no shelf explains are grouped
+by a word that they share and the shelved titles lack, which is how a kind that nobody has a shelf for shows up.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.cleaning.descriptions import distinct_descriptions
 from shelfline.cleaning.registry import Registry
 from shelfline.cleaning.taxonomy import CATEGORY_INPUTS, resolve_categories
-from shelfline.functions.text import fold, is_missing, name_key, normal_form, present, signature
+from shelfline.functions.text import fold, is_missing, name_key, normal_form, present, signature, words
 from shelfline.learning import word_model
+from shelfline.operators.graph import connected_components
 from shelfline.operators.joins import broadcast_if_small, lookup
-from shelfline.sources.workspace import materialize
+from shelfline.sources.workspace import materialize, scratch
 
-# Below this score a title's words point to no shelf.
+# Below this score a title's words point to no shelf, and from the second one on no new word can outweigh them.
 MIN_EVIDENCE = 0.05
+CLEAR_EVIDENCE = 0.5
+
+# A shelf is vague unless this share of its categorized titles is of one category.
+MIN_PURITY = 0.8
+
+_UNITS = "cm|g|gb|gm|inch|kg|l|m|ml|mm|pack|pcs|tb|w|x"
 
 
 def cluster_titles(raw: DataFrame, registry: Registry) -> DataFrame:
     """One row per title of uncategorized listings, with its ``kind`` and that kind's size.
 
     ``kind_source`` is ``taxonomy`` if the kind is a subcategory that only lacks a rule for the title,
-    ``seller_label`` if it is a shelf that the taxonomy lacks, and ``title`` if nothing is known but the
-    title itself, which then groups its sizes and spellings.
+    ``seller_label`` if it is a shelf that the taxonomy lacks, ``word`` if it is a word that several products share,
+    and ``title`` if nothing is known but the title itself, which then groups its sizes and spellings.
     """
-    shelved = materialize(_titles_by_shelf(raw, registry), "shelved-titles")
-    examples = shelved.where("label is not null").select("target_column", "product_name", "label")
-    model = materialize(word_model.train(examples), "shelf-model")
-    open_titles = (
-        shelved.where("uncategorized > 0")
-        .groupBy("target_column", "product_name")
-        .agg(F.sum("uncategorized").alias("listing_rows"))
-    )
-
     subcategories = registry.terms.where("term_kind = 'canonical_subcategory'")
-    listed = subcategories.select(fold("term").alias("prediction"), F.lit(True).alias("listed")).distinct()
-    has_evidence = F.col("score") >= MIN_EVIDENCE
-    source = F.when(has_evidence & F.col("listed"), "taxonomy").when(has_evidence, "seller_label").otherwise("title")
-    members = lookup(word_model.predict(model, open_titles), broadcast_if_small(listed), ["prediction"]).select(
-        F.col("product_name").alias("title"),
-        F.when(has_evidence, F.col("prediction")).otherwise(signature(name_key("product_name"))).alias("kind"),
-        source.alias("kind_source"),
-        F.col("score").alias("evidence"),
-        "listing_rows",
-    )
-    members = materialize(members, "title-kinds")
+    listed = broadcast_if_small(subcategories.select(fold("term").alias("label"), F.expr("true as listed")).distinct())
+    with scratch(raw.sparkSession, "kinds") as store:
+        titles = store(_titles_by_shelf(raw, registry))
+        shelved = store(_on_specific_shelves(titles))
+        synonyms = _synonyms(store(_lookalike_labels(shelved, store(word_model.train(shelved)))), shelved, listed)
+        merged = lookup(shelved, synonyms, ["label"]).withColumn("label", F.coalesce("synonym", "label"))
+        model = store(word_model.train(store(merged.drop("synonym").distinct())))
+        uncategorized = titles.where("uncategorized > 0").groupBy("target_column", "product_name")
+        placed = store(word_model.predict(model, uncategorized.agg(F.sum("uncategorized").alias("listing_rows"))))
+
+        worded = lookup(placed, _telling_words(placed, shelved, registry), ["product_name"])
+        has_evidence = F.col("score") >= MIN_EVIDENCE
+        of_shelf = F.when(has_evidence & F.col("listed"), "taxonomy").when(has_evidence, "seller_label")
+        members = lookup(worded, listed, {"label": "prediction"}).select(
+            F.col("product_name").alias("title"),
+            F.coalesce("word", F.when(has_evidence, F.col("prediction")), _product()).alias("kind"),
+            F.when(F.isnotnull("word"), "word").otherwise(of_shelf.otherwise("title")).alias("kind_source"),
+            F.when(F.isnull("word"), F.col("score")).alias("evidence"),
+            "listing_rows",
+        )
+        members = materialize(members, "title-kinds")
     sizes = members.groupBy("kind").agg(F.count("*").alias("kind_titles"), F.sum("listing_rows").alias("kind_rows"))
     return lookup(members, sizes, ["kind"])
 
@@ -65,4 +74,53 @@ def _titles_by_shelf(raw: DataFrame, registry: Registry) -> DataFrame:
     resolved = resolve_categories(lookup(labelled, registry.brand_noise, ["label"]).drop("label"), registry)
     shelf = F.coalesce(fold("product_subcategory"), F.when(F.isnull("is_noise"), F.col("own_label")))
     keys = F.lit("shelf").alias("target_column"), F.col("title").alias("product_name"), shelf.alias("label")
-    return resolved.groupBy(*keys).agg(F.expr("sum(if(product_category is null, listing_rows, 0)) as uncategorized"))
+    uncategorized = F.expr("sum(if(product_category is null, listing_rows, 0)) as uncategorized")
+    return resolved.groupBy(*keys, "own_label", "product_category", "product_subcategory").agg(uncategorized)
+
+
+def _on_specific_shelves(titles: DataFrame) -> DataFrame:
+    """Titles and their ``label``, without the sellers' labels that mix categories."""
+    tally = titles.dropna(subset=["own_label", "product_category"]).groupBy("own_label", "product_category").count()
+    vague = tally.groupBy("own_label").agg((F.max("count") < MIN_PURITY * F.sum("count")).alias("vague"))
+    specific = lookup(titles, vague, ["own_label"]).where("product_subcategory is not null or vague is not true")
+    return specific.where("label is not null").select("target_column", "product_name", "label").distinct()
+
+
+def _lookalike_labels(shelved: DataFrame, model: DataFrame) -> DataFrame:
+    """Each ``own`` label with the other ``label`` that most of its titles would be given without it."""
+    scores = word_model.label_scores(model, shelved.withColumnRenamed("label", "own"))
+    rivals = scores.where((F.col("label") != F.col("own")) & (F.col("score") >= MIN_EVIDENCE))
+    choices = rivals.groupBy("own", "product_name").agg(F.max(F.struct("score", "label"))["label"].alias("label"))
+    sizes = shelved.groupBy(F.col("label").alias("own")).agg(F.count("*").alias("titles"))
+    tally = lookup(choices.groupBy("own", "label").count(), sizes, ["own"])
+    return tally.where("2 * count > titles").select("own", "label")
+
+
+def _synonyms(lookalikes: DataFrame, shelved: DataFrame, listed: DataFrame) -> DataFrame:
+    """The ``synonym`` that stands for each merged ``label``: the taxonomy's own name, or else the commonest one.
+
+    A label points to one other at most and a listed one to none, so two subcategories are never merged.
+    """
+    links = lookup(lookalikes, listed, {"label": "own"}, how="left_anti")
+    components = connected_components(links.selectExpr("explode(array(own, label)) as node", "own as `group`"))
+    sized = lookup(shelved.groupBy("label").count(), components, {"node": "label"}, how="inner")
+    members = lookup(sized, listed, ["label"])
+    names = members.groupBy("component").agg(F.expr("min(struct(listed is null, -count, label)).label as synonym"))
+    return lookup(members, names, ["component"]).select("label", "synonym")
+
+
+def _telling_words(placed: DataFrame, shelved: DataFrame, registry: Registry) -> DataFrame:
+    """For each title without a clear shelf, the commonest ``word`` that it shares with other such products only."""
+    word = F.explode(words(_product())).alias("word")
+    unexplained = placed.where(F.coalesce("score", F.lit(0)) < CLEAR_EVIDENCE)
+    uses = unexplained.select("product_name", _product().alias("product"), word)
+    shared = uses.groupBy("word").agg(F.count_distinct("product").alias("products")).where("products > 1")
+    brands = registry.terms.where("term_kind like '%brand%'").select(F.col("term").alias("product_name"))
+    known = shelved.select("product_name").union(brands).select(word).distinct()
+    new = lookup(shared.where(~F.col("word").rlike(rf"\p{{N}}|^(?:{_UNITS})$")), known, ["word"], how="left_anti")
+    choices = lookup(uses, new, ["word"], how="inner").groupBy("product_name")
+    return choices.agg(F.max(F.struct("products", F.length("word"), "word"))["word"].alias("word"))
+
+
+def _product() -> Column:
+    return signature(name_key("product_name"))

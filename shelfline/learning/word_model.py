@@ -44,23 +44,23 @@ def predict(model: DataFrame, names: DataFrame) -> DataFrame:
 
     A name without any telling feature gets the target's commonest label and a null score.
     """
-    is_fallback = F.col("feature") == _FALLBACK
-    occurrences = _with_features(names).select(*names.columns, F.explode_outer("features").alias("feature"))
-    # Decimal sums do not depend on the order of adding, so ties fall the same way in every run.
-    winners = (
-        lookup(occurrences, model.where(~is_fallback), _FEATURE)
-        .groupBy(*names.columns, "label")
-        .agg(F.sum(F.col("weight").cast("decimal(8, 7)")).alias("score"))
-        .groupBy(*names.columns)
-        .agg(F.max(F.struct("score", "label")).alias("winner"))
-    )
-    return lookup(winners, model.where(is_fallback).select("target_column", "label"), ["target_column"]).select(
+    winners = label_scores(model, names).groupBy(*names.columns).agg(F.max(F.struct("score", "label")).alias("winner"))
+    fallbacks = model.where(F.col("feature") == _FALLBACK).select("target_column", "label")
+    return lookup(winners, fallbacks, ["target_column"]).select(
         *names.columns,
         F.coalesce("winner.label", "label").alias("prediction"),
         F.col("winner.score").cast("double").alias("score"),
     )
 
 
+def label_scores(model: DataFrame, names: DataFrame) -> DataFrame:
+    """Each row of ``names`` with every ``label`` that its features vote for and that ``score``, or with nulls."""
+    occurrences = _with_features(names).select(*names.columns, F.explode_outer("features").alias("feature"))
+    votes = lookup(occurrences, model.where(F.col("feature") != _FALLBACK), _FEATURE)
+    # Decimal sums do not depend on the order of adding, so ties fall the same way in every run.
+    return votes.groupBy(*names.columns, "label").agg(F.sum(F.col("weight").cast("decimal(8, 7)")).alias("score"))
+
+
 def _features(text: Column) -> Column:
     """The words, and their consonants: Arabic omits most vowels, so these are alike in both scripts."""
     latin = F.translate(F.replace(F.replace(text, F.lit("sh"), F.lit("$")), F.lit("x"), F.lit("ks")), _LETTERS, _SOUNDS)

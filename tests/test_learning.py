@@ -81,6 +81,23 @@ def test_unresolved_titles_of_one_kind_meet_across_languages(spark):
     }
 
 
+def test_vague_shelves_are_no_kinds_and_labels_of_one_kind_are_merged(spark):
+    kettlebells = {"Acme Kettlebell 8 kg": "Shop All", "Zeta Kettlebell": "Clearance", "Iron kettlebell": "Shop All"}
+    sofas = {"Corner sofa": "Sofas", "Velvet sofa": "Sofas", "أريكة زاوية": "Sofas", "أريكة جلد": "Sofas"}
+    sofas |= {"أريكة مخمل": "أريكة", "أريكة كبيرة": "أريكة", "Leather sofa": "أريكة"}
+    sorted_out = [(f"Acme {word}", shelf) for word in ("rice", "soap", "phone") for shelf in ("Shop All", "Clearance")]
+    shelves = [*kettlebells.items(), *sofas.items(), *sorted_out]
+    raw = table_of(spark, "raw_listings", [{"title": title, "product_subcategory": shelf} for title, shelf in shelves])
+    rules = [
+        {"priority": priority, "rule_kind": "category", "regex_pattern": word, "target_value": word}
+        for priority, word in enumerate(("rice", "soap", "phone"))
+    ]
+    kinds = defaultdict(set)
+    for row in cluster_titles(raw, registry_of(spark, taxonomy_rules=rules)).collect():
+        kinds[row.kind, row.kind_source].add(row.title)
+    assert kinds == {("kettlebell", "word"): set(kettlebells), ("sofas", "seller_label"): set(sofas)}
+
+
 def test_proposed_kinds_agree_with_staged_subcategories_that_the_job_never_reads(spark):
     folder = data_dir("sf0.1")
     staged = commonest(read_input(spark, folder, "staged_listings"), ["product_name"], "product_subcategory")
