@@ -41,7 +41,7 @@ def salted_lookup(rows: DataFrame, table: DataFrame, counts: DataFrame, spread_b
     """A left :func:`lookup` that spreads the rows of each hot key over many tasks, by their ``spread_by`` value.
 
     It suits keys whose rows are near-copies: those compress so well that adaptive execution underrates them.
-    ``counts`` has one row per key: the key columns, then the key's number of rows. ``table`` has these too.
+    ``counts`` has one row per key: the key columns, then the key's number of rows.
     """
     *on, count = counts.columns
     commonest = counts.where(F.col(count) > HOT_ROWS).orderBy(F.desc(count), *on).limit(SALTED_KEYS)

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from shelfline.cleaning.steps import UNKNOWN_PRODUCT
 from shelfline.functions.prices import is_positive
 from shelfline.functions.text import name_key
-from shelfline.operators.joins import lookup
 from shelfline.operators.quantiles import exact_median
 from shelfline.operators.ranking import first_per_key, latest_per_key, top_per_key
 from shelfline.pricing.offers import OFFER
@@ -117,7 +116,7 @@ def best_deals(rows: DataFrame, per_category: int = DEALS_PER_CATEGORY) -> DataF
 
 def unit_prices(rows: DataFrame) -> DataFrame:
     """The least, median and greatest price per kilogram, liter or piece of each subcategory and brand."""
-    facts, products = marts.fact_product(rows), marts.dim_product(rows, ["product_subcategory"])
+    facts = marts.facts_with_product(rows, ["product_subcategory"])
     conversions = " ".join(
         f"when '{unit}' then struct('{base}' as base_unit, {quantity} as quantity)"
         for unit, (base, quantity) in BASE_UNITS.items()
@@ -125,7 +124,7 @@ def unit_prices(rows: DataFrame) -> DataFrame:
     measured = facts.withColumn("size", F.expr(f"case product_measuring_unit {conversions} end")).where(
         is_positive("size.quantity") & is_positive("product_current_price")
     )
-    branded = lookup(measured, products, ["product_sk"]).select(
+    branded = measured.select(
         "product_subcategory", F.lower("product_brand").alias("product_brand"), "size.*", "product_current_price"
     )
     keys = ["product_subcategory", "product_brand", "base_unit"]

@@ -10,6 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfline.operators.joins import salted_lookup
 from shelfline.operators.ranking import first_per_key
 from shelfline.schemas import CALENDAR, CLOCK
 
@@ -104,6 +105,12 @@ def fact_product(rows: DataFrame) -> DataFrame:
     return facts_with_seller(rows).drop("product_seller")
 
 
+def facts_with_product(rows: DataFrame, needed: Collection[str]) -> DataFrame:
+    """Every fact with the ``needed`` attributes of its product. The facts of a catalog URL are spread over tasks."""
+    counts = rows.groupBy("product_url").count().selectExpr("md5(product_url) as product_sk", "count")
+    return salted_lookup(fact_product(rows), dim_product(rows, needed), counts, spread_by="time_id")
+
+
 def build_star(rows: DataFrame, needed: Collection[str] | None = None) -> Star:
     """The five marts by name, not yet computed. The dimensions hold at least the ``needed`` attributes."""
     return {

@@ -14,7 +14,6 @@ from shelfline.functions.prices import is_positive
 from shelfline.functions.times import month_of_key
 from shelfline.operators.changes import with_merge_action
 from shelfline.operators.concurrency import in_parallel
-from shelfline.operators.joins import lookup
 from shelfline.schemas import STAGING_SUMMARY
 from shelfline.sources.inputs import read_input
 from shelfline.sources.tables import store
@@ -126,11 +125,10 @@ def daily_metrics_over_spine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The low (5%), median and high (95%) price of each category and month, from mergeable sketches."""
-    rows = read_usable_rows(spark, data_dir)
-    priced = marts.fact_product(rows).where(is_positive("product_current_price"))
+    facts = marts.facts_with_product(read_usable_rows(spark, data_dir), ["product_category"])
     quantiles = F.percentile_approx("product_current_price", [0.05, 0.5, 0.95], QUANTILE_ACCURACY)
     return (
-        lookup(priced, marts.dim_product(rows, ["product_category"]), ["product_sk"])
+        facts.where(is_positive("product_current_price"))
         .groupBy("product_category", month_of_key(F.col("date_id")).alias("month_id"))
         .agg(F.count("*").alias("priced_facts"), quantiles.alias("q"))
         .selectExpr("product_category", "month_id", "priced_facts", "q[0] as p05", "q[1] as p50", "q[2] as p95")
