@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfline.errors import named_step
-from shelfline.operators.joins import broadcast_if_small, lookup
+from shelfline.operators.joins import broadcast_if_small
 from shelfline.schemas import RAW_FIELDS, ddl
 from shelfline.sources.workspace import materialize
 
@@ -54,7 +54,7 @@ def read_deliveries(spark: SparkSession, folder: str, runs: Collection[date] = (
     reader = spark.read.schema(ddl(dict.fromkeys(cells, "string") | _DELIVERY))
     lines = reader.options(**CSV_DIALECT | {"header": "false"}, multiLine="true").csv(folder)
     # One task reads a file from start to end, so its lines get consecutive numbers and its header the lowest.
-    numbered = lines.withColumns({"file": F.col("_metadata.file_name"), "seller": _seller_of_folder()})
+    numbered = lines.withColumns({"file": F.col("_metadata.file_path"), "seller": _seller_of_folder()})
     numbered = numbered.where(F.col("run_date").isin(*runs)) if runs else numbered
     parsed = materialize(numbered.withColumn("line", F.monotonically_increasing_id()), "deliveries")
 
@@ -74,13 +74,16 @@ def read_deliveries(spark: SparkSession, folder: str, runs: Collection[date] = (
     judged = files.withColumns({"bad_file": bad_file, "file_no": F.row_number().over(delivery.orderBy("file"))})
     files = materialize(judged, "delivered-files")
 
-    sound = lookup(parsed, broadcast_if_small(files).where("bad_file is null"), [*_DELIVERY, "file"], how="inner")
-    listings = sound.where("line > header_line").select(
+    # Files do not repeat, but the planner must be shown that, or it takes the join's size for a product.
+    sound = files.where("bad_file is null").select("file", "header_line", "has_ids", "file_no").dropDuplicates(["file"])
+    records = parsed.join(broadcast_if_small(sound), "file").where("line > header_line")
+    listings = records.select(
         F.when(F.col("has_ids"), given_id).otherwise(F.expr(_RECORD_NUMBER)).alias("listing_id"),
         *(F.expr(f"if(has_ids, cell_{place + 1}, cell_{place}) as {name}") for place, name in enumerate(RAW_FIELDS)),
         *_DELIVERY,
     )
-    return Deliveries(listings, sorted(files.where("file = bad_file").select(*_DELIVERY, "file").collect()))
+    rejected = files.where("file = bad_file").selectExpr(*_DELIVERY, "substring_index(file, '/', -1) as file")
+    return Deliveries(listings, sorted(rejected.collect()))
 
 
 @named_step("read")
