@@ -55,15 +55,14 @@ class Passages(NamedTuple):
         """One row of terms per passage."""
         return self.strides[self.halves].reshape(-1, 2 * STRIDE)
 
-    def vectors(self, term_vectors: np.ndarray) -> np.ndarray:
-        """The sum of the term vectors of each passage. Neighbours share the work for their common half."""
-        sums = np.empty((len(self.strides), term_vectors.shape[1]), np.float32)
+    def vectors(self, term_vectors: np.ndarray, chosen: slice = slice(None)) -> np.ndarray:
+        """The sum of the term vectors of each chosen passage. Neighbours share the work for their common half."""
+        needed, halves = np.unique(self.halves[chosen].ravel(), return_inverse=True)
+        sums = np.empty((len(needed), term_vectors.shape[1]), np.float32)
         for first in range(0, len(sums), _ROWS_IN_CACHE):
             some = slice(first, first + _ROWS_IN_CACHE)
-            term_vectors.take(self.strides[some].T, axis=0).sum(axis=0, out=sums[some])
-        vectors = sums[self.halves[:, 0]]
-        vectors += sums[self.halves[:, 1]]
-        return vectors
+            term_vectors.take(self.strides[needed[some]].T, axis=0).sum(axis=0, out=sums[some])
+        return sums[halves[::2]] + sums[halves[1::2]]
 
 
 def terms_of(words: np.ndarray) -> np.ndarray:
