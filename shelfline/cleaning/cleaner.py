@@ -42,8 +42,9 @@ class Cleaner:
         impute: fills the categories and brands that rules leave open; ``None`` switches imputation off.
         row_id: the column that numbers rows in the order of delivery.
         scope: the columns within which repeats of a product are removed.
-        lineage: further columns to keep, such as ``copies`` or ``dedup_value``.
+        lineage: further columns to keep, such as ``copies``, ``dedup_value`` or ``brand_source``.
         totals: aggregates over each group of repeats, to be kept with its survivor.
+        now_column: the column that gives each row a time of its own, in place of the run's.
     """
 
     registry: Registry
@@ -53,11 +54,12 @@ class Cleaner:
     scope: tuple[str, ...] = ("seller", "run_date")
     lineage: tuple[str, ...] = ()
     totals: Totals = field(default_factory=dict)
+    now_column: str | None = None
 
     @property
     def steps(self) -> dict[str, Step]:
         """The 16 steps by name, in the order that defines the result."""
-        registry, settings = self.registry, self.settings
+        registry, settings, now = self.registry, self.settings, self.now_column
         return {
             "standardize": lambda df: steps.standardize(df, registry),
             "prices": steps.repair_prices,
@@ -68,9 +70,9 @@ class Cleaner:
             "brand": lambda df: taxonomy.resolve_brand(df, registry, settings.unicode_labels),
             "impute": self.impute or (lambda df: df),
             "fill_defaults": steps.fill_defaults,
-            "date": lambda df: steps.add_calendar(steps.add_event_time(df, settings), registry, settings),
+            "date": lambda df: steps.add_calendar(steps.add_event_time(df, settings, now), registry, settings),
             "time": steps.add_clock,
-            "drop_temporaries": lambda df: df.drop(*_TEMPORARIES),
+            "drop_temporaries": lambda df: df.drop(*(name for name in _TEMPORARIES if name not in self.lineage)),
             "dedup": lambda df: steps.keep_last_delivered(df, settings, self.scope, self.row_id, self.totals),
             "cast": steps.cast_to_staging,
             "tag": lambda df: steps.tag_platform(df, settings),

@@ -127,11 +127,12 @@ def fill_defaults(listings: DataFrame) -> DataFrame:
     return listings.withColumns(columns | {name: present(name) for name in TAXONOMY_FIELDS})
 
 
-def add_event_time(listings: DataFrame, settings: RunSettings) -> DataFrame:
+def add_event_time(listings: DataFrame, settings: RunSettings, now_column: str | None = None) -> DataFrame:
     """Add ``event_time``, ``time_status`` and ``local_seconds``, the event on the market's wall clock."""
+    now = F.col(now_column) if now_column else settings.now
     return (
         listings.withColumn("event_time", times.parse_instant("scraping_time", settings.scrape_zone))
-        .withColumns(times.event_time_columns(F.col("event_time"), settings.now))
+        .withColumns(times.event_time_columns(F.col("event_time"), now))
         .withColumn("local_seconds", times.local_seconds("event_time", settings.zone))
     )
 

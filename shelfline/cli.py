@@ -17,10 +17,13 @@ from shelfline.functions.redaction import redact_message
 from shelfline.imputation.cache import canonical_values, compact
 from shelfline.imputation.imputer import Imputer, majority_vote
 from shelfline.imputation.remote import RemoteModel, configured_endpoints
+from shelfline.imputation.replay import replaying
 from shelfline.learning.training import learned_from_examples
+from shelfline.plans.backfill import backfill
 from shelfline.plans.batch_load import load_listings
 from shelfline.plans.file_load import load_files
 from shelfline.plans.lake import Lake
+from shelfline.plans.load_export import export_loads
 from shelfline.plans.refresh import BATCH, MODES, STREAMING, Refresh, choose_modes
 from shelfline.plans.reports import REPORTS
 from shelfline.plans.stream_load import load_stream
@@ -29,8 +32,9 @@ from shelfline.quality.suite import freshness
 from shelfline.session import build_session
 from shelfline.settings import Clock, RunSettings
 from shelfline.sources import csv_files, topic
-from shelfline.sources.export import export_news
+from shelfline.sources.export import OutsideTable, export_news
 from shelfline.streaming.runner import drain, run_until_idle
+from shelfline.streaming.star import star_sink
 from shelfline.warehouse import metrics
 from shelfline.warehouse.staging import usable_rows
 
@@ -39,6 +43,7 @@ log = logging.getLogger(__name__)
 Arguments = argparse.Namespace
 
 LOCAL_PREDICTORS = {"majority-vote": majority_vote, "word-model": learned_from_examples}
+PREDICTORS = (*LOCAL_PREDICTORS, "replay", "remote")
 SHOWN_ROWS = 100
 
 
@@ -69,9 +74,9 @@ def _load(args: Arguments, lake: Lake) -> None:
 
 
 def _load_files(args: Arguments, lake: Lake) -> None:
-    """Load CSV files with any header, without imputation, and set aside those that lack needed columns."""
+    """Load CSV files with any header, and set aside those that lack needed columns."""
     files = _of_chosen_runs(csv_files.read_whole_files(lake.spark, _landing(args)), args)
-    load_files(files, lake, Cleaner(Registry.read(lake.spark, args.registry), _settings(args)), args.trace)
+    load_files(files, lake, _cleaner(args, lake), args.trace)
     _show(lake.rejected_files.read())
 
 
@@ -81,6 +86,19 @@ def _stream(args: Arguments, lake: Lake) -> None:
     _show(load_stream(_messages(args, lake), lake, _cleaner(args, lake), run, _clock(args)))
 
 
+def _stream_star(args: Arguments, lake: Lake) -> None:
+    """Keep the live fact table and its dimensions current from the topic."""
+    run = run_until_idle if args.until_idle else drain
+    run(star_sink(_messages(args, lake), lake.folder("live_star"), _cleaner(args, lake)))
+
+
+def _backfill(args: Arguments, lake: Lake) -> None:
+    """Fill the categories and brands that earlier loads left open, from today's rules and prediction cache."""
+    rules = Registry.read(lake.spark, args.registry).rules
+    repaired = backfill(lake.staging, rules, lake.prediction_cache.table.read(), args.unicode_labels)
+    _show(lake.staging.read(repaired).groupBy("load_id").agg(F.count_if("recovered").alias("recovered_rows")))
+
+
 def _build(args: Arguments, lake: Lake) -> None:
     """Rebuild and test the warehouse from the staging table."""
     _show(build_warehouse(lake.staging.read(), lake.folder("warehouse"), _settings(args), args.strict).key_report())
@@ -99,7 +117,8 @@ def _refresh(args: Arguments, lake: Lake) -> None:
 
 def _metrics(args: Arguments, lake: Lake) -> None:
     """Answer a metric request from the marts."""
-    _deliver(metrics.metric_query(lake.star(), args.metric or tuple(metrics.METRICS), args.by, args.grain), args)
+    star = lake.live_star().read() if args.live else lake.star()
+    _deliver(metrics.metric_query(star, args.metric or tuple(metrics.METRICS), args.by, args.grain), args)
 
 
 def _report(args: Arguments, lake: Lake) -> None:
@@ -125,8 +144,15 @@ def _cache(args: Arguments, lake: Lake) -> None:
 
 def _export(args: Arguments, lake: Lake) -> None:
     """Send what is new in the staging table or a warehouse table to an outside database."""
-    now = _settings(args).now
-    export_news(lake.table(args.table), lake.folder("exports"), args.connector, dict(args.option), now, args.replace)
+    outside = OutsideTable(args.table, args.connector, dict(args.option))
+    export_news(lake.table(args.table), outside, lake.folder("exports"), _settings(args).now, args.replace)
+
+
+def _export_loads(args: Arguments, lake: Lake) -> None:
+    """Send the sellers' runs that an outside database lacks, finishing any export that stopped halfway."""
+    outside = OutsideTable("loads", args.connector, dict(args.option))
+    loads = export_loads(lake.staging.read(), outside, lake.folder("exports"), _settings(args).now, args.replace)
+    _show(loads.where("rows_sent > 0"))
 
 
 def _obsolete(args: Arguments, lake: Lake) -> None:
@@ -151,6 +177,8 @@ def _cleaner(args: Arguments, lake: Lake) -> Cleaner:
 def _imputation(args: Arguments, lake: Lake) -> Step | None:
     if args.skip_imputation:
         return None
+    if args.predictor == "replay":
+        return Imputer(lake.prediction_cache, replaying(lake.model_calls.read()))
     if args.predictor != "remote":
         return Imputer(lake.prediction_cache, LOCAL_PREDICTORS.get(args.predictor))
     if not (endpoints := configured_endpoints(lake.spark)):
@@ -222,9 +250,11 @@ def _parser() -> argparse.ArgumentParser:
     cleaning = (_cleaning_arguments, _imputation_arguments)
     load = command("load", _load, *cleaning, _landing_arguments, _trace_arguments)
     load.add_argument("--overwrite", action="store_true", help="replace the whole staging table")
-    command("load-files", _load_files, _cleaning_arguments, _landing_arguments, _trace_arguments)
-    stream = command("stream", _stream, *cleaning, _topic_arguments, _connector_arguments)
-    stream.add_argument("--until-idle", action="store_true", help="run every 3 minutes until idle for 10")
+    command("load-files", _load_files, *cleaning, _landing_arguments, _trace_arguments)
+    for name, run in (("stream", _stream), ("stream-star", _stream_star)):
+        stream = command(name, run, *cleaning, _topic_arguments, _connector_arguments)
+        stream.add_argument("--until-idle", action="store_true", help="run every 3 minutes until idle for 10")
+    command("backfill", _backfill, _registry_arguments)
     command("build", _build, _test_arguments)
 
     sources = (_landing_arguments, _topic_arguments, _connector_arguments)
@@ -237,14 +267,14 @@ def _parser() -> argparse.ArgumentParser:
     request.add_argument("--metric", action="append", choices=metrics.METRICS, help="by default all six")
     request.add_argument("--by", action="append", default=[], choices=metrics.ALL_DIMENSIONS)
     request.add_argument("--grain", choices=metrics.GRAINS)
+    request.add_argument("--live", action="store_true", help="use the marts of stream-star, not of the last build")
     command("report", _report, _output_arguments).add_argument("name", choices=REPORTS)
 
     command("freshness", _freshness)
     command("cache", _cache).add_argument("--add", metavar="PARQUET", help="predictions to add first")
-    export = command("export", _export, _connector_arguments)
+    export = command("export", _export, _export_arguments, _connector_arguments)
     export.add_argument("table", choices=["staging", *KEY_COLUMNS])
-    export.add_argument("--connector", default="jdbc", help="the Spark data source that reaches the database")
-    export.add_argument("--replace", action="store_true", help="truncate the outside table and send all rows")
+    command("export-loads", _export_loads, _export_arguments, _connector_arguments)
     command("obsolete", _obsolete)
     return parser
 
@@ -254,18 +284,22 @@ def _run_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--now", type=_instant, help="a fixed time for the run (ISO, UTC) in place of the clock")
 
 
-def _cleaning_arguments(parser: argparse.ArgumentParser) -> None:
+def _registry_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--registry", required=True, metavar="FOLDER", help="seller profiles, taxonomy and holidays")
+    parser.add_argument("--unicode-labels", action="store_true", help="keep Arabic in category labels and brands")
+
+
+def _cleaning_arguments(parser: argparse.ArgumentParser) -> None:
+    _registry_arguments(parser)
     parser.add_argument("--zone", default=RunSettings.zone, help="the market's time zone")
     parser.add_argument("--platform-seller", default=RunSettings.platform_seller, help="the delivery platform")
     parser.add_argument("--strict-availability", action="store_true", help="always believe words such as sold out")
     parser.add_argument("--keep-rows-without-key", action="store_true", help="do not collapse rows without a URL")
-    parser.add_argument("--unicode-labels", action="store_true", help="keep Arabic in category labels and brands")
 
 
 def _imputation_arguments(parser: argparse.ArgumentParser) -> None:
     choice = parser.add_mutually_exclusive_group()
-    choice.add_argument("--predictor", choices=[*LOCAL_PREDICTORS, "remote"], help="by default only the cache is used")
+    choice.add_argument("--predictor", choices=PREDICTORS, help="by default only the cache is used")
     choice.add_argument("--skip-imputation", action="store_true", help="leave open what the rules leave open")
 
 
@@ -286,6 +320,11 @@ def _topic_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--encoding", choices=topic.ENCODINGS, default="json", help="of the payloads")
 
 
+def _export_arguments(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--connector", default="jdbc", help="the Spark data source that reaches the database")
+    parser.add_argument("--replace", action="store_true", help="truncate the outside table and send all rows")
+
+
 def _connector_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument(
         "--option", action="append", default=[], type=_option, metavar="NAME=VALUE", help="passed to the connector"

@@ -26,7 +26,7 @@ def parse_any_year(text: Column) -> Column:
     return F.when(text.rlike(_WIDE_YEAR_MOMENT), F.concat(text, F.lit("Z"))).try_cast("timestamp")
 
 
-def event_time_columns(scraped_at: Column, now: datetime) -> dict[str, Column]:
+def event_time_columns(scraped_at: Column, now: datetime | Column) -> dict[str, Column]:
     """The scrape's instant, with ``now`` in place of unreadable and future ones, and which case applied."""
     return {
         "event_time": F.least(scraped_at, F.lit(now)),

@@ -1,5 +1,6 @@
 """Loading delivered CSV files whose headers drift. Files that lack needed columns are set aside."""
 
+import logging
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -8,12 +9,16 @@ from pyspark.sql import functions as F
 from shelfline.cleaning.cleaner import Cleaner
 from shelfline.cleaning.registry import Registry
 from shelfline.cleaning.steps import with_profile
+from shelfline.imputation.filling import SOURCE_COLUMNS
 from shelfline.operators.dates import clamp_dates
 from shelfline.plans.diagnosis import tracing_failures
 from shelfline.plans.lake import Lake
 from shelfline.schemas import RAW_FIELDS
 from shelfline.sources import csv_files
 from shelfline.sources.tables import Table
+from shelfline.sources.workspace import scratch
+
+log = logging.getLogger(__name__)
 
 # The condition on a seller's profile under which cleaning cannot do without each column.
 NEEDED_IF = {
@@ -49,10 +54,11 @@ def check_files(files: DataFrame, registry: Registry) -> DataFrame:
 
 
 def load_files(files: DataFrame, lake: Lake, cleaner: Cleaner, search: bool = False) -> None:
-    """Append the accepted files to the staging table, without imputation, and record the others.
+    """Append the accepted files to the staging table. The others are recorded, and named in the log at the end.
 
-    Repeats are removed within each file. Files that are already loaded or recorded are skipped. With
-    ``search``, a failure is traced to its step and seller even if that takes further passes.
+    Repeats are removed within each file. Files that are already loaded or recorded are skipped. If the cleaner
+    imputes, each row is stored with the sources of its categories and brand; a rejected file causes no request.
+    With ``search``, a failure is traced to its step and seller even if that takes further passes.
     """
     staging, rejected = lake.staging, lake.rejected_files
     new_files = files.join(loaded_from_files(staging).select("file_id").distinct(), "file_id", "left_anti")
@@ -63,10 +69,17 @@ def load_files(files: DataFrame, lake: Lake, cleaner: Cleaner, search: bool = Fa
     accepted = headed.where(F.size(_missing_needed(F.col("header"))) == 0)
     lacks_url = ~F.array_contains("header", "product_url")
     records = csv_files.file_records(accepted.select(*_FILE, lacks_url.alias("lacks_url_column"), "csv_text"))
-    file_cleaner = replace(cleaner, impute=None, row_id="record_no", scope=_FILE)
-    with tracing_failures(records, file_cleaner, search):
-        cleaned = clamp_dates(file_cleaner.clean(records), cleaner.settings.now)
-        staging.append(cleaned.withColumn("load_id", F.expr(f"'{_LOAD_PREFIX}' || string(run_date)")))
+    sources = tuple(SOURCE_COLUMNS.values()) if cleaner.impute else ()
+    file_cleaner = replace(cleaner, row_id="record_no", scope=_FILE, lineage=sources)
+    with tracing_failures(records, file_cleaner, search), scratch(lake.spark, "file-load") as store:
+        if not (parsed := store(records)).isEmpty():
+            cleaned = clamp_dates(file_cleaner.clean(parsed), cleaner.settings.now)
+            rows = cleaned.withColumn("load_id", F.expr(f"'{_LOAD_PREFIX}' || string(run_date)"))
+            staging.append(rows.hint("rebalance", "load_id"))
+
+    left_out = new_files.select("file_id").subtract(loaded_from_files(staging).select("file_id").distinct())
+    for file in rejected.read().join(left_out, "file_id", "left_semi").toLocalIterator():
+        log.warning("set aside %s of %r for %s: %s", file.file_name, file.seller, file.run_date, file.status)
 
 
 def _missing_needed(header: Column) -> Column:

@@ -9,6 +9,7 @@ from shelfline.imputation.cache import PredictionCache
 from shelfline.imputation.remote import open_call_log
 from shelfline.sources.folders import Folder
 from shelfline.sources.tables import Table, read_stored
+from shelfline.streaming.star import LiveStar
 from shelfline.warehouse.marts import DIMENSION_KEYS, Star
 from shelfline.warehouse.staging import Staging
 
@@ -63,11 +64,16 @@ class Lake:
         """The five marts of the last warehouse build."""
         return {name: self.warehouse_table(name) for name in (*DIMENSION_KEYS, "fact_product")}
 
+    def live_star(self) -> LiveStar:
+        """The five marts that are kept current from the topic."""
+        return LiveStar(self.spark, self.folder("live_star"))
+
     def obsolete_folders(self) -> list[str]:
         """The replaced versions of all tables, which a retention job may remove."""
         built = Folder(self.spark, self.folder("warehouse")).names()
         warehouse = [Table(self.spark, self.folder(f"warehouse/{name}"), {}) for name in built]
-        tables = (self.staging, self.prediction_cache.table, *warehouse)
+        live = [mart.table for mart in self.live_star().tables.values()]
+        tables = (self.staging, self.prediction_cache.table, *warehouse, *live)
         return sorted(folder for table in tables for folder in table.obsolete_folders())
 
     def folder(self, name: str) -> str:

@@ -4,6 +4,7 @@ They write under ``output_dir``, by default a new folder in the cluster's shared
 on the same ``output_dir`` gives the same result.
 """
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +12,12 @@ from pyspark.sql import functions as F
 
 from shelfline.cleaning.queries import cleaner_with_cache, cleaner_without_cache
 from shelfline.cleaning.registry import Registry
+from shelfline.imputation.filling import SOURCE_COLUMNS
+from shelfline.imputation.imputer import Imputer
+from shelfline.imputation.replay import replaying
 from shelfline.operators.layout import across_cores
 from shelfline.plans import file_load
+from shelfline.plans.backfill import backfill, with_outcome
 from shelfline.plans.lake import Lake
 from shelfline.plans.refresh import BATCH, MODES, STREAMING, Refresh
 from shelfline.plans.warehouse_build import build_warehouse
@@ -24,11 +29,21 @@ from shelfline.sources.topic import decode
 from shelfline.sources.workspace import new_folder
 from shelfline.warehouse.metrics import by_seller_and_month
 
+_OFFER = ("product_url", "product_name", "product_seller")
+_VALUES_AND_SOURCES = (*SOURCE_COLUMNS, *SOURCE_COLUMNS.values())
+
 
 def _lake(spark: SparkSession, output_dir: str | None) -> Lake:
     return Lake(spark, output_dir or new_folder(spark, "lake"))
 
 
+def _lake_with_history(spark: SparkSession, data_dir: str, output_dir: str | None) -> Lake:
+    lake = _lake(spark, output_dir)
+    history = read_input(spark, data_dir, "staged_listings").withColumn("load_id", F.lit("history"))
+    lake.staging.append(history, tag="history")
+    return lake
+
+
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return across_cores(read_input(spark, data_dir, "seller_files"), "file_id")
 
@@ -54,6 +69,33 @@ def batch_load_seller_files(spark: SparkSession, data_dir: str, output_dir: str
     )
 
 
+def batch_load_with_imputation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the acceptable delivered files, filling gaps from the cache and then from the model's logged replies.
+
+    Shows the stored rows with the source of each category and brand. Rejected files are named in the log.
+    """
+    lake = _lake(spark, output_dir)
+    lake.prediction_cache.append(read_input(spark, data_dir, "prediction_cache"), tag="initial")
+    predictor = replaying(across_cores(read_input(spark, data_dir, "model_calls"), "call_id"))
+    cleaner = replace(cleaner_without_cache(spark, data_dir), impute=Imputer(lake.prediction_cache, predictor))
+    file_load.load_files(_files(spark, data_dir), lake, cleaner, search=True)
+    observation = ("product_current_price", "product_old_price", "product_availability", "date_id", "time_id")
+    return file_load.loaded_from_files(lake.staging).select(
+        "file_id", "record_no", "seller", "run_date", *_OFFER, *_VALUES_AND_SOURCES, *observation
+    )
+
+
+def backfill_staging_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fill the gaps in a stored copy of the staging history from today's rules and cache, and show all its rows.
+
+    Each category and brand is ``stored``, filled by ``rule`` or ``cache``, or still ``open``. A row is ``recovered``
+    if it reaches the marts only thanks to the repair.
+    """
+    staging = _lake_with_history(spark, data_dir, output_dir).staging
+    backfill(staging, Registry.read(spark, data_dir).rules, read_input(spark, data_dir, "prediction_cache"))
+    return with_outcome(staging.read()).select(*_OFFER, "date_id", "time_id", *_VALUES_AND_SOURCES, "recovered")
+
+
 def warehouse_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild and test the seven warehouse tables from the staging history, and report their rows and keys."""
     staged = read_input(spark, data_dir, "staged_listings")
@@ -62,9 +104,7 @@ def warehouse_build(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def weekly_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the raw listings and the topic to the staging history, rebuild, and give the metrics per seller and month."""
-    lake = _lake(spark, output_dir)
-    history = read_input(spark, data_dir, "staged_listings").withColumn("load_id", F.lit("history"))
-    lake.staging.append(history, tag="history")
+    lake = _lake_with_history(spark, data_dir, output_dir)
     sources = {
         BATCH: lambda: read_input(spark, data_dir, "raw_listings"),
         STREAMING: lambda: decode(stream_input(spark, data_dir, "listing_messages")),

@@ -3,10 +3,11 @@
 import hashlib
 import logging
 from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import datetime
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.operators.dates import clamp_dates
 from shelfline.operators.joins import lookup
@@ -18,31 +19,47 @@ log = logging.getLogger(__name__)
 _PLACE_ENDINGS = ("url", "path", "database", "schema", "table")
 
 
-def export_table(
-    rows: DataFrame, table: str, connector: str, options: Mapping[str, str], now: datetime, replace: bool = False
-) -> None:
-    """Write ``rows`` from the executors through a Spark connector such as ``jdbc``.
+@dataclass(frozen=True)
+class OutsideTable:
+    """A table that the executors reach through a Spark connector such as ``jdbc``."""
 
-    The table is created if absent. With ``replace`` it is truncated first, which keeps its grants. Names
-    are upper-cased, so that SQL needs no quotes around them, and unstorable dates become ``now``.
-    """
-    storable = clamp_dates(rows, now).toDF(*(name.upper() for name in rows.columns))
-    settings = {"dbtable": table.upper(), "truncate": "true"} | dict(options)
-    storable.write.format(connector).options(**settings).mode("overwrite" if replace else "append").save()
+    name: str
+    connector: str
+    options: Mapping[str, str] = field(repr=False)
+
+    @property
+    def identity(self) -> str:
+        """A name that is the same for every export to this place, whoever signs in."""
+        options = {key.lower(): value for key, value in self.options.items()}
+        place = sorted(option for option in options.items() if option[0].endswith(_PLACE_ENDINGS))
+        return f"{self.name}-{hashlib.sha256(repr((self.connector, place)).encode()).hexdigest()[:16]}"
+
+    def write(self, rows: DataFrame, now: datetime, replace: bool = False) -> None:
+        """Append ``rows``, or with ``replace`` truncate the table first, which keeps its grants.
+
+        The table is created if absent. Names are upper-cased, so that SQL needs no quotes around them, and
+        unstorable dates become ``now``.
+        """
+        storable = clamp_dates(rows, now).toDF(*map(str.upper, rows.columns))
+        storable.write.options(**self._settings).save(format=self.connector, mode="overwrite" if replace else "append")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The stored rows under lower-case names."""
+        rows = spark.read.options(**self._settings).load(format=self.connector)
+        return rows.toDF(*map(str.lower, rows.columns))
+
+    @property
+    def _settings(self) -> dict[str, str]:
+        return {"dbtable": self.name.upper(), "truncate": "true"} | dict(self.options)
 
 
-def export_news(
-    source: Table, ledgers: str, connector: str, options: Mapping[str, str], now: datetime, replace: bool = False
-) -> None:
+def export_news(source: Table, outside: OutsideTable, ledgers: str, now: datetime, replace: bool = False) -> None:
     """Send only the rows that earlier exports to the same place have not, or with ``replace`` all of them anew.
 
     A table under ``ledgers`` notes which folders of ``source`` were sent, once the connector has taken them. An
     append cannot take back rows that were replaced since, so these are reported, as a reason for ``replace``.
     """
-    name = source.path.rpartition("/")[2]
-    place = sorted((key.lower(), value) for key, value in options.items() if key.lower().endswith(_PLACE_ENDINGS))
-    digest = hashlib.sha256(repr((connector, place)).encode()).hexdigest()[:16]
-    ledger = Table(source.spark, f"{ledgers}/{name}-{digest}", {"folder": "string"})
+    name, ledger = outside.name, Table(source.spark, f"{ledgers}/{outside.identity}", {"folder": "string"})
     sent = set() if replace else {source.path + row.folder for row in ledger.read().collect()}
     current = set(source.current_folders())
     if current == sent and not replace:
@@ -53,6 +70,6 @@ def export_news(
         if stale := lookup(replaced, rows, content, how="left_anti").count():
             log.warning("%d exported rows of %s were replaced since; they stay until it is sent anew", stale, name)
         rows = lookup(rows, replaced, content, how="left_anti")
-    export_table(rows, name, connector, options, now, replace)
+    outside.write(rows, now, replace)
     folders = pa.array([folder.removeprefix(source.path) for folder in current], pa.string())
     ledger.overwrite(source.spark.createDataFrame(pa.table({"folder": folders})))

@@ -12,7 +12,7 @@ from shelfline.schemas import STAGING_SUMMARY
 from shelfline.sources.inputs import stream_input
 from shelfline.sources.topic import decode
 from shelfline.sources.workspace import output_path
-from shelfline.streaming import ingest, monitors, offers
+from shelfline.streaming import ingest, monitors, offers, star
 from shelfline.streaming.runner import Sink, drain
 from shelfline.warehouse.staging import Staging
 
@@ -46,6 +46,13 @@ def stream_silver_load(spark: SparkSession, data_dir: str, output_dir: str | Non
     return rows.selectExpr("message_id", *ingest.SLOT, *STAGING_SUMMARY)
 
 
+def stream_star_schema(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep the five marts current from the binary topic, and show each fact with its product's name and category."""
+    decoded = decode(stream_input(spark, data_dir, "avro_messages"), "avro")
+    folder = output_path(spark, output_dir, "live_star")
+    return _drained(star.star_sink(decoded, folder, cleaner_with_cache(spark, data_dir)))
+
+
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each message once, although producers resend some of them."""
     folder = output_path(spark, output_dir, "first_deliveries")

@@ -111,6 +111,12 @@ def facts_with_product(rows: DataFrame, needed: Collection[str]) -> DataFrame:
     return salted_lookup(fact_product(rows), dim_product(rows, needed), counts, spread_by="time_id")
 
 
+def with_product(star: Star, attributes: Sequence[str]) -> DataFrame:
+    """Like :func:`facts_with_product`, for marts that are already built."""
+    facts, products = star["fact_product"], star["dim_product"].select("product_sk", *attributes)
+    return salted_lookup(facts, products, facts.groupBy("product_sk").count(), spread_by="time_id")
+
+
 def build_star(rows: DataFrame, needed: Collection[str] | None = None) -> Star:
     """The five marts by name, not yet computed. The dimensions hold at least the ``needed`` attributes."""
     return {

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.operators.layout import by_folder
-from shelfline.operators.ranking import first_per_key
+from shelfline.operators.ranking import Totals, first_per_key
 from shelfline.schemas import STAGING
 from shelfline.sources.tables import Table
 from shelfline.warehouse.marts import MEASURES, MOMENT, PRODUCT_ATTRIBUTES, facts_with_seller, latest_products
@@ -40,6 +40,12 @@ def open_facts(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, columns | {"first_load": "int"}, partition_by="date_id")
 
 
+def first_facts(rivals: DataFrame, totals: Totals | None = None) -> DataFrame:
+    """Among facts that still have their seller's name, the one per grain that a rebuild would keep."""
+    in_tie_order = (*FACT_KEY, "product_seller", *MEASURES, "fact_id", "seller_sk", *(totals or ()))
+    return first_per_key(rivals.select(*in_tie_order), FACT_KEY, totals=totals)
+
+
 def merge_facts(facts: Table, rows: DataFrame, load_no: int) -> None:
     """Merge usable staging rows into the stored facts, reading and rewriting only the dates that they touch.
 
@@ -48,7 +54,5 @@ def merge_facts(facts: Table, rows: DataFrame, load_no: int) -> None:
     merged = facts_with_seller(rows).withColumn("first_load", F.lit(load_no))
     if facts.partitions():
         touched = {str(row.date_id) for row in rows.select("date_id").distinct().collect()}
-        in_tie_order = (*FACT_KEY, "product_seller", *MEASURES, "fact_id", "seller_sk", "first_load")
-        rivals = merged.unionByName(facts.read(touched)).select(*in_tie_order)
-        merged = first_per_key(rivals, FACT_KEY, totals={"first_load": F.min("first_load")})
+        merged = first_facts(merged.unionByName(facts.read(touched)), {"first_load": F.min("first_load")})
     facts.overwrite_partitions(by_folder(merged, ["date_id"], "fact_id"))

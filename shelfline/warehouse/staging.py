@@ -13,7 +13,7 @@ from shelfline.sources.folders import Folder
 from shelfline.sources.inputs import read_input
 from shelfline.sources.tables import Buckets, Table
 
-# Where a row came from. Each kind of load fills the columns that apply to it.
+# Where a row and its categories and brand came from. Each job fills the columns that apply to it.
 LINEAGE = {
     "listing_id": "bigint",
     "file_id": "bigint",
@@ -24,6 +24,10 @@ LINEAGE = {
     "slot_start": "timestamp",
     "dedup_value": "string",
     "copies": "bigint",
+    "category_source": "string",
+    "subcategory_source": "string",
+    "brand_source": "string",
+    "recovered": "boolean",
     "load_id": "string",
 }
 
@@ -45,6 +49,10 @@ class Staging(Table):
         """The days that were streamed since the whole table was last replaced."""
         return Buckets(self.spark, f"{self._streams}/since={self.generation()}", self.columns, self.partition_by)
 
+    def parts(self) -> list[Table]:
+        """The table of the batch loads and those of the streamed days, for a job that rewrites loads where they lie."""
+        return [Table(self.spark, self.path, self.columns, self.partition_by), *self.streamed().tables()]
+
     def current_folders(self) -> list[str]:
         return super().current_folders() + self.streamed().current_folders()
 

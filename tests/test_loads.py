@@ -1,5 +1,6 @@
 """The batch loads, the warehouse build and the refresh: reruns, failures and what they report."""
 
+import json
 from dataclasses import replace
 from datetime import date, timedelta
 from pathlib import Path
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfline.cleaning.cleaner import Cleaner
 from shelfline.errors import BadDeliveryError, ComputationError, DataTestError, NothingLoadedError
 from shelfline.imputation.imputer import Imputer
+from shelfline.imputation.replay import replaying
 from shelfline.plans.batch_load import load_listings
 from shelfline.plans.file_load import load_files
 from shelfline.plans.lake import Lake
@@ -148,6 +150,43 @@ def test_files_are_loaded_or_rejected_once(spark, lake, cleaner):
     ]
 
 
+def test_files_are_imputed_from_logged_replies_and_a_rerun_changes_nothing(spark, lake, cleaner, caplog):
+    def call(number, days_ago, *answers):
+        reply = json.dumps([{"input_key": name, "predicted_value": value} for name, value in answers])
+        called_at = SNAPSHOT.now - timedelta(days=days_ago)
+        return {"call_id": number, "called_at": called_at, "target_column": "product_category", "response_text": reply}
+
+    # The model's replies are made up for this test.
+    calls = [
+        call(1, 1, ("tea", "toys"), ("TEA 100 g", "Beverages"), ("tea", None), ("gum", "n/a")),
+        call(2, 5, ("tea", "older"), ("soap", "care"), ("milk", "dairy"), ("salt", "spices")),
+    ]
+    header = "title,product_old_price,product_availability,product_current_price"
+    texts = ["\n".join([header, "Rice", "Tea 2 kg", "Soap", "Gum", "Salt"]), "title\nMilk"]
+    files = [
+        {"file_id": number, "seller": "shop", "run_date": WEEK_1, "file_name": f"{number}.csv", "csv_text": text}
+        for number, text in enumerate(texts)
+    ]
+    cache, cached = lake.prediction_cache, [("product_category", "soap", None), ("product_category", "salt", "food")]
+    cache.append(frame(spark, ddl(PREDICTION_CACHE), cached))
+    imputing = replace(cleaner, impute=Imputer(cache, replaying(table_of(spark, "model_calls", calls))))
+
+    load_files(table_of(spark, "seller_files", files), lake, imputing)
+    assert rows_of(lake.staging.read().select("product_name", "product_category", "category_source")) == [
+        ("Gum", None, "predicted"),
+        ("Rice", "groceries", "rule"),
+        ("Salt", "food", "cache"),
+        ("Soap", None, "default"),
+        ("Tea 2 kg", "Beverages", "predicted"),
+    ]
+    assert rows_of(cache.read().select("input_key")) == [("Gum",), ("Tea 2 kg",), ("salt",), ("soap",)]
+    assert "set aside 1.csv of 'shop'" in caplog.text and "0.csv" not in caplog.text
+
+    written = lake.staging.current_folders(), cache.table.current_folders()
+    load_files(table_of(spark, "seller_files", files), lake, imputing)
+    assert (lake.staging.current_folders(), cache.table.current_folders()) == written
+
+
 def test_a_strict_build_stores_its_tables_and_names_the_failed_tests(spark, lake, odd_dir):
     with pytest.raises(DataTestError) as failure:
         build_warehouse(read_input(spark, odd_dir, "staged_listings"), lake.folder("warehouse"), SNAPSHOT, strict=True)

@@ -9,7 +9,7 @@ from pyspark.errors import SparkRuntimeException
 
 from shelfline.errors import MissingTableError
 from shelfline.settings import SNAPSHOT
-from shelfline.sources.export import export_news, export_table
+from shelfline.sources.export import OutsideTable, export_news
 from shelfline.sources.tables import Buckets, Table, read_stored, store
 from shelfline.sources.workspace import materialize, scratch, shared_folder
 from shelfline.streaming.upserts import BatchLog, UpsertTable
@@ -99,7 +99,7 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 def test_exports_have_upper_case_names_and_storable_dates(spark, tmp_path):
     rows = spark.sql("select 'a' as seller, date'12026-01-01' as scrape_date")
-    export_table(rows, "staging", "parquet", {"path": str(tmp_path)}, SNAPSHOT.now)
+    OutsideTable("staging", "parquet", {"path": str(tmp_path)}).write(rows, SNAPSHOT.now)
     assert spark.read.parquet(str(tmp_path)).first().asDict() == {"SELLER": "a", "SCRAPE_DATE": date(2027, 1, 4)}
 
 
@@ -107,7 +107,8 @@ def test_exporting_again_sends_only_what_is_new(spark, rows, tmp_path, caplog):
     table, outside = Table(spark, f"{tmp_path}/prices", COLUMNS, partition_by="run"), f"{tmp_path}/outside"
 
     def export(replace=False):
-        export_news(table, f"{tmp_path}/ledgers", "parquet", {"path": outside}, SNAPSHOT.now, replace)
+        prices = OutsideTable("prices", "parquet", {"path": outside})
+        export_news(table, prices, f"{tmp_path}/ledgers", SNAPSHOT.now, replace)
         return [price for (price,) in rows_of(spark.read.parquet(outside).select("price"))]
 
     table.append(rows(("r1", "a", 1), ("r1", "b", 2)))
