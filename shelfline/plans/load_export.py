@@ -72,7 +72,10 @@ def _with_progress(rows: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def _of_loads(rows: DataFrame, loads: DataFrame) -> DataFrame:
-    return lookup(rows, broadcast_if_small(loads.select(*LOAD)), LOAD, how="left_semi")
+    """The rows of those loads. Naming their days lets the scan, or the database, skip all other runs."""
+    days = [row.run_date for row in loads.select("run_date").distinct().collect()]
+    of_days = rows.where(F.col("run_date").isin(days))
+    return lookup(of_days, broadcast_if_small(loads.select(*LOAD)), LOAD, how="left_semi")
 
 
 def _not_arrived(rows: DataFrame, loads: DataFrame, outside: OutsideTable, now: datetime) -> DataFrame:

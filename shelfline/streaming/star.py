@@ -18,7 +18,7 @@ from shelfline.sources.topic import usable
 from shelfline.sources.workspace import scratch
 from shelfline.streaming.ingest import SLOT_SECONDS
 from shelfline.streaming.runner import Sink, resumable, reusable
-from shelfline.streaming.upserts import BatchLog, WinnersTable
+from shelfline.streaming.upserts import BatchLog
 from shelfline.warehouse import marts, merges
 from shelfline.warehouse.staging import is_usable
 
@@ -45,7 +45,7 @@ class LiveStar:
         for name, build in _BUILDERS.items():
             choose, partition_by = (merges.first_facts, "date_id") if name == "fact_product" else (build, None)
             table = OwnTable(spark, f"{folder}/{name}", dict(build(no_rows).dtypes), partition_by)
-            self.tables[name] = WinnersTable(table, choose)
+            self.tables[name] = merges.WinnersTable(table, choose)
 
     def add(self, rows: DataFrame) -> None:
         """Add usable staging rows, which are read five times. Dimensions go first, so no fact lacks its rows there."""

@@ -71,37 +71,6 @@ class UpsertTable:
         return rows.selectExpr(*self.table.columns)
 
 
-@dataclass(frozen=True)
-class WinnersTable:
-    """The rows that ``choose`` picks among all that were ever added. Rivals must share a partition.
-
-    Adding only appends. A read chooses anew in the partitions that have several writes, and takes the others as
-    they are. Once a partition has more than ``max_pending`` writes, that choice is stored.
-    """
-
-    table: Table
-    choose: Callable[[DataFrame], DataFrame]
-    max_pending: int = 40
-
-    def add(self, rows: DataFrame) -> None:
-        """``rows`` must hold no rivals of each other."""
-        self.table.append(self._gathered(rows))
-        if any(len(folders) > self.max_pending for folders in self.table.folders_by_partition()):
-            replace = self.table.overwrite_partitions if self.table.partition_by else self.table.overwrite
-            replace(self._gathered(self.choose(self._rows(pending=True))))
-
-    def read(self) -> DataFrame:
-        """The current winners."""
-        return self._rows(pending=False).unionByName(self.choose(self._rows(pending=True)))
-
-    def _rows(self, pending: bool) -> DataFrame:
-        partitions = (folders for folders in self.table.folders_by_partition() if (len(folders) > 1) == pending)
-        return self.table.scan([folder for folders in partitions for folder in folders])
-
-    def _gathered(self, rows: DataFrame) -> DataFrame:
-        return rows.hint("rebalance", self.table.partition_by) if self.table.partition_by else rows
-
-
 def aggregate_sink(aggregates: DataFrame, keys: Sequence[str], folder: str) -> Sink:
     """Keep the table of a streaming aggregation current, writing only the groups that a batch changed."""
     spark, columns = aggregates.sparkSession, dict(aggregates.dtypes, batch_id="bigint")

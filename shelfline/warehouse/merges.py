@@ -4,6 +4,9 @@ Both merges apply the rule of the full build to the stored winners and the new r
 minimum, so loads may come in any order, in pieces or twice, and the result equals a rebuild.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,19 +18,54 @@ from shelfline.warehouse.marts import MEASURES, MOMENT, PRODUCT_ATTRIBUTES, fact
 
 FACT_KEY = ("product_sk", *MOMENT)
 
+# A weekly load names many of the products, so a reader should not have to put many loads together.
+_PENDING_PRODUCT_LOADS = 8
+
+
+@dataclass(frozen=True)
+class WinnersTable:
+    """The rows that ``choose`` picks among all that were ever added. Rivals must share a partition.
+
+    Adding only appends. A read chooses anew in the partitions that have several writes, and takes the others as
+    they are. Once a partition has more than ``max_pending`` writes, that choice is stored.
+    """
+
+    table: Table
+    choose: Callable[[DataFrame], DataFrame]
+    max_pending: int = 40
+
+    def add(self, rows: DataFrame) -> None:
+        """``rows`` must hold no rivals of each other."""
+        self.table.append(self._gathered(rows))
+        if any(len(folders) > self.max_pending for folders in self.table.folders_by_partition()):
+            replace = self.table.overwrite_partitions if self.table.partition_by else self.table.overwrite
+            replace(self._gathered(self.choose(self._rows(pending=True))))
+
+    def read(self) -> DataFrame:
+        """The current winners."""
+        return self._rows(pending=False).unionByName(self.choose(self._rows(pending=True)))
+
+    def _rows(self, pending: bool) -> DataFrame:
+        partitions = (folders for folders in self.table.folders_by_partition() if (len(folders) > 1) == pending)
+        return self.table.scan([folder for folders in partitions for folder in folders])
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", self.table.partition_by) if self.table.partition_by else rows
+
 
 def _typed(*names: str) -> dict[str, str]:
     return {name: STAGING.get(name, "string") for name in names}
 
 
-def open_products(spark: SparkSession, path: str) -> Table:
+def open_products(spark: SparkSession, path: str) -> WinnersTable:
     """The stored product dimension. It keeps each row's moment, so that a late scrape can be told from a new one."""
-    return Table(spark, path, _typed("product_sk", *PRODUCT_ATTRIBUTES, *MOMENT))
+    table = Table(spark, path, _typed("product_sk", *PRODUCT_ATTRIBUTES, *MOMENT))
+    return WinnersTable(table, latest_products, _PENDING_PRODUCT_LOADS)
 
 
-def upsert_products(products: Table, rows: DataFrame) -> None:
-    """Merge usable staging rows into the stored product dimension."""
-    products.overwrite(latest_products(rows.unionByName(products.read(), allowMissingColumns=True)))
+def upsert_products(products: WinnersTable, rows: DataFrame) -> None:
+    """Merge usable staging rows into the stored product dimension, as a rule writing only the products in them."""
+    products.add(latest_products(rows))
 
 
 def open_facts(spark: SparkSession, path: str) -> Table:

@@ -65,7 +65,7 @@ def _newly_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_product_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the history's product dimension, merge the newly cleaned listings in, and show what each row did."""
     products = merges.open_products(spark, output_path(spark, output_dir, "merged_products"))
-    products.overwrite(marts.latest_products(read_usable_rows(spark, data_dir)))
+    products.table.overwrite(marts.latest_products(read_usable_rows(spark, data_dir)))
     before = products.read().drop(*marts.MOMENT)
     merges.upsert_products(products, _newly_cleaned(spark, data_dir))
     return with_merge_action(products.read().drop(*marts.MOMENT), before, ["product_url"])

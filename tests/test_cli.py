@@ -6,7 +6,7 @@ from shelfline.cli import main
 from shelfline.plans.lake import Lake
 from shelfline.schemas import STAGING_SUMMARY
 from shelfline.sources.inputs import read_input
-from tests.support import by_definition, deliver, rows_of
+from tests.support import by_definition, deliver, folder_of, rows_of
 
 
 @pytest.fixture
@@ -67,6 +67,23 @@ def test_reports_read_the_lakes_staging_table(spark, run, lake, odd_dir, tmp_pat
     assert rows_of(spark.read.parquet(f"{tmp_path}/saved")) == rows_of(by_definition("stockout_spells", odd_dir))
 
 
+def test_live_marts_answer_metric_requests(spark, run, lake, odd_dir, tmp_path):
+    assert run("stream-star", "--registry", odd_dir, "--message-folder", f"{odd_dir}/listing_messages.parquet") == 0
+    assert run("metrics", "--live", "--by", "season", "--by", "product_brand", "--save", tmp_path / "saved") == 0
+    counted = spark.read.parquet(f"{tmp_path}/saved").groupBy().sum("fact_rows").first()[0]
+    assert counted == lake.live_star().read()["fact_product"].count() > 0
+
+
+def test_a_load_is_repaired_and_then_exported_once(spark, run, lake, tmp_path):
+    rule = {"priority": 1, "rule_kind": "category", "regex_pattern": "rice", "target_value": "groceries"}
+    names = "'run' as load_id", "'shop' as seller", "'shop' as product_seller", "'Rice' as product_name"
+    lake.staging.append(spark.range(1).selectExpr(*names, "date'2027-01-04' as run_date"))
+    assert run("backfill", "--registry", folder_of(tmp_path, taxonomy_rules=[rule])) == 0
+    for _ in range(2):
+        assert run("export-loads", "--connector", "parquet", "--option", f"path={tmp_path}/outside") == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/outside").select("PRODUCT_CATEGORY")) == [("groceries",)]
+
+
 def test_failed_jobs_exit_with_1(run, odd_dir, tmp_path, caplog):
     assert run("load", "--registry", odd_dir, "--landing", tmp_path) == 1
     assert run("metrics") == 1

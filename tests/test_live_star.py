@@ -18,8 +18,8 @@ from shelfline.sources.topic import decode
 from shelfline.streaming.queries import stream_star_schema
 from shelfline.streaming.runner import drain
 from shelfline.streaming.star import LiveStar, live_rows, star_sink
-from shelfline.streaming.upserts import WinnersTable
 from shelfline.warehouse import marts
+from shelfline.warehouse.merges import WinnersTable
 from tests.support import assert_same_table, data_dir, frame, registry_of, rows_of, run_in_duckdb
 from tests.test_streaming import Topic, message
 

@@ -30,6 +30,11 @@ def test_products_merged_in_pieces_equal_a_rebuild(spark, usable, odd_dir, tmp_p
         merges.upsert_products(products, piece)
     assert_same_table(products.read().drop(*marts.MOMENT), by_definition("dim_product", odd_dir))
 
+    earlier = products.table.current_folders()
+    merges.upsert_products(products, usable.limit(1))
+    newest, *others = products.table.current_folders()
+    assert (products.table.scan([newest]).count(), others) == (1, earlier)
+
 
 def test_facts_merged_in_pieces_equal_a_rebuild_and_other_dates_keep_their_files(spark, usable, tmp_path):
     crowded = usable.withColumns({"date_id": F.expr("20260101 + abs(date_id) % 4"), "time_id": F.expr("time_id % 3")})
