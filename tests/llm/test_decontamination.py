@@ -2,12 +2,13 @@
 
 import random
 from functools import cache
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from shelfline.llm import queries
+from shelfline.llm import decontamination, queries
 from shelfline.llm.decontamination import Retrieval, common_subsequence, mark_contaminated
 from shelfline.llm.latent_space import TERMS, cut_passages, inverse_frequencies, term_vectors, terms_of
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose, sample_rows, with_clashing_columns
@@ -81,6 +82,31 @@ def test_a_loose_paraphrase_counts_only_with_the_answer(spark):
     assert leaks_of(mark_contaminated(docs, benchmark)) == {(0, 7), (4, 7)}
 
 
+def test_an_excerpt_of_a_long_item_is_a_leak_but_a_shared_phrase_is_not(spark):
+    items = [prose(400, n).split() for n in range(60)]
+    excerpts = [item[5 * n :][: 32 + n % 20] for n, item in enumerate(items)]
+    too_short = [item[5 * n :][:31] for n, item in enumerate(items)]
+    shuffled = [random.Random(0).sample(item[:50], 50) for item in items]
+    texts = [planted(f"quote {' '.join(words)} unquote", n) for n, words in enumerate(excerpts + too_short + shuffled)]
+    benchmark = frame(spark, BENCHMARK, enumerate(map(" ".join, items)))
+    marked = mark_contaminated(documents(spark, enumerate(texts)), benchmark)
+    assert leaks_of(marked) == {(n, n) for n in range(60)}
+    assert marked.where("contaminated and not overlap between 0.01 and 0.25").isEmpty()
+
+
+def test_one_scan_searches_several_blocks_and_finds_the_same(spark):
+    items = [prose(40, n) for n in range(30)]
+    docs = documents(spark, enumerate([*map(planted, items, range(30)), prose(5000, 99)]))
+    scanned = []
+    for blocks_per_scan in (1, 2):
+        retrieval = Retrieval(rank=32, block_bytes=2500, blocks_per_scan=blocks_per_scan)
+        with patch.object(decontamination, "_search", wraps=decontamination._search) as search:
+            marked = mark_contaminated(docs, frame(spark, BENCHMARK, enumerate(items)), retrieval)
+        assert leaks_of(marked) == {(n, n) for n in range(30)}
+        scanned.append([len(call.args[1]) for call in search.call_args_list])
+    assert scanned == [[1, 1, 1], [2, 1]]
+
+
 def test_odd_documents_and_odd_items(spark):
     long_item, last_words = prose(400, 150), " ".join(prose(400, 199).split()[-15:])
     items = [(1, None), (2, ""), (3, "One"), (4, prose(30, 5)), (4, prose(30, 5)), (None, prose(90, 7))]
