@@ -12,7 +12,6 @@ those is installed, this is the only module to change.
 """
 
 import uuid
-from collections import defaultdict
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from functools import cached_property, lru_cache
 from typing import NamedTuple, Self
@@ -93,13 +92,6 @@ class Table:
         """The values of the partition column, as text."""
         return set(map(_partition_value, self.current_folders()))
 
-    def folders_by_partition(self) -> list[list[str]]:
-        """The :meth:`current_folders` of each partition. A table without partitions counts as one."""
-        groups = defaultdict(list)
-        for folder in self.current_folders():
-            groups[self.partition_by and _partition_value(folder)].append(folder)
-        return list(groups.values())
-
     def writes_since_overwrite(self) -> int:
         """How many writes a read has to put together."""
         return len(list(self._current_writes()))

@@ -13,7 +13,7 @@ from shelfline.cleaning.cleaner import Cleaner
 from shelfline.functions.times import slot_start
 from shelfline.operators.concurrency import for_each
 from shelfline.schemas import STAGING
-from shelfline.sources.tables import Buckets, OwnTable, empty_table
+from shelfline.sources.tables import Buckets, OwnTable, Table, empty_table
 from shelfline.sources.topic import usable
 from shelfline.sources.workspace import scratch
 from shelfline.streaming.ingest import SLOT_SECONDS
@@ -22,40 +22,47 @@ from shelfline.streaming.upserts import BatchLog
 from shelfline.warehouse import marts, merges
 from shelfline.warehouse.staging import is_usable
 
-# Facts are stored with their seller and products with their moment, which decide against later rows.
-_BUILDERS = {
+_DIMENSIONS = {
     "dim_product": marts.latest_products,
     "dim_seller": marts.dim_seller,
     "dim_date": marts.dim_date,
     "dim_time": marts.dim_time,
-    "fact_product": marts.facts_with_seller,
 }
+# Facts are stored with their seller and products with their moment, which decide against later rows.
 _TIE_BREAKERS = {"dim_product": marts.MOMENT, "fact_product": ("product_seller",)}
 
 _UNDECODABLE = {"message_id": "bigint", "seller": "string", "broker_time": "timestamp", "rejected_payload": "binary"}
 
 
 class LiveStar:
-    """The five marts under ``folder`` as they were when this was opened, with what was added through it since."""
+    """The five marts under ``folder``, to which only one job at a time may add."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark, self.tables = spark, {}
-        self.undecodable = BatchLog(Buckets(spark, f"{folder}/undecodable", _UNDECODABLE))
         no_rows = empty_table(spark, STAGING)
-        for name, build in _BUILDERS.items():
-            choose, partition_by = (merges.first_facts, "date_id") if name == "fact_product" else (build, None)
-            table = OwnTable(spark, f"{folder}/{name}", dict(build(no_rows).dtypes), partition_by)
-            self.tables[name] = merges.WinnersTable(table, choose)
+        days = Buckets(spark, f"{folder}/fact_product", dict(marts.facts_with_seller(no_rows).dtypes))
+        self.spark, self._folder, self._facts = spark, folder, merges.DailyWinners(days, merges.first_facts)
+        self._columns = {name: dict(build(no_rows).dtypes) for name, build in _DIMENSIONS.items()}
+        self._own_dimensions = self._dimensions(OwnTable)
+        self.undecodable = BatchLog(Buckets(spark, f"{folder}/undecodable", _UNDECODABLE))
 
     def add(self, rows: DataFrame) -> None:
         """Add usable staging rows, which are read five times. Dimensions go first, so no fact lacks its rows there."""
-        for names in (marts.DIMENSION_KEYS, ["fact_product"]):
-            for_each(self.spark, names, lambda name: self.tables[name].add(_BUILDERS[name](rows)))
+        for_each(self.spark, _DIMENSIONS, lambda name: self._own_dimensions[name].add(_DIMENSIONS[name](rows)))
+        self._facts.add(marts.facts_with_seller(rows))
 
     def read(self) -> marts.Star:
-        """The marts by name, with the columns of a rebuild."""
-        facts_first = reversed(self.tables.items())
-        return {name: table.read().drop(*_TIE_BREAKERS.get(name, ())) for name, table in facts_first}
+        """The marts by name as they are now, with the columns of a rebuild."""
+        facts_first = {"fact_product": self._facts} | self._dimensions(Table)
+        return {name: mart.read().drop(*_TIE_BREAKERS.get(name, ())) for name, mart in facts_first.items()}
+
+    def obsolete_folders(self) -> list[str]:
+        """The writes that were folded into later ones."""
+        tables = [*self._facts.days.tables(), *(mart.table for mart in self._dimensions(Table).values())]
+        return [folder for table in tables for folder in table.obsolete_folders()]
+
+    def _dimensions(self, kind: type[Table]) -> dict[str, merges.WinnersTable]:
+        tables = {name: kind(self.spark, f"{self._folder}/{name}", columns) for name, columns in self._columns.items()}
+        return {name: merges.WinnersTable(table, _DIMENSIONS[name]) for name, table in tables.items()}
 
 
 def live_rows(decoded: DataFrame, cleaner: Cleaner) -> DataFrame:

@@ -10,10 +10,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfline.operators.concurrency import for_each
 from shelfline.operators.layout import by_folder
 from shelfline.operators.ranking import Totals, first_per_key
 from shelfline.schemas import STAGING
-from shelfline.sources.tables import Table
+from shelfline.sources.tables import Buckets, Table
+from shelfline.sources.workspace import scratch
 from shelfline.warehouse.marts import MEASURES, MOMENT, PRODUCT_ATTRIBUTES, facts_with_seller, latest_products
 
 FACT_KEY = ("product_sk", *MOMENT)
@@ -24,10 +26,10 @@ _PENDING_PRODUCT_LOADS = 8
 
 @dataclass(frozen=True)
 class WinnersTable:
-    """The rows that ``choose`` picks among all that were ever added. Rivals must share a partition.
+    """The rows that ``choose`` picks among all that were ever added.
 
-    Adding only appends. A read chooses anew in the partitions that have several writes, and takes the others as
-    they are. Once a partition has more than ``max_pending`` writes, that choice is stored.
+    Adding only appends, and a read chooses anew if there are several writes. Once there are more than
+    ``max_pending``, that choice is stored.
     """
 
     table: Table
@@ -36,21 +38,52 @@ class WinnersTable:
 
     def add(self, rows: DataFrame) -> None:
         """``rows`` must hold no rivals of each other."""
-        self.table.append(self._gathered(rows))
-        if any(len(folders) > self.max_pending for folders in self.table.folders_by_partition()):
-            replace = self.table.overwrite_partitions if self.table.partition_by else self.table.overwrite
-            replace(self._gathered(self.choose(self._rows(pending=True))))
+        self.table.append(rows)
+        self.fold(self.max_pending)
+
+    def fold(self, above: int = 1) -> None:
+        """Store the winners as one write, if there are more writes than that."""
+        if self.table.writes_since_overwrite() > above:
+            self.table.overwrite(self.read())
 
     def read(self) -> DataFrame:
         """The current winners."""
-        return self._rows(pending=False).unionByName(self.choose(self._rows(pending=True)))
+        rows = self.table.scan(writes := self.table.current_folders())
+        return self.choose(rows).select(*rows.columns) if len(writes) > 1 else rows
+
+
+@dataclass(frozen=True)
+class DailyWinners:
+    """A :class:`WinnersTable` for each ``date_id``, which rivals must share and which is never null.
+
+    Adding opens only the days that it has rows for, so its cost does not grow with the history. The other days are
+    folded once a new one begins. A read therefore shuffles only the few days that were added to since.
+    """
 
-    def _rows(self, pending: bool) -> DataFrame:
-        partitions = (folders for folders in self.table.folders_by_partition() if (len(folders) > 1) == pending)
-        return self.table.scan([folder for folders in partitions for folder in folders])
+    days: Buckets
+    choose: Callable[[DataFrame], DataFrame]
+    max_pending: int = 40
+
+    def add(self, rows: DataFrame) -> None:
+        """``rows`` must hold no rivals of each other."""
+        spark, day = rows.sparkSession, F.col("date_id")
+        with scratch(spark, "daily-winners") as store:
+            stored = store(rows.sortWithinPartitions(day))
+            tables = {date_id: self.days.table(str(date_id)) for (date_id,) in stored.select(day).distinct().collect()}
+            if tables and not tables[max(tables)].current_folders():
+                for_each(spark, self.days.tables(), lambda table: self._winners(table).fold())
+            for_each(spark, tables, lambda date_id: self._winners(tables[date_id]).add(stored.where(day == date_id)))
 
-    def _gathered(self, rows: DataFrame) -> DataFrame:
-        return rows.hint("rebalance", self.table.partition_by) if self.table.partition_by else rows
+    def read(self) -> DataFrame:
+        """The current winners of all days."""
+        settled, pending = [], []
+        for table in self.days.tables():
+            writes = table.current_folders()
+            (pending if len(writes) > 1 else settled).extend(writes)
+        return self.days.scan(settled).unionByName(self.choose(self.days.scan(pending)))
+
+    def _winners(self, table: Table) -> WinnersTable:
+        return WinnersTable(table, self.choose, self.max_pending)
 
 
 def _typed(*names: str) -> dict[str, str]:

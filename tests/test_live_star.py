@@ -12,14 +12,15 @@ from shelfline.cleaning.queries import cleaner_with_cache
 from shelfline.definitions import SqlDefinitions
 from shelfline.operators.ranking import first_per_key
 from shelfline.settings import SNAPSHOT
+from shelfline.sources.folders import Folder
 from shelfline.sources.inputs import read_input, stream_input
-from shelfline.sources.tables import Table
+from shelfline.sources.tables import Buckets
 from shelfline.sources.topic import decode
 from shelfline.streaming.queries import stream_star_schema
 from shelfline.streaming.runner import drain
 from shelfline.streaming.star import LiveStar, live_rows, star_sink
 from shelfline.warehouse import marts
-from shelfline.warehouse.merges import WinnersTable
+from shelfline.warehouse.merges import DailyWinners
 from tests.support import assert_same_table, data_dir, frame, registry_of, rows_of, run_in_duckdb
 from tests.test_streaming import Topic, message
 
@@ -54,13 +55,11 @@ def test_the_clock_moves_with_the_topic_and_a_failed_batch_is_done_again(spark,
         fields = {"title": title, "product_url": "u", "product_current_price": str(number), "scraping_time": time}
         return message(number, arrival, **fields)
 
-    def add_dimensions_only(table, rows):
-        if table.table.partition_by:
-            raise OSError("disk full")
-        add(table, rows)
+    def refuse_facts(table, rows):
+        raise OSError("disk full")
 
     rule = {"priority": 1, "rule_kind": "category", "regex_pattern": "rice", "target_value": "groceries"}
-    cleaner, add = Cleaner(registry_of(spark, taxonomy_rules=[rule]), replace(SNAPSHOT, zone="UTC")), WinnersTable.add
+    cleaner = Cleaner(registry_of(spark, taxonomy_rules=[rule]), replace(SNAPSHOT, zone="UTC"))
     scrapes = [
         scrape(1, 1, "Rice", "2027-02-01 00:00:30"),
         scrape(2, 4, "Rice", "soon"),
@@ -72,7 +71,7 @@ def test_the_clock_moves_with_the_topic_and_a_failed_batch_is_done_again(spark,
     # This payload is cut off on purpose.
     topic.offer([*scrapes, message(7) | {"payload": '{"title": "Ri'}])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="disk full"):
-        patch.setattr(WinnersTable, "add", add_dimensions_only)
+        patch.setattr(DailyWinners, "add", refuse_facts)
         feed(spark, topic, cleaner)
 
     star = feed(spark, topic, cleaner)
@@ -91,12 +90,24 @@ def test_the_binary_topic_gives_the_facts_of_a_batch_build(spark):
     assert not streamed.isEmpty()
 
 
-def test_only_partitions_with_several_writes_are_folded(spark, tmp_path):
-    table = Table(spark, str(tmp_path), {"day": "int", "price": "int"}, partition_by="day")
-    cheapest = WinnersTable(table, lambda rows: first_per_key(rows, ["day"]), max_pending=2)
-    seen = []
-    for prices in ([(1, 9), (2, 5)], [(2, 3)], [(2, 4)]):
-        cheapest.add(frame(spark, "day int, price int", prices))
-        seen.append((rows_of(cheapest.read()), len(table.current_folders())))
-    assert seen == [([(1, 9), (2, 5)], 2), ([(1, 9), (2, 3)], 3), ([(1, 9), (2, 3)], 2)]
-    assert "version=00000001" in min(table.current_folders())
+def cheapest_per_day(spark, folder):
+    days = Buckets(spark, str(folder), {"date_id": "int", "price": "int"})
+    return DailyWinners(days, lambda rows: first_per_key(rows, ["date_id"]), max_pending=2)
+
+
+def test_a_day_is_folded_when_it_has_many_writes_or_a_new_one_begins(spark, tmp_path):
+    cheapest, seen = cheapest_per_day(spark, tmp_path), []
+    for prices in ([(1, 9), (2, 5)], [(2, 3)], [(2, 4)], [(2, 2)], [], [(7, 1)]):
+        cheapest.add(frame(spark, "date_id int, price int", prices))
+        seen.append((rows_of(cheapest.read()), len(cheapest.days.current_folders())))
+    assert seen[:3] == [([(1, 9), (2, 5)], 2), ([(1, 9), (2, 3)], 3), ([(1, 9), (2, 3)], 2)]
+    assert seen[3:] == [([(1, 9), (2, 2)], 3), ([(1, 9), (2, 2)], 3), ([(1, 9), (2, 2), (7, 1)], 3)]
+    assert "version=00000001" in min(cheapest.days.current_folders())
+
+
+def test_a_restarted_job_lists_only_the_day_that_it_adds_to(spark, tmp_path, monkeypatch):
+    cheapest_per_day(spark, tmp_path).add(frame(spark, "date_id int, price int", [(day, 5) for day in range(6)]))
+    listed, list_folder = [], Folder.names
+    monkeypatch.setattr(Folder, "names", lambda *folder: listed.extend(names := list_folder(*folder)) or names)
+    cheapest_per_day(spark, tmp_path).add(frame(spark, "date_id int, price int", [(5, 4)]))
+    assert sorted(name[:16] for name in set(listed) if "=" in name) == ["version=00000001", "version=00000002"]
