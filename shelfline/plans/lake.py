@@ -2,11 +2,13 @@
 
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.imputation.cache import PredictionCache
 from shelfline.imputation.remote import open_call_log
+from shelfline.sources.export import exported_folders
 from shelfline.sources.folders import Folder
 from shelfline.sources.tables import Table, read_stored
 from shelfline.streaming.star import LiveStar
@@ -69,12 +71,18 @@ class Lake:
         return LiveStar(self.spark, self.folder("live_star"))
 
     def obsolete_folders(self) -> list[str]:
-        """The replaced versions of all tables, which a retention job may remove."""
+        """The replaced versions of all tables, which a retention job may remove.
+
+        A version that was exported is listed only after the next export, which compares it with its successor.
+        """
         built = Folder(self.spark, self.folder("warehouse")).names()
-        warehouse = [Table(self.spark, self.folder(f"warehouse/{name}"), {}) for name in built]
-        live = [mart.table for mart in self.live_star().tables.values()]
-        tables = (self.staging, self.prediction_cache.table, *warehouse, *live)
-        return sorted(folder for table in tables for folder in table.obsolete_folders())
+        warehouse = {name: Table(self.spark, self.folder(f"warehouse/{name}"), {}) for name in built}
+        folders = [*self.prediction_cache.table.obsolete_folders(), *self.live_star().obsolete_folders()]
+        for name, table in {"staging": self.staging, **warehouse}.items():
+            sent = exported_folders(table, name, self.folder("exports"))
+            needed = {parent for folder in sent for parent in accumulate(folder.split("/"), "{}/{}".format)}
+            folders += set(table.obsolete_folders()) - needed
+        return sorted(folders)
 
     def folder(self, name: str) -> str:
         """The path of a table, or of a streaming job's progress."""

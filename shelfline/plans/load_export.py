@@ -80,7 +80,4 @@ def _of_loads(rows: DataFrame, loads: DataFrame) -> DataFrame:
 
 def _not_arrived(rows: DataFrame, loads: DataFrame, outside: OutsideTable, now: datetime) -> DataFrame:
     """The rows of those loads that the outside table lacks. A repeated row counts as often as it is missing."""
-    # Appending no rows creates the table, in case the earlier export stopped before that.
-    outside.write(rows.limit(0), now)
-    arrived = outside.read(rows.sparkSession).select(*(F.col(name).cast(kind) for name, kind in rows.dtypes))
-    return rows.exceptAll(_of_loads(arrived, loads))
+    return rows.exceptAll(_of_loads(outside.arrived(rows, now), loads))

@@ -2,15 +2,17 @@
 
 import hashlib
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfline.operators.dates import clamp_dates
 from shelfline.operators.joins import lookup
+from shelfline.sources.folders import Folder
 from shelfline.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -18,6 +20,9 @@ log = logging.getLogger(__name__)
 # The options, of any connector, that say where the rows go rather than how or as whom.
 _PLACE_ENDINGS = ("url", "path", "database", "schema", "table")
 
+# A ledger lists the folders that were sent, relative to their table. A null stands for an export under way.
+_LEDGER = {"folder": "string"}
+
 
 @dataclass(frozen=True)
 class OutsideTable:
@@ -48,6 +53,12 @@ class OutsideTable:
         rows = spark.read.options(**self._settings).load(format=self.connector)
         return rows.toDF(*map(str.lower, rows.columns))
 
+    def arrived(self, like: DataFrame, now: datetime) -> DataFrame:
+        """The stored rows with the columns and types of ``like``, after an export that may have stopped anywhere."""
+        # Appending no rows creates the table, in case that export stopped before it did.
+        self.write(like.limit(0), now)
+        return self.read(like.sparkSession).select(*(F.col(name).cast(kind) for name, kind in like.dtypes))
+
     @property
     def _settings(self) -> dict[str, str]:
         return {"dbtable": self.name.upper(), "truncate": "true"} | dict(self.options)
@@ -58,18 +69,49 @@ def export_news(source: Table, outside: OutsideTable, ledgers: str, now: datetim
 
     A table under ``ledgers`` notes which folders of ``source`` were sent, once the connector has taken them. An
     append cannot take back rows that were replaced since, so these are reported, as a reason for ``replace``.
+
+    The outside table is read only where the ledger cannot tell what it holds: after an export that stopped
+    halfway, or if folders that were sent have been removed.
     """
-    name, ledger = outside.name, Table(source.spark, f"{ledgers}/{outside.identity}", {"folder": "string"})
-    sent = set() if replace else {source.path + row.folder for row in ledger.read().collect()}
+    spark, ledger = source.spark, Table(source.spark, f"{ledgers}/{outside.identity}", _LEDGER)
+    sent, stopped = (set(), False) if replace else _progress(ledger, source)
     current = set(source.current_folders())
-    if current == sent and not replace:
+    if current == sent and not (replace or stopped):
         return
-    rows = source.scan(sorted(current - sent))
-    if sent - current:
-        replaced, content = source.scan(sorted(sent - current)), [c for c in source.columns if c != source.partition_by]
+    rows, content = source.scan(sorted(current - sent)), [c for c in source.columns if c != source.partition_by]
+    if stopped or not all(Folder(spark, folder).names() for folder in sent - current):
+        log.warning("the ledger cannot tell what was sent of %s, so all its rows are compared", outside.name)
+        everything = clamp_dates(source.scan(sorted(current)), now)
+        rows = _lacking(everything, outside.arrived(everything, now), content)
+    elif sent - current:
+        replaced = source.scan(sorted(sent - current))
         if stale := lookup(replaced, rows, content, how="left_anti").count():
-            log.warning("%d exported rows of %s were replaced since; they stay until it is sent anew", stale, name)
+            log.warning("%d exported rows of %s were replaced; they stay until it is sent anew", stale, outside.name)
         rows = lookup(rows, replaced, content, how="left_anti")
+    ledger.append(_entries(spark, [None]))
     outside.write(rows, now, replace)
-    folders = pa.array([folder.removeprefix(source.path) for folder in current], pa.string())
-    ledger.overwrite(source.spark.createDataFrame(pa.table({"folder": folders})))
+    ledger.overwrite(_entries(spark, (folder.removeprefix(source.path) for folder in current)))
+
+
+def exported_folders(source: Table, name: str, ledgers: str) -> set[str]:
+    """The folders of ``source`` that were last sent under that name, to any place. The next export may read them."""
+    places = [place for place in Folder(source.spark, ledgers).names() if place.rpartition("-")[0] == name]
+    return set().union(*(_progress(Table(source.spark, f"{ledgers}/{place}", _LEDGER), source)[0] for place in places))
+
+
+def _progress(ledger: Table, source: Table) -> tuple[set[str], bool]:
+    """The folders that were sent, and whether a later export was begun but not finished."""
+    noted = {row.folder for row in ledger.read().collect()}
+    return {source.path + folder for folder in noted - {None}}, None in noted
+
+
+def _entries(spark: SparkSession, folders: Iterable[str | None]) -> DataFrame:
+    return spark.createDataFrame(pa.table({"folder": pa.array(folders, pa.string())}))
+
+
+def _lacking(rows: DataFrame, arrived: DataFrame, content: Sequence[str]) -> DataFrame:
+    """The rows whose ``content`` has not arrived, a repeated one as often as it is missing."""
+    signed = rows.withColumn("_due", F.lit(1)).union(arrived.withColumn("_due", F.lit(-1)))
+    others = [F.max_by(name, "_due").alias(name) for name in rows.columns if name not in content]
+    due = signed.groupBy(*content).agg(F.sum("_due").alias("_copies"), *others).where("_copies > 0")
+    return due.selectExpr("*", "explode(sequence(1, _copies)) as _copy").select(*rows.columns)

@@ -1,5 +1,6 @@
 """Stored tables, the shared working folder and exports."""
 
+import shutil
 from datetime import date
 from pathlib import Path
 from unittest.mock import Mock
@@ -8,6 +9,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from shelfline.errors import MissingTableError
+from shelfline.plans.lake import Lake
 from shelfline.settings import SNAPSHOT
 from shelfline.sources.export import OutsideTable, export_news
 from shelfline.sources.tables import Buckets, Table, read_stored, store
@@ -119,6 +121,47 @@ def test_exporting_again_sends_only_what_is_new(spark, rows, tmp_path, caplog):
     assert export(replace=True) == [2, 3, 4]
 
 
+@pytest.mark.parametrize("replace", [False, True])
+@pytest.mark.parametrize("taken", [0, 1, 9])
+def test_an_export_that_stopped_is_finished_without_doubles(spark, table, rows, tmp_path, monkeypatch, taken, replace):
+    outside, write = OutsideTable("prices", "parquet", {"path": f"{tmp_path}/outside"}), OutsideTable.write
+
+    def break_off(self, outgoing, *arguments):
+        write(self, outgoing.sort("price").limit(taken), *arguments)
+        raise ConnectionError
+
+    table.append(rows(("r1", "a", 1)))
+    export_news(table, outside, f"{tmp_path}/ledgers", SNAPSHOT.now)
+    table.append(rows(("r2", "a", 2), ("r2", "a", 2), ("r2", None, None)))
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(OutsideTable, "write", break_off)
+        export_news(table, outside, f"{tmp_path}/ledgers", SNAPSHOT.now, replace)
+    for _ in range(2):
+        export_news(table, outside, f"{tmp_path}/ledgers", SNAPSHOT.now)
+        assert rows_of(outside.read(spark)) == rows_of(table.read())
+
+
+def test_retention_spares_exported_versions_and_an_export_survives_their_loss(spark, rows, tmp_path):
+    lake, outside = Lake(spark, str(tmp_path)), OutsideTable("prices", "parquet", {"path": f"{tmp_path}/outside"})
+
+    def build(*prices):
+        store(rows(*(("r1", "a", price) for price in prices)), lake.folder("warehouse/prices"))
+        return lake.table("prices").current_folders()
+
+    def export():
+        export_news(lake.table("prices"), outside, lake.folder("exports"), SNAPSHOT.now)
+        return [price for (price,) in rows_of(outside.read(spark).select("price"))]
+
+    first = build(1)
+    assert export() == [1]
+    (second,) = build(1, 2)
+    assert lake.obsolete_folders() == []
+    assert export() == [1, 2] and lake.obsolete_folders() == first
+    build(1, 2, 3)
+    shutil.rmtree(second)
+    assert export() == [1, 2, 3]
+
+
 def test_a_batch_is_logged_once_and_full_buckets_are_folded(spark, rows, tmp_path):
     log = BatchLog(Buckets(spark, str(tmp_path), COLUMNS), batches_per_bucket=2)
     for batch_id in (0, 1, 1, 2, 2, 3, 4):
