@@ -35,6 +35,7 @@ _RESEND_LANES = 64
 
 # A day that is over is folded into one write if reading it would take more than these.
 _WRITES_PER_PAST_DAY = 4
+_DAY = timedelta(days=1)
 
 
 def bronze_sink(decoded: DataFrame, folder: str, file_format: str = "parquet") -> Sink:
@@ -103,15 +104,24 @@ def _time_of_batch(times: Folder, batch_id: int, clock: Clock) -> datetime:
 
 
 def _store_days(cleaned: DataFrame, spans: Mapping[date, tuple[int, int]], days: Buckets) -> None:
-    """Merge a batch into each of its days, given their first and last slots, and fold the day that it leaves behind."""
+    """Merge a batch into each of its days, given their first and last slots, and fold the days it leaves behind."""
+    if not any(days.table(str(day)).writes_since_overwrite() for day in (min(spans), min(spans) - _DAY)):
+        # The topic was silent for a day or more, so the day that is over has to be looked up.
+        for latest in sorted(days.tables(), key=lambda table: table.path)[-1:]:
+            _fold(latest)
     with scratch(cleaned.sparkSession, "micro-batch") as store:
         rows = store(cleaned)
         for_each(cleaned.sparkSession, spans, lambda day: _merge_slots(rows, *spans[day], days.table(str(day))))
-    for day in spans:
-        if (past := days.table(str(day - timedelta(days=1)))).writes_since_overwrite() > _WRITES_PER_PAST_DAY:
-            hour = F.unix_seconds("slot_start") - F.pmod(F.unix_seconds("slot_start"), F.lit(3600))
-            by_hour = past.read().withColumn("load_id", _load_id(hour, hour + 3600 - SLOT_SECONDS, "folded"))
-            past.overwrite(by_hour.hint("rebalance", "load_id"))
+    for day in {*spans, *(day - _DAY for day in spans)} - {max(spans)}:
+        _fold(days.table(str(day)))
+
+
+def _fold(past: Table) -> None:
+    """Rewrite a day that is over as one write with a load per hour, unless it has only a few."""
+    if past.writes_since_overwrite() > _WRITES_PER_PAST_DAY:
+        hour = F.unix_seconds("slot_start") - F.pmod(F.unix_seconds("slot_start"), F.lit(3600))
+        by_hour = past.read().withColumn("load_id", _load_id(hour, hour + 3600 - SLOT_SECONDS, "folded"))
+        past.overwrite(by_hour.hint("rebalance", "load_id"))
 
 
 def _merge_slots(batch: DataFrame, first: int, last: int, day: Table) -> None:

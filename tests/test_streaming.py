@@ -189,6 +189,16 @@ def test_messages_out_of_order_are_reported_to_the_reader_of_alerts(spark, topic
     assert rows_of(late.select("message_id")) == [(2,)] and "1 messages out of order" in caplog.text
 
 
+def test_the_last_day_before_a_silent_week_is_folded(spark, topic, monkeypatch):
+    lake, cleaner = Lake(spark, topic.output_dir), Cleaner(registry_of(spark), SNAPSHOT)
+    monkeypatch.setattr(ingest, "_WRITES_PER_PAST_DAY", 1)
+    for number, seconds in enumerate([0, 3600, 7 * 86400]):
+        topic.offer([message(number, seconds, product_url="u")])
+        drain(ingest.silver_sink(decoded_topic(spark, topic), lake.folder("silver"), lake.staging, cleaner))
+    assert [day.writes_since_overwrite() for day in lake.staging.streamed().tables()] == [1, 1]
+    assert rows_of(lake.staging.read().select("message_id")) == [(0,), (1,), (2,)]
+
+
 def test_the_cost_of_a_batch_does_not_grow_with_the_history(spark, topic, monkeypatch):
     lake, cleaner, listed = Lake(spark, topic.output_dir), Cleaner(registry_of(spark), SNAPSHOT), []
     list_folder = Folder.names
