@@ -9,6 +9,7 @@ import urllib.error
 import urllib.request
 from collections import Counter
 from collections.abc import Callable, Sequence
+from http.client import HTTPException
 from typing import NamedTuple
 
 TIMEOUT_SECONDS = 60
@@ -83,9 +84,9 @@ class Failover:
         """Note the failure, and rest or give up the endpoint as it demands."""
         status, body, retry_after = _details(error)
         self._last_error = f"{endpoint.model}: {error} {body}".rstrip()
-        if status in _BAD_REQUEST or not isinstance(error, OSError):
-            return False
         wait = asked_wait(retry_after, self._last_error)
+        if status in _BAD_REQUEST or (wait is None and not isinstance(error, OSError | HTTPException)):
+            return False
         is_spent = _DAILY_QUOTA.search(self._last_error) if wait is None else wait > DAILY_QUOTA_WAIT_SECONDS
         if status in _NO_ACCESS or is_spent:
             self.usable.remove(endpoint)

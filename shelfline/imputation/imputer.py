@@ -1,6 +1,7 @@
 """Imputation with a predictor in the loop."""
 
 import logging
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import accumulate
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.redaction import redact_message
 from shelfline.imputation.cache import ENTRY, KEY, PredictionCache, compact, with_cache_key
+from shelfline.imputation.chat import DAILY_QUOTA_WAIT_SECONDS, asked_wait
 from shelfline.imputation.filling import entries_for, fill_from_predictions, target_values, unseen_titles
 from shelfline.imputation.requests import REQUEST_SIZE, assign_requests, pack_requests, unpack_requests
 from shelfline.operators.joins import lookup
@@ -47,7 +49,8 @@ class Imputer:
     """A cleaning step that asks ``predictor`` about unseen names, caches its answers and fills the gaps.
 
     Answers are cached after each wave of requests, so a job that stops pays for one wave again at most. If the
-    predictor raises, the wave is halved until the failing requests stand alone. Only their names get the defaults,
+    predictor raises an error that names a wait, the requests are sent again after it, up to ``attempts`` times in
+    all. Otherwise the wave is halved until the failing requests stand alone. Only their names get the defaults,
     to be asked about again in the next run. A failure of storage or of the cluster fails the step. Without a
     predictor, only the cache is used.
     """
@@ -56,6 +59,7 @@ class Imputer:
     predictor: Predictor | None = majority_vote
     request_size: int = REQUEST_SIZE
     compact_afterwards: bool = False
+    attempts: int = 3
 
     def __call__(self, descriptions: DataFrame) -> DataFrame:
         table, fresh = self.cache.table, None
@@ -88,7 +92,7 @@ class Imputer:
         if wave < total:
             requests = store(requests.sort("target_column", "request_no"))
 
-        def send(numbers: range) -> None:
+        def send(numbers: range, attempt: int = 1) -> None:
             chosen = requests.where((earlier + F.col("request_no") - 1).between(numbers[0], numbers[-1]))
             names = unseen.select(*KEY, "title")
             if len(numbers) < total:
@@ -98,12 +102,14 @@ class Imputer:
             except Exception as error:
                 if not _is_raised_by_predictor(error):
                     raise
-                failure = redact_message(str(error))
+                failure, throttled = redact_message(str(error)), _wait_as_asked(error)
             else:
                 if not answers.isEmpty():
                     self.cache.append(answers, guessed=self._guesses)
                 return
-            if len(numbers) == 1:
+            if throttled and attempt < self.attempts:
+                send(numbers, attempt + 1)
+            elif len(numbers) == 1:
                 log.error("request %d of %d failed, so its names get the defaults: %s", numbers.stop, total, failure)
             else:
                 send(numbers[: len(numbers) // 2])
@@ -124,6 +130,15 @@ def _filed(answers: DataFrame, names: DataFrame) -> DataFrame:
     return accepted.selectExpr("target_column", "title as input_key", "predicted_value")
 
 
+def _wait_as_asked(error: Exception) -> bool:
+    """Sleep for the time that the error names. False if it names none, or so long a one that the quota is spent."""
+    wait = asked_wait("", str(error))
+    if wait is None or wait > DAILY_QUOTA_WAIT_SECONDS:
+        return False
+    time.sleep(wait)
+    return True
+
+
 def _is_raised_by_predictor(error: Exception) -> bool:
     """Whether the error comes from the predictor's Python code or its ``raise_error``, and not from Spark."""
     if isinstance(error, PySparkException):

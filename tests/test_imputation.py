@@ -3,8 +3,10 @@
 import io
 import json
 from collections import Counter
+from http.client import IncompleteRead
 from math import ceil
 from types import SimpleNamespace
+from unittest.mock import Mock
 from urllib.error import HTTPError
 
 import pytest
@@ -180,6 +182,31 @@ def test_failover_moves_on_at_once_and_gives_up_only_denied_or_spent_endpoints(s
     assert client.ask("tea") == (usable[0].model, None)
 
 
+@pytest.mark.parametrize(("error", "wait"), [(IncompleteRead(b""), 2), (RuntimeError("busy, retry in 0.4s"), 0.4)])
+def test_a_cut_off_reply_and_any_error_that_names_a_wait_are_retried(slept, error, wait):
+    client = chat.Failover([FIRST], Mock(side_effect=[error, "grains"]), attempts=3)
+    assert (client.ask("rice"), slept) == (("grains", None), [wait])
+
+
+@pytest.mark.parametrize(
+    ("refusals", "waits", "outcome"),
+    [
+        (["try again in 0.25s", "try again in 1m2.5s"], [0.25, 62.5], ("drinks", "predicted")),
+        (["try again in 1s"] * 3, [1, 1, 1], ("unknown", "default")),
+        (["try again in 20h"], [], ("unknown", "default")),
+    ],
+)
+def test_any_predictor_is_asked_again_after_the_wait_that_it_names(spark, lake, monkeypatch, refusals, waits, outcome):
+    def throttled(requests, examples):
+        answer = f"string(raise_error('{refusal}'))" if (refusal := next(left, None)) else "'drinks'"
+        return unpack_requests(requests).selectExpr("*", f"{answer} as predicted_value")
+
+    left, waited = iter(refusals), []
+    monkeypatch.setattr("shelfline.imputation.imputer.time", SimpleNamespace(sleep=waited.append))
+    imputed = Imputer(lake.prediction_cache, throttled)(descriptions(spark, ("Tea", None, 1)))
+    assert (categories(imputed), waited) == ([outcome], waits)
+
+
 def unlabelled(spark, count):
     return descriptions(spark, *((f"Item x{number}y", None, 1) for number in range(count)))
 
