@@ -9,6 +9,7 @@ from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfline.operators.joins import salted_lookup
 from shelfline.operators.ranking import first_per_key
@@ -32,6 +33,7 @@ PRODUCT_ATTRIBUTES = (
     "product_ram",
     "product_storage",
 )
+SELLER_ATTRIBUTES = ("product_seller", "product_is_platform_seller")
 TIME_ATTRIBUTES = (*CLOCK, "timestamp_timezone")
 MEASURES = (
     "product_current_price",
@@ -73,7 +75,7 @@ def dim_product(rows: DataFrame, needed: Collection[str] | None = None) -> DataF
 
 def dim_seller(rows: DataFrame) -> DataFrame:
     """Each seller with its platform flag as stored. Contradicting flags give several rows, which a test reveals."""
-    sellers = rows.select("product_seller", "product_is_platform_seller").distinct()
+    sellers = rows.select(*SELLER_ATTRIBUTES).distinct()
     return sellers.selectExpr("md5(product_seller) as seller_sk", "*")
 
 
@@ -128,6 +130,26 @@ def build_star(rows: DataFrame, needed: Collection[str] | None = None) -> Star:
     }
 
 
+def star_for_one_query(rows: DataFrame, needed: Collection[str]) -> Star:
+    """Like :func:`build_star`, for marts that meet in one plan. The three small dimensions share a scan and a shuffle.
+
+    Each row is split into its seller, date and time part, and these are made distinct together. Which dimension a
+    part belongs to is an aggregate, so Spark cannot push that filter down, and reuses one shuffle for all three.
+    """
+    parts = {
+        "dim_seller": SELLER_ATTRIBUTES,
+        "dim_date": _up_to(tuple(CALENDAR), needed),
+        "dim_time": _up_to(TIME_ATTRIBUTES, needed),
+    }
+    split = rows.selectExpr("*", f"explode(sequence(0, {len(parts) - 1})) as _part")
+    packed = (f"if(_part = {n}, struct({', '.join(parts[mart])}), null) as {mart}" for n, mart in enumerate(parts))
+    shared = split.selectExpr("_part", *packed).groupBy(*parts).agg(F.max("_part").alias("part"))
+    sellers, dates, times = (shared.where(f"part = {n}").select(f"{mart}.*") for n, mart in enumerate(parts))
+    small = dim_seller(sellers), dim_date(dates, needed), dim_time(times, needed)
+    large = {"dim_product": dim_product(rows, needed), "fact_product": fact_product(rows)}
+    return dict(zip(parts, small, strict=True)) | large
+
+
 def time_spine(spark: SparkSession, start: date = SPINE_START, days: int = SPINE_DAYS) -> DataFrame:
     """Consecutive days in ``date_day``, against which days without facts show."""
     return spark.range(days, numPartitions=1).selectExpr(f"date_add(date'{start}', int(id)) as date_day")

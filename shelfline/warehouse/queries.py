@@ -98,7 +98,8 @@ def metrics_overall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metrics_by_each_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six metrics sliced by each of the 17 categorical dimensions in turn."""
-    return metrics.by_each_dimension(marts.build_star(read_usable_rows(spark, data_dir), metrics.ALL_DIMENSIONS))
+    star = marts.star_for_one_query(read_usable_rows(spark, data_dir), metrics.ALL_DIMENSIONS)
+    return metrics.by_each_dimension(star)
 
 
 def metrics_across_dimensions(
@@ -109,7 +110,7 @@ def metrics_across_dimensions(
     grain: str | None = None,
 ) -> DataFrame:
     """The named metrics per combination of dimensions, by default attributes of all four dimension tables."""
-    star = marts.build_star(read_usable_rows(spark, data_dir), dimensions)
+    star = marts.star_for_one_query(read_usable_rows(spark, data_dir), dimensions)
     return metrics.metric_query(star, names, dimensions, grain)
 
 

@@ -11,7 +11,7 @@ from shelfline.cleaning.queries import clean_listings, cleaner_with_cache, norma
 from shelfline.operators import graph, joins, similarity
 from shelfline.pricing.queries import price_change_events, top_discounts_per_category
 from shelfline.sources.inputs import read_input
-from shelfline.warehouse.queries import metrics_by_each_dimension, metrics_overall
+from shelfline.warehouse.queries import metrics_across_dimensions, metrics_by_each_dimension, metrics_overall
 from shelfline.warehouse.staging import read_usable_rows, staging_model
 from tests.support import configured, data_dir, frame, rows_of
 
@@ -57,6 +57,11 @@ def test_all_dimension_slices_share_one_build_of_the_facts(spark, plan_of):
     assert len(re.findall(r"- Exchange hashpartitioning\(product_url#\d+, date_id", plan)) == 1
 
 
+@pytest.mark.parametrize("query", [metrics_across_dimensions, metrics_by_each_dimension])
+def test_the_three_small_dimensions_share_one_scan(spark, plan_of, query):
+    assert plan_of(query(spark, data_dir("sf0.001"))).count("FileScan parquet") == 3
+
+
 def test_rankings_are_cut_before_the_shuffle(spark, plan_of):
     assert re.search("WindowGroupLimit .* Partial", plan_of(top_discounts_per_category(spark, data_dir("sf0.001"))))
 
