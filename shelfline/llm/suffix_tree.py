@@ -1,142 +1,144 @@
 """Language-model scores from a probabilistic suffix tree over words (Ron, Singer and Tishby, 1996).
 
-The root is the smoothed distribution of all training tokens: a table that grows with the corpus and is joined.
-Below it, a context lists the tokens that often follow it, and leaves the rest of its mass to the distribution of
-its parent, which is the context without its oldest word. A context is retained only if it diverges from its parent.
+The root is the smoothed distribution of all training tokens. Below it, a context lists the tokens that often follow
+it, and leaves the rest of its mass to the distribution of its parent, which is the context without its oldest word.
+A context is retained only if it diverges from its parent.
 
-A *string* of k tokens is coded by the places of its first and its last k - 1 tokens among the frequent strings one
-shorter. That is exact, fits one number, and leaves out at once what cannot be frequent.
+A *string* is a run of tokens, spelt with tabs between them. The tree is a table of strings that grows with the
+corpus. Each has a weight, such that a text's log probability is a sum over the strings in it, so they can be looked
+up in any order. Hashes only deal strings out and spare needless lookups: counts and weights go by the spelling.
 """
 
 import math
-from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
-from typing import NamedTuple
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.arrays import Words, bytes_of, find, offsets_of, slices_of, split_words, sums_of
-from shelfline.llm.batches import map_batches
-from shelfline.llm.columns import whole_text
-from shelfline.sources.workspace import materialize, scratch
+from shelfline.llm.arrays import (
+    GOLDEN,
+    Words,
+    bytes_of,
+    find,
+    hash_strings,
+    mix,
+    offsets_of,
+    places_of,
+    rows_of,
+    slices_of,
+    split_words,
+)
+from shelfline.llm.batches import map_batches, map_groups
+from shelfline.llm.columns import split_frequent, whole_text
+from shelfline.sources.workspace import Store, materialize, scratch
 
 # The token after the last word of a text. No word can be white space.
 END = " "
 
-_TALLY = "doc_id long, n_tokens long, n_frequent long, base_part double, tree_part double, rare array<string>"
+_GAP = "\t"
+_TALLY = "doc_id long, n_tokens long, n_common long, base_part double, tree_part double, rare array<string>"
+_TOKENS_PER_SHARD = 1 << 20
+_STRINGS_PER_CELL, _MAX_CELLS = 4, 1 << 22
 
 
 @dataclass(frozen=True)
 class Growth:
     """How the tree is grown.
 
-    Contexts have up to ``max_depth`` tokens. A string is frequent if it occurs ``min_count`` times and at
-    ``min_probability`` of all positions, so each length has at most ``1 / min_probability`` of them, which bounds
-    what is collected and broadcast. The root adds ``pseudo_count`` to every token and to one unknown token, and
-    a context takes ``discount`` off each count that it lists.
+    Contexts have up to ``max_depth`` tokens. A string is frequent if it occurs ``min_count`` times, in a corpus of
+    any size. The root adds ``pseudo_count`` to every token and to one unknown token, and a context takes
+    ``discount`` off each count that it lists.
     """
 
     max_depth: int = 4
     min_count: int = 5
-    min_probability: float = 1e-6
     pseudo_count: float = 0.1
     discount: float = 0.75
 
 
-class Level(NamedTuple):
-    """The contexts of one depth, and the frequent ``strings`` that extend them by a next token.
-
-    Per context: whether it is ``retained``, and ``log_backoff``, the factor on its parent's probabilities for
-    tokens that it does not list. Per string: the ``log_probability`` of its last token. Logarithms are to base 10.
-    """
-
-    strings: np.ndarray
-    log_probability: np.ndarray
-    retained: np.ndarray
-    log_backoff: np.ndarray
-
-
 @dataclass(frozen=True)
 class SuffixTree:
-    """A trained model. ``alphabet`` holds the frequent tokens and ``rare`` all others, as ``token`` and ``count``."""
+    """A trained model. Logarithms are to base 10, and ``log_unknown`` is that of a token never seen.
+
+    ``strings`` has every token and every frequent ``string``, with its ``length``, its ``count`` and whether it is
+    ``retained`` as a context. A text starts at ``log_unknown`` per token. Each occurrence of a string adds its
+    ``weight`` under the tree, and its ``base_weight`` under the root alone.
+    """
 
     train_tokens: int
-    smoothed_total: float
-    pseudo_count: float
-    alphabet: pa.Table
-    rare: DataFrame
-    levels: Sequence[Level]
+    log_unknown: float
+    max_depth: int
+    strings: DataFrame
 
 
 def fit_suffix_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTree:
     """Learn from the ``text`` of all rows. Tokens are its words, with A to Z in lower case, and then one end.
 
-    Each length of string is counted exactly in a pass of its own, summed within tasks before the shuffle. A null
+    Each length of string is counted exactly in a pass of its own, summed within batches before the shuffle. A null
     text counts as empty, and repeated rows count again. Without any rows, every token is the unknown one.
     """
-    context, texts = docs.sparkSession.sparkContext, docs.select(whole_text())
-    seen = map_batches(texts, lambda batch: _tokens(batch).frequencies(), "token string, count long")
-    vocabulary = materialize(seen.groupBy("token").agg(F.sum("count").alias("count")), "vocabulary")
-    total, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    frequent = F.col("count") >= max(growth.min_count, math.ceil(growth.min_probability * total))
-    alphabet = vocabulary.where(frequent).toArrow().sort_by([("count", "descending"), ("token", "ascending")])
-    shared_alphabet = context.broadcast(alphabet["token"].combine_chunks())
-
-    def encode(batch: pa.Array) -> tuple:
-        tokens = _tokens(batch)
-        return (slices_of(find(tokens.vocabulary, shared_alphabet.value)[tokens.codes], offsets_of(tokens.counts)),)
-
-    strings, counts = [], [alphabet["count"].to_numpy()]
-    with scratch(docs.sparkSession, "symbols") as store:
-        encoded = store(map_batches(texts, encode, "symbols binary"))
-        while len(strings) < growth.max_depth and len(counts[-1]):
-            longer = _count_longer_strings(encoded, strings).where(frequent).toArrow().sort_by("string")
-            strings.append(longer["string"].to_numpy())
-            counts.append(longer["count"].to_numpy())
-
-    smoothed_total = total + growth.pseudo_count * (distinct + 1)
-    levels = _levels(strings, counts, (counts[0] + growth.pseudo_count) / smoothed_total, growth.discount)
-    return SuffixTree(total, smoothed_total, growth.pseudo_count, alphabet, vocabulary.where(~frequent), levels)
-
-
-def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
+    texts = docs.select(whole_text())
+    with scratch(docs.sparkSession, "strings") as store:
+        seen = map_batches(texts, lambda batch: _tokens(batch).frequencies(), "string string, count long")
+        levels = [store(seen.groupBy("string").agg(F.sum("count").alias("count")))]
+        total, distinct = levels[0].agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+        for length in range(2, growth.max_depth + 2):
+            sieve = _sieve_of(levels[-1].where(F.col("count") >= growth.min_count))
+            if not sieve.any():
+                break
+            levels.append(_frequent_strings(texts, length, sieve, total, growth.min_count, store))
+
+        counts = reduce(DataFrame.union, (level.withColumn("length", F.lit(n)) for n, level in enumerate(levels, 1)))
+        smoothed_total = total + growth.pseudo_count * (distinct + 1)
+        strings = materialize(_weighted(counts, smoothed_total, growth, store), "suffix-tree")
+    return SuffixTree(total, math.log10(growth.pseudo_count / smoothed_total), growth.max_depth, strings)
+
+
+def score_documents(docs: DataFrame, tree: SuffixTree, max_broadcast: int = 100_000) -> DataFrame:
     """Per row: ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training) and two log10 probabilities.
 
     ``score`` predicts each token from the longest retained suffix of the tokens before it, and ``base_score`` from
     the root alone. A null or empty text is one end token. Rows with a null or repeated ``doc_id`` are each scored
     on their own, other columns are ignored, and an empty table gives no rows.
+
+    The commonest strings, ``max_broadcast`` at most, are broadcast. All others reach their texts through a join.
     """
-    log_root = np.log10((tree.alphabet["count"].to_numpy() + tree.pseudo_count) / tree.smoothed_total)
-    model = tree.alphabet["token"].combine_chunks(), np.append(log_root, 0), [tuple(level) for level in tree.levels]
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    telling = tree.strings.where("length = 1 or weight != 0")
+    common, rest = split_frequent(telling, "count", max_broadcast)
+    model = _sieve_of(telling), common.select("string", "base_weight", "weight").toArrow()
+    shared, longest = docs.sparkSession.sparkContext.broadcast(model), tree.max_depth + 1
 
     def tally(doc_ids: pa.Array, batch: pa.Array) -> tuple:
-        """No context lists a rare token, so its root probability is a factor that the join below can supply."""
-        alphabet, root, levels = shared.value
-        tokens = _tokens(batch)
-        symbols = find(tokens.vocabulary, alphabet)[tokens.codes]
-        predicted = _predict(symbols, tokens.counts, root[symbols], [Level(*level) for level in levels])
-        n_rare = sums_of(symbols < 0, tokens.counts)
-        rare = pa.ListArray.from_arrays(offsets_of(n_rare), tokens.vocabulary.take(tokens.codes[symbols < 0]))
-        parts = sums_of(root[symbols], tokens.counts), sums_of(predicted, tokens.counts)
-        return doc_ids, tokens.counts, tokens.counts - n_rare, *parts, rare
+        (sieve, table), runs, size = shared.value, _Runs(batch), len(batch)
+        rows, codes, strings = runs.passing(sieve, longest)
+        places = find(strings, table["string"].combine_chunks())[codes]
+        found, missing = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
+        n_common = np.bincount(rows[found[found < len(runs.rows)]], minlength=size)
+        parts = (np.bincount(rows[found], weights.to_numpy()[places[found]], size) for weights in table.columns[1:])
+        order, offsets = _grouped(rows[missing], size)
+        rare = pa.ListArray.from_arrays(offsets, strings.take(codes[missing[order]]))
+        return doc_ids, runs.tokens.counts, n_common, *parts, rare
 
     tallied = map_batches(docs.select("doc_id", whole_text()), tally, _TALLY)
     tallies = materialize(tallied.withColumn("row", F.monotonically_increasing_id()), "scores")
-    uses = tallies.select("row", F.explode("rare").alias("token")).join(tree.rare, "token", "left")
-    log_rare = F.log10((F.coalesce("count", F.lit(0)) + tree.pseudo_count) / tree.smoothed_total)
-    sums = uses.groupBy("row").agg(F.count("count").alias("n_rare_known"), F.sum(log_rare).alias("rare_part"))
-    return tallies.join(sums, "row", "left").selectExpr(
+    shared.destroy()
+    uses = tallies.select("row", F.explode("rare").alias("string")).join(rest, "string")
+    sums = uses.groupBy("row").agg(
+        F.count_if(F.col("length") == 1).alias("n_rare"),
+        F.sum("base_weight").alias("rare_base_part"),
+        F.sum("weight").alias("rare_tree_part"),
+    )
+    unknown = F.col("n_tokens") * tree.log_unknown
+    return tallies.withColumn("unknown", unknown).join(sums, "row", "left").selectExpr(
         "doc_id",
         "n_tokens",
-        "n_frequent + nvl(n_rare_known, 0) as n_known",
-        "base_part + nvl(rare_part, 0) as base_score",
-        "tree_part + nvl(rare_part, 0) as score",
+        "n_common + nvl(n_rare, 0) as n_known",
+        "unknown + base_part + nvl(rare_base_part, 0) as base_score",
+        "unknown + tree_part + nvl(rare_tree_part, 0) as score",
     )
 
 
@@ -146,67 +148,161 @@ def _tokens(texts: pa.Array) -> Words:
     return Words(with_end, np.insert(codes, np.cumsum(counts), len(vocabulary)), counts + 1)
 
 
-def _extend(ending: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Step from the frequent strings ``ending`` at each position (-1 for none) to the strings one token longer.
+class _Runs:
+    """The strings in a batch of texts, each named by its length and the position where it starts."""
 
-    Returns the string that ends just before each position, the positions that have both, and the codes there.
-    """
-    before = np.roll(ending, 1)
-    before[offsets_of(counts)[:-1]] = -1
-    positions = np.flatnonzero((before >= 0) & (ending >= 0))
-    return before, positions, before[positions].astype(np.int64) << 32 | ending[positions]
+    def __init__(self, texts: pa.Array) -> None:
+        self.tokens = _tokens(texts)
+        self.rows = rows_of(self.tokens.counts)
+        self._hashes = hash_strings(self.tokens.vocabulary)[self.tokens.codes]
+
+    def hashes(self, length: int) -> np.ndarray:
+        """The hash of the string at each start, as :func:`_hashes_of` gives it. Some run into the next text."""
+        sums = np.zeros(max(len(self.rows) - length + 1, 0), np.uint64)
+        for place, factor in enumerate(GOLDEN ** np.arange(length, dtype=np.uint64)):
+            sums += self._hashes[place : place + len(sums)] * factor
+        return mix(sums)
+
+    def within_texts(self, chosen: np.ndarray, length: int) -> np.ndarray:
+        """The chosen starts whose strings end in the same text."""
+        starts = np.flatnonzero(chosen)
+        return starts[self.rows[starts] == self.rows[starts + length - 1]]
+
+    def spelt(self, starts: np.ndarray, length: int) -> pa.Array:
+        """The strings at these starts."""
+        words = (self.tokens.vocabulary.take(self.tokens.codes[starts + place]) for place in range(length))
+        return pc.binary_join_element_wise(*words, pa.scalar(_GAP, self.tokens.vocabulary.type))
+
+    def passing(self, sieve: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        """All tokens, then the longer strings that pass the sieve: their rows, and codes into their spellings."""
+        rows, codes, strings = [self.rows], [self.tokens.codes], [self.tokens.vocabulary]
+        for length in range(2, longest + 1):
+            starts = self.within_texts(_passes(self.hashes(length), sieve), length)
+            rows.append(self.rows[starts])
+            codes.append(sum(map(len, strings)) + np.arange(len(starts), dtype=np.int32))
+            strings.append(self.spelt(starts, length))
+        return np.concatenate(rows), np.concatenate(codes), pa.concat_arrays(strings)
 
 
-def _walk(symbols: np.ndarray, counts: np.ndarray, strings: Sequence[np.ndarray]) -> Iterator[tuple]:
-    """For each depth, the context of every position and the frequent string that it forms with the token there."""
-    ending = symbols
-    for frequent in strings:
-        contexts, positions, codes = _extend(ending, counts)
-        ending = np.full(len(symbols), -1, np.int32)
-        ending[positions] = find(codes, frequent)
-        yield contexts, ending
+def _hashes_of(strings: pa.Array) -> np.ndarray:
+    lists = pc.split_pattern(strings, _GAP)
+    tokens, lengths = lists.flatten().dictionary_encode(), lists.value_lengths().to_numpy()
+    terms = hash_strings(tokens.dictionary)[tokens.indices.to_numpy()] * GOLDEN ** places_of(lengths).astype(np.uint64)
+    return mix(np.add.reduceat(terms, offsets_of(lengths)[:-1]))
 
 
-def _count_longer_strings(encoded: DataFrame, strings: Sequence[np.ndarray]) -> DataFrame:
-    """The ``count`` of each ``string`` that is one token longer than those known, and may be frequent."""
-    shared = encoded.sparkSession.sparkContext.broadcast(strings)
+def _marks(hashes: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
+    """The cell of each hash in a sieve, and the bits that it sets there."""
+    bits = reduce(np.bitwise_or, (np.uint64(1) << (hashes >> shift & 63) for shift in (0, 6, 12, 18)))
+    return ((hashes >> 32) * cells >> 32).view(np.int64), bits.view(np.int64)
 
-    def count(packed: pa.Array) -> tuple:
-        data, offsets = bytes_of(packed)
-        symbols, counts = data.view(np.int32), np.diff(offsets) // 4
-        *_, longest = symbols, *(ending for _, ending in _walk(symbols, counts, shared.value))
-        return np.unique(_extend(longest, counts)[2], return_counts=True)
 
-    return map_batches(encoded, count, "string long, count long").groupBy("string").agg(F.sum("count").alias("count"))
+def _passes(hashes: np.ndarray, sieve: np.ndarray) -> np.ndarray:
+    cells, bits = _marks(hashes, len(sieve))
+    return sieve[cells] & bits == bits
 
 
-def _levels(strings: list[np.ndarray], counts: list[np.ndarray], root: np.ndarray, discount: float) -> list[Level]:
-    """Smooth the next-token distributions, and retain the contexts that pass the divergence test.
+def _sieve_of(strings: DataFrame) -> np.ndarray:
+    """A Bloom filter of at most 32 MB. Every ``string`` passes. So do more others as it fills, which only adds work."""
+    sieve = np.zeros(size := min(strings.count() // _STRINGS_PER_CELL + 1, _MAX_CELLS), np.int64)
+    marks = map_batches(strings.select("string"), lambda batch: _marks(_hashes_of(batch), size), "cell int, bits long")
+    cells, bits = marks.groupBy("cell").agg(F.bit_or("bits")).toArrow().columns
+    sieve[cells.to_numpy()] = bits.to_numpy()
+    return sieve
+
+
+def _grouped(groups: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that brings the members of each of ``size`` groups together, and the offsets that divide them."""
+    order = np.argsort(groups.astype(np.min_scalar_type(size)), kind="stable")
+    return order, offsets_of(np.bincount(groups, minlength=size))
+
+
+def _frequent_strings(
+    texts: DataFrame, length: int, shorter: np.ndarray, n_tokens: int, min_count: int, store: Store
+) -> DataFrame:
+    """Each frequent ``string`` of a length, with its ``count``. Less either end token, it passes the ``shorter`` sieve.
+
+    Most candidates prove rare, so they are shuffled as one parcel per batch and shard, not as a row each.
+    There are more shards for more tokens, which bounds the size of each.
+    """
+    shared, shards = texts.sparkSession.sparkContext.broadcast(shorter), n_tokens // _TOKENS_PER_SHARD + 1
+
+    def deal(batch: pa.Array) -> tuple:
+        runs = _Runs(batch)
+        passed = _passes(runs.hashes(length - 1), shared.value)
+        starts = runs.within_texts(passed[:-1] & passed[1:], length)
+        encoded = runs.spelt(starts, length).dictionary_encode()
+        codes, homes = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), np.int64)
+        homes[codes] = runs.hashes(length)[starts] % shards
+        order, offsets = _grouped(homes, shards)
+        used, offsets = np.flatnonzero(np.diff(offsets)), np.unique(offsets)
+        lists = pa.ListArray.from_arrays(offsets, encoded.dictionary.take(order).cast(pa.string()))
+        parcels = [lines.as_buffer() for lines in pc.binary_join(lists, "\n")]
+        packed = [pa.compress(parcel, "zstd", asbytes=True) for parcel in parcels]
+        return used, packed, list(map(len, parcels)), slices_of(np.bincount(codes)[order].astype(np.int32), offsets)
+
+    def add(_: pa.Array, packed: pa.Array, sizes: pa.Array, counts: pa.Array) -> tuple:
+        parcels = zip(packed.to_pylist(), sizes.to_pylist(), strict=True)
+        lines = (pa.decompress(parcel, size, "zstd", asbytes=True) for parcel, size in parcels)
+        encoded = pc.split_pattern(pa.array(lines, pa.large_binary()), "\n").flatten().dictionary_encode()
+        totals = np.bincount(encoded.indices.to_numpy(), bytes_of(counts)[0].view(np.int32)).astype(np.int64)
+        return encoded.dictionary.filter(totals >= min_count), totals[totals >= min_count]
+
+    dealt = map_batches(texts, deal, "shard long, strings binary, size long, counts binary")
+    frequent = store(map_groups(dealt, ["shard"], add, "string string, count long"))
+    shared.destroy()
+    return frequent
+
+
+def _weighted(counts: DataFrame, smoothed_total: float, growth: Growth, store: Store) -> DataFrame:
+    """The table of :class:`SuffixTree`.
+
+    A retained context charges its backoff to whatever follows it. A string that it lists takes that back, and
+    trades the parent's probability of its last token for the context's own.
+    """
+    count, single = F.col("count"), F.col("length") == 1
+    context, suffix = _part("string", F.col("length") - 1), _part("string", 1 - F.col("length"))
+    short = F.col("length") <= growth.max_depth
+    root = counts.where(single).withColumn("own", (count + growth.pseudo_count) / smoothed_total)
+
+    totals = counts.where(short & (count >= growth.min_count)).selectExpr("string as context", "count as context_count")
+    listed = counts.where(~single).join(totals, context == F.col("context")).drop("context")
+    listed = store(listed.withColumn("own", (count - growth.discount) / F.col("context_count")))
+    parents = root.where(count >= growth.min_count).unionByName(listed.where(short).drop("context_count"))
+    listed = listed.join(parents.selectExpr("string as suffix", "own as inherited"), suffix == F.col("suffix"))
+    listed = store(listed.drop("suffix"))
+    retained = store(_retained(listed.withColumn("context", context), store))
+
+    gain = F.expr("nvl(log10(own / inherited) - log_backoff, 0)")
+    longer = listed.join(retained, context == F.col("context"), "left").select(*counts.columns, gain.alias("gain"))
+    gains = root.select(*counts.columns, F.log10(1 + count / growth.pseudo_count).alias("gain")).union(longer)
+    return gains.join(retained.withColumnRenamed("context", "string"), "string", "left").selectExpr(
+        *counts.columns,
+        "log_backoff is not null as retained",
+        "if(length = 1, gain, 0) as base_weight",
+        "gain + nvl(log_backoff, 0) as weight",
+    )
+
+
+def _retained(listed: DataFrame, store: Store) -> DataFrame:
+    """Each retained ``context`` with ``log_backoff``, its factor on the parent's probabilities of unlisted tokens.
 
     A context passes if its count times its Kullback-Leibler divergence from its parent exceeds what the Bayesian
     information criterion charges for the tokens that it lists. The suffixes of a retained context stay with it.
     """
-    levels, shorter = [], root
-    for codes, (context_counts, string_counts) in zip(strings, pairwise(counts), strict=True):
-        contexts, size = codes >> 32, len(context_counts)
-        own, inherited = (string_counts - discount) / context_counts[contexts], shorter[codes & 0xFFFFFFFF]
-        unlisted = 1 - np.bincount(contexts, own, size)
-        backoff = unlisted / (1 - np.bincount(contexts, inherited, size))
-        divergence = np.bincount(contexts, own * np.log(own / inherited), size) + unlisted * np.log(backoff)
-        charge = np.bincount(contexts, minlength=size) * np.log(context_counts) / 2
-        levels.append(Level(codes, np.log10(own), context_counts * divergence > charge, np.log10(backoff)))
-        shorter = own
-    for deeper, level in pairwise(reversed(levels)):
-        level.retained[level.strings[deeper.retained] & 0xFFFFFFFF] = True
-    return levels
-
-
-def _predict(symbols: np.ndarray, counts: np.ndarray, scores: np.ndarray, levels: Sequence[Level]) -> np.ndarray:
-    """Refine the root's ``scores`` of all tokens down the tree, as far as their contexts are retained."""
-    steps = _walk(symbols, counts, [level.strings for level in levels])
-    for level, (contexts, ending) in zip(levels, steps, strict=True):
-        inside = np.flatnonzero(np.append(level.retained, False)[contexts])
-        listed, unlisted = inside[ending[inside] >= 0], inside[ending[inside] < 0]
-        scores[listed] = level.log_probability[ending[listed]]
-        scores[unlisted] += level.log_backoff[contexts[unlisted]]
-    return scores
+    sums = listed.groupBy("context", "length", "context_count").agg(
+        F.expr("1 - sum(own)").alias("unlisted"),
+        F.expr("(1 - sum(own)) / (1 - sum(inherited))").alias("backoff"),
+        F.expr("sum(own * ln(own / inherited))").alias("listed_part"),
+        F.count("*").alias("n_listed"),
+    )
+    passes = "context_count * (listed_part + unlisted * ln(backoff)) > n_listed * ln(context_count) / 2"
+    contexts = store(sums.selectExpr("context", "length", "log10(backoff) as log_backoff", f"{passes} as passes"))
+    suffixes = F.transform(F.sequence(F.lit(1), F.col("length") - 1), lambda n: _part("context", -n))
+    needed = contexts.where("passes").select(F.explode(suffixes).alias("context")).distinct()
+    return contexts.join(needed, "context", "semi").select("context", "log_backoff")
+
+
+def _part(string: str, tokens: Column) -> Column:
+    """So many tokens from the start of a string, or from its end if the number is negative."""
+    return F.call_function("substring_index", F.col(string), F.lit(_GAP), tokens)

@@ -6,8 +6,9 @@ import zlib
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from shelfline.llm import queries
+from shelfline.llm import queries, suffix_tree
 from shelfline.llm.suffix_tree import Growth, fit_suffix_tree, score_documents
 from tests.llm.corpus import ODD_ROWS, documents, prose, sample_rows, with_clashing_columns, words_of
 from tests.support import data_dir, rows_of
@@ -83,7 +84,28 @@ def test_scores_equal_those_of_a_plain_tree(spark):
 def test_contexts_that_tell_nothing_are_not_retained(spark):
     rng = random.Random(0)
     tree = fit_suffix_tree(documents(spark, [(1, " ".join(rng.choices("abcdef", k=30_000)))]), Growth(max_depth=2))
-    assert [(len(level.strings), level.retained.sum()) for level in tree.levels] == [(36, 0), (216, 0)]
+    levels = tree.strings.groupBy("length").agg(F.count("*"), F.count_if("retained"))
+    assert rows_of(levels) == [(1, 7, 0), (2, 36, 0), (3, 216, 0)]
+
+
+def test_a_telling_pair_seen_five_times_is_learnt_among_millions_of_tokens(spark):
+    filler = spark.range(6000).select(F.repeat(F.lit("a b "), 500).alias("text"))
+    pairs = documents(spark, enumerate(["lapis lazuli"] * 5 + ["terra cotta"] * 4))
+    tree = fit_suffix_tree(filler.union(pairs.select("text")))
+    gains = dict(rows_of(score_documents(pairs, tree).selectExpr("doc_id", "score - base_score")))
+    assert tree.train_tokens > 6_000_000
+    lazuli, end = 5.1 / (tree.train_tokens + 0.8), 6009.1 / (tree.train_tokens + 0.8)
+    assert gains[0] == pytest.approx(math.log10(0.85 / lazuli * 0.85 / end))
+    assert gains[8] == pytest.approx(0)
+
+
+@pytest.mark.parametrize(("max_broadcast", "cells"), [(0, 1000), (10, 1)])
+def test_scores_do_not_depend_on_what_is_broadcast_or_on_a_full_sieve(spark, monkeypatch, max_broadcast, cells):
+    monkeypatch.setattr(suffix_tree, "_MAX_CELLS", cells)
+    monkeypatch.setattr(suffix_tree, "_TOKENS_PER_SHARD", 150)
+    rows = [*ODD_ROWS, *((n, patterned(n)) for n in range(100, 170))]
+    tree, plain = fit_suffix_tree(documents(spark, rows[:-10])), PlainTree([text for _, text in rows[:-10]])
+    assert_scores(score_documents(documents(spark, rows), tree, max_broadcast), rows, plain)
 
 
 def test_the_tree_beats_its_root_on_the_held_out_sample_documents(spark):
