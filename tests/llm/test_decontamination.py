@@ -85,7 +85,7 @@ def test_a_loose_paraphrase_counts_only_with_the_answer(spark):
 def test_an_excerpt_of_a_long_item_is_a_leak_but_a_shared_phrase_is_not(spark):
     items = [prose(400, n).split() for n in range(60)]
     excerpts = [item[5 * n :][: 32 + n % 20] for n, item in enumerate(items)]
-    too_short = [item[5 * n :][:31] for n, item in enumerate(items)]
+    too_short = [item[5 * n :][:12] for n, item in enumerate(items)]
     shuffled = [random.Random(0).sample(item[:50], 50) for item in items]
     texts = [planted(f"quote {' '.join(words)} unquote", n) for n, words in enumerate(excerpts + too_short + shuffled)]
     benchmark = frame(spark, BENCHMARK, enumerate(map(" ".join, items)))
@@ -94,6 +94,16 @@ def test_an_excerpt_of_a_long_item_is_a_leak_but_a_shared_phrase_is_not(spark):
     assert marked.where("contaminated and not overlap between 0.01 and 0.25").isEmpty()
 
 
+def test_every_excerpt_of_thirteen_words_or_more_is_found(spark):
+    items = [prose(400 if n % 2 else 40, n).split() for n in range(76)]
+    excerpts = [item[4 * n * (n % 2) :][: 13 + n % 19] for n, item in enumerate(items)]
+    texts = [planted(f"quote {' '.join(words)} unquote", n) for n, words in enumerate(excerpts)]
+    halves = [" ".join(items[1][:7]), " ".join(items[1][7:14])]
+    benchmark = frame(spark, BENCHMARK, enumerate(map(" ".join, [*items, items[0]])))
+    marked = mark_contaminated(documents(spark, enumerate([*texts, *halves])), benchmark)
+    assert leaks_of(marked) == {(0, 76), *((n, n) for n in range(76))}
+
+
 def test_one_scan_searches_several_blocks_and_finds_the_same(spark):
     items = [prose(40, n) for n in range(30)]
     docs = documents(spark, enumerate([*map(planted, items, range(30)), prose(5000, 99)]))
