@@ -104,6 +104,24 @@ def test_every_excerpt_of_thirteen_words_or_more_is_found(spark):
     assert leaks_of(marked) == {(0, 76), *((n, n) for n in range(76))}
 
 
+def test_a_short_question_leaks_with_its_long_answer(spark):
+    question, answer = prose(7, 1), prose(40, 2)
+    texts = [f"{question}? Answer: {answer}", question, answer, f"{question} {prose(40, 3)}"]
+    docs = documents(spark, [(n, planted(text, n)) for n, text in enumerate(texts)])
+    benchmark = frame(spark, f"{BENCHMARK}, answer string", [(7, question, answer), (8, question, None)])
+    assert leaks_of(mark_contaminated(docs, benchmark)) == {(0, 7)}
+
+
+def test_a_tiny_item_leaks_only_word_for_word_with_its_answer(spark):
+    # The questions and answers are made up for the test.
+    items = [(1, "Capital of Zembia?", "Onhava"), (2, "Teal or mauve?", "mauve"), (3, None, "Onhava")]
+    leaking = ["capital of Zembia: Onhava", "Capital of Zembia? The answer is Onhava.", "Teal or mauve? Mauve."]
+    clean = ["Capital of Zembia?", "capital of Zembia lies far away from Onhava", "Zembia Onhava", "Teal or mauve?"]
+    docs = documents(spark, [(n, planted(text, n)) for n, text in enumerate(leaking + clean)])
+    marked = mark_contaminated(docs, frame(spark, f"{BENCHMARK}, answer string", items))
+    assert leaks_of(marked) == {(0, 1), (1, 1), (2, 2)}
+
+
 def test_one_scan_searches_several_blocks_and_finds_the_same(spark):
     items = [prose(40, n) for n in range(30)]
     docs = documents(spark, enumerate([*map(planted, items, range(30)), prose(5000, 99)]))
