@@ -10,11 +10,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.arrays import Words, codes_of, rows_of, split_words, sums_of
+from shelfline.llm.arrays import GOLDEN, Words, codes_of, hash_strings, mix, offsets_of, rows_of, split_words, sums_of
 from shelfline.llm.batches import map_batches, with_batch_columns
 from shelfline.llm.columns import attach, row_key, split_frequent, text_key, whole_text
-from shelfline.operators.joins import lookup
-from shelfline.sources.workspace import materialize, scratch
+from shelfline.operators.joins import broadcast_if_small, lookup
+from shelfline.sources.workspace import Store, materialize, scratch
 
 SYMBOLS = "[#*$%&|<>]"
 
@@ -22,6 +22,9 @@ SYMBOLS = "[#*$%&|<>]"
 _SAME_DIGITS = bytes.maketrans(b"123456789", b"000000000")
 _IGNORED = (string.punctuation + string.whitespace).encode()
 
+# Texts are related if they agree in one band of min-hashes, as is likely once they share half of their phrases.
+_BANDS, _HASHES_PER_BAND = 16, 4
+
 _FINDINGS = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     "n_removed_lines long, n_removed_words long, clean_text string"
@@ -33,9 +36,12 @@ class QualityRules:
     """When a line is boilerplate, and when a document is rejected.
 
     A line is boilerplate on a host if it is in more than ``max_host_share`` of the host's documents. That limit is
-    never below ``lowest_limit`` documents, nor above ``highest_limit``. A document is depleted if boilerplate is
-    over ``max_loss_percent`` of its words. It fails the base rules with fewer than ``min_words`` words, or with
-    over ``max_repeat_percent`` of them in repeated three-word windows.
+    never below ``lowest_limit`` documents, nor above ``highest_limit``. On a host of any size, a line is also
+    boilerplate if it is in more than ``max_unrelated`` unrelated documents. Edited copies of a text count as one
+    there, or so low a limit would strip every one of them of that text.
+
+    A document is depleted if boilerplate is over ``max_loss_percent`` of its words. It fails the base rules with
+    fewer than ``min_words`` words, or with over ``max_repeat_percent`` of them in repeated three-word windows.
     """
 
     max_host_share: float = 0.005
@@ -44,6 +50,7 @@ class QualityRules:
     max_loss_percent: int = 50
     min_words: int = 50
     max_repeat_percent: int = 50
+    max_unrelated: int = 10
 
 
 def judge_documents(
@@ -66,7 +73,7 @@ def judge_documents(
     host_key = F.xxhash64(F.col(host).cast("string"))
     with scratch(docs.sparkSession, "lines") as store:
         lines = store(_hashed_lines(docs, host_key))
-        common, rest = split_frequent(store(_boilerplate(lines, rules)), "documents", max_broadcast)
+        common, rest = split_frequent(store(_boilerplate(lines, rules, store)), "documents", max_broadcast)
         shared = docs.sparkSession.sparkContext.broadcast(frozenset(common.toArrow()["line"].to_pylist()))
         helpers, own_lines = [], F.lit(None).cast("array<long>")
         if not rest.isEmpty():
@@ -87,25 +94,56 @@ def judge_documents(
 
 
 def _hashed_lines(docs: DataFrame, host_key: Column) -> DataFrame:
-    """Per row, the hashes of its distinct ``lines``. The same line hashes differently on another host."""
+    """Per row, its ``bands`` and the hashes of its distinct ``lines``. A line hashes differently on another host."""
 
     def hash_lines(keys: pa.Array, versions: pa.Array, hosts: pa.Array, texts: pa.Array) -> tuple:
         rows = zip(texts.to_pylist(), hosts.to_pylist(), strict=True)
         hashes = [list({_line_hash(line, seed) for line in text.split("\n")} - {None}) for text, seed in rows]
-        return keys, versions, hosts, hashes
+        return keys, versions, hosts, hashes, _bands(split_words(texts))
 
     inputs = docs.select(row_key(text_key()), F.xxhash64(whole_text()), host_key, whole_text())
-    return map_batches(inputs, hash_lines, "row_key binary, version long, host long, lines array<long>")
-
-
-def _boilerplate(lines: DataFrame, rules: QualityRules) -> DataFrame:
-    """Each ``line`` that is over its host's limit, with its number of distinct ``documents``."""
+    schema = "row_key binary, version long, host long, lines array<long>, bands array<long>"
+    return map_batches(inputs, hash_lines, schema)
+
+
+def _bands(words: Words) -> pa.Array:
+    """Per text, a hash of each band of min-hashes of its three-word windows. A text without words has none."""
+    rows, hashes = rows_of(words.counts), hash_strings(words.vocabulary)[words.codes]
+    windows = hashes.copy()
+    for step in (1, 2):
+        windows *= GOLDEN
+        windows[:-step] += hashes[step:] * (rows[:-step] == rows[step:])
+    windows, starts = mix(windows).astype(np.uint32), offsets_of(words.counts)[:-1][words.counts > 0]
+    bands = np.zeros((_BANDS, len(starts)), np.uint64)
+    for n, factor in enumerate(mix(np.arange(_BANDS * _HASHES_PER_BAND, dtype=np.uint64)).astype(np.uint32) | 1):
+        bands[n % _BANDS] = mix(bands[n % _BANDS] + np.minimum.reduceat(windows * factor, starts))
+    return pa.ListArray.from_arrays(offsets_of(_BANDS * (words.counts > 0)), bands.T.ravel().view(np.int64))
+
+
+def _boilerplate(lines: DataFrame, rules: QualityRules, store: Store) -> DataFrame:
+    """Each ``line`` that is over a limit on its host, with its number of distinct ``documents``."""
     uses = lines.select("host", "version", F.explode("lines").alias("line"))
     counts = uses.groupBy("host", "line").agg(F.count_distinct("version").alias("documents"))
     hosts = lines.groupBy("host").agg(F.count_distinct("version").alias("host_documents"))
-    repeated = lookup(counts.where(F.col("documents") > rules.lowest_limit), hosts, ["host"])
+    repeated = store(lookup(counts.where(F.col("documents") > rules.lowest_limit), hosts, ["host"]))
     limit = F.least(F.col("host_documents") * rules.max_host_share, F.lit(rules.highest_limit))
-    return repeated.where(F.col("documents") > limit).select("line", "documents")
+    boilerplate = repeated.where(F.col("documents") > limit)
+    doubtful = repeated.where(F.col("documents").between(rules.max_unrelated + 1, limit))
+    if not doubtful.isEmpty():
+        spread = _unrelated(lines, doubtful.select("line"), store).where(F.col("unrelated") > rules.max_unrelated)
+        boilerplate = boilerplate.unionByName(doubtful.join(spread, "line", "semi"))
+    return boilerplate.select("line", "documents")
+
+
+def _unrelated(lines: DataFrame, wanted: DataFrame, store: Store) -> DataFrame:
+    """How many ``unrelated`` documents hold each wanted ``line``. A text counts as the least that shares a band."""
+    uses = lines.select("version", F.explode("lines").alias("line"))
+    uses = store(uses.join(broadcast_if_small(wanted), "line", "semi").distinct())
+    holders = lines.join(broadcast_if_small(store(uses.select("version").distinct())), "version", "semi")
+    bands = holders.select("version", F.explode("bands").alias("band"))
+    leaders = bands.groupBy("band").agg(F.min("version").alias("leader"))
+    families = lookup(bands, leaders, ["band"]).groupBy("version").agg(F.min("leader").alias("family"))
+    return lookup(uses, families, ["version"]).groupBy("line").agg(F.count_distinct("family").alias("unrelated"))
 
 
 def _line_hash(line: str, host: int) -> int | None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfline.llm import queries
 from shelfline.llm.line_frequency import QualityRules, judge_documents
-from tests.llm.corpus import ODD_ROWS, documents, prose, sample_rows, with_clashing_columns, words_of
+from tests.llm.corpus import ODD_ROWS, documents, edited, prose, sample_rows, with_clashing_columns, words_of
 from tests.support import data_dir, rows_of
 
 MEASURES = "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
@@ -67,3 +67,17 @@ def test_a_line_goes_only_on_the_host_that_repeats_it(spark, max_broadcast):
 def test_the_limit_follows_the_size_of_the_host(spark, rules, removed):
     rows = [(n, prose(5, n) + "\nmenu" * (n < 10), "shop") for n in range(100)]
     assert judge_documents(documents(spark, rows), rules=rules).agg(F.sum("n_removed_lines")).first()[0] == removed
+
+
+def test_the_same_boilerplate_goes_from_a_small_and_a_large_host_but_edited_copies_stay(spark):
+    notice, article = prose(60, 9000), "\n".join(prose(20, 9001 + n) for n in range(15))
+    rows, expected = [], []
+    for host, size in [("small", 100), ("large", 8000)]:
+        for n in range(size):
+            own = prose(10 if n == 0 else 200 if n < 15 else 50, 10_000 + len(rows))
+            expected.append((len(rows), int(n < 15), n > 0))
+            rows.append((len(rows), f"{own}\n{notice}" if n < 15 else own, host))
+    for n in range(35):
+        expected.append((len(rows), 0, True))
+        rows.append((len(rows), edited(article, 1 + n % 10, n), "large"))
+    assert rows_of(judge_documents(documents(spark, rows)).select("doc_id", "n_removed_lines", "kept")) == expected
