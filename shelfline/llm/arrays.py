@@ -80,6 +80,17 @@ def slices_of(data: np.ndarray, offsets: np.ndarray, as_text: bool = False) -> p
     return pa.Array.from_buffers(pa.large_string() if as_text else pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def compressed(data: np.ndarray | pa.Buffer) -> bytes:
+    """The bytes of ``data`` in a form that is small to shuffle: their number, then a Zstandard frame."""
+    plain = pa.py_buffer(data)
+    return plain.size.to_bytes(8) + pa.compress(plain, "zstd", asbytes=True)
+
+
+def decompressed(data: bytes) -> bytes:
+    """The bytes that were given to :func:`compressed`."""
+    return pa.decompress(memoryview(data)[8:], int.from_bytes(data[:8]), "zstd", asbytes=True)
+
+
 def find(values: pa.Array | np.ndarray, among: pa.Array | np.ndarray) -> np.ndarray:
     """The place of each value in ``among``, or -1."""
     return pc.index_in(values, value_set=pa.array(among)).fill_null(-1).to_numpy()

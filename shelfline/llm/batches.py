@@ -4,6 +4,7 @@ A batch function takes one Arrow array per input column and returns one array or
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import starmap
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 from shelfline.llm.columns import with_fields
 
 type BatchFunction = Callable[..., Sequence]
+type PartitionFunction = Callable[[Iterator[list[pa.Array]]], Iterator[Sequence]]
 
 # Splitting text into words takes some twenty times its size, so batches are bounded by bytes, not only by rows.
 BATCH_BYTES = 4 << 20
@@ -21,11 +23,16 @@ BATCH_BYTES = 4 << 20
 
 def map_batches(df: DataFrame, function: BatchFunction, schema: str) -> DataFrame:
     """The rows, any number of them, that ``function`` makes of each batch of ``df``."""
+    return map_partitions(df, lambda batches: starmap(function, batches), schema)
+
+
+def map_partitions(df: DataFrame, function: PartitionFunction, schema: str) -> DataFrame:
+    """Like :func:`map_batches`, for a function that goes through all batches of a task and so can keep state."""
     types = _prepare(df.sparkSession, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield _batch_of(function(*batch.columns), types)
+        for columns in function(batch.columns for batch in batches):
+            yield _batch_of(columns, types)
         pa.default_memory_pool().release_unused()
 
     return df.toDF(*(f"input_{place}" for place in range(len(df.columns)))).mapInArrow(run, schema)

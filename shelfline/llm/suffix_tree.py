@@ -10,8 +10,10 @@ up in any order. Hashes only deal strings out and spare needless lookups: counts
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,16 +25,17 @@ from shelfline.llm.arrays import (
     GOLDEN,
     Words,
     bytes_of,
+    compressed,
+    decompressed,
     find,
     hash_strings,
     mix,
     offsets_of,
     places_of,
     rows_of,
-    slices_of,
     split_words,
 )
-from shelfline.llm.batches import map_batches, map_groups
+from shelfline.llm.batches import map_batches, map_groups, map_partitions
 from shelfline.llm.columns import split_frequent, whole_text
 from shelfline.sources.workspace import Store, materialize, scratch
 
@@ -40,9 +43,15 @@ from shelfline.sources.workspace import Store, materialize, scratch
 END = " "
 
 _GAP = "\t"
-_TALLY = "doc_id long, n_tokens long, n_common long, base_part double, tree_part double, rare array<string>"
-_TOKENS_PER_SHARD = 1 << 20
+_SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+
+# A parcel without a batch holds strings of the tree and what each adds. One with a batch holds strings to look up
+# and their rows or, without strings, sums per row. One parcel of each batch also names the rows.
+_PARCEL = "shard int, strings binary, numbers binary, batch long, doc_ids array<long>, n_tokens array<long>"
+
+_TOKENS_PER_SHARD, _STRINGS_PER_SHARD = 1 << 20, 1 << 19
 _STRINGS_PER_CELL, _MAX_CELLS = 4, 1 << 22
+_BIT_PAIRS = np.array([1 << low | 1 << high for high in range(64) for low in range(64)], np.uint64).view(np.int64)
 
 
 @dataclass(frozen=True)
@@ -105,41 +114,90 @@ def score_documents(docs: DataFrame, tree: SuffixTree, max_broadcast: int = 100_
     the root alone. A null or empty text is one end token. Rows with a null or repeated ``doc_id`` are each scored
     on their own, other columns are ignored, and an empty table gives no rows.
 
-    The commonest strings, ``max_broadcast`` at most, are broadcast. All others reach their texts through a join.
+    The commonest strings, ``max_broadcast`` at most, are broadcast. All others lie in shards of bounded size. A batch
+    of texts sends each shard one compressed parcel of the strings that it needs, and gets back their sums per text.
     """
-    telling = tree.strings.where("length = 1 or weight != 0")
-    common, rest = split_frequent(telling, "count", max_broadcast)
-    model = _sieve_of(telling), common.select("string", "base_weight", "weight").toArrow()
-    shared, longest = docs.sparkSession.sparkContext.broadcast(model), tree.max_depth + 1
-
-    def tally(doc_ids: pa.Array, batch: pa.Array) -> tuple:
-        (sieve, table), runs, size = shared.value, _Runs(batch), len(batch)
-        rows, codes, strings = runs.passing(sieve, longest)
+    context, telling = docs.sparkSession.sparkContext, tree.strings.where("length = 1 or weight != 0")
+    parts = "string", "double(length = 1) as known", "base_weight", "weight"
+    common, rest = (strings.selectExpr(*parts) for strings in split_frequent(telling, "count", max_broadcast))
+    shards = max(rest.count() // _STRINGS_PER_SHARD + 1, 2 * context.defaultParallelism)
+    shared = context.broadcast((_sieve_of(telling), common.toArrow()))
+    longest, log_unknown = tree.max_depth + 1, tree.log_unknown
+
+    def deal(strings: pa.Array, *adds: pa.Array) -> tuple:
+        used, packed, numbers = _parcels(_hashes_of(strings) % shards, strings, np.stack(adds))
+        return used, packed, list(map(compressed, numbers)), *[[None] * len(used)] * 3
+
+    def ask(doc_ids: pa.Array, texts: pa.Array, row_ids: pa.Array) -> tuple:
+        (sieve, table), runs = shared.value, _Runs(texts)
+        rows, codes, strings, hashes = runs.passing(sieve, longest)
         places = find(strings, table["string"].combine_chunks())[codes]
-        found, missing = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
-        n_common = np.bincount(rows[found[found < len(runs.rows)]], minlength=size)
-        parts = (np.bincount(rows[found], weights.to_numpy()[places[found]], size) for weights in table.columns[1:])
-        order, offsets = _grouped(rows[missing], size)
-        rare = pa.ListArray.from_arrays(offsets, strings.take(codes[missing[order]]))
-        return doc_ids, runs.tokens.counts, n_common, *parts, rare
-
-    tallied = map_batches(docs.select("doc_id", whole_text()), tally, _TALLY)
-    tallies = materialize(tallied.withColumn("row", F.monotonically_increasing_id()), "scores")
+        sums, rare = _sums_per_row(rows, places, np.stack(table.columns[1:])), np.flatnonzero(places < 0)
+        used, packed, askers = _parcels(hashes[rare] % shards, strings, rows[rare], codes[rare])
+        steps = [compressed(np.diff(some, prepend=0).astype(np.int32)) for some in askers]
+        batch, blanks = row_ids[0].as_py(), [None] * len(used)
+        names = [*blanks, doc_ids.cast(pa.int64()).to_pylist()], [*blanks, runs.tokens.counts.tolist()]
+        return [*used, hash((batch,)) % shards], [*packed, None], [*steps, sums], [batch] * (len(used) + 1), *names
+
+    def add(*columns: pa.Array) -> tuple:
+        senders, _, replies, _, doc_ids, n_tokens = columns
+        replies, counts = replies.take(pc.sort_indices(senders)).to_pylist(), n_tokens.flatten().to_numpy()
+        rows, *sums = np.hstack([np.frombuffer(decompressed(reply)).reshape(4, -1) for reply in replies])
+        known, *scores = (np.bincount(rows.astype(np.int64), part, len(counts)) for part in sums)
+        return doc_ids.flatten(), counts, known.astype(np.int64), *(counts * log_unknown + part for part in scores)
+
+    # A repeated task must cut and number its batches as before, in whatever order its rows arrive.
+    ordered = docs.select("doc_id", whole_text().alias("text")).sortWithinPartitions("doc_id", "text")
+    requests = map_batches(ordered.select("*", F.monotonically_increasing_id()), ask, _PARCEL)
+    parcels = requests.union(map_batches(rest, deal, _PARCEL)).repartitionById(shards, "shard")
+    answers = map_partitions(parcels.sortWithinPartitions(F.asc_nulls_first("batch")), _answers, _PARCEL)
+    scored = materialize(map_groups(answers, ["batch"], add, _SCORES), "scores")
     shared.destroy()
-    uses = tallies.select("row", F.explode("rare").alias("string")).join(rest, "string")
-    sums = uses.groupBy("row").agg(
-        F.count_if(F.col("length") == 1).alias("n_rare"),
-        F.sum("base_weight").alias("rare_base_part"),
-        F.sum("weight").alias("rare_tree_part"),
-    )
-    unknown = F.col("n_tokens") * tree.log_unknown
-    return tallies.withColumn("unknown", unknown).join(sums, "row", "left").selectExpr(
-        "doc_id",
-        "n_tokens",
-        "n_common + nvl(n_rare, 0) as n_known",
-        "unknown + base_part + nvl(rare_base_part, 0) as base_score",
-        "unknown + tree_part + nvl(rare_tree_part, 0) as score",
-    )
+    return scored
+
+
+def _answers(batches: Iterator[list[pa.Array]]) -> Iterator[tuple]:
+    """Turn the requests to one shard into sums. The shard's own strings come first, and only they stay in memory."""
+    held, adds = pa.array([], pa.large_binary()), np.zeros((3, 0))
+    for columns in batches:
+        _, strings, numbers, batch, *_ = columns
+        if own := batch.null_count:
+            held = pa.concat_arrays([held, _lines(strings[:own]).flatten()])
+            more = (np.frombuffer(decompressed(data)).reshape(3, -1) for data in numbers[:own].to_pylist())
+            adds = np.hstack([adds, *more])
+        shard, strings, numbers, *others = (column[own:] for column in columns)
+        asked, replies = _lines(strings.drop_null()), numbers.to_pylist()
+        if len(asked):
+            found = np.split(find(asked.flatten(), held), asked.offsets.to_numpy()[1:-1])
+            for parcel, places in zip(np.flatnonzero(strings.is_valid()), found, strict=True):
+                rows = np.cumsum(np.frombuffer(decompressed(replies[parcel]), np.int32))
+                replies[parcel] = _sums_per_row(rows, places, adds)
+        yield shard, [None] * len(shard), replies, *others
+
+
+def _sums_per_row(rows: np.ndarray, places: np.ndarray, adds: np.ndarray) -> bytes:
+    """A compressed matrix: the rows that use a string that was found, then their sums of each line of ``adds``."""
+    rows, places = rows[places >= 0], places[places >= 0]
+    used = np.flatnonzero(np.bincount(rows))
+    return compressed(np.stack([used, *(np.bincount(rows, line[places])[used] for line in adds)], dtype=np.float64))
+
+
+def _parcels(
+    homes: np.ndarray, strings: pa.Array, numbers: np.ndarray, codes: np.ndarray | None = None
+) -> tuple[list[int], list[bytes], list[np.ndarray]]:
+    """Deal out strings, or those with these ``codes``: the homes in use, their compressed lines and their numbers."""
+    order = np.argsort(homes.astype(np.min_scalar_type(homes.max(initial=0))), kind="stable")
+    sizes = np.bincount(homes.astype(np.int64))
+    offsets = offsets_of(sizes[sizes > 0])
+    lists = pa.ListArray.from_arrays(offsets, strings.take(order if codes is None else codes[order]).cast(pa.string()))
+    packed = [compressed(lines.as_buffer()) for lines in pc.binary_join(lists, "\n")]
+    shares = [numbers.take(order[start:end], axis=-1) for start, end in pairwise(offsets.tolist())]
+    return np.flatnonzero(sizes).tolist(), packed, shares
+
+
+def _lines(packed: pa.Array) -> pa.ListArray:
+    """The strings in each parcel."""
+    return pc.split_pattern(pa.array(map(decompressed, packed.to_pylist()), pa.large_binary()), "\n")
 
 
 def _tokens(texts: pa.Array) -> Words:
@@ -155,13 +213,13 @@ class _Runs:
         self.tokens = _tokens(texts)
         self.rows = rows_of(self.tokens.counts)
         self._hashes = hash_strings(self.tokens.vocabulary)[self.tokens.codes]
+        self._sums = [self._hashes]
 
-    def hashes(self, length: int) -> np.ndarray:
+    def hashes(self, length: int, starts: np.ndarray | slice = slice(None)) -> np.ndarray:
         """The hash of the string at each start, as :func:`_hashes_of` gives it. Some run into the next text."""
-        sums = np.zeros(max(len(self.rows) - length + 1, 0), np.uint64)
-        for place, factor in enumerate(GOLDEN ** np.arange(length, dtype=np.uint64)):
-            sums += self._hashes[place : place + len(sums)] * factor
-        return mix(sums)
+        for factor in GOLDEN ** np.arange(len(self._sums), length, dtype=np.uint64):
+            self._sums.append(self._hashes[len(self._sums) :] * factor + self._sums[-1][:-1])
+        return mix(self._sums[length - 1][starts])
 
     def within_texts(self, chosen: np.ndarray, length: int) -> np.ndarray:
         """The chosen starts whose strings end in the same text."""
@@ -173,15 +231,16 @@ class _Runs:
         words = (self.tokens.vocabulary.take(self.tokens.codes[starts + place]) for place in range(length))
         return pc.binary_join_element_wise(*words, pa.scalar(_GAP, self.tokens.vocabulary.type))
 
-    def passing(self, sieve: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-        """All tokens, then the longer strings that pass the sieve: their rows, and codes into their spellings."""
-        rows, codes, strings = [self.rows], [self.tokens.codes], [self.tokens.vocabulary]
+    def passing(self, sieve: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray, pa.Array, np.ndarray]:
+        """All tokens, then the longer strings that pass the sieve: rows, codes into their spellings, and hashes."""
+        rows, codes, strings, hashes = [self.rows], [self.tokens.codes], [self.tokens.vocabulary], [self.hashes(1)]
         for length in range(2, longest + 1):
-            starts = self.within_texts(_passes(self.hashes(length), sieve), length)
+            starts = self.within_texts(_passes(own := self.hashes(length), sieve), length)
             rows.append(self.rows[starts])
             codes.append(sum(map(len, strings)) + np.arange(len(starts), dtype=np.int32))
             strings.append(self.spelt(starts, length))
-        return np.concatenate(rows), np.concatenate(codes), pa.concat_arrays(strings)
+            hashes.append(own[starts])
+        return np.concatenate(rows), np.concatenate(codes), pa.concat_arrays(strings), np.concatenate(hashes)
 
 
 def _hashes_of(strings: pa.Array) -> np.ndarray:
@@ -193,8 +252,8 @@ def _hashes_of(strings: pa.Array) -> np.ndarray:
 
 def _marks(hashes: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
     """The cell of each hash in a sieve, and the bits that it sets there."""
-    bits = reduce(np.bitwise_or, (np.uint64(1) << (hashes >> shift & 63) for shift in (0, 6, 12, 18)))
-    return ((hashes >> 32) * cells >> 32).view(np.int64), bits.view(np.int64)
+    signed = hashes.view(np.int64)
+    return ((hashes >> 32) * cells >> 32).view(np.int64), _BIT_PAIRS[signed & 4095] | _BIT_PAIRS[signed >> 12 & 4095]
 
 
 def _passes(hashes: np.ndarray, sieve: np.ndarray) -> np.ndarray:
@@ -211,12 +270,6 @@ def _sieve_of(strings: DataFrame) -> np.ndarray:
     return sieve
 
 
-def _grouped(groups: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order that brings the members of each of ``size`` groups together, and the offsets that divide them."""
-    order = np.argsort(groups.astype(np.min_scalar_type(size)), kind="stable")
-    return order, offsets_of(np.bincount(groups, minlength=size))
-
-
 def _frequent_strings(
     texts: DataFrame, length: int, shorter: np.ndarray, n_tokens: int, min_count: int, store: Store
 ) -> DataFrame:
@@ -233,22 +286,16 @@ def _frequent_strings(
         starts = runs.within_texts(passed[:-1] & passed[1:], length)
         encoded = runs.spelt(starts, length).dictionary_encode()
         codes, homes = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), np.int64)
-        homes[codes] = runs.hashes(length)[starts] % shards
-        order, offsets = _grouped(homes, shards)
-        used, offsets = np.flatnonzero(np.diff(offsets)), np.unique(offsets)
-        lists = pa.ListArray.from_arrays(offsets, encoded.dictionary.take(order).cast(pa.string()))
-        parcels = [lines.as_buffer() for lines in pc.binary_join(lists, "\n")]
-        packed = [pa.compress(parcel, "zstd", asbytes=True) for parcel in parcels]
-        return used, packed, list(map(len, parcels)), slices_of(np.bincount(codes)[order].astype(np.int32), offsets)
-
-    def add(_: pa.Array, packed: pa.Array, sizes: pa.Array, counts: pa.Array) -> tuple:
-        parcels = zip(packed.to_pylist(), sizes.to_pylist(), strict=True)
-        lines = (pa.decompress(parcel, size, "zstd", asbytes=True) for parcel, size in parcels)
-        encoded = pc.split_pattern(pa.array(lines, pa.large_binary()), "\n").flatten().dictionary_encode()
+        homes[codes] = runs.hashes(length, starts) % shards
+        used, packed, counts = _parcels(homes, encoded.dictionary, np.bincount(codes).astype(np.int32))
+        return used, packed, [some.tobytes() for some in counts]
+
+    def add(_: pa.Array, packed: pa.Array, counts: pa.Array) -> tuple:
+        encoded = _lines(packed).flatten().dictionary_encode()
         totals = np.bincount(encoded.indices.to_numpy(), bytes_of(counts)[0].view(np.int32)).astype(np.int64)
         return encoded.dictionary.filter(totals >= min_count), totals[totals >= min_count]
 
-    dealt = map_batches(texts, deal, "shard long, strings binary, size long, counts binary")
+    dealt = map_batches(texts, deal, "shard long, strings binary, counts binary")
     frequent = store(map_groups(dealt, ["shard"], add, "string string, count long"))
     shared.destroy()
     return frequent

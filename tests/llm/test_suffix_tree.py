@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from shelfline.llm import queries, suffix_tree
 from shelfline.llm.suffix_tree import Growth, fit_suffix_tree, score_documents
+from shelfline.sources import workspace
 from tests.llm.corpus import ODD_ROWS, documents, prose, sample_rows, with_clashing_columns, words_of
-from tests.support import data_dir, rows_of
+from tests.support import configured, data_dir, rows_of
 
 
 def tokens_of(text: str | None) -> tuple:
@@ -108,6 +109,22 @@ def test_scores_do_not_depend_on_what_is_broadcast_or_on_a_full_sieve(spark, mon
     assert_scores(score_documents(documents(spark, rows), tree, max_broadcast), rows, plain)
 
 
+def test_scoring_stores_nothing_per_use_of_a_rare_string(spark, tmp_path, monkeypatch):
+    docs = documents(spark, [(n, prose(5000, n % 4)) for n in range(20)])
+    tree = fit_suffix_tree(docs, Growth(max_depth=1))
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(tmp_path))
+    assert rows_of(score_documents(docs, tree, max_broadcast=0).select("n_known").distinct()) == [(5001,)]
+    assert 0 < sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 20_000
+
+
+def test_scores_do_not_depend_on_the_number_of_shards_or_batches(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "_STRINGS_PER_SHARD", 2000)
+    rows = [*ODD_ROWS, *((n, patterned(n)) for n in range(100, 170))]
+    tree, plain = fit_suffix_tree(documents(spark, rows[:-10])), PlainTree([text for _, text in rows[:-10]])
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        assert_scores(score_documents(documents(spark, rows), tree, max_broadcast=3), rows, plain)
+
+
 def test_the_tree_beats_its_root_on_the_held_out_sample_documents(spark):
     rows = sample_rows("documents", "doc_id", "text", scale="sf0.001")
     held_out = {doc_id for doc_id, _ in rows if zlib.crc32(str(doc_id).encode()) % 10 == 0}
