@@ -85,9 +85,15 @@ class Cleaner:
         first, *others = (name for name in self.steps if name != "dedup")
         return [first, "dedup", *others]
 
-    def clean(self, raw: DataFrame) -> DataFrame:
-        """One row per product and scope: the id, scope and lineage columns, then the 70 staging columns."""
-        return self.apply(raw, *self.running_order)
+    def clean(self, raw: DataFrame, arrange: Step | None = None) -> DataFrame:
+        """One row per product and scope: the id, scope and lineage columns, then the 70 staging columns.
+
+        ``arrange`` lays the rows out for a write. It runs before defaults, calendar and clock widen them.
+        """
+        order = self.running_order
+        widening = order.index("fill_defaults")
+        narrow = self.apply(raw, *order[:widening])
+        return self.apply(arrange(narrow) if arrange else narrow, *order[widening:])
 
     def apply(self, raw: DataFrame, *names: str) -> DataFrame:
         """Run only the named steps. A step that cannot be planned raises an error with its name."""

@@ -46,11 +46,8 @@ def load_listings(
             raise _refusal(rejected, loaded=0)
         if not runs:
             raise NothingLoadedError("read", "no seller delivered any listing")
-        cleaned = clamp_dates(replace(cleaner, lineage=("copies",)).clean(raw), cleaner.settings.now)
-        rows = cleaned.withColumn("load_id", F.expr(_LOAD_ID))
-        if runs > 1:
-            # Or else every task would write a file for every load of every run.
-            rows = rows.hint("rebalance", "load_id")
+        cleaned = replace(cleaner, lineage=("copies",)).clean(raw, _by_load if runs > 1 else None)
+        rows = clamp_dates(cleaned, cleaner.settings.now).withColumn("load_id", F.expr(_LOAD_ID))
         if overwrite:
             staging.overwrite(rows)
             stored = staging.read()
@@ -64,6 +61,11 @@ def load_listings(
     return LoadResult(sellers, report)
 
 
+def _by_load(listings: DataFrame) -> DataFrame:
+    """Bring each load's rows together, or else every task would write a file for every load of every run."""
+    return listings.withColumn("load_id", F.expr(_LOAD_ID)).hint("rebalance", "load_id").drop("load_id")
+
+
 def _refusal(rejected: Sequence[Row], loaded: int) -> BadDeliveryError:
     files = ", ".join(f"{file} of {seller!r} for {run_date}" for seller, run_date, file in rejected)
     return BadDeliveryError("read", f"loaded {loaded} sellers; wrong header or id in {files}", rejected[0].seller)

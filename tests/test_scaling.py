@@ -2,13 +2,15 @@
 
 import random
 import re
-from unittest.mock import patch
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfline.cleaning.queries import clean_listings, cleaner_with_cache, normalize_prices
+from shelfline.errors import JobError
 from shelfline.operators import graph, joins, similarity
+from shelfline.plans.batch_load import load_listings
 from shelfline.pricing.queries import price_change_events, top_discounts_per_category
 from shelfline.sources.inputs import read_input
 from shelfline.warehouse.queries import metrics_across_dimensions, metrics_by_each_dimension, metrics_overall
@@ -106,6 +108,16 @@ def test_the_staging_model_takes_one_shuffle_that_spreads_a_hot_name(spark, plan
     assert sum(tasks) > 6 * max(tasks)
 
 
+def test_a_load_is_laid_out_before_calendar_and_clock_widen_its_rows(spark, plan_of, capsys):
+    staging, folder = Mock(**{"replace_matching.side_effect": JobError("write", "refused")}), data_dir("sf0.001")
+    with pytest.raises(JobError, match="refused"):
+        load_listings(read_input(spark, folder, "raw_listings"), staging, cleaner_with_cache(spark, folder))
+    with configured(spark, {"spark.sql.debug.maxToStringFields": "500"}):
+        staging.replace_matching.call_args.args[0].explain()
+    after, layout, before = capsys.readouterr().out.partition("Exchange hashpartitioning(load_id")
+    assert layout and all(name in after and name not in before for name in ("month_name", "time_24"))
+
+
 def test_long_keys_over_a_small_vocabulary_form_few_pairs(spark, monkeypatch):
     rng, formed = random.Random(0), []
     keys = [("s", " ".join(f"w{word}" for word in rng.sample(range(300), 14)), "v") for _ in range(4000)]
