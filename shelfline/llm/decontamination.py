@@ -14,13 +14,21 @@ from itertools import batched
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.llm.arrays import GOLDEN, find, offsets_of, places_of
+from shelfline.llm.arrays import GOLDEN, find, places_of
 from shelfline.llm.batches import map_batches, table_of
 from shelfline.llm.columns import attach, row_key, text_key, whole_text
-from shelfline.llm.latent_space import STRIDE, Passages, cut_passages, inverse_frequencies, term_vectors, terms_of
+from shelfline.llm.latent_space import (
+    STRIDE,
+    CorpusProfile,
+    Passages,
+    cut_passages,
+    profile_corpus,
+    term_vectors,
+    terms_of,
+)
 from shelfline.sources.workspace import Store, materialize, scratch
 
 _MATCH = "row_key binary, item_id long, overlap double, has_answer boolean"
@@ -32,7 +40,7 @@ class Retrieval:
     """How candidates are found and confirmed.
 
     The space has ``rank`` dimensions. It is fitted on the benchmark's passages and, with the same total weight, on
-    about ``sample_passages`` passages of the corpus; the IDF and the search cover all of the corpus. A passage is a
+    the whole text of every document, as is the IDF. The search, too, covers all of the corpus. A passage is a
     candidate if its cosine with a benchmark passage is ``min_cosine`` or more, and it reaches ``min_reach`` of that
     passage's length along it, which a single shared word does not.
 
@@ -51,7 +59,6 @@ class Retrieval:
     """
 
     rank: int = 256
-    sample_passages: int = 8000
     min_cosine: float = 0.5
     min_reach: float = 0.35
     min_overlap: float = 0.7
@@ -95,25 +102,12 @@ def common_subsequence(item: np.ndarray, weights: np.ndarray, region: np.ndarray
 def _matches(docs: DataFrame, benchmark: DataFrame, retrieval: Retrieval, store: Store) -> DataFrame:
     """One row of ``_MATCH`` for each document and item that has leaked into it."""
     texts = docs.select(row_key(text_key()).alias("row_key"), whole_text().alias("text"))
-    indexes = _indexes(benchmark, inverse_frequencies(texts.select("text")), retrieval, store)
-    background = store(_sampled_passages(texts, retrieval.sample_passages))
-    scans = (_search(texts, some, background, store) for some in batched(indexes, retrieval.blocks_per_scan))
+    corpus = profile_corpus(texts.select("text"), retrieval.rank)
+    indexes = _indexes(benchmark, corpus.idf, retrieval, store)
+    scans = (_search(texts, some, corpus, store) for some in batched(indexes, retrieval.blocks_per_scan))
     return reduce(DataFrame.union, scans, table_of(docs.sparkSession, [], _MATCH))
 
 
-def _sampled_passages(texts: DataFrame, count: int) -> DataFrame:
-    """The distinct middle passages of about ``count`` documents, as ``terms``."""
-
-    def middle_passages(batch: pa.Array) -> tuple:
-        passages = cut_passages(batch)
-        counts = np.bincount(passages.rows)
-        middles = (offsets_of(counts)[:-1] + counts // 2)[counts > 0]
-        return (pa.FixedSizeListArray.from_arrays(passages.terms()[middles].ravel(), 2 * STRIDE),)
-
-    drawn = texts.where(F.pmod(F.xxhash64("text"), F.lit(max(texts.count(), 1))) < count)
-    return map_batches(drawn.select("text"), middle_passages, "terms array<int>").distinct()
-
-
 def _run_hashes(words: np.ndarray, longest: int) -> Iterator[np.ndarray]:
     """For each length from 1 to ``longest``, a hash of every run of so many words."""
     yield (hashes := words)
@@ -256,19 +250,19 @@ def _indexes(benchmark: DataFrame, idf: np.ndarray, retrieval: Retrieval, store:
             yield index
 
 
-def _fitted_space(index: _Index, background: DataFrame) -> np.ndarray:
+def _fitted_space(spark: SparkSession, index: _Index, corpus: CorpusProfile) -> np.ndarray:
     """The term vectors for one block of the benchmark."""
     if not (terms := index.passages.terms().tolist()):
         return np.zeros((len(index.idf), 1), np.float32)
-    own = table_of(background.sparkSession, [(row, 1.0) for row in terms], "terms array<int>, weight double")
-    matrix = own.union(background.withColumn("weight", F.lit(min(1.0, len(terms) / max(background.count(), 1)))))
-    return term_vectors(matrix, index.idf, index.retrieval.rank)
+    own = table_of(spark, [(row, 1.0) for row in terms], "terms array<int>, weight double")
+    background = corpus.factor * min(len(terms), corpus.strides) ** 0.5
+    return term_vectors(own, index.idf, index.retrieval.rank, background=background)
 
 
-def _search(texts: DataFrame, indexes: Sequence[_Index], background: DataFrame, store: Store) -> DataFrame:
+def _search(texts: DataFrame, indexes: Sequence[_Index], corpus: CorpusProfile, store: Store) -> DataFrame:
     """Search all texts for some blocks of the benchmark. A text is read and cut into passages once for all of them."""
     context = texts.sparkSession.sparkContext
-    spaces = [context.broadcast(_fitted_space(index, background)) for index in indexes]
+    spaces = [context.broadcast(_fitted_space(texts.sparkSession, index, corpus)) for index in indexes]
 
     def search(keys: pa.Array, batch: pa.Array) -> list:
         passages, found = cut_passages(batch), []

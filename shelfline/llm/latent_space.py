@@ -1,6 +1,8 @@
 """TF-IDF passages and their latent semantic space, from a distributed randomised SVD (Halko et al., 2011)."""
 
 import string
+from collections import defaultdict
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -11,6 +13,8 @@ from pyspark.sql import functions as F
 
 from shelfline.llm.arrays import (
     bytes_of,
+    compressed,
+    decompressed,
     hash_strings,
     offsets_of,
     places_of,
@@ -19,7 +23,7 @@ from shelfline.llm.arrays import (
     split_words,
     without_empty,
 )
-from shelfline.llm.batches import map_batches, map_groups
+from shelfline.llm.batches import map_groups, map_partitions
 
 # Words are hashed to this many terms, which bounds every matrix here whatever the corpus. Term 0 is padding.
 TERMS = 1 << 14
@@ -31,6 +35,7 @@ _SPACED_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(st
 _ROWS_IN_CACHE = 64
 _PASSAGES_PER_TASK = 8192
 _BANDS = 64
+_SPARE_DIRECTIONS = 10
 
 
 class Passages(NamedTuple):
@@ -65,6 +70,18 @@ class Passages(NamedTuple):
         return sums[halves[::2]] + sums[halves[1::2]]
 
 
+class CorpusProfile(NamedTuple):
+    """What all ``strides`` of a corpus tell about its terms: their smoothed ``idf``, and which occur together.
+
+    With the strides' distinct terms, weighted by IDF, as the rows of a matrix B whose squares sum to 1,
+    ``factor @ factor.T`` is the Nystrom approximation of ``B.T @ B`` (Tropp et al., 2017).
+    """
+
+    strides: int
+    idf: np.ndarray
+    factor: np.ndarray
+
+
 def terms_of(words: np.ndarray) -> np.ndarray:
     """The term of each hashed word."""
     return (words % (TERMS - 1) + 1).astype(np.int32)
@@ -91,37 +108,88 @@ def cut_passages(texts: pa.Array) -> Passages:
     return Passages(hashes[words.codes], offsets_of(words.counts), strides, rows, places * STRIDE, halves)
 
 
-def inverse_frequencies(texts: DataFrame) -> np.ndarray:
-    """The smoothed IDF of every term, over all strides of all rows of a table with one column of text."""
-
-    def count(batch: pa.Array) -> tuple:
-        strides = np.sort(cut_passages(batch).strides[:-1], axis=1)
-        counts = np.bincount(strides[np.diff(strides, axis=1, prepend=0) > 0], minlength=TERMS)
-        counts[0] = len(strides)
-        return np.flatnonzero(counts), counts[counts > 0]
+def profile_corpus(texts: DataFrame, rank: int) -> CorpusProfile:
+    """Profile a table with one column of text for a space of ``rank`` dimensions, in one pass over all its words.
 
-    terms, totals = map_batches(texts, count, "term int, strides long").groupBy("term").sum("strides").toArrow().columns
-    counts = np.bincount(terms.to_numpy(), totals.to_numpy(), TERMS)
+    Each term belongs to one random direction, with a random sign. Each direction counts, with that sign, the terms
+    that share a stride with its own. These sums are whole numbers, so they do not depend on how rows are dealt out.
+    """
+    width, rng = rank + _SPARE_DIRECTIONS, np.random.default_rng(0)
+    directions, signs = rng.integers(width, size=TERMS), rng.choice([-1, 1], TERMS)
+    sums = _cooccurrences(texts, (2 * directions + (signs < 0)).astype(np.min_scalar_type(2 * width)), width)
+    together, counts = sums[:-1], sums[-1]
     idf = np.log((counts[0] + 1) / (counts + 0.5)).astype(np.float32)
     idf[0] = 0
-    return idf
+
+    squares, rotation = np.linalg.eigh(np.stack([np.bincount(directions, line * signs, width) for line in together]))
+    spanned = squares > 1e-11 * squares.max()
+    scaled = rotation[:, spanned] / np.sqrt(squares[spanned] * (counts @ idf**2))
+    return CorpusProfile(int(counts[0]), idf, (together.T @ scaled).astype(np.float32) * idf[:, None])
 
 
-def term_vectors(passages: DataFrame, idf: np.ndarray, rank: int, power_iterations: int = 1) -> np.ndarray:
+def inverse_frequencies(texts: DataFrame) -> np.ndarray:
+    """The smoothed IDF of every term, over all strides of all rows of a table with one column of text."""
+    return profile_corpus(texts, rank=0).idf
+
+
+def term_vectors(
+    passages: DataFrame, idf: np.ndarray, rank: int, power_iterations: int = 1, background: np.ndarray | None = None
+) -> np.ndarray:
     """One latent vector per term, such that their sum over a passage is its TF-IDF row in the latent space.
 
-    ``passages`` has the ``terms`` and the ``weight`` of each row of the matrix A. Starting from random directions,
-    the executors multiply by A and its transpose, and only matrices of terms by directions come back.
+    ``passages`` has the ``terms`` and the ``weight`` of each row of the matrix A, and the columns of ``background``
+    are further rows. Starting from random directions, the executors multiply by A and its transpose, and only
+    matrices of terms by directions come back.
     """
     tasks = max(1, -(-passages.count() // _PASSAGES_PER_TASK))
     dealt = passages.select(F.pmod(F.xxhash64("terms"), F.lit(tasks)).alias("task"), "terms", "weight")
-    basis = np.random.default_rng(0).standard_normal((TERMS, rank + 10), np.float32)
+
+    def product(basis: np.ndarray) -> np.ndarray:
+        own = _gram_product(dealt, idf, basis)
+        return own if background is None else own + background @ (background.T @ basis)
+
+    basis = np.random.default_rng(0).standard_normal((TERMS, rank + _SPARE_DIRECTIONS), np.float32)
     for _ in range(power_iterations + 1):
-        basis = _orthonormal(_gram_product(dealt, idf, basis))
-    _, rotation = np.linalg.eigh(basis.T @ _gram_product(dealt, idf, basis))
+        basis = _orthonormal(product(basis))
+    _, rotation = np.linalg.eigh(basis.T @ product(basis))
     return basis @ rotation[:, ::-1][:, :rank] * idf[:, None]
 
 
+def _cooccurrences(texts: DataFrame, slots: np.ndarray, width: int) -> np.ndarray:
+    """A line of sums per direction, then one of each term's number of strides, with that of all strides for term 0.
+
+    The slot of a term is twice its direction, plus one if its sign is negative.
+    """
+
+    def count(batches: Iterator[list[pa.Array]]) -> Iterator[tuple]:
+        sums = np.zeros((width + 1, TERMS), np.int64)
+        for (batch,) in batches:
+            strides = np.sort(cut_passages(batch).strides[:-1], axis=1)
+            strides[:, 1:] *= strides[:, 1:] != strides[:, :-1]
+            cells = np.flatnonzero(strides)
+            own = slots[terms := strides.ravel()[cells]]
+            sums[-1] += np.bincount(terms, minlength=TERMS)
+            sums[-1, 0] += len(strides)
+            holders = np.split(cells[np.argsort(own, kind="stable")] // STRIDE, np.cumsum(np.bincount(own))[:-1])
+            for slot, rows in enumerate(holders):
+                neighbours = np.bincount(strides.take(rows, axis=0).ravel())[1:]
+                sums[slot // 2, 1 : len(neighbours) + 1] += -neighbours if slot % 2 else neighbours
+        used = np.flatnonzero(sums.any(axis=1))
+        yield used, [compressed(sums[line]) for line in used]
+
+    def add(batches: Iterator[list[pa.Array]]) -> Iterator[tuple]:
+        sums = defaultdict(lambda: np.zeros(TERMS, np.int64))
+        for lines, parts in batches:
+            for line, part in zip(lines.to_pylist(), parts.to_pylist(), strict=True):
+                sums[line] += np.frombuffer(decompressed(part), np.int64)
+        yield list(sums), list(map(compressed, sums.values()))
+
+    schema, totals = "line int, sums binary", np.zeros((width + 1, TERMS))
+    for line, total in map_partitions(map_partitions(texts, count, schema).repartition("line"), add, schema).collect():
+        totals[line] += np.frombuffer(decompressed(total), np.int64)
+    return totals
+
+
 def _orthonormal(directions: np.ndarray) -> np.ndarray:
     """An orthonormal basis of what the columns span. Few passages span fewer directions than were asked for."""
     precise = directions.astype(np.float64)

@@ -10,7 +10,7 @@ import pytest
 
 from shelfline.llm import decontamination, queries
 from shelfline.llm.decontamination import Retrieval, common_subsequence, mark_contaminated
-from shelfline.llm.latent_space import TERMS, cut_passages, inverse_frequencies, term_vectors, terms_of
+from shelfline.llm.latent_space import TERMS, cut_passages, inverse_frequencies, profile_corpus, term_vectors, terms_of
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose, sample_rows, with_clashing_columns
 from tests.support import data_dir, frame, rows_of
 
@@ -50,6 +50,42 @@ def test_the_distributed_svd_finds_the_leading_singular_vectors(spark):
     assert np.linalg.norm(latent, axis=0) == pytest.approx(np.linalg.svd(matrix / lengths, compute_uv=False)[:6], 0.01)
 
 
+def closeness_in_fitted_space(search, *words: str) -> float:
+    """The cosine of two words in the space that ``search`` fits."""
+    spaces = []
+
+    def recording(*arguments, fit=decontamination._fitted_space):
+        spaces.append(fit(*arguments))
+        return spaces[-1]
+
+    with patch.object(decontamination, "_fitted_space", recording):
+        search()
+    first, second = spaces[0][terms_of(cut_passages(pa.array(words)).words)]
+    return first @ second / max(np.linalg.norm(first) * np.linalg.norm(second), 1e-3)
+
+
+def rows_with_one_rare_opening() -> list[tuple]:
+    return [(0, f"lapis lazuli {'plain filler ' * 100}"), *((n, "plain filler") for n in range(1, 20_000))]
+
+
+def test_the_space_learns_from_the_opening_of_one_document_among_many(spark):
+    docs, benchmark = documents(spark, rows_with_one_rare_opening()), frame(spark, BENCHMARK, [(1, prose(40, 1))])
+    assert closeness_in_fitted_space(lambda: mark_contaminated(docs, benchmark), "lapis", "lazuli") > 0.99
+
+
+def test_the_profile_of_few_terms_is_their_exact_gram_matrix_however_rows_are_dealt_out(spark):
+    rng, words = random.Random(0), prose(12, 0).split()
+    texts = [" ".join(rng.choices(words, k=rng.randrange(70))) for _ in range(300)]
+    table = frame(spark, "text string", zip(texts))
+    profile, dealt_otherwise = (profile_corpus(table.repartition(tasks), rank=1000) for tasks in (1, 3))
+    strides = cut_passages(pa.array(texts)).strides[:-1]
+    terms = np.unique(strides)
+    matrix = (strides[:, :, None] == terms).any(axis=1) * profile.idf[terms].astype(float)
+    factor = profile.factor[terms]
+    assert factor @ factor.T == pytest.approx(matrix.T @ matrix / (matrix**2).sum(), abs=1e-6)
+    assert profile.strides == len(strides) and np.array_equal(profile.factor, dealt_otherwise.factor)
+
+
 def test_exactly_the_sample_documents_that_quote_an_item_are_found(spark):
     docs, items = sample_rows("documents", "doc_id", "text"), sample_rows("benchmark", "item_id", "text")
     expected = {(doc_id, item_id) for doc_id, text in docs for item_id, item in items if item.lower() in text.lower()}
