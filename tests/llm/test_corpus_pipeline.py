@@ -1,11 +1,14 @@
 """The five stages together. The mail address in these texts is made up."""
 
+from functools import partial
+
 import numpy as np
 
 import corpus_pipeline
 from shelfline.llm.queries import END_ID, PACKING_TOKENIZER
 from shelfline.sources.workspace import materialize
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose, with_clashing_columns
+from tests.llm.test_decontamination import closeness_in_fitted_space, rows_with_one_rare_opening
 from tests.llm.test_tokens import ids_of
 from tests.support import frame, rows_of
 
@@ -40,5 +43,11 @@ def test_the_cleaning_stages_return_the_columns_that_they_were_given(spark, tmp_
     ]
 
 
+def test_the_leak_stage_learns_from_every_document_that_it_is_given(spark, tmp_path):
+    docs = documents(spark, rows_with_one_rare_opening())
+    stage = partial(corpus_pipeline.remove_benchmark_leaks, spark, docs, write_tables(spark, tmp_path, docs.limit(0)))
+    assert closeness_in_fitted_space(stage, "lapis", "lazuli") > 0.99
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, documents(spark, []))).isEmpty()
