@@ -88,7 +88,12 @@ def compressed(data: np.ndarray | pa.Buffer) -> bytes:
 
 def decompressed(data: bytes) -> bytes:
     """The bytes that were given to :func:`compressed`."""
-    return pa.decompress(memoryview(data)[8:], int.from_bytes(data[:8]), "zstd", asbytes=True)
+    return pa.decompress(memoryview(data)[8:], decompressed_size(data), "zstd", asbytes=True)
+
+
+def decompressed_size(data: bytes) -> int:
+    """How many bytes were given to :func:`compressed`."""
+    return int.from_bytes(data[:8])
 
 
 def find(values: pa.Array | np.ndarray, among: pa.Array | np.ndarray) -> np.ndarray:

@@ -10,7 +10,7 @@ up in any order. Hashes only deal strings out and spare needless lookups: counts
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
@@ -18,6 +18,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,12 +28,14 @@ from shelfline.llm.arrays import (
     bytes_of,
     compressed,
     decompressed,
+    decompressed_size,
     find,
     hash_strings,
     mix,
     offsets_of,
     places_of,
     rows_of,
+    slices_of,
     split_words,
 )
 from shelfline.llm.batches import map_batches, map_groups, map_partitions
@@ -42,14 +45,19 @@ from shelfline.sources.workspace import Store, materialize, scratch
 # The token after the last word of a text. No word can be white space.
 END = " "
 
-_GAP = "\t"
+_GAP, _LINE_END = "\t", "\n"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 # A parcel without a batch holds strings of the tree and what each adds. One with a batch holds strings to look up
 # and their rows or, without strings, sums per row. One parcel of each batch also names the rows.
 _PARCEL = "shard int, strings binary, numbers binary, batch long, doc_ids array<long>, n_tokens array<long>"
 
+# The tokens of one batch of texts: the three parts of its Words, each compressed.
+_TOKENS = "vocabulary binary, codes binary, counts binary"
+
 _TOKENS_PER_SHARD, _STRINGS_PER_SHARD = 1 << 20, 1 << 19
+_HASHES_PER_BLOCK, _BYTES_PER_LOOKUP = 1 << 14, 16 << 20
+_LOW_BYTES = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
 _STRINGS_PER_CELL, _MAX_CELLS = 4, 1 << 22
 _BIT_PAIRS = np.array([1 << low | 1 << high for high in range(64) for low in range(64)], np.uint64).view(np.int64)
 
@@ -87,19 +95,21 @@ class SuffixTree:
 def fit_suffix_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTree:
     """Learn from the ``text`` of all rows. Tokens are its words, with A to Z in lower case, and then one end.
 
-    Each length of string is counted exactly in a pass of its own, summed within batches before the shuffle. A null
-    text counts as empty, and repeated rows count again. Without any rows, every token is the unknown one.
+    The texts are read and split once. Each length of string is counted exactly in a pass of its own over the stored
+    tokens, summed within batches before the shuffle. A null text counts as empty, and repeated rows count again.
+    Without any rows, every token is the unknown one.
     """
-    texts = docs.select(whole_text())
     with scratch(docs.sparkSession, "strings") as store:
-        seen = map_batches(texts, lambda batch: _tokens(batch).frequencies(), "string string, count long")
-        levels = [store(seen.groupBy("string").agg(F.sum("count").alias("count")))]
-        total, distinct = levels[0].agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-        for length in range(2, growth.max_depth + 2):
-            sieve = _sieve_of(levels[-1].where(F.col("count") >= growth.min_count))
-            if not sieve.any():
-                break
-            levels.append(_frequent_strings(texts, length, sieve, total, growth.min_count, store))
+        with scratch(docs.sparkSession, "tokens") as store_briefly:
+            tokens = store_briefly(map_batches(docs.select(whole_text()), _packed_tokens, _TOKENS))
+            seen = _map_tokens(tokens, Words.frequencies, "string string, count long")
+            levels = [store(seen.groupBy("string").agg(F.sum("count").alias("count")))]
+            total, distinct = levels[0].agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+            for length in range(2, growth.max_depth + 2):
+                sieve = _sieve_of(levels[-1].where(F.col("count") >= growth.min_count))
+                if not sieve.any():
+                    break
+                levels.append(_frequent_strings(tokens, length, sieve, total, growth.min_count, store))
 
         counts = reduce(DataFrame.union, (level.withColumn("length", F.lit(n)) for n, level in enumerate(levels, 1)))
         smoothed_total = total + growth.pseudo_count * (distinct + 1)
@@ -121,20 +131,24 @@ def score_documents(docs: DataFrame, tree: SuffixTree, max_broadcast: int = 100_
     parts = "string", "double(length = 1) as known", "base_weight", "weight"
     common, rest = (strings.selectExpr(*parts) for strings in split_frequent(telling, "count", max_broadcast))
     shards = max(rest.count() // _STRINGS_PER_SHARD + 1, 2 * context.defaultParallelism)
-    shared = context.broadcast((_sieve_of(telling), common.toArrow()))
+    shared = context.broadcast((_sieve_of(telling), _sieve_of(common), common.toArrow()))
     longest, log_unknown = tree.max_depth + 1, tree.log_unknown
 
     def deal(strings: pa.Array, *adds: pa.Array) -> tuple:
-        used, packed, numbers = _parcels(_hashes_of(strings) % shards, strings, np.stack(adds))
-        return used, packed, list(map(compressed, numbers)), *[[None] * len(used)] * 3
+        order, used, bounds = _by_home(_hashes_of(strings) % shards)
+        packed = _packed(_followed_by(strings, _LINE_END).take(order), bounds)
+        numbers = [compressed(some.ravel()) for some in np.split(np.stack(adds)[:, order], bounds[1:-1], axis=1)]
+        return used, packed, numbers, *[[None] * len(used)] * 3
 
     def ask(doc_ids: pa.Array, texts: pa.Array, row_ids: pa.Array) -> tuple:
-        (sieve, table), runs = shared.value, _Runs(texts)
-        rows, codes, strings, hashes = runs.passing(sieve, longest)
-        places = find(strings, table["string"].combine_chunks())[codes]
-        sums, rare = _sums_per_row(rows, places, np.stack(table.columns[1:])), np.flatnonzero(places < 0)
-        used, packed, askers = _parcels(hashes[rare] % shards, strings, rows[rare], codes[rare])
-        steps = [compressed(np.diff(some, prepend=0).astype(np.int32)) for some in askers]
+        (sieve, common_sieve, table), runs = shared.value, _Runs(_tokens(texts))
+        starts, lengths, hashes = runs.passing(sieve, longest)
+        places = runs.places_in(table["string"].combine_chunks(), common_sieve, starts, lengths, hashes)
+        sums, rare = _sums_per_row(runs.rows[starts], places, np.stack(table.columns[1:])), np.flatnonzero(places < 0)
+        order, used, bounds = _by_home(hashes[rare] % shards)
+        starts, lengths = starts[rare][order], lengths[rare][order]
+        packed, rows = _packed(runs.lines(starts, lengths), bounds), runs.rows[starts]
+        steps = [compressed(np.diff(rows[first:last], prepend=0).astype(np.int32)) for first, last in pairwise(bounds)]
         batch, blanks = row_ids[0].as_py(), [None] * len(used)
         names = [*blanks, doc_ids.cast(pa.int64()).to_pylist()], [*blanks, runs.tokens.counts.tolist()]
         return [*used, hash((batch,)) % shards], [*packed, None], [*steps, sums], [batch] * (len(used) + 1), *names
@@ -159,7 +173,7 @@ def score_documents(docs: DataFrame, tree: SuffixTree, max_broadcast: int = 100_
 def _answers(batches: Iterator[list[pa.Array]]) -> Iterator[tuple]:
     """Turn the requests to one shard into sums. The shard's own strings come first, and only they stay in memory."""
     held, adds = pa.array([], pa.large_binary()), np.zeros((3, 0))
-    for columns in batches:
+    for columns in _gathered(batches):
         _, strings, numbers, batch, *_ = columns
         if own := batch.null_count:
             held = pa.concat_arrays([held, _lines(strings[:own]).flatten()])
@@ -175,6 +189,20 @@ def _answers(batches: Iterator[list[pa.Array]]) -> Iterator[tuple]:
         yield shard, [None] * len(shard), replies, *others
 
 
+def _gathered(batches: Iterator[list[pa.Array]]) -> Iterator[list[pa.Array]]:
+    """Join batches of parcels until they are worth a lookup, which begins by hashing all strings of the shard."""
+    waiting, size = [], 0
+    for columns in batches:
+        waiting.append(columns)
+        _, strings, *others = columns
+        size += sum(map(decompressed_size, strings.drop_null().to_pylist())) + sum(other.nbytes for other in others)
+        if size >= _BYTES_PER_LOOKUP:
+            yield list(map(pa.concat_arrays, zip(*waiting, strict=True)))
+            waiting, size = [], 0
+    if waiting:
+        yield list(map(pa.concat_arrays, zip(*waiting, strict=True)))
+
+
 def _sums_per_row(rows: np.ndarray, places: np.ndarray, adds: np.ndarray) -> bytes:
     """A compressed matrix: the rows that use a string that was found, then their sums of each line of ``adds``."""
     rows, places = rows[places >= 0], places[places >= 0]
@@ -182,22 +210,34 @@ def _sums_per_row(rows: np.ndarray, places: np.ndarray, adds: np.ndarray) -> byt
     return compressed(np.stack([used, *(np.bincount(rows, line[places])[used] for line in adds)], dtype=np.float64))
 
 
-def _parcels(
-    homes: np.ndarray, strings: pa.Array, numbers: np.ndarray, codes: np.ndarray | None = None
-) -> tuple[list[int], list[bytes], list[np.ndarray]]:
-    """Deal out strings, or those with these ``codes``: the homes in use, their compressed lines and their numbers."""
+def _by_home(homes: np.ndarray) -> tuple[np.ndarray, list[int], np.ndarray]:
+    """The order that brings equal homes together, the homes in use, and the bounds between them in that order."""
     order = np.argsort(homes.astype(np.min_scalar_type(homes.max(initial=0))), kind="stable")
-    sizes = np.bincount(homes.astype(np.int64))
-    offsets = offsets_of(sizes[sizes > 0])
-    lists = pa.ListArray.from_arrays(offsets, strings.take(order if codes is None else codes[order]).cast(pa.string()))
-    packed = [compressed(lines.as_buffer()) for lines in pc.binary_join(lists, "\n")]
-    shares = [numbers.take(order[start:end], axis=-1) for start, end in pairwise(offsets.tolist())]
-    return np.flatnonzero(sizes).tolist(), packed, shares
+    sizes = np.bincount(homes.view(np.int64))
+    return order, np.flatnonzero(sizes).tolist(), offsets_of(sizes[sizes > 0])
+
+
+def _followed_by(strings: pa.Array, mark: str) -> pa.Array:
+    return pc.binary_join_element_wise(strings, pa.scalar("", strings.type), pa.scalar(mark, strings.type))
+
+
+def _packed(lines: pa.Array, bounds: Sequence[int]) -> list[bytes]:
+    """The lines between each two bounds, compressed."""
+    data, offsets = bytes_of(lines)
+    return [compressed(data[start:end]) for start, end in pairwise(offsets[bounds].tolist())]
 
 
 def _lines(packed: pa.Array) -> pa.ListArray:
-    """The strings in each parcel."""
-    return pc.split_pattern(pa.array(map(decompressed, packed.to_pylist()), pa.large_binary()), "\n")
+    """The lines in each parcel. They keep their line ends, which spares copying them one by one."""
+    parcels = packed.to_pylist()
+    data = np.frombuffer(b"".join(map(decompressed, parcels)), np.uint8)
+    offsets = np.append(0, np.flatnonzero(data == ord(_LINE_END)) + 1)
+    bounds = np.searchsorted(offsets, offsets_of(list(map(decompressed_size, parcels))))
+    return pa.ListArray.from_arrays(bounds, slices_of(data, offsets))
+
+
+def _without_ends(lines: pa.Array) -> pa.Array:
+    return pc.binary_slice(lines, 0, -1).view(pa.large_string())
 
 
 def _tokens(texts: pa.Array) -> Words:
@@ -206,13 +246,35 @@ def _tokens(texts: pa.Array) -> Words:
     return Words(with_end, np.insert(codes, np.cumsum(counts), len(vocabulary)), counts + 1)
 
 
+def _packed_tokens(texts: pa.Array) -> tuple:
+    """One row of ``_TOKENS``. The codes compress better with their lowest bytes together, then the next, and so on."""
+    vocabulary, codes, counts = _tokens(texts)
+    planes = codes.astype(np.int32).view(np.uint8).reshape(-1, 4).T.ravel()
+    words = _packed(_followed_by(vocabulary, _LINE_END), [0, len(vocabulary)])
+    return words, [compressed(planes)], [compressed(counts.astype(np.int32))]
+
+
+def _map_tokens(tokens: DataFrame, function: Callable[[Words], Sequence], schema: str) -> DataFrame:
+    """The rows that ``function`` makes of each row of ``_TOKENS``. Only one of those is unpacked at a time."""
+
+    def run(batches: Iterator[list[pa.Array]]) -> Iterator[Sequence]:
+        for vocabularies, planes, counts in batches:
+            for row in range(len(vocabularies)):
+                vocabulary = _without_ends(_lines(vocabularies[row : row + 1]).flatten())
+                codes = np.stack(np.frombuffer(decompressed(planes[row].as_py()), np.uint8).reshape(4, -1), axis=1)
+                sizes = np.frombuffer(decompressed(counts[row].as_py()), np.int32)
+                yield function(Words(vocabulary, codes.ravel().view(np.int32), sizes))
+
+    return map_partitions(tokens, run, schema)
+
+
 class _Runs:
     """The strings in a batch of texts, each named by its length and the position where it starts."""
 
-    def __init__(self, texts: pa.Array) -> None:
-        self.tokens = _tokens(texts)
-        self.rows = rows_of(self.tokens.counts)
-        self._hashes = hash_strings(self.tokens.vocabulary)[self.tokens.codes]
+    def __init__(self, tokens: Words) -> None:
+        self.tokens = tokens
+        self.rows = rows_of(tokens.counts)
+        self._hashes = _token_hashes(tokens.vocabulary).take(tokens.codes)
         self._sums = [self._hashes]
 
     def hashes(self, length: int, starts: np.ndarray | slice = slice(None)) -> np.ndarray:
@@ -221,32 +283,81 @@ class _Runs:
             self._sums.append(self._hashes[len(self._sums) :] * factor + self._sums[-1][:-1])
         return mix(self._sums[length - 1][starts])
 
+    def sifted(self, sieve: np.ndarray, length: int) -> np.ndarray:
+        """Whether the string at each start passes the sieve, worked out in blocks that fit the processor's cache."""
+        blocks = (slice(first, first + _HASHES_PER_BLOCK) for first in range(0, len(self.rows) + 1, _HASHES_PER_BLOCK))
+        return np.concatenate([_passes(self.hashes(length, block), sieve) for block in blocks])
+
     def within_texts(self, chosen: np.ndarray, length: int) -> np.ndarray:
         """The chosen starts whose strings end in the same text."""
-        starts = np.flatnonzero(chosen)
-        return starts[self.rows[starts] == self.rows[starts + length - 1]]
+        return np.flatnonzero(chosen & (self.rows[: len(chosen)] == self.rows[length - 1 :]))
+
+    def tallied(self, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A start, the upper half of the hash and the count of each string at these starts, in the order of that half.
+
+        Neighbours are joined only if their tokens are equal, so strings that share a hash may each come more than once.
+        """
+        keys = np.sort(self.hashes(length, starts) >> 32 << 32 | starts.view(np.uint64))
+        starts, differs = keys.view(np.int64) & 0xFFFFFFFF, np.zeros(len(keys), bool)
+        for place in range(length):
+            differs |= np.diff(self.tokens.codes[place:].take(starts), prepend=np.int32(-1)) != 0
+        firsts = np.flatnonzero(differs)
+        return starts[firsts], keys[firsts] >> 32, np.diff(firsts, append=len(keys))
 
     def spelt(self, starts: np.ndarray, length: int) -> pa.Array:
         """The strings at these starts."""
-        words = (self.tokens.vocabulary.take(self.tokens.codes[starts + place]) for place in range(length))
+        words = (self.tokens.vocabulary.take(self.tokens.codes[place:].take(starts)) for place in range(length))
         return pc.binary_join_element_wise(*words, pa.scalar(_GAP, self.tokens.vocabulary.type))
 
-    def passing(self, sieve: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray, pa.Array, np.ndarray]:
-        """All tokens, then the longer strings that pass the sieve: rows, codes into their spellings, and hashes."""
-        rows, codes, strings, hashes = [self.rows], [self.tokens.codes], [self.tokens.vocabulary], [self.hashes(1)]
+    def lines(self, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+        """The strings of these starts and lengths, each with a line end, gathered from the vocabulary in one go."""
+        firsts = offsets_of(lengths)
+        positions = np.repeat(starts - firsts[:-1], lengths)
+        positions += np.arange(len(positions), dtype=np.int32)
+        words = _followed_by(self.tokens.vocabulary.cast(pa.large_string()), _GAP).take(self.tokens.codes[positions])
+        _, offset_buffer, data_buffer = words.buffers()
+        data, offsets = np.frombuffer(data_buffer, np.uint8).copy(), np.frombuffer(offset_buffer, np.int64)[firsts]
+        data[offsets[1:] - 1] = ord(_LINE_END)
+        return slices_of(data, offsets)
+
+    def passing(self, sieve: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All tokens, then the longer strings that pass the sieve: their starts, lengths and hashes."""
+        starts, hashes = [np.arange(len(self.rows))], [self.hashes(1)]
         for length in range(2, longest + 1):
-            starts = self.within_texts(_passes(own := self.hashes(length), sieve), length)
-            rows.append(self.rows[starts])
-            codes.append(sum(map(len, strings)) + np.arange(len(starts), dtype=np.int32))
-            strings.append(self.spelt(starts, length))
-            hashes.append(own[starts])
-        return np.concatenate(rows), np.concatenate(codes), pa.concat_arrays(strings), np.concatenate(hashes)
+            starts.append(self.within_texts(self.sifted(sieve, length), length))
+            hashes.append(self.hashes(length, starts[-1]))
+        lengths = np.repeat(np.arange(1, longest + 1, dtype=np.int16), list(map(len, starts)))
+        return np.concatenate(starts), lengths, np.concatenate(hashes)
+
+    def places_in(
+        self, strings: pa.Array, sieve: np.ndarray, starts: np.ndarray, lengths: np.ndarray, hashes: np.ndarray
+    ) -> np.ndarray:
+        """Where each string of :meth:`passing` is in ``strings``, or -1. Only those that pass their sieve are spelt."""
+        vocabulary, codes, _ = self.tokens
+        likely = len(codes) + np.flatnonzero(_passes(hashes[len(codes) :], sieve))
+        starts, lengths, places = starts[likely], lengths[likely], np.full(len(hashes), -1, np.int32)
+        longer = (self.spelt(starts[lengths == length], length) for length in range(2, lengths.max(initial=0) + 1))
+        found = find(pa.concat_arrays([vocabulary, *longer]), strings)
+        places[: len(codes)], places[likely] = found[codes], found[len(vocabulary) :]
+        return places
+
+
+def _token_hashes(tokens: pa.Array) -> np.ndarray:
+    """A hash of each token. Up to 16 bytes, its size and its first and last eight tell it without a call per token."""
+    data, offsets = bytes_of(tokens)
+    eights, sizes = sliding_window_view(np.pad(data, (0, 8)), 8).view("<u8")[:, 0], np.diff(offsets)
+    hashes = mix((eights[offsets[:-1]] & _LOW_BYTES.take(sizes, mode="clip")) + sizes.view(np.uint64) * GOLDEN)
+    longer, longest = np.flatnonzero(sizes > 8), np.flatnonzero(sizes > 16)
+    hashes[longer] = mix(hashes[longer] + eights[offsets[longer + 1] - 8])
+    hashes[longest] = hash_strings(tokens.take(longest))
+    return hashes
 
 
 def _hashes_of(strings: pa.Array) -> np.ndarray:
     lists = pc.split_pattern(strings, _GAP)
-    tokens, lengths = lists.flatten().dictionary_encode(), lists.value_lengths().to_numpy()
-    terms = hash_strings(tokens.dictionary)[tokens.indices.to_numpy()] * GOLDEN ** places_of(lengths).astype(np.uint64)
+    lengths = lists.value_lengths().to_numpy()
+    factors = GOLDEN ** np.arange(lengths.max(initial=0), dtype=np.uint64)
+    terms = _token_hashes(lists.flatten()) * factors[places_of(lengths)]
     return mix(np.add.reduceat(terms, offsets_of(lengths)[:-1]))
 
 
@@ -271,31 +382,29 @@ def _sieve_of(strings: DataFrame) -> np.ndarray:
 
 
 def _frequent_strings(
-    texts: DataFrame, length: int, shorter: np.ndarray, n_tokens: int, min_count: int, store: Store
+    tokens: DataFrame, length: int, shorter: np.ndarray, n_tokens: int, min_count: int, store: Store
 ) -> DataFrame:
     """Each frequent ``string`` of a length, with its ``count``. Less either end token, it passes the ``shorter`` sieve.
 
     Most candidates prove rare, so they are shuffled as one parcel per batch and shard, not as a row each.
     There are more shards for more tokens, which bounds the size of each.
     """
-    shared, shards = texts.sparkSession.sparkContext.broadcast(shorter), n_tokens // _TOKENS_PER_SHARD + 1
+    shared, shards = tokens.sparkSession.sparkContext.broadcast(shorter), n_tokens // _TOKENS_PER_SHARD + 1
 
-    def deal(batch: pa.Array) -> tuple:
+    def deal(batch: Words) -> tuple:
         runs = _Runs(batch)
-        passed = _passes(runs.hashes(length - 1), shared.value)
-        starts = runs.within_texts(passed[:-1] & passed[1:], length)
-        encoded = runs.spelt(starts, length).dictionary_encode()
-        codes, homes = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), np.int64)
-        homes[codes] = runs.hashes(length, starts) % shards
-        used, packed, counts = _parcels(homes, encoded.dictionary, np.bincount(codes).astype(np.int32))
-        return used, packed, [some.tobytes() for some in counts]
+        passed = runs.sifted(shared.value, length - 1)
+        starts, halves, counts = runs.tallied(runs.within_texts(passed[:-1] & passed[1:], length), length)
+        order, used, bounds = _by_home(halves * shards >> 32)
+        lines, counts = runs.lines(starts[order], np.full(len(order), length)), counts[order].astype(np.int32)
+        return used, _packed(lines, bounds), slices_of(counts, bounds)
 
     def add(_: pa.Array, packed: pa.Array, counts: pa.Array) -> tuple:
         encoded = _lines(packed).flatten().dictionary_encode()
         totals = np.bincount(encoded.indices.to_numpy(), bytes_of(counts)[0].view(np.int32)).astype(np.int64)
-        return encoded.dictionary.filter(totals >= min_count), totals[totals >= min_count]
+        return _without_ends(encoded.dictionary.filter(totals >= min_count)), totals[totals >= min_count]
 
-    dealt = map_batches(texts, deal, "shard long, strings binary, counts binary")
+    dealt = _map_tokens(tokens, deal, "shard long, strings binary, counts binary")
     frequent = store(map_groups(dealt, ["shard"], add, "string string, count long"))
     shared.destroy()
     return frequent
@@ -312,18 +421,25 @@ def _weighted(counts: DataFrame, smoothed_total: float, growth: Growth, store: S
     short = F.col("length") <= growth.max_depth
     root = counts.where(single).withColumn("own", (count + growth.pseudo_count) / smoothed_total)
 
+    # Sorting strings costs more than hashing them, but a hash join cannot spill, so its partitions must be small.
+    partitions = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    method = "shuffle_hash" if counts.count() <= partitions * _STRINGS_PER_SHARD else "merge"
+
     totals = counts.where(short & (count >= growth.min_count)).selectExpr("string as context", "count as context_count")
-    listed = counts.where(~single).join(totals, context == F.col("context")).drop("context")
-    listed = store(listed.withColumn("own", (count - growth.discount) / F.col("context_count")))
+    listed = counts.where(~single).join(totals.hint(method), context == F.col("context")).drop("context")
+    listed = store(listed).withColumn("own", own := (count - growth.discount) / F.col("context_count"))
     parents = root.where(count >= growth.min_count).unionByName(listed.where(short).drop("context_count"))
-    listed = listed.join(parents.selectExpr("string as suffix", "own as inherited"), suffix == F.col("suffix"))
-    listed = store(listed.drop("suffix"))
-    retained = store(_retained(listed.withColumn("context", context), store))
-
-    gain = F.expr("nvl(log10(own / inherited) - log_backoff, 0)")
-    longer = listed.join(retained, context == F.col("context"), "left").select(*counts.columns, gain.alias("gain"))
-    gains = root.select(*counts.columns, F.log10(1 + count / growth.pseudo_count).alias("gain")).union(longer)
-    return gains.join(retained.withColumnRenamed("context", "string"), "string", "left").selectExpr(
+    parents = parents.selectExpr("string as suffix", "own as inherited").hint(method)
+    listed = store(listed.join(parents, suffix == F.col("suffix")).drop("suffix", "own")).withColumn("own", own)
+    retained = _retained(listed.withColumn("context", context), store).hint(method)
+
+    gain = F.expr("nvl(log_ratio - log_backoff, 0)")
+    ratios = listed.selectExpr(*counts.columns, "log10(own / inherited) as log_ratio")
+    longer = ratios.join(retained, context == F.col("context"), "left").select(*counts.columns, gain.alias("gain"))
+    tokens = root.select(*counts.columns, F.log10(1 + count / growth.pseudo_count).alias("gain"))
+    gains = tokens.where(count >= growth.min_count).union(longer)
+    gains = gains.join(retained.withColumnRenamed("context", "string"), "string", "left")
+    return gains.unionByName(tokens.where(count < growth.min_count), allowMissingColumns=True).selectExpr(
         *counts.columns,
         "log_backoff is not null as retained",
         "if(length = 1, gain, 0) as base_weight",
@@ -345,9 +461,10 @@ def _retained(listed: DataFrame, store: Store) -> DataFrame:
     )
     passes = "context_count * (listed_part + unlisted * ln(backoff)) > n_listed * ln(context_count) / 2"
     contexts = store(sums.selectExpr("context", "length", "log10(backoff) as log_backoff", f"{passes} as passes"))
-    suffixes = F.transform(F.sequence(F.lit(1), F.col("length") - 1), lambda n: _part("context", -n))
-    needed = contexts.where("passes").select(F.explode(suffixes).alias("context")).distinct()
-    return contexts.join(needed, "context", "semi").select("context", "log_backoff")
+    suffixes = F.transform(F.sequence(F.lit(1), F.col("length") - 2), lambda n: _part("context", -n))
+    needed = contexts.where("passes and length > 2").select(F.explode(suffixes).alias("context")).distinct()
+    spared = store(contexts.where("not passes").join(needed, "context", "semi"))
+    return contexts.where("passes").unionByName(spared).select("context", "log_backoff")
 
 
 def _part(string: str, tokens: Column) -> Column:

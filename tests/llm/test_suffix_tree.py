@@ -5,6 +5,8 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -125,6 +127,43 @@ def test_scores_do_not_depend_on_the_number_of_shards_or_batches(spark, monkeypa
         assert_scores(score_documents(documents(spark, rows), tree, max_broadcast=3), rows, plain)
 
 
+def test_fitting_reads_each_text_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    docs = documents(spark, [(n, "one two three four five") for n in range(6)]).select("text")
+    tree = fit_suffix_tree(docs.mapInArrow(counted, docs.schema), Growth(max_depth=2))
+    assert rows_of(tree.strings.groupBy("length").agg(F.sum("count"))) == [(1, 36), (2, 30), (3, 24)]
+    assert reads.value == 6
+
+
+def test_strings_that_share_a_hash_are_counted_apart(monkeypatch):
+    monkeypatch.setattr(suffix_tree, "_token_hashes", lambda tokens: np.zeros(len(tokens), np.uint64))
+    runs = suffix_tree._Runs(suffix_tree._tokens(pa.array(["a a a b a a", "", "b a"])))
+    starts, _, counts = runs.tallied(runs.within_texts(np.ones(10, bool), 2), 2)
+    found = Counter(np.repeat(runs.spelt(starts, 2).to_pylist(), counts))
+    assert found == {"a\ta": 3, "a\tb": 1, "b\ta": 2, "a\t ": 2}
+
+
+def test_the_hash_of_a_token_depends_on_all_of_its_bytes_and_on_no_others():
+    tokens = [("a" * place + "b").ljust(size, "a")[:size] for size in range(20) for place in range(size + 1)]
+    hashes = suffix_tree._token_hashes(pa.array(tokens)).tolist()
+    assert len(set(hashes)) == len(tokens)
+    assert suffix_tree._token_hashes(pa.array(["other", *reversed(tokens)])[1:]).tolist() == hashes[::-1]
+
+
+def test_scores_do_not_depend_on_how_many_parcels_share_a_lookup(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "_BYTES_PER_LOOKUP", 500)
+    rows = [*ODD_ROWS, *((n, patterned(n)) for n in range(100, 120))]
+    tree, plain = fit_suffix_tree(documents(spark, rows), Growth(max_depth=1)), PlainTree([text for _, text in rows], 1)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert_scores(score_documents(documents(spark, rows), tree, max_broadcast=3), rows, plain)
+
+
 def test_the_tree_beats_its_root_on_the_held_out_sample_documents(spark):
     rows = sample_rows("documents", "doc_id", "text", scale="sf0.001")
     held_out = {doc_id for doc_id, _ in rows if zlib.crc32(str(doc_id).encode()) % 10 == 0}
