@@ -88,12 +88,16 @@ class Cleaner:
     def clean(self, raw: DataFrame, arrange: Step | None = None) -> DataFrame:
         """One row per product and scope: the id, scope and lineage columns, then the 70 staging columns.
 
-        ``arrange`` lays the rows out for a write. It runs before defaults, calendar and clock widen them.
+        ``arrange`` lays the rows out for a write. It runs after the last join, and before the one projection in
+        which calendar and clock widen them, so the order that it gives them lasts.
         """
         order = self.running_order
-        widening = order.index("fill_defaults")
-        narrow = self.apply(raw, *order[:widening])
-        return self.apply(arrange(narrow) if arrange else narrow, *order[widening:])
+        widening = order.index("date")
+        undated = self.apply(raw, *order[:widening])
+        with named_step("date"):
+            narrow = steps.add_day(steps.add_event_time(undated, self.settings, self.now_column), self.registry)
+        wide = steps.add_day_attributes(arrange(narrow) if arrange else narrow, self.settings)
+        return self.apply(wide, *order[widening + 1 :])
 
     def apply(self, raw: DataFrame, *names: str) -> DataFrame:
         """Run only the named steps. A step that cannot be planned raises an error with its name."""

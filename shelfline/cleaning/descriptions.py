@@ -20,7 +20,9 @@ _KEY = ("_description_hash", "_description")
 def distinct_descriptions(listings: DataFrame, *totals: Column) -> DataFrame:
     """One row per description, with its number of ``listing_rows`` and any ``totals``. Absent fields are null."""
     counted = listings.groupBy(*map(F.expr, _fields(listings))).agg(F.count("*").alias("listing_rows"), *totals)
-    return _with_key(across_cores(counted, F.xxhash64(*DESCRIPTION)))
+    # Always true. It keeps the count in every branch of a plan, so that they all share one scan and one shuffle.
+    shared = counted.where("listing_rows > 0")
+    return _with_key(across_cores(shared, F.xxhash64(*DESCRIPTION)))
 
 
 def with_described(listings: DataFrame, descriptions: DataFrame, described: DataFrame, row_id: str) -> DataFrame:

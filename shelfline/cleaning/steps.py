@@ -139,20 +139,28 @@ def add_event_time(listings: DataFrame, settings: RunSettings, now_column: str |
 
 def add_calendar(listings: DataFrame, registry: Registry, settings: RunSettings) -> DataFrame:
     """Add the 29 date columns of ``local_seconds``."""
+    return add_day_attributes(add_day(listings, registry), settings)
+
+
+def add_day(listings: DataFrame, registry: Registry) -> DataFrame:
+    """Add the ``scrape_date`` of ``local_seconds`` and its ``holiday_name``, which is null on ordinary days."""
     day = times.date_of(F.col("local_seconds"))
     dated = listings.withColumns({"scrape_date": day, "holiday_date": day.cast("string")})
+    return lookup(dated, registry.holidays, ["holiday_date"]).drop("holiday_date")
+
+
+def add_day_attributes(dated: DataFrame, settings: RunSettings) -> DataFrame:
+    """Add the date columns that follow from those of :func:`add_day`."""
     attributes = calendar_sql("scrape_date", settings.weekend_days) | {
         "is_holyday": "int(holiday_name is not null)",
         "holyday_name": f"coalesce(holiday_name, '{NO_HOLIDAY}')",
     }
-    with_holidays = lookup(dated, registry.holidays, ["holiday_date"])
-    return with_sql_columns(with_holidays, attributes).drop("holiday_date", "holiday_name")
+    return with_sql_columns(dated, attributes).drop("holiday_name")
 
 
 def add_clock(listings: DataFrame) -> DataFrame:
     """Add the 18 time-of-day columns of ``local_seconds``."""
-    timed = listings.withColumn("_second", times.second_of_day(F.col("local_seconds")))
-    return with_sql_columns(timed, clock_sql("_second")).drop("_second")
+    return with_sql_columns(listings, clock_sql(times.second_of_day_sql("local_seconds")))
 
 
 def keep_last_delivered(

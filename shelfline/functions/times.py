@@ -44,9 +44,9 @@ def date_of(seconds: Column) -> Column:
     return F.date_from_unix_date(F.floor(seconds / SECONDS_PER_DAY).cast("int"))
 
 
-def second_of_day(seconds: Column) -> Column:
-    """Seconds since midnight of a :func:`local_seconds` value."""
-    return F.pmod(seconds, F.lit(SECONDS_PER_DAY)).cast("int")
+def second_of_day_sql(seconds: str) -> str:
+    """Seconds since midnight of a :func:`local_seconds` column, as a SQL expression."""
+    return f"int(pmod({seconds}, {SECONDS_PER_DAY}))"
 
 
 def wall_clock_text(seconds: Column) -> Column:

@@ -46,8 +46,8 @@ def load_listings(
             raise _refusal(rejected, loaded=0)
         if not runs:
             raise NothingLoadedError("read", "no seller delivered any listing")
-        cleaned = replace(cleaner, lineage=("copies",)).clean(raw, _by_load if runs > 1 else None)
-        rows = clamp_dates(cleaned, cleaner.settings.now).withColumn("load_id", F.expr(_LOAD_ID))
+        cleaned = replace(cleaner, lineage=("copies", "load_id")).clean(raw, lambda narrow: _by_load(narrow, runs))
+        rows = clamp_dates(cleaned, cleaner.settings.now)
         if overwrite:
             staging.overwrite(rows)
             stored = staging.read()
@@ -61,9 +61,13 @@ def load_listings(
     return LoadResult(sellers, report)
 
 
-def _by_load(listings: DataFrame) -> DataFrame:
-    """Bring each load's rows together, or else every task would write a file for every load of every run."""
-    return listings.withColumn("load_id", F.expr(_LOAD_ID)).hint("rebalance", "load_id").drop("load_id")
+def _by_load(listings: DataFrame, runs: int) -> DataFrame:
+    """Add ``load_id`` and sort by it, so that the write need not sort the rows once they are wide.
+
+    Several runs are shuffled first, or else every task would write a file for every load of every run.
+    """
+    loads = listings.withColumn("load_id", F.expr(_LOAD_ID))
+    return (loads.hint("rebalance", "load_id") if runs > 1 else loads).sortWithinPartitions("load_id")
 
 
 def _refusal(rejected: Sequence[Row], loaded: int) -> BadDeliveryError:

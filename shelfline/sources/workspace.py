@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.sources.folders import temporary_folder
 
-type Store = Callable[[DataFrame], DataFrame]
+type Store = Callable[..., DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,11 +45,14 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
 
 @contextmanager
 def scratch(spark: SparkSession, purpose: str) -> Iterator[Store]:
-    """A function like :func:`materialize` whose tables last only until the block ends."""
+    """A function like :func:`materialize` whose tables last only until the block ends.
+
+    Columns named after the rows partition the table, so that a reader that filters on them opens only its own files.
+    """
     with temporary_folder(spark, f"{shared_folder(spark)}/shelfline", purpose) as folder:
-        yield lambda df: _stored(df, f"{folder}/{uuid.uuid4().hex}")
+        yield lambda df, *partition_by: _stored(df, f"{folder}/{uuid.uuid4().hex}", *partition_by)
 
 
-def _stored(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
+def _stored(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    df.write.parquet(path, partitionBy=list(partition_by) or None)
     return df.sparkSession.read.schema(df.schema).parquet(path)

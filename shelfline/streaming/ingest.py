@@ -76,7 +76,7 @@ def silver_sink(
     Without one, all batches are cleaned as of the fixed time in the cleaner's settings.
     """
     spark, settings = decoded.sparkSession, cleaner.settings
-    slot_cleaner = replace(cleaner, row_id="message_id", scope=SLOT, lineage=("dedup_value",))
+    slot_cleaner = replace(cleaner, row_id="message_id", scope=SLOT, lineage=("dedup_value", "slot_day"))
     unregistered, days = open_unregistered(spark, folder), staging.streamed()
 
     def load(batch: DataFrame, batch_id: int) -> None:
@@ -89,8 +89,8 @@ def silver_sink(
                 unregistered.append(strangers, batch_id)
             if spans:
                 now = _time_of_batch(Folder(spark, f"{folder}/times"), batch_id, clock) if clock else settings.now
-                cleaned = replace(slot_cleaner, settings=replace(settings, now=now)).clean(messages)
-                _store_days(clamp_dates(cleaned, now), {day: (first, last) for day, first, last, _ in spans}, days)
+                batch_cleaner = replace(slot_cleaner, settings=replace(settings, now=now))
+                _store_days(messages, batch_cleaner, {day: (first, last) for day, first, last, _ in spans}, days)
 
     slotted = usable(decoded).withColumn("slot_start", slot_start("broker_time", SLOT_SECONDS))
     return Sink(spark, resumable(slotted, folder).foreachBatch(load), days.read)
@@ -103,15 +103,24 @@ def _time_of_batch(times: Folder, batch_id: int, clock: Clock) -> datetime:
     return datetime.fromtimestamp(min(map(int, times.names(str(batch_id)))), UTC)
 
 
-def _store_days(cleaned: DataFrame, spans: Mapping[date, tuple[int, int]], days: Buckets) -> None:
-    """Merge a batch into each of its days, given their first and last slots, and fold the days it leaves behind."""
+def _store_days(messages: DataFrame, cleaner: Cleaner, spans: Mapping[date, tuple[int, int]], days: Buckets) -> None:
+    """Clean a batch into each of its days, given their first and last slots, and fold the days it leaves behind.
+
+    The batch is set down by day while its rows are narrow, so a backlog is read once however many days it spans.
+    """
     if not any(days.table(str(day)).writes_since_overwrite() for day in (min(spans), min(spans) - _DAY)):
         # The topic was silent for a day or more, so the day that is over has to be looked up.
         for latest in sorted(days.tables(), key=lambda table: table.path)[-1:]:
             _fold(latest)
-    with scratch(cleaned.sparkSession, "micro-batch") as store:
-        rows = store(cleaned)
-        for_each(cleaned.sparkSession, spans, lambda day: _merge_slots(rows, *spans[day], days.table(str(day))))
+    spark, slot_day = messages.sparkSession, date_of(F.unix_seconds("slot_start"))
+    with scratch(spark, "micro-batch") as store:
+        cleaned = cleaner.clean(messages, lambda narrow: store(narrow.withColumn("slot_day", slot_day), "slot_day"))
+        rows = clamp_dates(cleaned, cleaner.settings.now)
+
+        def merge(day: date) -> None:
+            _merge_slots(rows.where(F.col("slot_day") == day).drop("slot_day"), *spans[day], days.table(str(day)))
+
+        for_each(spark, spans, merge)
     for day in {*spans, *(day - _DAY for day in spans)} - {max(spans)}:
         _fold(days.table(str(day)))
 

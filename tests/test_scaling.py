@@ -2,6 +2,7 @@
 
 import random
 import re
+from datetime import date
 from unittest.mock import Mock, patch
 
 import pytest
@@ -15,7 +16,7 @@ from shelfline.pricing.queries import price_change_events, top_discounts_per_cat
 from shelfline.sources.inputs import read_input
 from shelfline.warehouse.queries import metrics_across_dimensions, metrics_by_each_dimension, metrics_overall
 from shelfline.warehouse.staging import read_usable_rows, staging_model
-from tests.support import configured, data_dir, frame, rows_of
+from tests.support import configured, data_dir, folder_of, frame, rows_of
 
 # Makes a few thousand rows look large: nothing is broadcast unasked, and a few kilobytes count as skew.
 AS_IF_LARGE = {
@@ -118,6 +119,33 @@ def test_a_load_is_laid_out_before_calendar_and_clock_widen_its_rows(spark, plan
     assert layout and all(name in after and name not in before for name in ("month_name", "time_24"))
 
 
+def listings_of_runs(runs):
+    return [
+        {"listing_id": n, "seller": f"shop{n % 5}", "run_date": date(2026, 10, 1 + n % runs), "product_url": f"u{n}"}
+        for n in range(40)
+    ]
+
+
+@pytest.mark.parametrize("runs", [1, 3])
+def test_a_load_needs_no_sort_once_its_rows_are_wide(spark, plan_of, tmp_path, runs):
+    staging = Mock(**{"replace_matching.side_effect": JobError("write", "refused")})
+    holidays = [{"entry_no": 1, "date_iso": "2027-01-04", "holiday_name": "Feast"}]
+    folder = folder_of(tmp_path, raw_listings=listings_of_runs(runs), holiday_calendar=holidays)
+    with pytest.raises(JobError, match="refused"):
+        load_listings(read_input(spark, folder, "raw_listings"), staging, cleaner_with_cache(spark, folder))
+    as_written = staging.replace_matching.call_args.args[0]
+    with configured(spark, {"spark.sql.debug.maxToStringFields": "500"}):
+        after, sort, before = plan_of(as_written).partition("Sort [load_id")
+    assert sort and after.count("Project [") == 1
+    assert all(name in after and name not in before for name in ("month_name", "time_24"))
+    assert [row.holyday_name for row in as_written.collect()] == ["Feast"] * 40
+
+
+def test_cleaning_finds_the_descriptions_and_the_hot_ones_in_one_scan(spark, plan_of, tmp_path):
+    plan = plan_of(clean_listings(spark, folder_of(tmp_path, raw_listings=listings_of_runs(1) * 300)))
+    assert len(re.findall(r"FileScan parquet .*raw_listings", plan)) == 2
+
+
 def test_long_keys_over_a_small_vocabulary_form_few_pairs(spark, monkeypatch):
     rng, formed = random.Random(0), []
     keys = [("s", " ".join(f"w{word}" for word in rng.sample(range(300), 14)), "v") for _ in range(4000)]

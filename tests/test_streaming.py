@@ -199,6 +199,20 @@ def test_the_last_day_before_a_silent_week_is_folded(spark, topic, monkeypatch):
     assert rows_of(lake.staging.read().select("message_id")) == [(0,), (1,), (2,)]
 
 
+def test_each_day_of_a_backlog_opens_only_its_own_files(spark, topic, monkeypatch):
+    lake, cleaner, opened = Lake(spark, topic.output_dir), Cleaner(registry_of(spark), SNAPSHOT), []
+
+    def noting_files(batch, *day, merge=ingest._merge_slots):
+        opened.extend({file for (file,) in batch.selectExpr("input_file_name()").collect()})
+        merge(batch, *day)
+
+    monkeypatch.setattr(ingest, "_merge_slots", noting_files)
+    topic.offer([message(number, number % 3 * 86400, product_url=f"u{number}") for number in range(30)])
+    drain(ingest.silver_sink(decoded_topic(spark, topic), lake.folder("silver"), lake.staging, cleaner))
+    assert len(opened) == len(set(opened)) >= 3
+    assert [day.read().count() for day in lake.staging.streamed().tables()] == [10, 10, 10]
+
+
 def test_the_cost_of_a_batch_does_not_grow_with_the_history(spark, topic, monkeypatch):
     lake, cleaner, listed = Lake(spark, topic.output_dir), Cleaner(registry_of(spark), SNAPSHOT), []
     list_folder = Folder.names
